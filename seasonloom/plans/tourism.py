@@ -1,0 +1,55 @@
+"""Jobs that summarise and forecast quarterly trips per region, state and purpose."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seasonloom.functions.calendar import QUARTERLY
+from seasonloom.functions.keys import split_key
+from seasonloom.operators.evaluation import best_model_forecast, holdout_mase
+from seasonloom.operators.forecasting import drift, historic_mean, naive, seasonal_naive
+from seasonloom.operators.resample import hierarchy_totals
+from seasonloom.operators.series import observed_points, standardize
+from seasonloom.operators.summary import group_means, lowest
+from seasonloom.panel import Panel
+from seasonloom.sources.tables import read_table
+
+TRIPS = Panel()
+PERIOD = 4
+ID_PARTS = ("region", "state", "purpose")
+BASELINES = (naive(), seasonal_naive(PERIOD), historic_mean(), drift())
+
+
+def tourism_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One finite value per series and quarter, repeats averaged."""
+    return observed_points(read_table(spark, data_dir, "tourism_quarters"), TRIPS)
+
+
+def tourism_series_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' mean over all its rows, beside the mean of the whole table."""
+    quarters = read_table(spark, data_dir, "tourism_quarters")
+    return group_means(quarters, TRIPS.keys, "y").withColumnRenamed("mean", "mean_y")
+
+
+def tourism_lowest_series(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
+    """The series with the smallest means, ranked."""
+    return lowest(tourism_series_means(spark, data_dir).select("unique_id", "mean_y"), TRIPS.keys, "mean_y", count)
+
+
+def tourism_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every point with its z-score within its series, so that series of any size can be compared."""
+    return standardize(tourism_points(spark, data_dir), TRIPS)
+
+
+def tourism_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per quarter added up by state, by purpose, by both and overall."""
+    labelled = tourism_points(spark, data_dir).select("ds", "y", *split_key("unique_id", ID_PARTS))
+    return hierarchy_totals(labelled.fillna("", list(ID_PARTS)), TRIPS, ["state", "purpose"])
+
+
+def tourism_mase(spark: SparkSession, data_dir: str, holdout: int = 8) -> DataFrame:
+    """Four baselines scored on each series' last quarters, by an error comparable across series."""
+    return holdout_mase(tourism_points(spark, data_dir), TRIPS, BASELINES, PERIOD, holdout)
+
+
+def best_baseline_forecast(spark: SparkSession, data_dir: str, horizon: int = 8) -> DataFrame:
+    """Each series' next quarters by whichever baseline predicted its last ones best."""
+    return best_model_forecast(tourism_points(spark, data_dir), TRIPS, BASELINES, horizon, QUARTERLY)

@@ -1,0 +1,133 @@
+"""Jobs that describe every tourism series by features, and compare the series in that space."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seasonloom.functions.keys import split_key
+from seasonloom.operators.autocorrelation import ACF_FEATURES, acf_features
+from seasonloom.operators.embedding import FeatureSpace
+from seasonloom.operators.features import (
+    NEGLIGIBLE_VARIANCE,
+    SHAPE_FEATURES,
+    STRENGTH_FEATURES,
+    Feature,
+    series_features,
+    stl_features,
+)
+from seasonloom.operators.neighbours import local_outlier_factor, nearest_neighbours
+from seasonloom.plans.tourism import ID_PARTS, PERIOD, TRIPS, tourism_points
+from seasonloom.runtime import materialize
+from seasonloom.sources.store import TableStore
+
+
+def size_and_zeros(values: np.ndarray, period: int) -> dict[str, float]:
+    return {"n_points": len(values), "zero_share": np.count_nonzero(values == 0) / len(values)}
+
+
+def block_variances(values: np.ndarray, period: int) -> dict[str, float]:
+    """How much the mean (``stability``) and the variance (``lumpiness``) move between whole periods."""
+    blocks = values[: len(values) // period * period].reshape(-1, period)
+    if len(blocks) < 2:
+        return {}
+    return {"stability": blocks.mean(axis=1).var(ddof=1), "lumpiness": blocks.var(axis=1, ddof=1).var(ddof=1)}
+
+
+CUSTOM_FEATURES = (
+    Feature(size_and_zeros, {"n_points": "bigint", "zero_share": "double"}),
+    Feature(block_variances, {"stability": "double", "lumpiness": "double"}),
+)
+
+
+def custom_series_features(
+    spark: SparkSession, data_dir: str, features: Sequence[Feature] = CUSTOM_FEATURES, period: int = PERIOD
+) -> DataFrame:
+    """One row per series with the results of the caller's own feature functions."""
+    return series_features(tourism_points(spark, data_dir), TRIPS, period, features)
+
+
+def tourism_acf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven autocorrelation features of each series and its differences."""
+    return acf_features(tourism_points(spark, data_dir), TRIPS, PERIOD)
+
+
+def tourism_strength_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong each series' trend and season are, labelled by region, state and purpose."""
+    features = stl_features(tourism_points(spark, data_dir), TRIPS, PERIOD)
+    return features.select("unique_id", *split_key("unique_id", ID_PARTS), *STRENGTH_FEATURES)
+
+
+def tourism_stl_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spikiness, trend shape, remainder autocorrelation and peak quarters of each series that has them.
+
+    That takes three years of points and a remainder that is more than rounding noise.
+    """
+    features = stl_features(tourism_points(spark, data_dir), TRIPS, PERIOD)
+    has_shape = (F.col("n_points") >= 3 * PERIOD) & (F.col("remainder_variance") > NEGLIGIBLE_VARIANCE)
+    return features.where(has_shape).select("unique_id", *SHAPE_FEATURES)
+
+
+def _comparable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureSpace]:
+    """The series that have all autocorrelation features, computed once, and the space they span."""
+    features = materialize(tourism_acf_features(spark, data_dir)).dropna()
+    return features, FeatureSpace.fit(features, ACF_FEATURES)
+
+
+def _as_points(features: DataFrame, space: FeatureSpace) -> DataFrame:
+    return features.select(F.col("unique_id").alias("id"), F.array(*space.z_scores()).alias("vector"))
+
+
+def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' autocorrelation features beside their z-scores across all series."""
+    features, space = _comparable(spark, data_dir)
+    rows = [
+        F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"), score.alias("z"))
+        for name, score in zip(space.features, space.z_scores())
+    ]
+    return features.select("unique_id", F.inline(F.array(*rows)))
+
+
+def feature_pca(spark: SparkSession, data_dir: str, components: int = 2) -> DataFrame:
+    """Each series on the leading principal components of its scaled autocorrelation features."""
+    features, space = _comparable(spark, data_dir)
+    return features.select("unique_id", *space.principal_components(components))
+
+
+def series_outlier_factor(spark: SparkSession, data_dir: str, neighbours: int = 20) -> DataFrame:
+    """How unusual each series' autocorrelation features are, by their exact local outlier factor."""
+    factors = local_outlier_factor(_as_points(*_comparable(spark, data_dir)), neighbours)
+    return factors.withColumnRenamed("id", "unique_id")
+
+
+def similar_series_approx(spark: SparkSession, data_dir: str, neighbours: int = 10, reach: float = 0.7) -> DataFrame:
+    """For each series the most similar ones by autocorrelation features; nearly all are the true nearest."""
+    similar = nearest_neighbours(_as_points(*_comparable(spark, data_dir)), neighbours, reach)
+    return similar.withColumnRenamed("id", "unique_id")
+
+
+def tourism_feature_study(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """From raw quarters to unusual series in one run.
+
+    Replaces the tables ``series_features`` (all autocorrelation and decomposition features),
+    ``scaled_features``, ``principal_components`` and ``outlier_factors``, and returns one row per
+    series with its labels, features, components and factor. A series that lacks a feature is kept,
+    with nulls for the steps that need them all.
+    """
+    store, points = TableStore(spark, store_dir), tourism_points(spark, data_dir)
+    decomposed = stl_features(points, TRIPS, PERIOD).select("unique_id", "n_points", *STRENGTH_FEATURES, *SHAPE_FEATURES)
+    features = store.replace("series_features", decomposed.join(acf_features(points, TRIPS, PERIOD).hint("merge"), "unique_id"))
+
+    # Peak and trough are places on a cycle, not quantities, so distances leave them out.
+    names = [name for name in (*ACF_FEATURES, *STRENGTH_FEATURES, *SHAPE_FEATURES) if name not in ("peak", "trough")]
+    complete = features.dropna(subset=names)
+    space = FeatureSpace.fit(complete, names)
+    store.replace("scaled_features", complete.select("unique_id", *space.z_scores()).toDF("unique_id", *names))
+    components = store.replace("principal_components", complete.select("unique_id", *space.principal_components()))
+    factors = local_outlier_factor(_as_points(complete, space)).withColumnRenamed("id", "unique_id")
+    return (
+        features.select("unique_id", *split_key("unique_id", ID_PARTS), *features.columns[1:])
+        .join(components.select("unique_id", "pc1", "pc2"), "unique_id", "left")
+        .join(store.replace("outlier_factors", factors), "unique_id", "left")
+    )
