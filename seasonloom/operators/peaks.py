@@ -113,5 +113,6 @@ def coincident_peaks(profiles: DataFrame, panel: Panel) -> DataFrame:
         .join(F.broadcast(system_peaks), "month_start")
         .groupBy("month_start", *panel.keys, "peak_time", F.col("peak").alias("total"))
         .agg(F.max(at_peak).alias("value"), F.max(F.array_max("hours")).alias("own_peak"))
+        .where("own_peak IS NOT NULL")
         .withColumn("share", F.try_divide("value", "total"))
     )

@@ -22,10 +22,12 @@ def _solve(sums: np.ndarray, penalties: Sequence[float]) -> pa.Array:
     norm = np.sqrt(np.diagonal(gram, axis1=1, axis2=2))
     norm = np.where(norm > 0, norm, 1)[:, :, None]
     gram = gram / norm / norm.transpose(0, 2, 1)
-    singular = np.linalg.eigvalsh(gram)[:, 0] < _SINGULAR
-    gram[singular] = np.eye(size)
-    solution = np.linalg.solve(gram, moments[:, :size, size:] / norm) / norm
-    return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * size, solution.ravel(), mask=pa.array(singular))
+    strengths, directions = np.linalg.eigh(gram)
+    determined = strengths > _SINGULAR
+    along = directions.transpose(0, 2, 1) @ (moments[:, :size, size:] / norm)
+    solution = directions @ (along / np.where(determined, strengths, np.inf)[:, :, None]) / norm
+    coefficients = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * size, solution.ravel())
+    return pa.StructArray.from_arrays([coefficients, pa.array(determined.all(axis=1))], ["coefficients", "is_unique"])
 
 
 def least_squares(
@@ -37,22 +39,24 @@ def least_squares(
 ) -> DataFrame:
     """Per group, the number of rows ``n`` and the ``coefficients`` of ``target`` on ``features``.
 
-    Rows with a null are skipped, and coefficients are null where the fit is not unique.
-    ``penalties`` adds a ridge term per feature. Spark reduces each group to its sums of products
-    with an ordinary partial aggregation; only those few numbers reach Python.
+    Rows with a null are skipped. Where many solutions fit equally well, the smallest is returned and
+    ``is_unique`` is false. ``penalties`` adds a ridge term per feature. Spark reduces each group to
+    its sums of products with an ordinary partial aggregation; only those few numbers reach Python.
     """
     size = len(features)
     penalties = list(penalties or [0.0] * size)
     terms = [f"term_{index}" for index in range(size + 1)]
-    design = df.select(*keys, *(column.cast("double").alias(name) for name, column in zip(terms, [*features, target])))
+    row = F.struct(*(column.cast("double").alias(name) for name, column in zip(terms, [*features, target])))
+    # Generating the terms keeps Spark from copying their expressions into the filter and every product.
+    design = df.select(*keys, F.inline(F.array(row)))
     products = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*np.triu_indices(size, m=size + 1)))
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("coefficients ARRAY<DOUBLE>, is_unique BOOLEAN")
     def solve(sums: pa.Array) -> pa.Array:
         return _solve(sums.flatten().to_numpy(zero_copy_only=False).reshape(len(sums), -1), penalties)
 
     sums = design.dropna(subset=terms).groupBy(*keys).agg(F.count("*").alias("n"), F.expr(f"array({products}) AS sums"))
-    return sums.select(*keys, "n", solve("sums").alias("coefficients"))
+    return sums.withColumn("fit", solve("sums")).select(*keys, "n", "fit.*")
 
 
 def linear_prediction(coefficients: Column | str, features: Sequence[Column]) -> Column:

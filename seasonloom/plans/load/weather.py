@@ -69,6 +69,7 @@ def load_temperature_regression(spark: SparkSession, data_dir: str, study: Study
 
     group, terms = ["zone_id", "hour"], _weather_terms(F.col("warmth"), F.col("weekend"))
     fits = least_squares(readings(*study.training), group, terms, F.col("load"))
+    is_sound = F.col("is_unique") & (F.col("n") >= MIN_TRAINING_DAYS)
     return (
         readings(*study.holdout)
         .join(fits.hint("merge"), group, "left")
@@ -77,7 +78,7 @@ def load_temperature_regression(spark: SparkSession, data_dir: str, study: Study
             "ds",
             F.col("load").alias("y"),
             F.coalesce("n", F.lit(0)).alias("n_train"),
-            F.when(F.col("n") >= MIN_TRAINING_DAYS, linear_prediction("coefficients", terms)).alias("forecast"),
+            F.when(is_sound, linear_prediction("coefficients", terms)).alias("forecast"),
         )
     )
 
@@ -130,7 +131,7 @@ def pooled_load_model(spark: SparkSession, data_dir: str, study: Study = STUDY)
 
     The model predicts the relative departure from the usual load at that hour, from how the lagged
     loads, the temperature and the kind of day differ. Working in relative terms is what lets small
-    and large zones share coefficients.
+    and large zones share coefficients; each row counts in proportion to its load, as its error does.
     """
     temperatures = materialize(_mean_temperatures(spark, data_dir))
     cutoff, end = study.holdout
@@ -139,8 +140,9 @@ def pooled_load_model(spark: SparkSession, data_dir: str, study: Study = STUDY)
         return _day_ahead_rows(_with_temperatures(load_profiles(spark, data_dir, start, end), temperatures))
 
     terms = _day_ahead_terms()
-    model = least_squares(rows(*study.training), [], terms, _relative("load"), penalties=[1.0] * len(terms)).first()
-    departure = linear_prediction(F.lit(model.coefficients or [0.0] * len(terms)), terms)
+    weight = F.sqrt("scale")
+    model = least_squares(rows(*study.training), [], [weight * term for term in terms], weight * _relative("load"))
+    departure = linear_prediction(F.lit(model.first().coefficients), terms)
     forecast = finite(F.col("base") + F.col("scale") * clip(departure, -1.0, 1.0))
     return (
         rows(max(study.start, cutoff - dt.timedelta(days=max(LAG_DAYS))), end)
