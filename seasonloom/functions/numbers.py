@@ -11,31 +11,37 @@ NUMBER_PATTERN = r"(?i)\A *([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|in
 # The share of a value's magnitude that averaging and differencing can lose to rounding.
 ROUNDING_ERROR = 8 * math.ulp(1.0)
 
+# Any number of up to this many digits fits a BIGINT.
+_BIGINT_DIGITS = 18
+
 
 def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def _without_commas(text: Column | str) -> Column:
-    return F.replace(text, F.lit(","), F.lit(""))
+def quoted(name: str) -> str:
+    """A column name as it is written inside a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def parse_number(text: Column | str) -> Column:
     """Read a decimal, NaN or infinity, ignoring commas and outer spaces; other text is null."""
-    bare = _without_commas(text)
+    bare = F.replace(text, F.lit(","), F.lit(""))
     return F.when(bare.rlike(NUMBER_PATTERN), bare.try_cast("double"))
 
 
-def parse_numbers(*texts: Column | str) -> Column:
-    """``parse_number`` of several cells of one row, as an array.
+def parse_numbers(*names: str) -> Column:
+    """``parse_number`` of several text columns of one row, as an array.
 
-    Almost every row holds only digits and separators, for which the plain cast is already exact.
-    One look at the whole row spares those rows a pattern match per cell.
+    Almost every row holds only digits and commas. One look at the whole row spares those rows a
+    pattern match per cell and lets them use the integer cast, which is several times faster.
     """
-    cells = F.array(*texts)
-    plain = F.concat_ws("", *texts).rlike(r"\A[,-9]*+\z")
-    return F.when(plain, F.transform(cells, lambda cell: _without_commas(cell).try_cast("double"))).otherwise(
-        F.transform(cells, parse_number)
+    cells = [quoted(name) for name in names]
+    only_digits = F.expr(f"concat_ws('', {', '.join(cells)})").rlike(r"\A[,0-9]*+\z")
+    all_fit = F.expr(f"array_max(array({', '.join(f'octet_length({cell})' for cell in cells)})) <= {_BIGINT_DIGITS}")
+    integers = ", ".join(f"double(try_cast(replace({cell}, ',', '') AS BIGINT))" for cell in cells)
+    return F.when(only_digits & all_fit, F.expr(f"array({integers})")).otherwise(
+        F.transform(F.expr(f"array({', '.join(cells)})"), parse_number)
     )
 
 

@@ -48,10 +48,11 @@ def record_profiles(
         records = records.where(~_before(start))
     if end is not None:
         records = records.where(_before(end))
-    types = dict(records.dtypes)
-    if any(types[name] == "string" for name in HOUR_COLUMNS):
-        texts = [name if types[name] == "string" else F.col(name).cast("string") for name in HOUR_COLUMNS]
-        hours = parse_numbers(*texts)
+    cell_types = {name: data_type for name, data_type in records.dtypes if name in HOUR_COLUMNS}
+    if "string" in cell_types.values():
+        # Schema inference makes numbers of the columns in which it met no comma.
+        numeric = {name: F.col(name).cast("string") for name, kind in cell_types.items() if kind != "string"}
+        records, hours = records.withColumns(numeric), parse_numbers(*HOUR_COLUMNS)
     else:
         hours = F.array(*HOUR_COLUMNS).cast("array<double>")
     return records.select(*panel.keys, record_date().alias("date"), hours.alias("hours")).where("date IS NOT NULL")
