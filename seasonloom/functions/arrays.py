@@ -1,24 +1,37 @@
-"""Null-skipping reductions of short arrays, such as the 24 values of a day."""
+"""Null-skipping reductions of short arrays of doubles, such as the 24 values of a day."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seasonloom.functions.numbers import as_column
+
+
+def is_complete(values: Column | str) -> Column:
+    """Whether the array holds neither NaN nor null; a search that finds nothing is null if it met a null.
+
+    Spark compiles this search but interprets lambdas, so asking it first lets the usual, complete
+    array skip them.
+    """
+    return F.array_contains(values, math.nan).eqNullSafe(False)
+
+
+def without_nulls(values: Column | str) -> Column:
+    return F.when(is_complete(values), as_column(values)).otherwise(F.array_compact(values))
+
 
 def array_count(values: Column | str) -> Column:
-    return F.size(F.array_compact(values))
+    return F.size(without_nulls(values))
 
 
 def array_sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + value, total))
 
 
-def running_sums(values: Column | str) -> Column:
-    """The sums of the first 0, 1, ..., n values."""
-    return F.aggregate(
-        values,
-        F.array(F.lit(0.0)),
-        lambda sums, value: F.concat(sums, F.array(F.element_at(sums, -1) + F.coalesce(value, F.lit(0.0)))),
-    )
+def array_tail(values: Column | str, count: int) -> Column:
+    """The last ``count`` elements, or all if there are fewer."""
+    return F.reverse(F.slice(F.reverse(values), 1, count))
 
 
 def collect_in_order(value: Column | str, order: Column | str, where: Column | None = None) -> Column:

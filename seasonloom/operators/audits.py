@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.numbers import is_missing, parse_numbers
+from seasonloom.functions.numbers import is_missing, parse_numbers, quoted
 from seasonloom.operators.grid import explode_range
 from seasonloom.panel import Panel
 
@@ -63,10 +63,9 @@ def null_counts(df: DataFrame, numeric_text: Collection[str] = ()) -> DataFrame:
     figures = []
     positions = {name: index for index, name in enumerate(numeric_text)}
     for name, data_type in df.dtypes:
-        quoted = "`" + name.replace("`", "``") + "`"
-        value = f"parsed_cells[{positions[name]}]" if name in positions else quoted
+        value = f"parsed_cells[{positions[name]}]" if name in positions else quoted(name)
         is_nan = f"isnan({value})" if name in positions or data_type in ("float", "double") else "false"
-        figures.append(f"struct(count({quoted}) AS present, count({value}) AS read, count_if({is_nan}) AS nan)")
+        figures.append(f"struct(count({quoted(name)}) AS present, count({value}) AS read, count_if({is_nan}) AS nan)")
     parsed = df.withColumn("parsed_cells", parse_numbers(*positions)) if positions else df
     totals = parsed.agg(F.count("*").alias("n_rows"), F.expr(f"array({', '.join(figures)})").alias("figures"))
     by_column = F.map_from_arrays(F.lit(df.columns), "figures")

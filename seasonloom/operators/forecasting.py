@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.arrays import array_sum, collect_in_order
+from seasonloom.functions.arrays import array_sum, array_tail, collect_in_order
 from seasonloom.functions.calendar import Frequency
 from seasonloom.functions.probability import normal_bound
 from seasonloom.operators.autocorrelation import difference
@@ -101,15 +101,11 @@ def fit(df: DataFrame, panel: Panel, models: Sequence[Model], residual_lag: int
     return state.where("n > 0")
 
 
-def _last(values: Column, count: int) -> Column:
-    return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)
-
-
 def fit_profiles(profiles: DataFrame, panel: Panel, models: Sequence[Model], residual_lag: int = 1) -> DataFrame:
     """The same state from day profiles, without ever sorting single hours."""
     memory = _memory(models)
     blocks = reading_blocks(profiles, panel, max(memory, residual_lag, _MIN_BLOCK))
-    lagged = F.concat(_last(F.col("previous"), residual_lag), "values")
+    lagged = F.concat(array_tail("previous", residual_lag), "values")
     changes = F.zip_with(F.slice(lagged, residual_lag + 1, F.size("values")), lagged, lambda now, then: now - then)
     n = F.sum(F.size("values"))
 
@@ -122,7 +118,7 @@ def fit_profiles(profiles: DataFrame, panel: Panel, models: Sequence[Model], res
         F.min_by(F.get("values", 0), "block").alias("first_value"),
         (F.sum(array_sum("values")) / n).alias("mean"),
         F.max("last_time").alias("last_time"),
-        _last(F.max_by(F.concat("previous", "values"), "block"), memory).alias("tail"),
+        array_tail(F.max_by(F.concat("previous", "values"), "block"), memory).alias("tail"),
         mean_change(lambda change: F.abs(change)).alias("residual_mae"),
         F.sqrt(mean_change(lambda change: change * change)).alias("residual_rmse"),
     )

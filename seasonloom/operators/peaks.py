@@ -107,10 +107,10 @@ def coincident_peaks(profiles: DataFrame, panel: Panel) -> DataFrame:
     system_days = profiles.groupBy("date").agg(F.expr(f"array({sums})").alias("hours"))
     system_peaks = month_extremes(peak_candidates(system_days, system), system)
     at_peak = F.when(F.col("date") == F.col("peak_time").cast("date"), F.get("hours", F.hour("peak_time")))
-    # One row per month: years 1 to 9999 bound the broadcast at 119,988 narrow rows.
+    # One row per month: years 1 to 9999 bound the broadcast at 119,988 narrow rows. A null-safe
+    # condition adds no filter to either side, so both go on sharing one scan of the profiles.
     return (
-        profiles.withColumn("month_start", month_start("date"))
-        .join(F.broadcast(system_peaks), "month_start")
+        profiles.join(F.broadcast(system_peaks), month_start("date").eqNullSafe(F.col("month_start")))
         .groupBy("month_start", *panel.keys, "peak_time", F.col("peak").alias("total"))
         .agg(F.max(at_peak).alias("value"), F.max(F.array_max("hours")).alias("own_peak"))
         .where("own_peak IS NOT NULL")

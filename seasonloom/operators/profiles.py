@@ -10,13 +10,14 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.arrays import collect_in_order
+from seasonloom.functions.arrays import array_count, collect_in_order, is_complete, without_nulls
 from seasonloom.functions.calendar import add_hours, calendar_date, midnight
-from seasonloom.functions.numbers import is_missing, parse_numbers
+from seasonloom.functions.numbers import finite, is_missing, parse_numbers
 from seasonloom.operators.series import time_slice
 from seasonloom.panel import Panel
 from seasonloom.sources.tables import HOUR_COLUMNS
 
+_CELLS = tuple(f"get(hours, {hour})" for hour in range(24))
 _IS_FINITE = "abs({}) < double('inf')"
 
 
@@ -58,6 +59,11 @@ def record_profiles(
     return records.select(*panel.keys, record_date().alias("date"), hours.alias("hours")).where("date IS NOT NULL")
 
 
+def hour_mask() -> Column:
+    """An integer whose bit h is set if the profile has a finite value for hour h."""
+    return F.expr(" | ".join(f"IF({_IS_FINITE.format(cell)}, {1 << hour}, 0)" for hour, cell in enumerate(_CELLS)))
+
+
 def merge_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     """One profile per series and date, each hour the mean of its finite values.
 
@@ -65,17 +71,16 @@ def merge_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     all records) and ``hours_with_value``; Spark computes only those that are used. Resends are
     combined before the shuffle, which spreads even a dominant series over all its dates.
     """
-    usable = [_IS_FINITE.format(f"hours[{hour}]") for hour in range(24)]
-    means = ", ".join(f"avg(IF({test}, hours[{hour}], NULL))" for hour, test in enumerate(usable))
-    hour_bits = " | ".join(f"IF({test}, {1 << hour}, 0)" for hour, test in enumerate(usable))
+    means = ", ".join(f"avg({cell}) FILTER (WHERE {_IS_FINITE.format(cell)})" for cell in _CELLS)
+    n_missing = F.when(is_complete("hours"), 0).otherwise(F.size(F.filter("hours", is_missing)))
     return (
-        profiles.withColumn("n_missing", F.size(F.filter("hours", is_missing)))
+        profiles.withColumn("n_missing", n_missing)
         .groupBy(*panel.keys, "date")
         .agg(
             F.expr(f"array({means})").alias("hours"),
             F.count("*").alias("n_records"),
             F.sum("n_missing").alias("n_missing"),
-            F.expr(f"bigint(bit_count(bit_or({hour_bits})))").alias("hours_with_value"),
+            F.bit_count(F.bit_or(hour_mask())).cast("long").alias("hours_with_value"),
         )
     )
 
@@ -84,9 +89,9 @@ def panel_profiles(df: DataFrame, panel: Panel) -> DataFrame:
     """Fold a long panel into profiles, each hour the mean of the finite values within it."""
     time = F.col(panel.time)
     cells = df.select(
-        *panel.keys, time.cast("date").alias("date"), F.hour(time).alias("hour"), F.col(panel.value).alias("cell")
+        *panel.keys, time.cast("date").alias("date"), F.hour(time).alias("hour"), finite(panel.value).alias("cell")
     )
-    means = ", ".join(f"avg(IF(hour = {hour} AND {_IS_FINITE.format('cell')}, cell, NULL))" for hour in range(24))
+    means = ", ".join(f"avg(cell) FILTER (WHERE hour = {hour})" for hour in range(24))
     return cells.groupBy(*panel.keys, "date").agg(F.expr(f"array({means})").alias("hours"))
 
 
@@ -117,14 +122,15 @@ def to_panel(profiles: DataFrame, panel: Panel, keep_nulls: bool = False) -> Dat
 
 def _hours_with_value() -> Column:
     every_hour = F.sequence(F.lit(0), F.lit(23))
-    return F.filter(every_hour, lambda hour: F.get("hours", hour).isNotNull())
+    with_value = F.filter(every_hour, lambda hour: F.get("hours", hour).isNotNull())
+    return F.when(is_complete("hours"), every_hour).otherwise(with_value)
 
 
 def pack_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     """What ``series.pack_series`` gives for the readings, without unpivoting them first."""
     times = F.transform(_hours_with_value(), lambda hour: add_hours("day_start", hour))
     days = profiles.withColumn("day_start", midnight("date")).select(
-        *panel.keys, "day_start", F.struct(times.alias("times"), F.array_compact("hours").alias("values")).alias("day")
+        *panel.keys, "day_start", F.struct(times.alias("times"), without_nulls("hours").alias("values")).alias("day")
     )
     ordered = collect_in_order("day", "day_start")
     return days.groupBy(*panel.keys).agg(
@@ -132,6 +138,17 @@ def pack_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     )
 
 
+def latest_days(profiles: DataFrame, panel: Panel, readings: int) -> DataFrame:
+    """The fewest days at the end of each series that hold its last ``readings`` readings."""
+    up_to_end = F.sum("n_readings").over(panel.whole.orderBy(F.desc("date")))
+    return (
+        profiles.withColumn("n_readings", array_count("hours"))
+        .withColumn("n_later", up_to_end - F.col("n_readings"))
+        .where(F.col("n_later") < readings)
+        .select(profiles.columns)
+    )
+
+
 def reading_blocks(profiles: DataFrame, panel: Panel, size: int) -> DataFrame:
     """Recut each series into blocks of ``size`` consecutive readings, closing up its gaps.
 
@@ -141,7 +158,7 @@ def reading_blocks(profiles: DataFrame, panel: Panel, size: int) -> DataFrame:
     the block's last date).
     """
     last_time = add_hours(midnight("date"), F.array_max(_hours_with_value()))
-    days = profiles.select(*panel.keys, "date", F.array_compact("hours").alias("values"), last_time.alias("last_time"))
+    days = profiles.select(*panel.keys, "date", without_nulls("hours").alias("values"), last_time.alias("last_time"))
     start, end, block_start = F.col("start"), F.col("end"), F.col("block") * size
     first = F.greatest(start, block_start)
     piece = F.slice("values", (first - start + 1).cast("int"), (F.least(end, block_start + size) - first).cast("int"))

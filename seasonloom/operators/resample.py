@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.arrays import array_sum
+from seasonloom.functions.arrays import array_sum, without_nulls
 from seasonloom.functions.calendar import Frequency, add_hours, format_time, midnight, month_start
 from seasonloom.functions.numbers import finite
 from seasonloom.operators.profiles import explode_hours
@@ -17,7 +17,7 @@ def _day_parts(profiles: DataFrame, panel: Panel, frequency: Frequency) -> DataF
     """Summarise each piece of a day that falls into one period."""
     length = frequency.count if frequency.unit == "hour" else 24
     parts = profiles.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23), F.lit(length))))
-    return parts.withColumn("values", F.array_compact(F.slice("hours", F.col("hour") + 1, length))).select(
+    return parts.withColumn("values", without_nulls(F.slice("hours", F.col("hour") + 1, length))).select(
         *panel.keys,
         frequency.floor(add_hours(midnight("date"), "hour")).alias("period_start"),
         F.size("values").cast("long").alias("n_readings"),

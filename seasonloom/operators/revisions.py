@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from seasonloom.functions.numbers import is_finite
 from seasonloom.panel import Panel
-from seasonloom.runtime import broadcast_if_small
 
 
 def latest_deliveries(df: DataFrame, panel: Panel, arrival: str = "received_at") -> DataFrame:
@@ -23,16 +22,3 @@ def latest_deliveries(df: DataFrame, panel: Panel, arrival: str = "received_at")
         .agg(F.max(F.struct(arrival, panel.value)).alias("winner"))
     )
     return winners.select(*panel.keys, panel.time, f"winner.{panel.value}", f"winner.{arrival}")
-
-
-def apply_deliveries(stored: DataFrame, deliveries: DataFrame, panel: Panel, arrival: str = "received_at") -> DataFrame:
-    """Merge the materialized result of ``latest_deliveries`` into stored readings.
-
-    Only stored rows with a rival enter the contest. While the batch is small enough to broadcast,
-    the others pass through without being joined by shuffle.
-    """
-    key = [*panel.keys, panel.time]
-    delivered = broadcast_if_small(deliveries.select(key), row_bytes=64)
-    stored = stored.select(deliveries.columns)
-    contested = stored.join(delivered, key, "left_semi").unionByName(deliveries)
-    return stored.join(delivered, key, "left_anti").unionByName(latest_deliveries(contested, panel, arrival))

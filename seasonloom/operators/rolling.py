@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.arrays import array_count, array_sum, running_sums
-from seasonloom.operators.profiles import explode_hours
+from seasonloom.functions.arrays import array_sum
+from seasonloom.functions.numbers import quoted
+from seasonloom.operators.profiles import explode_hours, hour_mask
 from seasonloom.panel import Panel
 
 
@@ -29,36 +30,30 @@ def rolling_month_mean(profiles: DataFrame, panel: Panel, min_samples: int = 1)
 
     Going back a month clamps the day, so on hourly rows the frame's start can move backwards (29
     March 23:00 looks back to 29 February 23:00, the next hour to 29 February 00:00), which a Spark
-    range frame gets wrong. On dates it never does. So the window adds up whole days, and each hour
-    then takes off the parts of the first and the last day that lie outside its frame.
+    range frame gets wrong. On dates it never does. So a window adds up the whole days inside the
+    frame. The rest is one more turn of the clock: today up to the reading's hour, and the later
+    hours of the day a month ago.
     """
-    present = F.transform("hours", lambda value: value.isNotNull().cast("double"))
-    full_day = F.sequence(F.lit(0), F.lit(24)).cast("array<double>")
-    days = profiles.repartition(*panel.keys).select(
-        *panel.keys,
-        "date",
-        "hours",
-        running_sums("hours").alias("sums"),
-        F.when(array_count("hours") == 24, full_day).otherwise(running_sums(present)).alias("counts"),
-    )
-    keys = ", ".join(f"`{key}`" for key in panel.keys)
-    month = f"(PARTITION BY {keys} ORDER BY date RANGE INTERVAL 1 MONTH PRECEDING)"
-    starts_on_edge = f"first(date) OVER {month} = add_months(date, -1)"
-    framed = days.selectExpr(
-        "*",
-        *(f"sum({running}[24]) OVER {month} - {running}[24] AS earlier_{running}" for running in ("sums", "counts")),
-        *(f"IF({starts_on_edge}, first({running}) OVER {month}, NULL) AS edge_{running}" for running in ("sums", "counts")),
-    )
+    by_date = f"PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY date"
+    month = f"({by_date} RANGE INTERVAL 1 MONTH PRECEDING)"
+    month_ago = f"({by_date} RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)"
 
-    def in_frame(running: str) -> str:
-        return f"(earlier_{running} + {running}[elapsed] - coalesce(edge_{running}[elapsed], 0))"
+    def days_between(figure: str) -> str:
+        return f"sum({figure}) OVER {month} - {figure} - coalesce(sum({figure}) OVER {month_ago}, 0)"
 
-    mean = f"IF({in_frame('counts')} >= {int(min_samples)}, {in_frame('sums')} / {in_frame('counts')}, NULL)"
-    means = F.expr(f"transform(sequence(1, 24), elapsed -> IF(hours[elapsed - 1] IS NULL, NULL, {mean}))")
-    level = F.try_divide(F.sum(array_sum("means")).over(panel.whole), F.sum(array_count("means")).over(panel.whole))
-    levelled = framed.select(*panel.keys, "date", "hours", means.alias("means")).withColumn("level", level)
+    days = profiles.withColumns({"total": array_sum("hours"), "mask": hour_mask()}).selectExpr(
+        "*",
+        f"{days_between('total')} AS inner_total",
+        f"{days_between('bit_count(mask)')} AS inner_count",
+        f"first(hours) OVER {month_ago} AS old_hours",
+        f"coalesce(first(mask) OVER {month_ago}, 0) AS old_mask",
+    )
+    turn = " + ".join(f"coalesce(get(IF({clock} <= hour, hours, old_hours), {clock}), 0)" for clock in range(24))
+    elapsed = "(shiftleft(2, hour) - 1)"
+    count = F.expr(f"inner_count + bit_count((mask & {elapsed}) | (old_mask & ~{elapsed}))")
     return (
-        explode_hours(levelled, panel)
-        .select(*panel.columns, F.get("means", "hour").alias("rolling_mean"), "level")
-        .where("rolling_mean IS NOT NULL")
+        explode_hours(days, panel)
+        .where(F.isnotnull(panel.value) & (count >= min_samples))
+        .select(*panel.columns, (F.expr(f"inner_total + {turn}") / count).alias("rolling_mean"))
+        .withColumn("level", F.avg("rolling_mean").over(panel.whole))
     )

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import month_start, parse_date
-from seasonloom.operators.summary import describe
+from seasonloom.functions.numbers import quoted
+from seasonloom.operators.summary import QUARTILES, nearest_rank
 from seasonloom.sources.workbooks import SERIAL_EPOCH
 
 # The date serials of 0001-01-01 and 10000-01-01.
@@ -30,16 +31,32 @@ def sheet_rows(cells: DataFrame, headers: Sequence[str]) -> DataFrame:
 
 
 def sheet_summary(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``summary.describe`` per file, sheet and measure; ``n_nulls`` counts data rows without a number."""
-    values = (
+    """Counts, mean, deviation, extremes and quartiles per file, sheet and measure.
+
+    ``n_nulls`` counts the data rows without a number. The file format ends a sheet at 1,048,576
+    rows, so one column's numbers can be sorted in memory.
+    """
+    number, is_data = F.col("cell.number"), F.col("row_no") > 1
+    in_order = F.sort_array(F.collect_list(number))
+    return (
         sheet_rows(cells, measures)
-        .unpivot(["path", "sheet"], list(measures), "measure", "cell")
+        .select("path", "sheet", "row_no", F.explode(_by_name(measures)).alias("measure", "cell"))
         .where("cell IS NOT NULL")
-        .select("path", "sheet", "measure", "cell.number")
+        .groupBy("path", "sheet", "measure")
+        .agg(
+            F.count(number).alias("n_values"),
+            F.count_if(is_data & number.isNull()).alias("n_nulls"),
+            F.avg(number).alias("mean"),
+            F.stddev_samp(number).alias("std"),
+            F.min(number).alias("min_value"),
+            *(F.get(in_order, nearest_rank(F.count(number), q).cast("int")).alias(name) for name, q in QUARTILES.items()),
+            F.max(number).alias("max_value"),
+        )
     )
-    summary = describe(values, ["path", "sheet", "measure"], "number")
-    # The header row keeps a sheet without data in the result, and was counted as one missing value.
-    return summary.withColumn("n_missing", F.col("n_missing") - 1).withColumnRenamed("n_missing", "n_nulls")
+
+
+def _by_name(headers: Sequence[str]) -> Column:
+    return F.map_from_arrays(F.lit(list(headers)), F.array(*map(quoted, headers)))
 
 
 def cell_month(cell: Column) -> Column:

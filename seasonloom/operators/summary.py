@@ -18,14 +18,19 @@ def _band(value: Column) -> Column:
     return F.coalesce(F.floor(F.signum(value) * above_smallest_double * _BANDS_PER_DOUBLING), F.lit(0))
 
 
+def nearest_rank(n: Column, quantile: float) -> Column:
+    """The zero-based rank of a quantile among ``n`` sorted values: ``(n - 1) q``, rounded half up."""
+    return F.floor((n - 1) * quantile + 0.5)
+
+
 def describe(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quantiles of each group's finite values.
 
-    A quantile is the sorted value at zero-based rank ``(n - 1) q``, rounded half up. No group is
-    sorted in one task: values are counted, the counts are added up by narrow value band to find the
-    rank at which each band starts, and then each band is ranked on its own.
+    A quantile is the value at its ``nearest_rank``. No group is sorted in one task: values are
+    counted, the counts are added up by narrow value band to find the rank at which each band starts,
+    and then each band is ranked on its own.
     """
     counts = (
         df.groupBy(*keys, finite(value).alias("number"))
@@ -54,7 +59,7 @@ def describe(
         F.expr("sqrt(try_divide(sum(weight * pow(number - mean, 2)), sum(weight) - 1)) AS std"),
         F.expr("min(number) AS min_value"),
         *(
-            F.min(F.when(F.col("up_to") > F.floor((F.col("n") - 1) * q + 0.5), F.col("number"))).alias(name)
+            F.min(F.when(F.col("up_to") > nearest_rank(F.col("n"), q), F.col("number"))).alias(name)
             for name, q in quantiles.items()
         ),
         F.expr("max(number) AS max_value"),

@@ -10,7 +10,7 @@ from seasonloom.functions.metrics import POINT_METRICS, mae, pair_count, rmse
 from seasonloom.operators.evaluation import attach_actuals, rolling_origin_forecasts, scores_by_method
 from seasonloom.operators.forecasting import fit_profiles, predict, seasonal_naive, seasonal_naive_intervals
 from seasonloom.operators.gaps import interpolate_hours
-from seasonloom.operators.profiles import day_profiles, impossible_records, to_panel
+from seasonloom.operators.profiles import day_profiles, impossible_records, latest_days, to_panel
 from seasonloom.plans.load.ingest import ensure_raw_table, long_load
 from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles, load_records
 from seasonloom.sources.store import TableStore
@@ -24,7 +24,8 @@ def holdout_forecasts(load: DataFrame, study: Study = STUDY, how: str = "left")
     ``load`` is either the wide day records or the long hourly table.
     """
     train, test = day_profiles(load, LOAD, *study.training), day_profiles(load, LOAD, *study.holdout)
-    forecasts = predict(fit_profiles(train, LOAD, study.models), LOAD, study.models, study.horizon, HOURLY)
+    last_season = latest_days(train, LOAD, max(season for _, season in study.seasons))
+    forecasts = predict(fit_profiles(last_season, LOAD, study.models), LOAD, study.models, study.horizon, HOURLY)
     return attach_actuals(forecasts.drop("step"), to_panel(test, LOAD), LOAD, how).withColumnRenamed("load", "y")
 
 
@@ -79,10 +80,10 @@ def gap_filled_backtest(
 ) -> DataFrame:
     """Seasonal baselines scored after filling the training gaps, so seasons stay aligned with the clock."""
     cutoff, end = study.holdout
-    filled = interpolate_hours(load_profiles(spark, data_dir, *study.training), LOAD, until=cutoff)
-    last_season = day_profiles(filled, LOAD, start=cutoff - dt.timedelta(days=max(seasons) // 24 + 1))
+    recent = latest_days(load_profiles(spark, data_dir, *study.training), LOAD, max(seasons))
+    filled = day_profiles(interpolate_hours(recent, LOAD, until=cutoff), LOAD)
     models = [seasonal_naive(season, alias=str(season)) for season in seasons]
-    state = fit_profiles(last_season, LOAD, models)
+    state = fit_profiles(filled, LOAD, models)
     forecasts = predict(state, LOAD, models, 24 * (end - cutoff).days, HOURLY, keep=["n"])
     paired = attach_actuals(forecasts, to_panel(load_profiles(spark, data_dir, cutoff, end), LOAD), LOAD)
     return (

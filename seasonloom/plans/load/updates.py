@@ -4,20 +4,19 @@ Hourly tables are partitioned by month, and an update rewrites only the months i
 step can be repeated without changing the outcome, so a stopped job is simply started again.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import MONTHLY, month_start
 from seasonloom.operators.profiles import day_profiles, record_date, to_panel
 from seasonloom.operators.resample import resample
-from seasonloom.operators.revisions import apply_deliveries, latest_deliveries
+from seasonloom.operators.revisions import latest_deliveries
 from seasonloom.plans.load.study import LOAD, load_profiles, load_records
 from seasonloom.runtime import broadcast_if_small, materialize
-from seasonloom.sources.store import TableStore
+from seasonloom.sources.store import TableStore, cluster_by
 from seasonloom.sources.tables import read_table
 
+ZONE_HOUR = ["zone_id", "ds"]
 ZONE_MONTH = ["zone_id", "month_start"]
 
 
@@ -36,14 +35,14 @@ def _with_source(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("zone_id", "ds", "load", source, "received_at")
 
 
+def _latest_with_source(deliveries: DataFrame) -> DataFrame:
+    return _with_source(latest_deliveries(deliveries, LOAD))
+
+
 def upsert_readings(store: TableStore, batch: DataFrame) -> None:
     """Insert a batch's new hours into ``load_hourly`` and update those it has newer values for."""
-    store.merge(
-        "load_hourly",
-        materialize(_with_source(latest_deliveries(batch, LOAD))),
-        month_start("ds"),
-        lambda stored, deliveries: _with_source(apply_deliveries(stored, deliveries.drop("source"), LOAD)),
-    )
+    deliveries = materialize(_latest_with_source(batch))
+    store.upsert("load_hourly", deliveries, ZONE_HOUR, month_start("ds"), resolve=_latest_with_source)
 
 
 def load_feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2) -> DataFrame:
@@ -51,7 +50,7 @@ def load_feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
     store = TableStore(spark, store_dir)
 
     def history() -> DataFrame:
-        readings = to_panel(load_profiles(spark, data_dir), LOAD)
+        readings = to_panel(cluster_by(load_profiles(spark, data_dir), month_start("date")), LOAD)
         return _with_source(readings.withColumn("received_at", F.lit(None).cast("timestamp_ntz")))
 
     store.ensure("load_hourly", history, month_start("ds"))
@@ -63,14 +62,15 @@ def load_feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
 def record_deliveries(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into ``feed_readings``; return the zone-months it touches and all their deliveries."""
     deliveries = materialize(latest_deliveries(batch, LOAD))
-    months = store.merge("feed_readings", deliveries, month_start("ds"), partial(apply_deliveries, panel=LOAD))
-    touched = deliveries.select("zone_id", month_start("ds").alias("month_start")).distinct()
-    touched = broadcast_if_small(touched, row_bytes=64)
+    months = store.upsert(
+        "feed_readings", deliveries, ZONE_HOUR, month_start("ds"), resolve=lambda rows: latest_deliveries(rows, LOAD)
+    )
+    touched = broadcast_if_small(deliveries.select("zone_id", month_start("ds").alias("month_start")).distinct())
     stored = store.read("feed_readings", months).withColumn("month_start", month_start("ds"))
     return touched, stored.join(touched, ZONE_MONTH, "left_semi").drop("month_start")
 
 
-def _monthly_summary(profiles: DataFrame, refreshed: bool) -> DataFrame:
+def _monthly_summary(profiles: DataFrame, refreshed: bool = False) -> DataFrame:
     return resample(profiles, LOAD, MONTHLY).select(
         "zone_id",
         F.col("period_start").cast("date").alias("month_start"),
@@ -103,8 +103,7 @@ def refresh_monthly_summary(store: TableStore, records: DataFrame, batch: DataFr
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The table ``monthly_summary``: built from the history unless it exists, then refreshed by the feed."""
     store, records = TableStore(spark, store_dir), load_records(spark, data_dir)
-    store.ensure(
-        "monthly_summary", lambda: _monthly_summary(day_profiles(records, LOAD), refreshed=False), F.year("month_start")
-    )
+    year = F.year("month_start")
+    store.ensure("monthly_summary", lambda: cluster_by(_monthly_summary(day_profiles(records, LOAD)), year), year)
     refresh_monthly_summary(store, records, read_table(spark, data_dir, "load_feed"))
     return store.read("monthly_summary")

@@ -187,7 +187,7 @@ def backcast(profiles: DataFrame, temperatures: DataFrame, hidden: Column) -> Da
     level = F.sum("residual_sum").over(nearby) / (F.sum("residual_count").over(nearby) + 24)
     residuals = F.zip_with("visible", "fitted", lambda seen, fitted: seen - fitted)
     levelled = (
-        days.join(models.hint("merge"), "zone_id", "left")
+        days.join(models.hint("merge"), "zone_id")
         .withColumn("fitted", F.transform("model", lambda model, hour: linear_prediction(model, terms(hour))))
         .withColumns({"residual_sum": array_sum(residuals), "residual_count": array_count("visible")})
         .withColumns({"level": level, "n_visible": n_visible, "total": F.sum(array_sum("visible")).over(zone)})

@@ -54,11 +54,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
-    """Count a materialized join side; broadcast it if it is small and shuffle it otherwise."""
-    if df.count() * row_bytes <= MAX_BROADCAST_BYTES:
-        return F.broadcast(df)
-    return df.hint("merge")
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Measure a materialized join side; broadcast it if it is small and shuffle it otherwise.
+
+    A row's JSON text, names included, stands in for the memory it takes in a hash table.
+    """
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:
@@ -66,4 +68,13 @@ def spread_by(df: DataFrame, *columns: str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would fold such a step into a few slow tasks.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+    spark = df.sparkSession
+    settings = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+    count = max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(name) or 0) for name in settings))
+    return df.repartition(count, *columns)
+
+
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out to all cores if it has too few splits for them. A large one stays as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -14,18 +14,24 @@ from collections.abc import Callable, Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from seasonloom.runtime import scratch_folder
+from seasonloom.runtime import broadcast_if_small, scratch_folder
 from seasonloom.sources.files import Folder
 
 _PART = "table_part"
 _VERSION_FILE = re.compile(r"version-(\d+)\.json")
 
 
+def cluster_by(df: DataFrame, partition_by: Column) -> DataFrame:
+    """Arrange rows for a partitioned write: a small partition gets one file, a large one many tasks."""
+    return df.withColumn(_PART, partition_by).hint("rebalance", _PART).drop(_PART)
+
+
 class TableStore:
     """The tables under one root folder; without a root, under a new folder in the shared one.
 
     ``partition_by`` arguments are expressions whose values are dates or integers from a small
-    domain, such as the month of a timestamp. Use the same one for every write to a table.
+    domain, such as the month of a timestamp. Use the same one for every write to a table, and
+    ``cluster_by`` it before writing a whole one.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
@@ -90,36 +96,40 @@ class TableStore:
         self._publish(name, df.schema, self._write(name, df, partition_by))
         return self.read(name)
 
-    def merge(
+    def upsert(
         self,
         name: str,
-        changes: DataFrame,
+        rows: DataFrame,
+        keys: Sequence[str],
         partition_by: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> list[str]:
-        """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
+        """Let ``rows`` take the place of the stored rows with the same keys; return the touched partitions.
 
-        The other partitions are neither read nor written, and if only new partitions are touched,
-        ``changes`` are stored as they are. They are read more than once, so they should be
-        materialized. Returns the touched partitions.
+        With ``resolve``, those stored rows and ``rows`` compete, and what it makes of them is kept.
+        Untouched partitions are neither read nor written, and while the keys are few enough to
+        broadcast, the rest of a touched one is copied without a shuffle. ``rows`` are read more
+        than once, so they should be materialized.
         """
-        self.declare(name, changes.schema)
-        touched = [row[0] for row in changes.select(partition_by.cast("string")).distinct().collect()]
-        if touched:
-            folders = self._current(name)["folders"]
-            kept = {partition: folders[partition] for partition in folders.keys() - set(touched)}
-            merged = changes if len(kept) == len(folders) else combine(self.read(name, touched), changes)
-            self._publish(name, merged.schema, kept | self._write(name, merged, partition_by))
+        self.declare(name, rows.schema)
+        touched = [row[0] for row in rows.select(partition_by.cast("string")).distinct().collect()]
+        if not touched:
+            return []
+        folders = self._current(name)["folders"]
+        untouched = {partition: folder for partition, folder in folders.items() if partition not in touched}
+
+        def winners(contenders: DataFrame) -> DataFrame:
+            return cluster_by(resolve(contenders) if resolve else rows, partition_by)
+
+        if untouched == folders:
+            merged = winners(rows)
+        else:
+            stored, changed = self.read(name, touched), broadcast_if_small(rows.select(*keys))
+            rivals = stored.join(changed, list(keys), "left_semi")
+            merged = winners(rows.unionByName(rivals)).unionByName(stored.join(changed, list(keys), "left_anti"))
+        self._publish(name, merged.schema, untouched | self._write(name, merged, partition_by))
         return touched
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Column) -> list[str]:
-        """``merge`` in which ``rows`` take the place of all stored rows with the same keys."""
-
-        def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return changes.unionByName(stored.join(changes, list(keys), "left_anti"))
-
-        return self.merge(name, rows, partition_by, overlay)
-
     def superseded(self, name: str) -> list[str]:
         """The data folders that the table no longer uses. Ask only while no job writes to it."""
         live = {folder.split("/")[0] for folder in self._current(name)["folders"].values()}
@@ -141,8 +151,7 @@ class TableStore:
         if partition_by is None:
             df.write.parquet(path)
             return {"": folder}
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        df.withColumn(_PART, partition_by).hint("rebalance", _PART).write.partitionBy(_PART).parquet(path)
+        df.withColumn(_PART, partition_by).write.partitionBy(_PART).parquet(path)
         parts = [entry for entry in Folder(self.spark, path).names() if entry.startswith(f"{_PART}=")]
         return {part.removeprefix(f"{_PART}="): f"{folder}/{part}" for part in parts}
 

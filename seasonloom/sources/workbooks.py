@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from seasonloom.runtime import spread_over_cores
+
 _SCAN_SCHEMA = pa.schema(
     {
         "path": pa.string(),
@@ -64,7 +66,7 @@ def scan_workbooks(files: DataFrame) -> DataFrame:
     ``text_value``. A formula counts as its stored result. ``header`` is the text in row 1 of the
     cell's column. A file that breaks halfway gives no cells at all.
     """
-    return files.select("path", "content").mapInArrow(_scan, from_arrow_schema(_SCAN_SCHEMA))
+    return spread_over_cores(files.select("path", "content")).mapInArrow(_scan, from_arrow_schema(_SCAN_SCHEMA))
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,7 +89,7 @@ def update_next_day_forecast(store: TableStore, batch: DataFrame) -> None:
     """Apply a batch of deliveries to ``next_day_forecast``, replacing the forecasts of its zones."""
     bucket = F.pmod(F.xxhash64("zone_id"), ZONE_BUCKETS)
     arrivals = materialize(_last_day(batch))
-    buckets = store.merge("last_readings", arrivals, bucket, lambda stored, new: _last_day(stored.unionByName(new)))
+    buckets = store.upsert("last_readings", arrivals, ["zone_id"], bucket, resolve=_last_day)
     readings = store.read("last_readings", buckets).join(arrivals, "zone_id", "left_semi")
     forecasts = forecast(readings, LOAD, [naive(), seasonal_naive(24)], 24, HOURLY)
     store.upsert("next_day_forecast", materialize(forecasts), ["zone_id"], bucket)

@@ -49,18 +49,22 @@ def test_bad_settings_are_refused(settings):
         (Stl(12, 7, trend=301), [101]),
         (Stl(12, 7, trend=101), [101]),
         (Stl(12, 13, trend=101, robust=True), [240]),
+        (Stl(12, 7, trend=601), [599, 600, 601, 900]),
+        (Stl(12, 13, trend=601, robust=True), [700]),
+        (Stl(2, 601), [1300]),
     ],
     ids=str,
 )
 def test_batched_fit_matches_the_definition(settings, lengths):
-    series = [noisy_series(length, settings.period, seed) for seed, length in enumerate(lengths)]
-    expected = np.hstack([brute_force.stl(y, settings.period, settings.spans, settings.robust) for y in series])
-    np.testing.assert_allclose(fit_components(np.concatenate(series), np.array(lengths), [settings]), expected, atol=1e-7)
+    for length in lengths:
+        series = [noisy_series(length, settings.period, seed) for seed in range(3)]
+        expected = np.dstack([brute_force.stl(y, settings.period, settings.spans, settings.robust) for y in series])
+        np.testing.assert_allclose(fit_components(np.column_stack(series), [settings]), expected, atol=1e-7)
 
 
 def test_yearly_season_matches_the_definition():
     values, yearly = noisy_series(2 * 8760 + 500, 8760), Stl(8760, 19)
-    trend, season = fit_components(values, np.array([len(values)]), [yearly])
+    trend, season = fit_components(values[:, None], [yearly])[:, :, 0]
     for at in (0, 1, 3000, 7132, 7133, 9000, len(values) - 7133, len(values) - 1):
         assert trend[at] == pytest.approx(brute_force.loess_at(values - season, at, 14267, np.ones(len(values))), abs=1e-8)
 
