@@ -12,6 +12,7 @@ from seasonloom.plans import (
     production,
     routes,
     scoring,
+    stored,
     tourism,
     tourism_features,
     workbooks,
@@ -22,7 +23,7 @@ from seasonloom.streaming import load_streams, score_streams
 _MODULES = (
     *(ingest, quality, patterns, baselines, weather, updates),
     *(economy, employment, production, routes, prescriptions, tourism, tourism_features, scoring, workbooks),
-    *(load_streams, score_streams),
+    *(load_streams, score_streams, stored),
 )
 
 

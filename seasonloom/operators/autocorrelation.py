@@ -81,6 +81,12 @@ def difference(panel: Panel, column: str, lag: int = 1) -> Column:
     return F.col(column) - F.lag(column, lag).over(panel.ordered)
 
 
+def with_lags(df: DataFrame, panel: Panel, max_lag: int) -> DataFrame:
+    """Add ``lag_1`` to ``lag_<max_lag>``: the value that many rows earlier in the series, else null."""
+    lags = range(1, max_lag + 1)
+    return df.withColumns({f"lag_{lag}": F.lag(panel.value, lag).over(panel.ordered) for lag in lags})
+
+
 def ljung_box(df: DataFrame, panel: Panel, max_lag: int, column: str | None = None) -> DataFrame:
     """Test each series, or a ``column`` of its residuals, for white noise at lags 1 to ``max_lag``."""
     n, lag = F.col("n"), F.col("lag")

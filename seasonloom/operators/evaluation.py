@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonloom.functions import metrics as builtin
@@ -67,6 +67,22 @@ def scores_by_metric(
     return _tabulate(df, keys, "metric", {name: {model: scores[model][name] for model in models} for name in metrics})
 
 
+def rank_methods(scores: DataFrame, keys: Sequence[str], metric: str) -> DataFrame:
+    """From ``scores_by_method``: each method's ``n_series``, ``wins`` and ``mean_rank``, lowest ``metric`` first.
+
+    Ranks weigh small and large series alike. Scores equal to nine decimals share the better rank,
+    and a series counts only if every method could be scored on it.
+    """
+    series = Window.partitionBy(*keys)
+    return (
+        scores.withColumn("comparable", F.every(F.isnotnull(metric)).over(series))
+        .withColumn("rank", F.rank().over(series.orderBy(F.round(metric, 9))))
+        .where("comparable")
+        .groupBy("method")
+        .agg(F.expr("count(*) AS n_series"), F.expr("count_if(rank = 1) AS wins"), F.expr("avg(rank) AS mean_rank"))
+    )
+
+
 def quantile_scores(df: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], actual: str = "y") -> DataFrame:
     """``n_pairs`` and the doubled pinball ``score`` per group and column of ``quantiles`` (``model``)."""
     table = {}

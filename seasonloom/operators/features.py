@@ -23,7 +23,8 @@ SHAPE_FEATURES = ("spike", "linearity", "curvature", "e_acf1", "e_acf10", "peak"
 NEGLIGIBLE_VARIANCE = 1e-10
 
 
-def _strength(component: str) -> Column:
+def strength(component: str) -> Column:
+    """Aggregate: the share of its own and the remainder's joint variance that a component explains."""
     joint = F.var_samp(F.col(component) + F.col("remainder"))
     explained = 1 - F.try_divide(F.var_samp("remainder"), joint)
     return F.when(joint < NEGLIGIBLE_VARIANCE, 0.0).otherwise(clip(explained, 0.0, 1.0))
@@ -62,8 +63,8 @@ def stl_features(df: DataFrame, panel: Panel, period: int, seasonal: int = 13, s
         panel,
         ["remainder"],
         10,
-        _strength("trend").alias("trend"),
-        _strength("seasonal").alias("seasonal_strength"),
+        strength("trend").alias("trend"),
+        strength("seasonal").alias("seasonal_strength"),
         F.var_samp(left_out).alias("spike"),
         _projection(centred).alias("linearity"),
         _projection(centred * centred - (n * n - 1) / 12).alias("curvature"),

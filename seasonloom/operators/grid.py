@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import Frequency
+from seasonloom.operators.series import average_repeats
 from seasonloom.panel import Panel
 
 _CHUNK = 4096
@@ -31,3 +32,18 @@ def time_grid(df: DataFrame, panel: Panel, frequency: Frequency) -> DataFrame:
     )
     steps = explode_range(spans, frequency.steps_between("first", "last") + 1, "step")
     return steps.select(*panel.keys, frequency.shift("first", F.col("step")).alias(panel.time))
+
+
+def regularize(df: DataFrame, panel: Panel, frequency: Frequency) -> DataFrame:
+    """One point per period from each series' first to its last: the mean of its finite values, or null.
+
+    Afterwards a lag in rows is a lag in time, and absent periods can be filled like any missing value.
+    """
+    points = average_repeats(df.withColumn(panel.time, frequency.floor(panel.time)), panel)
+    until_next = F.coalesce(frequency.steps_between(panel.time, "next_time"), F.lit(1))
+    steps = explode_range(points.withColumn("next_time", F.lead(panel.time).over(panel.ordered)), until_next, "step")
+    return steps.select(
+        *panel.keys,
+        frequency.shift(panel.time, F.col("step")).alias(panel.time),
+        F.when(F.col("step") == 0, F.col(panel.value)).alias(panel.value),
+    )

@@ -30,6 +30,22 @@ def sheet_rows(cells: DataFrame, headers: Sequence[str]) -> DataFrame:
     return cells.withColumns(places).groupBy("path", "sheet", "row_no").agg(*picks)
 
 
+def sheet_columns(cells: DataFrame) -> DataFrame:
+    """One row per sheet column with its header, what its data rows hold and the ``data_type`` that fits them."""
+    is_data = F.col("row_no") > 1
+    data_type = F.expr(
+        "CASE WHEN n_numbers > 0 THEN IF(n_texts > 0, 'mixed', 'number') ELSE IF(n_texts > 0, 'text', 'empty') END"
+    )
+    return (
+        cells.groupBy("path", "sheet", "col_no", "header")
+        .agg(
+            F.count_if(is_data & F.isnotnull("number_value")).alias("n_numbers"),
+            F.count_if(is_data & F.isnotnull("text_value")).alias("n_texts"),
+        )
+        .withColumn("data_type", data_type)
+    )
+
+
 def sheet_summary(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Counts, mean, deviation, extremes and quartiles per file, sheet and measure.
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import HOURLY
 from seasonloom.functions.metrics import POINT_METRICS, mae, pair_count, rmse
-from seasonloom.operators.evaluation import attach_actuals, rolling_origin_forecasts, scores_by_method
+from seasonloom.operators.evaluation import attach_actuals, rank_methods, rolling_origin_forecasts, scores_by_method
 from seasonloom.operators.forecasting import fit_profiles, predict, seasonal_naive, seasonal_naive_intervals
 from seasonloom.operators.gaps import interpolate_hours
 from seasonloom.operators.profiles import day_profiles, impossible_records, latest_days, to_panel
 from seasonloom.plans.load.ingest import ensure_raw_table, long_load
-from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles, load_records
+from seasonloom.plans.load.study import CYCLES, LOAD, STUDY, Study, load_profiles, load_records
 from seasonloom.sources.store import TableStore
 
 SCORES = {"scored_hours": pair_count, **POINT_METRICS}
@@ -45,6 +45,11 @@ def baseline_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY)
     return backtest(load_records(spark, data_dir), study).withColumnRenamed("zone_id", "unique_id")
 
 
+def baseline_ranking(spark: SparkSession, data_dir: str, study: Study = STUDY, metric: str = "mae") -> DataFrame:
+    """In how many zones each baseline is the best, and its mean rank, to choose the one to beat."""
+    return rank_methods(backtest(load_records(spark, data_dir), study), LOAD.keys, metric)
+
+
 def stored_baseline_backtest(spark: SparkSession, store_dir: str, study: Study = STUDY) -> DataFrame:
     """``baseline_backtest`` from the stored table ``load_long``."""
     return backtest(TableStore(spark, store_dir).read("load_long"), study).withColumnRenamed("zone_id", "unique_id")
@@ -76,13 +81,13 @@ def csv_to_scores(spark: SparkSession, csv_dir: str, store_dir: str | None = Non
 
 
 def gap_filled_backtest(
-    spark: SparkSession, data_dir: str, study: Study = STUDY, seasons: tuple[int, ...] = (24, 168, 8760)
+    spark: SparkSession, data_dir: str, study: Study = STUDY, season_lengths: tuple[int, ...] = CYCLES
 ) -> DataFrame:
     """Seasonal baselines scored after filling the training gaps, so seasons stay aligned with the clock."""
     cutoff, end = study.holdout
-    recent = latest_days(load_profiles(spark, data_dir, *study.training), LOAD, max(seasons))
+    recent = latest_days(load_profiles(spark, data_dir, *study.training), LOAD, max(season_lengths))
     filled = day_profiles(interpolate_hours(recent, LOAD, until=cutoff), LOAD)
-    models = [seasonal_naive(season, alias=str(season)) for season in seasons]
+    models = [seasonal_naive(season, alias=str(season)) for season in season_lengths]
     state = fit_profiles(filled, LOAD, models)
     forecasts = predict(state, LOAD, models, 24 * (end - cutoff).days, HOURLY, keep=["n"])
     paired = attach_actuals(forecasts, to_panel(load_profiles(spark, data_dir, cutoff, end), LOAD), LOAD)

@@ -43,6 +43,15 @@ SELECT zone_id AS unique_id, method, count(forecast) AS scored_hours, {POINT_SCO
 FROM forecasts WHERE y IS NOT NULL GROUP BY zone_id, method
 """
 
+BASELINE_RANKING = f"""
+SELECT method, count(*) AS n_series, count(*) FILTER (place = 1) AS wins, avg(place) AS mean_rank
+FROM (
+    SELECT method, rank() OVER (PARTITION BY unique_id ORDER BY round(mae, 9)) AS place FROM ({BASELINE_BACKTEST})
+    QUALIFY count(mae) OVER (PARTITION BY unique_id) = 4
+)
+GROUP BY method
+"""
+
 GAP_FILLED_BACKTEST = f"""
 WITH {KEPT},
 train AS (FROM kept WHERE ds < '2008-01-01'),

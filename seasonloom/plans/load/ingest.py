@@ -9,6 +9,7 @@ from seasonloom.operators.profiles import impossible_records, record_profiles, t
 from seasonloom.operators.series import require_no_nulls, with_position
 from seasonloom.panel import Panel
 from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles, load_records
+from seasonloom.plans.stored import describe_tables
 from seasonloom.sources.csv_files import read_csv
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import table_schema
@@ -26,30 +27,13 @@ def ensure_raw_table(store: TableStore, name: str, csv_dir: str) -> DataFrame:
     return store.ensure(name, partial(read_csv, store.spark, csv_dir, table_schema(f"{name}_history")))
 
 
-def describe_table(name: str, table: DataFrame) -> DataFrame:
-    """One row per column with its position and type, and the table's number of rows."""
-    fields = F.posexplode(F.lit([list(field) for field in table.dtypes])).alias("index", "field")
-    return (
-        table.agg(F.count("*").alias("row_count"))
-        .select("row_count", fields)
-        .select(
-            F.lit(name).alias("table_name"),
-            (F.col("index") + 1).alias("position"),
-            F.get("field", 0).alias("column_name"),
-            F.get("field", 1).alias("data_type"),
-            "row_count",
-        )
-    )
-
-
 def set_up_raw_store(
     spark: SparkSession, load_csv_dir: str, temperature_csv_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Create whichever of the tables ``load`` and ``temperature`` is missing, and describe both."""
     store = TableStore(spark, store_dir)
     folders = {"load": load_csv_dir, "temperature": temperature_csv_dir}
-    reports = [describe_table(name, ensure_raw_table(store, name, folder)) for name, folder in folders.items()]
-    return reduce(DataFrame.unionByName, reports)
+    return describe_tables({name: ensure_raw_table(store, name, folder) for name, folder in folders.items()})
 
 
 def long_load(records: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonloom.functions.calendar import QUARTERLY
-from seasonloom.operators.autocorrelation import correlogram, difference, ljung_box
+from seasonloom.functions.calendar import QUARTERLY, quarter_label
+from seasonloom.operators.autocorrelation import correlogram, difference, ljung_box, with_lags
 from seasonloom.operators.forecasting import drift, forecast, historic_mean
 from seasonloom.operators.series import observed_points, time_slice
 from seasonloom.panel import Panel
@@ -21,6 +21,12 @@ def beer_autocorrelation(spark: SparkSession, data_dir: str, start: str = "2000"
     return correlogram(time_slice(_quarters(spark, data_dir), PRODUCERS, start), PRODUCERS, max_lag)
 
 
+def beer_lag_table(spark: SparkSession, data_dir: str, start: str = "2000", max_lag: int = 9) -> DataFrame:
+    """Each quarter's volume beside the earlier ones, labelled by season: the points of a lag plot."""
+    quarters = time_slice(_quarters(spark, data_dir), PRODUCERS, start)
+    return with_lags(quarters.withColumn("season", quarter_label("ds")), PRODUCERS, max_lag)
+
+
 def mean_and_drift_forecasts(spark: SparkSession, data_dir: str, horizon: int = 8) -> DataFrame:
     """Each producer's next quarters by its historic mean and by a random walk with drift."""
     models = [historic_mean("mean_forecast"), drift("drift_forecast")]

@@ -3,14 +3,23 @@
 from seasonloom.plans.series_sql import autocorrelation, points
 
 _POINTS = points("production_quarters", "producer_id", "beer")
+_RECENT_POINTS = points("(FROM production_quarters WHERE ds >= '2000-01-01')", "producer_id", "beer")
 
 BEER_AUTOCORRELATION = f"""
-WITH {points("(FROM production_quarters WHERE ds >= '2000-01-01')", "producer_id", "beer")}
+WITH {_RECENT_POINTS}
 SELECT id AS producer_id, lag, r AS acf, -1.959964 / sqrt(n) AS band_low, 1.959964 / sqrt(n) AS band_high,
     abs(r) > 1.959964 / sqrt(n) AS significant
 FROM ({autocorrelation("points", 48)}) WHERE lag < n
 """
 
+_LAGS = ", ".join(f"max(earlier.y) FILTER (earlier.t = now.t - {lag}) AS lag_{lag}" for lag in range(1, 10))
+
+BEER_LAG_TABLE = f"""
+WITH {_RECENT_POINTS}
+SELECT id AS producer_id, now.ds, now.y AS beer, 'Q' || quarter(now.ds) AS season, {_LAGS}
+FROM points now JOIN points earlier USING (id) GROUP BY ALL
+"""
+
 MEAN_AND_DRIFT_FORECASTS = f"""
 WITH {_POINTS},
 fits AS (

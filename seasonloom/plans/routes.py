@@ -3,10 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonloom.functions.calendar import WEEKLY
+from seasonloom.operators.gaps import interpolate
+from seasonloom.operators.grid import regularize
+from seasonloom.panel import Panel
 from seasonloom.sources.tables import read_table
 
+ROUTES = Panel()
+
 
 def route_economy_passengers(spark: SparkSession, data_dir: str, fare_class: str = "Economy") -> DataFrame:
     """Every route's weekly passengers in one fare class, in thousands, as a series table."""
     weeks = read_table(spark, data_dir, "route_weeks").where(F.col("fare_class") == fare_class)
     return weeks.selectExpr("airports AS unique_id", "ds", "y / 1000 AS y")
+
+
+def route_weekly_grid(spark: SparkSession, data_dir: str, fare_class: str = "Economy") -> DataFrame:
+    """Every week of each route's span: ``y`` as reported, and ``filled`` with the gaps interpolated."""
+    weeks = regularize(route_economy_passengers(spark, data_dir, fare_class), ROUTES, WEEKLY)
+    return interpolate(weeks.withColumn("filled", F.col("y")), ROUTES, ["filled"])

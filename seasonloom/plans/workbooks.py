@@ -7,7 +7,7 @@ them once into the table ``workbook_scan`` and lists damaged files in ``unreadab
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonloom.operators.sheets import cell_month, sheet_rows, sheet_summary
+from seasonloom.operators.sheets import cell_month, sheet_columns, sheet_rows, sheet_summary
 from seasonloom.sources.files import Folder
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import read_table
@@ -34,6 +34,11 @@ def workbook_cells(spark: SparkSession, data_dir: str, store_dir: str | None = N
     return _store_cells(TableStore(spark, store_dir), _files(spark, data_dir))
 
 
+def workbook_sheet_columns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The columns of every sheet with their types, to spot moved headers and numbers typed as text."""
+    return sheet_columns(workbook_cells(spark, data_dir, store_dir))
+
+
 def workbook_sheet_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Counts, mean, deviation, extremes and quartiles of energy, peak and price in each sheet."""
     return sheet_summary(workbook_cells(spark, data_dir, store_dir), MEASURES)

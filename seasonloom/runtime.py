@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def get_session(name: str = "seasonloom", local_cores: int | None = None) -> SparkSession:
+def get_session(name: str = "seasonloom", local_cores: int | None = None, local_memory: str = "4g") -> SparkSession:
     """A session with the cluster's own settings, or a local one on ``local_cores`` threads."""
     builder = (
         SparkSession.builder.appName(name)
+        # Recording where each column expression was written costs several calls into the JVM per expression.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
@@ -20,7 +21,7 @@ def get_session(name: str = "seasonloom", local_cores: int | None = None) -> Spa
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.driver.memory", "12g")
+            .config("spark.driver.memory", local_memory)
             .config("spark.ui.enabled", "false")
             .config("spark.ui.showConsoleProgress", "false")
         )

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import contextlib
 import datetime as dt
 from pathlib import Path
 
@@ -8,10 +9,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
+from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import SCHEMAS
 
+PANEL_SCHEMA = "unique_id STRING, ds TIMESTAMP_NTZ, y DOUBLE"
+
 
 def run_sql(data_dir, query: str) -> pa.Table:
     """Run DuckDB SQL with the tables of a data folder as views."""
@@ -72,7 +77,7 @@ def panel_of(spark, series: dict, start=dt.datetime(2020, 1, 1), step=dt.timedel
         for name, values in series.items()
         for index, value in enumerate(values)
     ]
-    return frame(spark, rows[::-1], "unique_id STRING, ds TIMESTAMP_NTZ, y DOUBLE")
+    return frame(spark, rows[::-1], PANEL_SCHEMA)
 
 
 def frame(spark, rows: list[tuple], schema: str) -> DataFrame:
@@ -94,3 +99,19 @@ def final_plan(df: DataFrame) -> str:
     execution = df._jdf.queryExecution()
     execution.toRdd().count()
     return execution.executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
+
+
+@contextlib.contextmanager
+def stopped_while_writing(table: str):
+    """Expect the enclosed job to die after it wrote the files of ``table``, but before they count."""
+    write = TableStore._write
+
+    def write_and_die(store: TableStore, name: str, *arguments):
+        folders = write(store, name, *arguments)
+        if name == table:
+            raise RuntimeError("stopped for the test")
+        return folders
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(TableStore, "_write", write_and_die)
+        yield

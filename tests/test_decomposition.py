@@ -11,7 +11,7 @@ from seasonloom.operators import decomposition
 from seasonloom.operators.series import pack_series
 from seasonloom.operators.stl import Stl, fit_components
 from seasonloom.plans import employment
-from seasonloom.plans.load.patterns import load_mstl
+from seasonloom.plans.load.patterns import load_mstl, load_seasonal_strength
 from seasonloom.plans.load.study_sql import KEPT
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, panel_of, run_sql, series_values, to_pandas
@@ -122,6 +122,15 @@ def test_load_mstl_matches_the_definition(spark, data_sets):
             np.testing.assert_allclose(zone[f"seasonal_{period}"], season, atol=1e-6)
 
 
+def test_seasonal_strengths_follow_from_the_components(spark, data_sets):
+    rows = []
+    for zone_id, zone in to_pandas(load_mstl(spark, data_sets["sample"]), "ds").groupby("zone_id"):
+        joint = zone.filter(regex="trend|seasonal").add(zone.remainder, axis=0).var()
+        rows.append((zone_id, len(zone), *(1 - zone.remainder.var() / joint).clip(0, 1).mask(joint < 1e-10, 0)))
+    actual = load_seasonal_strength(spark, data_sets["sample"])
+    assert_same_rows(actual, pd.DataFrame(rows, columns=actual.columns))
+
+
 @functools.cache
 def employment_components(data_dir: str) -> pd.DataFrame:
     parts = []

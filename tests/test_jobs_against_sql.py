@@ -9,13 +9,13 @@ from seasonloom.jobs import all_jobs
 from tests.helpers import assert_same_rows, run_sql
 
 
-def _sql_of(job) -> str | None:
+def sql_of(job) -> str | None:
     module = f"{job.__module__}_sql"
     return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
 
 
-@pytest.mark.parametrize("job", [job for job in all_jobs().values() if _sql_of(job)], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)], ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
-    actual, expected = job(spark, data_dir).toArrow(), run_sql(data_dir, _sql_of(job))
+    actual, expected = job(spark, data_dir).toArrow(), run_sql(data_dir, sql_of(job))
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)

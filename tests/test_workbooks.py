@@ -11,7 +11,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from seasonloom.plans.workbooks import MEASURES, workbook_cells, workbook_sheet_summary, workbook_zone_months
+from seasonloom.plans.workbooks import (
+    MEASURES,
+    workbook_cells,
+    workbook_sheet_columns,
+    workbook_sheet_summary,
+    workbook_zone_months,
+)
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.workbooks import scan_workbooks
 from tests.helpers import assert_same_rows, frame, read_rows, to_pandas
@@ -79,6 +85,19 @@ def test_summary_takes_the_leftmost_column_and_counts_text_as_null(spark, data_s
     }
 
 
+def test_sheet_columns_are_listed_with_their_types(spark, data_sets):
+    rows = workbook_sheet_columns(spark, data_sets["odd"]).where("path = 'b.xlsx' AND sheet LIKE ANY ('North', 'Head%')")
+    assert sorted(rows.drop("path").collect()) == [
+        ("Headers & no data", 1, "Month", 0, 0, "empty"),
+        ("Headers & no data", 2, "Energy", 0, 0, "empty"),
+        ("North", 1, "Peak", 5, 0, "number"),
+        ("North", 2, "Month", 3, 3, "mixed"),
+        ("North", 3, "Energy", 3, 1, "mixed"),
+        ("North", 4, "Energy", 1, 0, "number"),
+        ("North", 5, None, 0, 1, "text"),
+    ]
+
+
 @pytest.fixture(scope="module")
 def sample_cells(spark, data_sets):
     return to_pandas(workbook_cells(spark, data_sets["sample"]), "path", "sheet", "row_no", "col_no")
