@@ -23,6 +23,7 @@ def named_season(text: str) -> tuple[str, int]:
 _READERS = {
     str: {},
     str | None: {},
+    bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -11,8 +11,8 @@ NUMBER_PATTERN = r"(?i)\A *([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|in
 # The share of a value's magnitude that averaging and differencing can lose to rounding.
 ROUNDING_ERROR = 8 * math.ulp(1.0)
 
-# Any number of up to this many digits fits a BIGINT.
-_BIGINT_DIGITS = 18
+# Cells of only digits and commas, joined by semicolons. Up to 18 digits always fit a BIGINT.
+_WHOLE_NUMBERS_PATTERN = r"\A(?:[,0-9]{1,18}+(?:;|\z))*+\z"
 
 
 def as_column(column: Column | str) -> Column:
@@ -37,12 +37,11 @@ def parse_numbers(*names: str) -> Column:
     pattern match per cell and lets them use the integer cast, which is several times faster.
     """
     cells = [quoted(name) for name in names]
-    only_digits = F.expr(f"concat_ws('', {', '.join(cells)})").rlike(r"\A[,0-9]*+\z")
-    all_fit = F.expr(f"array_max(array({', '.join(f'octet_length({cell})' for cell in cells)})) <= {_BIGINT_DIGITS}")
+    listed = ", ".join(cells)
     integers = ", ".join(f"double(try_cast(replace({cell}, ',', '') AS BIGINT))" for cell in cells)
-    return F.when(only_digits & all_fit, F.expr(f"array({integers})")).otherwise(
-        F.transform(F.expr(f"array({', '.join(cells)})"), parse_number)
-    )
+    all_whole = F.expr(f"concat_ws(';', {listed})").rlike(_WHOLE_NUMBERS_PATTERN)
+    one_by_one = F.transform(F.expr(f"array({listed})"), parse_number)
+    return F.when(all_whole, F.expr(f"array({integers})")).otherwise(one_by_one)
 
 
 def is_finite(value: Column | str) -> Column:

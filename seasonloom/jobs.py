@@ -5,25 +5,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from seasonloom.plans import (
-    economy,
-    employment,
-    prescriptions,
-    production,
-    routes,
-    scoring,
-    stored,
-    tourism,
-    tourism_features,
-    workbooks,
-)
+from seasonloom.plans import economy, employment, prescriptions, production, routes, scoring, stored, workbooks
 from seasonloom.plans.load import baselines, ingest, patterns, quality, updates, weather
+from seasonloom.plans.tourism import features, summaries
 from seasonloom.streaming import load_streams, score_streams
 
 _MODULES = (
-    *(ingest, quality, patterns, baselines, weather, updates),
-    *(economy, employment, production, routes, prescriptions, tourism, tourism_features, scoring, workbooks),
-    *(load_streams, score_streams, stored),
+    *(ingest, stored, quality, patterns, baselines, weather, updates),
+    *(economy, employment, production, routes, prescriptions, summaries, features, scoring, workbooks),
+    *(load_streams, score_streams),
 )
 
 

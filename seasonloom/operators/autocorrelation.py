@@ -111,9 +111,10 @@ def acf_features(df: DataFrame, panel: Panel, period: int) -> DataFrame:
         .withColumn("diff1", difference(panel, "x"))
         .withColumn("diff2", difference(panel, "diff1"))
     )
-    values = [*first_and_ten_lags("x"), *first_and_ten_lags("diff1"), *first_and_ten_lags("diff2"), F.get("x_acf", period)]
+    sequences = ["x", "diff1", "diff2"]
+    values = [*(value for name in sequences for value in first_and_ten_lags(name)), F.get("x_acf", period)]
     points_needed = (2, 11, 11, 11, 12, 12, period + 1)
-    return autocorrelations(differenced, panel, ["x", "diff1", "diff2"], max(10, period)).select(
+    return autocorrelations(differenced, panel, sequences, max(10, period)).select(
         *panel.keys,
         *(
             F.when(F.col("x_n") >= needed, value).alias(name)

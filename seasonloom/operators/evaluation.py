@@ -164,4 +164,5 @@ def rolling_origin_forecasts(profiles: DataFrame, panel: Panel, models: Sequence
     if any(model.memory > horizon for model in models):
         raise ValueError("A season must not be longer than the horizon")
     folds = reading_blocks(profiles, panel, horizon).where((F.col("block") > 0) & (F.size("values") == horizon))
-    return predict_held_out(folds.withColumnsRenamed({"previous": "tail", "values": "held_out"}), panel, models, ["block"])
+    state = folds.withColumnsRenamed({"previous": "tail", "values": "held_out"})
+    return predict_held_out(state, panel, models, ["block"])

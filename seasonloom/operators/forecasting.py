@@ -133,7 +133,12 @@ def future_steps(state: DataFrame, panel: Panel, horizon: int, frequency: Freque
 
 
 def predict(
-    state: DataFrame, panel: Panel, models: Sequence[Model], horizon: int, frequency: Frequency, keep: Sequence[str] = ()
+    state: DataFrame,
+    panel: Panel,
+    models: Sequence[Model],
+    horizon: int,
+    frequency: Frequency,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per series and future ``step``, with its time, a column per model and the state to ``keep``."""
     steps = future_steps(state, panel, horizon, frequency)

@@ -6,123 +6,30 @@ distance. Inside a task the same two steps run again over small boxes.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonloom.operators.boxes import BOX_POINTS, BoxIndex, BoxTree
 from seasonloom.runtime import materialize, spread_by
 
-REGION_POINTS = 200_000
-_BOX_POINTS = 192
-_QUERY_CHUNK = 4096
+REGION_POINTS = 50_000
 _SAMPLE_PER_REGION = 32
 # Holds the sample to 2 million vectors and the tree sent to tasks to 1 MB. Beyond it regions grow instead.
 _MAX_DEPTH = 16
 
 
-class BoxTree:
-    """Halves space ``depth`` times, each time at the median of the widest axis of the given points."""
-
-    def __init__(self, points: np.ndarray, depth: int) -> None:
-        self.depth = depth
-        self.axis, self.cut = np.zeros(2**depth, int), np.zeros(2**depth)
-        groups = {1: points}
-        for node in range(1, 2**depth):
-            group = groups.pop(node)
-            if len(group):
-                self.axis[node] = group.var(axis=0).argmax()
-                self.cut[node] = np.median(group[:, self.axis[node]])
-            upper = group[:, self.axis[node]] > self.cut[node]
-            groups[2 * node], groups[2 * node + 1] = group[~upper], group[upper]
-
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The box of each point."""
-        node = np.ones(len(points), int)
-        for _ in range(self.depth):
-            node = 2 * node + (points[np.arange(len(points)), self.axis[node]] > self.cut[node])
-        return node
-
-    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's index and a box no farther from it than its radius."""
-        point, node, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros_like(points)
-        limit = (radius * (1 + 1e-9)) ** 2
-        for _ in range(self.depth):
-            beyond = points[point, self.axis[node]] - self.cut[node]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(point)), self.axis[node]] = beyond**2
-            crosses = far_gaps.sum(axis=1) <= limit[point]
-            near = 2 * node + (beyond > 0)
-            point, node = np.append(point, point[crosses]), np.append(near, near[crosses] ^ 1)
-            gaps = np.vstack([gaps, far_gaps[crosses]])
-        return point, node
-
-
-def _members(labels: np.ndarray) -> dict[int, np.ndarray]:
-    order = np.argsort(labels, kind="stable")
-    names, starts = np.unique(labels[order], return_index=True)
-    return dict(zip(names.tolist(), np.split(order, starts[1:])))
-
-
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Summed axis by axis, so a pair has the very same distance in every task and ties are real."""
-    return np.sqrt(sum((left[:, [axis]] - right[:, axis]) ** 2 for axis in range(left.shape[1])))
-
-
-class _RegionIndex:
-    """The points of one region in small boxes. Of equally distant points the earlier one wins."""
-
-    def __init__(self, points: np.ndarray, count: int) -> None:
-        self.points, self.count = points, count
-        self.tree = BoxTree(points, (len(points) // max(_BOX_POINTS, 4 * count)).bit_length())
-        self.boxes = _members(self.tree.home(points))
-
-    def _compare(self, queries: np.ndarray, query: np.ndarray, box: np.ndarray) -> Iterator[tuple]:
-        for name, visits in _members(box).items():
-            if name in self.boxes:
-                yield query[visits], self.boxes[name], _distances(queries[query[visits]], self.points[self.boxes[name]])
-
-    def _search(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        radius = radius.copy()
-
-        def tighten(query: np.ndarray, distance: np.ndarray) -> None:
-            if distance.shape[1] >= self.count:
-                kth = np.partition(distance, self.count - 1, axis=1)[:, self.count - 1]
-                radius[query] = np.minimum(radius[query], kth)
-
-        for query, _, distance in self._compare(queries, np.arange(len(queries)), self.tree.home(queries)):
-            tighten(query, distance)
-        found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        for query, point, distance in self._compare(queries, *self.tree.within(queries, radius)):
-            tighten(query, distance)
-            row, column = np.nonzero(distance <= radius[query, None])
-            found.append((query[row], point[column], distance[row, column]))
-        query, point, distance = map(np.concatenate, zip(*found))
-        close = np.flatnonzero(distance <= radius[query])
-        order = close[np.lexsort((point[close], distance[close], query[close]))]
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < self.count]
-        return query[best], point[best], distance[best]
-
-    def nearest(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
-        """Query index, point index and distance of up to ``count`` points within each query's radius."""
-        chunks = []
-        for start in range(0, len(queries), _QUERY_CHUNK):
-            chunk = slice(start, start + _QUERY_CHUNK)
-            query, point, distance = self._search(queries[chunk], radius[chunk])
-            chunks.append((query + start, point, distance))
-        return [np.concatenate(column) for column in zip(*chunks)]
-
-
 def _vectors(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
 def _region_tree(points: DataFrame, region_points: int) -> BoxTree:
+    """Choose the regions' borders from a sample, as a range partitioning does. They affect only the speed."""
     count = points.count()
     cores = points.sparkSession.sparkContext.defaultParallelism
-    regions = max(math.ceil(count / region_points), min(cores, count // _BOX_POINTS), 1)
+    regions = max(math.ceil(count / region_points), min(cores, count // BOX_POINTS), 1)
     depth = min((regions - 1).bit_length(), _MAX_DEPTH)
     if depth:
         sample = points.select("vector").sample(min(1.0, _SAMPLE_PER_REGION * 2**depth / count), seed=0).toArrow()
@@ -146,42 +53,44 @@ def _with_later_copies(results: DataFrame, points: DataFrame, ranked: DataFrame,
     return results.unionByName(later.where("later_id > id").withColumn("id", F.col("later_id")).select(results.columns))
 
 
-def _neighbour_edges(points: DataFrame, k: int, reach: float, region_points: int) -> DataFrame:
-    regions = _region_tree(points, region_points)
-    id_type = points.schema["id"].dataType.simpleString()
+def _plan_visits(points: DataFrame, regions: BoxTree, k: int, reach: float) -> DataFrame:
+    """One row per point and region that it must visit, with the ``radius`` that its home region gave it."""
 
     @F.arrow_udf("long")
     def home_region(vectors: pa.Array) -> pa.Array:
         return pa.array(regions.home(vectors.flatten().to_numpy().reshape(len(vectors), -1)))
 
-    def plan_visits(residents: pa.Table) -> pa.Table:
+    def plan(residents: pa.Table) -> pa.Table:
         vectors, radius = _vectors(residents), np.full(len(residents), np.inf)
         if len(residents) > k:
-            radius = _RegionIndex(vectors, k + 1).nearest(vectors, radius)[2][k :: k + 1]
+            # Each point finds itself too, hence one more than k.
+            _, _, distance = BoxIndex(vectors, k + 1).nearest(vectors, radius)
+            radius = distance[k :: k + 1]
         point, region = regions.within(vectors, radius * reach)
-        visits = residents.take(point)
-        at_home = visits["region"].to_numpy() == region
-        return pa.table(
-            {"id": visits["id"], "vector": visits["vector"], "region": region, "radius": radius[point], "at_home": at_home}
-        )
-
-    def answer_visits(visits: pa.Table) -> pa.Table:
-        visits = visits.sort_by("id")
-        vectors, residents = _vectors(visits), np.flatnonzero(visits["at_home"].to_numpy())
-        query, point, distance = _RegionIndex(vectors[residents], k + 1).nearest(vectors, visits["radius"].to_numpy())
-        other = query != residents[point]
-        ids = visits["id"]
-        return pa.table(
-            {"id": ids.take(query[other]), "neighbour_id": ids.take(residents[point[other]]), "distance": distance[other]}
-        )
-
-    placed = points.select("id", "vector", home_region("vector").alias("region"))
-    visits = spread_by(placed, "region").groupBy("region").applyInArrow(
-        plan_visits, f"id {id_type}, vector ARRAY<DOUBLE>, region BIGINT, radius DOUBLE, at_home BOOLEAN"
-    )
-    candidates = spread_by(visits, "region").groupBy("region").applyInArrow(
-        answer_visits, f"id {id_type}, neighbour_id {id_type}, distance DOUBLE"
-    )
+        return residents.take(point).append_column("region", [region]).append_column("radius", [radius[point]])
+
+    placed = points.select("id", "vector", home_region("vector").alias("home"))
+    schema = f"id {dict(points.dtypes)['id']}, vector ARRAY<DOUBLE>, home BIGINT, region BIGINT, radius DOUBLE"
+    return spread_by(placed, "home").groupBy("home").applyInArrow(plan, schema)
+
+
+def _answer_visits(visits: DataFrame, k: int) -> DataFrame:
+    """For each visit, the nearest residents of the region that lie within the visitor's radius."""
+
+    def answer(visitors: pa.Table) -> pa.Table:
+        visitors = visitors.sort_by("id")
+        ids, vectors = visitors["id"], _vectors(visitors)
+        residents = np.flatnonzero(visitors["home"].to_numpy() == visitors["region"].to_numpy())
+        visitor, found, distance = BoxIndex(vectors[residents], k + 1).nearest(vectors, visitors["radius"].to_numpy())
+        pairs = pa.table({"id": ids.take(visitor), "neighbour_id": ids.take(residents[found]), "distance": distance})
+        return pairs.filter(visitor != residents[found])
+
+    schema = "id {0}, neighbour_id {0}, distance DOUBLE".format(dict(visits.dtypes)["id"])
+    return spread_by(visits, "region").groupBy("region").applyInArrow(answer, schema)
+
+
+def _neighbour_edges(points: DataFrame, k: int, reach: float, region_points: int) -> DataFrame:
+    candidates = _answer_visits(_plan_visits(points, _region_tree(points, region_points), k, reach), k)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     return candidates.select("id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
 

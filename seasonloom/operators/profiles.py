@@ -61,7 +61,9 @@ def record_profiles(
 
 def hour_mask() -> Column:
     """An integer whose bit h is set if the profile has a finite value for hour h."""
-    return F.expr(" | ".join(f"IF({_IS_FINITE.format(cell)}, {1 << hour}, 0)" for hour, cell in enumerate(_CELLS)))
+    is_full = is_complete("hours") & F.expr(_IS_FINITE.format("array_max(hours) - array_min(hours)"))
+    bits = f"transform(hours, (cell, hour) -> IF({_IS_FINITE.format('cell')}, shiftleft(1, hour), 0))"
+    return F.when(is_full, 2**24 - 1).otherwise(F.expr(f"aggregate({bits}, 0, (mask, bit) -> mask | bit)"))
 
 
 def merge_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
@@ -74,13 +76,13 @@ def merge_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     means = ", ".join(f"avg({cell}) FILTER (WHERE {_IS_FINITE.format(cell)})" for cell in _CELLS)
     n_missing = F.when(is_complete("hours"), 0).otherwise(F.size(F.filter("hours", is_missing)))
     return (
-        profiles.withColumn("n_missing", n_missing)
+        profiles.withColumns({"n_missing": n_missing, "mask": hour_mask()})
         .groupBy(*panel.keys, "date")
         .agg(
             F.expr(f"array({means})").alias("hours"),
             F.count("*").alias("n_records"),
             F.sum("n_missing").alias("n_missing"),
-            F.bit_count(F.bit_or(hour_mask())).cast("long").alias("hours_with_value"),
+            F.bit_count(F.bit_or("mask")).cast("long").alias("hours_with_value"),
         )
     )
 
@@ -98,7 +100,9 @@ def panel_profiles(df: DataFrame, panel: Panel) -> DataFrame:
 def day_profiles(
     df: DataFrame, panel: Panel, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
-    """The clean readings in ``[start, end)`` as profiles, from wide records or from a long panel."""
+    """The clean readings in ``[start, end)`` as profiles, from wide records, a long panel or stored profiles."""
+    if "hours" in df.columns:
+        return time_slice(df, Panel(panel.keys, "date"), start, end)
     if set(HOUR_COLUMNS) <= set(df.columns):
         return merge_profiles(record_profiles(df, panel, start, end), panel).select(*panel.keys, "date", "hours")
     return panel_profiles(time_slice(df, panel, start, end), panel)

@@ -3,7 +3,7 @@
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonloom.functions.arrays import array_sum, without_nulls
@@ -63,9 +63,8 @@ def weekly_profile(profiles: DataFrame, panel: Panel) -> DataFrame:
     )
     mean = F.expr("total / n_readings")
     overall = F.sum("total").over(panel.whole) / F.sum("n_readings").over(panel.whole)
-    return cells.select(
-        *panel.keys, "weekday", "hour_of_day", "n_readings", mean.alias("mean"), "std", F.try_divide(mean, overall).alias("index")
-    )
+    indexed = cells.withColumns({"mean": mean, "index": F.try_divide(mean, overall)})
+    return indexed.select(*panel.keys, "weekday", "hour_of_day", "n_readings", "mean", "std", "index")
 
 
 def monthly_totals(df: DataFrame, panel: Panel, name: str = "total") -> DataFrame:

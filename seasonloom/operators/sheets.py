@@ -25,7 +25,8 @@ def sheet_rows(cells: DataFrame, headers: Sequence[str]) -> DataFrame:
     for index, header in enumerate(headers):
         place = f"place_{index}"
         places[place] = F.min(F.when(F.col("header") == header, F.col("col_no"))).over(sheet)
-        number, text = (F.max(F.when(F.col("col_no") == F.col(place), F.col(name))) for name in ("number_value", "text_value"))
+        is_there = F.col("col_no") == F.col(place)
+        number, text = (F.max(F.when(is_there, F.col(name))) for name in ("number_value", "text_value"))
         picks.append(F.when(F.count(place) > 0, F.struct(number.alias("number"), text.alias("text"))).alias(header))
     return cells.withColumns(places).groupBy("path", "sheet", "row_no").agg(*picks)
 
@@ -54,6 +55,7 @@ def sheet_summary(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     number, is_data = F.col("cell.number"), F.col("row_no") > 1
     in_order = F.sort_array(F.collect_list(number))
+    ranks = {name: nearest_rank(F.count(number), q).cast("int") for name, q in QUARTILES.items()}
     return (
         sheet_rows(cells, measures)
         .select("path", "sheet", "row_no", F.explode(_by_name(measures)).alias("measure", "cell"))
@@ -65,7 +67,7 @@ def sheet_summary(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.avg(number).alias("mean"),
             F.stddev_samp(number).alias("std"),
             F.min(number).alias("min_value"),
-            *(F.get(in_order, nearest_rank(F.count(number), q).cast("int")).alias(name) for name, q in QUARTILES.items()),
+            *(F.get(in_order, rank).alias(name) for name, rank in ranks.items()),
             F.max(number).alias("max_value"),
         )
     )

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonloom.functions.arrays import collect_in_order
 from seasonloom.functions.numbers import clip, finite, is_finite, varies
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -83,7 +84,7 @@ def group_means(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``n_values`` and ``mean`` of each group's finite values, beside the table's ``overall_mean``."""
     groups = df.groupBy(*keys).agg(F.count(finite(value)).alias("n_values"), F.sum(finite(value)).alias("total"))
     overall = groups.agg(F.try_divide(F.sum("total"), F.sum("n_values"))).scalar()
-    return groups.select(*keys, "n_values", F.try_divide("total", "n_values").alias("mean"), overall.alias("overall_mean"))
+    return groups.withColumns({"mean": F.try_divide("total", "n_values"), "overall_mean": overall}).drop("total")
 
 
 def lowest(df: DataFrame, keys: Sequence[str], value: str, count: int = 10) -> DataFrame:
@@ -91,8 +92,9 @@ def lowest(df: DataFrame, keys: Sequence[str], value: str, count: int = 10) -> D
 
     Values are compared to nine decimals, so that the keys break ties and rounding noise does not.
     """
-    order = [F.round(value, 9).asc_nulls_last(), *keys]
-    return df.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
+    order = F.struct(F.isnull(value), F.round(value, 9), *keys)
+    ranked = df.orderBy(order).limit(count).agg(collect_in_order(F.struct("*"), order).alias("rows"))
+    return ranked.select(F.posexplode("rows").alias("index", "row")).selectExpr("index + 1 AS rank", "row.*")
 
 
 def pearson(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:

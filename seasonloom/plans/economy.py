@@ -23,9 +23,12 @@ def _dated_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "economy_years").withColumn("ds", parse_date("ds"))
 
 
-def ingest_economy_csv(spark: SparkSession, csv_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_economy_csv(
+    spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """The rows in ``csv_dir`` with their full or partial dates parsed; the rest go to ``economy_rejects``."""
-    dated, unreadable = split_by_dates(read_csv(spark, csv_dir, table_schema("economy_years")), ["ds"])
+    years = read_csv(spark, csv_dir, table_schema("economy_years"), multiline=multiline)
+    dated, unreadable = split_by_dates(years, ["ds"])
     TableStore(spark, store_dir).replace("economy_rejects", unreadable)
     return dated
 

@@ -1,8 +1,6 @@
 """Naive load forecasts and their scores: the bar that any real model has to clear."""
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import HOURLY
@@ -55,7 +53,9 @@ def stored_baseline_backtest(spark: SparkSession, store_dir: str, study: Study =
     return backtest(TableStore(spark, store_dir).read("load_long"), study).withColumnRenamed("zone_id", "unique_id")
 
 
-def csv_to_scores(spark: SparkSession, csv_dir: str, store_dir: str | None = None, study: Study = STUDY) -> DataFrame:
+def csv_to_scores(
+    spark: SparkSession, csv_dir: str, store_dir: str | None = None, study: Study = STUDY, multiline: bool = True
+) -> DataFrame:
     """From CSV files to baseline scores pooled over all zones, in stages that survive a restart.
 
     The stages are the tables ``load``, ``load_rejects``, ``load_long``, ``forecasts`` and
@@ -66,18 +66,17 @@ def csv_to_scores(spark: SparkSession, csv_dir: str, store_dir: str | None = Non
     def built_from(table: str) -> str:
         return f"{table} version {store.version(table)}"
 
-    def zones(actual: Column, forecast: Column) -> Column:
-        return F.count_distinct(F.when(forecast.isNotNull(), F.col("zone_id")))
-
-    records = ensure_raw_table(store, "load", csv_dir)
+    records = ensure_raw_table(store, "load", csv_dir, multiline)
     store.ensure("load_rejects", lambda: impossible_records(records), stamp=built_from("load"))
     hourly = store.ensure("load_long", lambda: long_load(records), stamp=built_from("load"))
     stamp = f"{built_from('load_long')}, {study}"
     scored = store.ensure("forecasts", lambda: holdout_forecasts(hourly, study), stamp=stamp).where("y IS NOT NULL")
-    store.ensure(
-        "zone_scores", lambda: scores_by_method(scored, ["zone_id"], study.methods, SCORES), stamp=built_from("forecasts")
+    by_zone = store.ensure(
+        "zone_scores", lambda: scores_by_method(scored, LOAD.keys, study.methods, SCORES), stamp=built_from("forecasts")
     )
-    return scores_by_method(scored, [], study.methods, {"zones": zones, **SCORES})
+    zones = by_zone.where("scored_hours > 0").groupBy("method").agg(F.count("*").alias("zones"))
+    pooled = scores_by_method(scored, [], study.methods, SCORES).join(zones, "method", "left")
+    return pooled.fillna(0, ["zones"]).select("method", "zones", *SCORES)
 
 
 def gap_filled_backtest(

@@ -1,6 +1,6 @@
 """From raw day records to stored tables."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,25 +15,32 @@ from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import table_schema
 
 
-def ingest_load_csv(spark: SparkSession, csv_dir: str, store_dir: str | None = None) -> DataFrame:
+def ingest_load_csv(
+    spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool = True
+) -> DataFrame:
     """Store the day records in ``csv_dir`` as the new table ``load``, cells still as text, and query it."""
     store = TableStore(spark, store_dir)
-    store.create("load", read_csv(spark, csv_dir, table_schema("load_history")))
+    store.create("load", read_csv(spark, csv_dir, table_schema("load_history"), multiline=multiline))
     return store.sql("SELECT * FROM load")
 
 
-def ensure_raw_table(store: TableStore, name: str, csv_dir: str) -> DataFrame:
+def ensure_raw_table(store: TableStore, name: str, csv_dir: str, multiline: bool = True) -> DataFrame:
     """The raw table ``load`` or ``temperature``, created from CSV files unless it exists."""
-    return store.ensure(name, partial(read_csv, store.spark, csv_dir, table_schema(f"{name}_history")))
+    schema = table_schema(f"{name}_history")
+    return store.ensure(name, lambda: read_csv(store.spark, csv_dir, schema, multiline=multiline))
 
 
 def set_up_raw_store(
-    spark: SparkSession, load_csv_dir: str, temperature_csv_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    load_csv_dir: str,
+    temperature_csv_dir: str,
+    store_dir: str | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Create whichever of the tables ``load`` and ``temperature`` is missing, and describe both."""
     store = TableStore(spark, store_dir)
     folders = {"load": load_csv_dir, "temperature": temperature_csv_dir}
-    return describe_tables({name: ensure_raw_table(store, name, folder) for name, folder in folders.items()})
+    return describe_tables({name: ensure_raw_table(store, name, path, multiline) for name, path in folders.items()})
 
 
 def long_load(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from seasonloom.operators.features import (
     stl_features,
 )
 from seasonloom.operators.neighbours import local_outlier_factor, nearest_neighbours
-from seasonloom.plans.tourism import ID_PARTS, PERIOD, TRIPS, tourism_points
+from seasonloom.plans.tourism.trips import ID_PARTS, PERIOD, TRIPS, tourism_points
 from seasonloom.runtime import materialize
 from seasonloom.sources.store import TableStore
 
@@ -116,8 +116,9 @@ def tourism_feature_study(spark: SparkSession, data_dir: str, store_dir: str | N
     with nulls for the steps that need them all.
     """
     store, points = TableStore(spark, store_dir), tourism_points(spark, data_dir)
-    decomposed = stl_features(points, TRIPS, PERIOD).select("unique_id", "n_points", *STRENGTH_FEATURES, *SHAPE_FEATURES)
-    features = store.replace("series_features", decomposed.join(acf_features(points, TRIPS, PERIOD).hint("merge"), "unique_id"))
+    of_stl = stl_features(points, TRIPS, PERIOD).select("unique_id", "n_points", *STRENGTH_FEATURES, *SHAPE_FEATURES)
+    of_acf = acf_features(points, TRIPS, PERIOD)
+    features = store.replace("series_features", of_stl.join(of_acf.hint("merge"), "unique_id"))
 
     # Peak and trough are places on a cycle, not quantities, so distances leave them out.
     names = [name for name in (*ACF_FEATURES, *STRENGTH_FEATURES, *SHAPE_FEATURES) if name not in ("peak", "trough")]

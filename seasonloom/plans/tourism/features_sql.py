@@ -1,7 +1,7 @@
-"""The results of ``tourism_features`` in DuckDB SQL."""
+"""The results of ``features`` in DuckDB SQL."""
 
 from seasonloom.plans.series_sql import autocorrelation
-from seasonloom.plans.tourism_sql import POINTS
+from seasonloom.plans.tourism.summaries_sql import POINTS
 
 
 def _acf_summary(sequence: str) -> str:

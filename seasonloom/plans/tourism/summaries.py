@@ -1,4 +1,4 @@
-"""Jobs that summarise and forecast quarterly trips per region, state and purpose."""
+"""Jobs that summarise and forecast every tourism series."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,14 @@ from seasonloom.functions.keys import split_key
 from seasonloom.operators.evaluation import best_model_forecast, holdout_mase
 from seasonloom.operators.forecasting import drift, historic_mean, naive, seasonal_naive
 from seasonloom.operators.resample import hierarchy_totals
-from seasonloom.operators.series import observed_points, standardize
+from seasonloom.operators.series import standardize
 from seasonloom.operators.summary import group_means, lowest
-from seasonloom.panel import Panel
+from seasonloom.plans.tourism.trips import ID_PARTS, PERIOD, TRIPS, tourism_points
 from seasonloom.sources.tables import read_table
 
-TRIPS = Panel()
-PERIOD = 4
-ID_PARTS = ("region", "state", "purpose")
 BASELINES = (naive(), seasonal_naive(PERIOD), historic_mean(), drift())
 
 
-def tourism_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One finite value per series and quarter, repeats averaged."""
-    return observed_points(read_table(spark, data_dir, "tourism_quarters"), TRIPS)
-
-
 def tourism_series_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' mean over all its rows, beside the mean of the whole table."""
     quarters = read_table(spark, data_dir, "tourism_quarters")

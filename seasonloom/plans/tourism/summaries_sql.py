@@ -1,4 +1,4 @@
-"""The results of ``tourism`` in DuckDB SQL."""
+"""The results of ``summaries`` in DuckDB SQL."""
 
 from seasonloom.plans.series_sql import points
 

@@ -6,11 +6,13 @@ else, from finding columns to choosing between issues, is DataFrame work in ``op
 
 import datetime as dt
 import io
+import itertools
 import posixpath
 import re
 import zipfile
 import zlib
 from collections.abc import Iterator
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -34,6 +36,8 @@ _SCAN_SCHEMA = pa.schema(
     }
 )
 
+_BATCH_CELLS = 10_000
+
 # Day 0 of spreadsheet date serials.
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
 
@@ -73,36 +77,52 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             try:
-                rows = _to_batch([(path, *cell, None) for cell in _workbook_cells(content.as_py())])
+                output = _to_batches((path, *cell, None) for cell in _workbook_cells(content.as_py()))
             except _DAMAGE as damage:
-                rows = _to_batch([(path, *[None] * 6, f"{type(damage).__name__}: {damage}")])
-            yield rows
+                output = _to_batches(iter([{"path": path, "error": f"{type(damage).__name__}: {damage}"}]))
+            yield from output
 
 
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_SCAN_SCHEMA)))
+def _to_batches(rows: Iterator[tuple | dict]) -> list[pa.RecordBatch]:
+    batches = []
+    while chunk := list(itertools.islice(rows, _BATCH_CELLS)):
+        batches.append(pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(_SCAN_SCHEMA))))
+    return batches
 
 
 def _workbook_cells(content: bytes) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
-        def part(target: str) -> Element:
-            name = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
-            return ElementTree.fromstring(archive.read(name))
+        def part(target: str) -> IO[bytes]:
+            return archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
-        links = [link.attrib for link in part("_rels/workbook.xml.rels")]
+        links = [dict(link.attrib) for link in _elements(part("_rels/workbook.xml.rels"), "Relationship")]
         targets = {link["Id"]: link["Target"] for link in links}
-        shared = [_text(item) for link in links if link["Type"].endswith("/sharedStrings") for item in part(link["Target"])]
-        for sheet in part("workbook.xml").iterfind("{*}sheets/{*}sheet"):
-            fields = {key.rpartition("}")[2]: value for key, value in sheet.attrib.items()}
-            for cell in _sheet_cells(part(targets[fields["id"]]), shared):
-                yield _unescape(fields["name"]), *cell
+        string_tables = [link["Target"] for link in links if link["Type"].endswith("/sharedStrings")]
+        shared = [_text(item) for target in string_tables for item in _elements(part(target), "si")]
+        for sheet in _elements(part("workbook.xml"), "sheet"):
+            fields = {_local_name(key): value for key, value in sheet.attrib.items()}
+            name = _unescape(fields["name"])
+            for cell in _sheet_cells(_elements(part(targets[fields["id"]]), "row"), shared):
+                yield name, *cell
+
+
+def _local_name(name: str) -> str:
+    return name.rpartition("}")[2]
+
+
+def _elements(xml: IO[bytes], name: str) -> Iterator[Element]:
+    """The elements of that name, each emptied after use, so that a large sheet is never held as a tree."""
+    for _, element in ElementTree.iterparse(xml):
+        if element.tag.endswith(name) and _local_name(element.tag) == name:
+            yield element
+            element.clear()
 
 
-def _sheet_cells(sheet: Element, shared: list[str]) -> Iterator[tuple]:
+def _sheet_cells(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple]:
     headers = {}
     row_no = 0
-    for row in sheet.iterfind("{*}sheetData/{*}row"):
+    for row in rows:
         row_no, col_no = int(row.get("r", row_no + 1)), 0
         for cell in row:
             col_no = _column_number(cell.attrib["r"]) if "r" in cell.attrib else col_no + 1

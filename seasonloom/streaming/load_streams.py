@@ -30,7 +30,9 @@ PEAKS_SCHEMA = "zone_id BIGINT, month_start DATE, peak_load DOUBLE, peak_ds TIME
 FORECAST_SCHEMA = "zone_id BIGINT, step INT, ds TIMESTAMP_NTZ, naive DOUBLE, seasonal_naive DOUBLE"
 
 
-def stream_load_long(spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None) -> DataFrame:
+def stream_load_long(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Append the finite hours of arriving day records to ``arrived_load``, ignoring exact resends.
 
     Records with an impossible date go to ``arrived_rejects``. To recognise a resend, the state keeps

@@ -1,18 +1,42 @@
 """Starting streams with their checkpoints, and sinks that are safe to replay."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seasonloom.runtime import materialize
+from seasonloom.runtime import scratch_folder
 from seasonloom.sources.store import TableStore
 
+# Without a watermark the state only grows, so it belongs on disk and not in the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For a while, apply those of ``settings`` that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def _start(writer: DataStreamWriter, store: TableStore, name: str, every: str | None) -> StreamingQuery:
     """Run at the interval ``every``, such as ``"5 minutes"``, or else until the backlog is done."""
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}")).start()
+    # A stream copies the session's settings as it starts.
+    with _defaults(store.spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", store.folder.path(f"checkpoints/{name}")).start()
 
 
 def append_files(rows: DataFrame, store: TableStore, name: str, every: str | None = None) -> StreamingQuery:
@@ -21,7 +45,11 @@ def append_files(rows: DataFrame, store: TableStore, name: str, every: str | Non
 
 
 def for_each_batch(
-    rows: DataFrame, store: TableStore, name: str, apply: Callable[[TableStore, DataFrame], object], every: str | None = None
+    rows: DataFrame,
+    store: TableStore,
+    name: str,
+    apply: Callable[[TableStore, DataFrame], object],
+    every: str | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``apply``, which must be idempotent: after a stop the last one comes again."""
 
@@ -33,13 +61,23 @@ def for_each_batch(
 
 
 def upsert_aggregate(
-    aggregate: DataFrame, store: TableStore, name: str, keys: Sequence[str], partition_by: Column, every: str | None = None
+    aggregate: DataFrame,
+    store: TableStore,
+    name: str,
+    keys: Sequence[str],
+    partition_by: Column,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
+
+    def upsert(_: TableStore, changed: DataFrame) -> None:
+        # A stateful stream's session has adaptive execution off, so the caller's session takes over.
+        staged = scratch_folder(store.spark, f"{name}-changes")
+        changed.write.parquet(staged)
+        store.upsert(name, store.spark.read.schema(changed.schema).parquet(staged), keys, partition_by)
+
     store.declare(name, aggregate.schema)
-    return for_each_batch(
-        aggregate, store, name, lambda tables, changed: tables.upsert(name, materialize(changed), keys, partition_by), every
-    )
+    return for_each_batch(aggregate, store, name, upsert, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -12,6 +12,8 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session("seasonloom-tests", local_cores=8)
+    if session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving shows up any step that strays from the wall clock.
     session.conf.set("spark.sql.session.timeZone", "America/New_York")

@@ -63,7 +63,8 @@ def _load_history(rng: random.Random) -> list[tuple]:
     rows += records(7, winter[:50], lambda date, hour: "0")
     rows += records(-8, [dt.date(2005, 3, 1)], lambda date, hour: "-3" if hour == 0 else "")
     rows += records(2**62, [dt.date(1999, 12, 31), dt.date(2000, 12, 30), dt.date(2007, 12, 31), dt.date(2008, 1, 1)])
-    impossible = [(2007, 2, 29), (2008, 13, 1), (2008, 1, 0), (0, 1, 1), (10000, 1, 1), (2**40, 1, 1), (2008, -1, 2**33)]
+    impossible = [(2007, 2, 29), (2008, 13, 1), (2008, 1, 0), (0, 1, 1), (10000, 1, 1)]
+    impossible += [(2**40, 1, 1), (2008, -1, 2**33)]
     return rows + [(zone, *date, *["1"] * 24) for zone in (1, 9) for date in impossible]
 
 
@@ -74,13 +75,18 @@ def _temperature_history(rng: random.Random) -> list[tuple]:
         return 50 if station == 3 else _temperature(date, hour) + rng.randrange(3)
 
     dates = [date for date in _dates("2007-11-15", "2008-04-10") if date.day != 12]
-    rows = [(s, d.year, d.month, d.day, *(cell(s, d, h) for h in range(24))) for s in (1, 2, 3) for d in dates + dates[:9]]
+    rows = [
+        (station, date.year, date.month, date.day, *(cell(station, date, hour) for hour in range(24)))
+        for station in (1, 2, 3)
+        for date in dates + dates[:9]
+    ]
     return [*rows, (1, 2008, 2, 30, *[0] * 24)]
 
 
 def _load_feed(rng: random.Random) -> list[tuple]:
     rows = []
-    for zone, start, count in [(1, "2008-01-30", 400), (3, "2007-11-30", 60), (20, "2008-03-08", 90), (21, "2008-05-05", 3)]:
+    runs = [(1, "2008-01-30", 400), (3, "2007-11-30", 60), (20, "2008-03-08", 90), (21, "2008-05-05", 3)]
+    for zone, start, count in runs:
         for _ in range(count):
             ds = dt.datetime.fromisoformat(start) + dt.timedelta(hours=rng.randrange(60))
             load = rng.choice([*ODD_VALUES, *range(-2, 30)])
@@ -105,7 +111,8 @@ def _economy_years(rng: random.Random) -> list[tuple]:
         return rng.choice([*ODD_VALUES, 0]) if rng.random() < 0.15 else rng.uniform(1, 100)
 
     forms = ["{}", " {} ", "{}-01", "{}-01-01", "{}-07-15"]
-    unreadable = [None, "", "n/a", "FY1990", "1990-13", "1990-02-30", "1990-1", "90", "0000", "1990-01-01 00:00", "1990\n"]
+    unreadable = [None, "", "n/a", "FY1990", "1990-13", "1990-02-30", "1990-1", "90", "0000"]
+    unreadable += ["1990-01-01 00:00", "1990\n"]
     rows = [
         (name, rng.choice(forms).format(rng.randrange(1980, 2000)), value(), value(), value())
         for size, name in enumerate(ODD_IDS)

@@ -18,7 +18,9 @@ def test_the_help_lists_every_job():
     assert set(all_jobs()) <= set(words)
 
 
-@pytest.mark.parametrize("arguments", [["load_mstl"], ["load_mstl", "--data-dir", "x", "--cutoff", "soon"], ["nothing"]])
+@pytest.mark.parametrize(
+    "arguments", [["load_mstl"], ["load_mstl", "--data-dir", "x", "--cutoff", "soon"], ["nothing"]]
+)
 def test_bad_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         build_parser().parse_args(arguments)

@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from seasonloom.plans.load.study import LOAD, STUDY
 from seasonloom.sources.csv_files import read_csv, write_csv
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import HOUR_COLUMNS, SCHEMAS, read_table, table_schema
-from tests.helpers import assert_same_rows, read_rows, run_sql, stopped_while_writing
+from tests.helpers import assert_same_rows, frame, read_rows, run_sql, stopped_while_writing
 
 TEXT_TABLES = [name for name, schema in SCHEMAS.items() if "BINARY" not in schema]
 
@@ -34,6 +35,14 @@ def test_only_empty_optional_texts_change_in_a_round_trip(spark, data_sets, csv_
     assert_same_rows(read_table(spark, csv_dir, name), expected, rtol=0, atol=0)
 
 
+def test_quotes_and_line_ends_survive_a_round_trip(spark, tmp_path):
+    # Made-up texts: every short mix of the characters that mean something in a CSV file.
+    texts = ["".join(text) for size in (1, 2, 3) for text in itertools.product('",\\ \r\n#a', repeat=size)]
+    table = frame(spark, [(text, text) for text in texts], "first STRING, last STRING")
+    write_csv(table, f"{tmp_path}/texts")
+    assert sorted(read_csv(spark, f"{tmp_path}/texts", table.schema).collect()) == sorted(table.collect())
+
+
 def test_a_job_reads_csv_files_where_there_is_no_parquet(spark, data_sets, csv_dir):
     assert_same_rows(economy.gdp_per_capita(spark, csv_dir), run_sql(data_sets["odd"], economy_sql.GDP_PER_CAPITA))
 

@@ -66,7 +66,8 @@ def test_yearly_season_matches_the_definition():
     values, yearly = noisy_series(2 * 8760 + 500, 8760), Stl(8760, 19)
     trend, season = fit_components(values[:, None], [yearly])[:, :, 0]
     for at in (0, 1, 3000, 7132, 7133, 9000, len(values) - 7133, len(values) - 1):
-        assert trend[at] == pytest.approx(brute_force.loess_at(values - season, at, 14267, np.ones(len(values))), abs=1e-8)
+        expected = brute_force.loess_at(values - season, at, 14267, np.ones(len(values)))
+        assert trend[at] == pytest.approx(expected, abs=1e-8)
 
 
 def test_stl_recovers_a_line_and_a_pattern_and_skips_bad_series(spark):

@@ -8,8 +8,8 @@ from seasonloom import Panel
 from seasonloom.operators.embedding import FeatureSpace
 from seasonloom.operators.features import Feature, series_features
 from seasonloom.operators.neighbours import local_outlier_factor, nearest_neighbours
-from seasonloom.plans import tourism_features
-from seasonloom.plans.tourism_features_sql import FEATURE_SCALING
+from seasonloom.plans.tourism import features as tourism_features
+from seasonloom.plans.tourism.features_sql import FEATURE_SCALING
 from seasonloom.sources.store import TableStore
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, panel_of, run_sql, series_values, to_pandas
@@ -61,7 +61,8 @@ def test_custom_features_see_whole_ordered_series_and_not_each_other(spark):
         return {"smallest": values[0]}
 
     def ends(values, period):
-        return {"first": values[0], "label": f"{len(values)}/{period}", "count": len(values) if len(values) > 1 else None}
+        count = len(values)
+        return {"first": values[0], "label": f"{count}/{period}", "count": count if count > 1 else None}
 
     features = [
         Feature(smallest, {"smallest": "double"}),

@@ -22,7 +22,8 @@ SKIPPED_TIME = dt.datetime(2004, 4, 4, 2, 30)
 
 
 def evaluate(spark, expression, values: list, data_type: str = "STRING") -> list:
-    return [row[0] for row in frame(spark, [(value,) for value in values], f"x {data_type}").select(expression).collect()]
+    table = frame(spark, [(value,) for value in values], f"x {data_type}")
+    return [row[0] for row in table.select(expression).collect()]
 
 
 @pytest.mark.parametrize("parse", [parse_number, lambda name: parse_numbers(name)[0]], ids=["cell", "row"])

@@ -54,7 +54,9 @@ def test_head_and_tail_can_skip_points(spark):
     assert sorted(ends.select("side", "y").collect()) == [("head", 2), ("head", 3), ("tail", 5), ("tail", 6)]
 
 
-@pytest.mark.parametrize(("width", "expected"), [(5, [None, None, 80.4, None, None]), (4, [None, None, 73, 69.75, None])])
+@pytest.mark.parametrize(
+    ("width", "expected"), [(5, [None, None, 80.4, None, None]), (4, [None, None, 73, 69.75, None])]
+)
 def test_centred_moving_average(spark, width, expected):
     smoothed = centered_moving_average(panel_of(spark, {"a": [123, 39, 78, 52, 110]}), Panel(), width)
     assert column(smoothed, "moving_average") == expected
@@ -71,7 +73,8 @@ def test_a_grid_includes_both_ends(spark):
 
 
 def test_a_stray_date_gives_a_long_gap(spark):
-    rows = [("a", dt.datetime(2020, 1, 5), 1.0), ("a", dt.datetime(2020, 1, 9), 2.0), ("a", dt.datetime(3020, 1, 1), 7.0)]
+    times = [dt.datetime(2020, 1, 5), dt.datetime(2020, 1, 9), dt.datetime(3020, 1, 1)]
+    rows = [("a", time, y) for time, y in zip(times, [1.0, 2.0, 7.0])]
     assert column(regularize(frame(spark, rows, PANEL_SCHEMA), Panel(), MONTHLY), "y") == [1.5, *[None] * 11_999, 7]
 
 

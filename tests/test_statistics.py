@@ -28,7 +28,9 @@ def integral(function, low: float, high: float) -> float:
 
 def chi_square_tail(statistic: float, dof: int) -> float:
     scale = (dof / 2 - 1) * math.log(2) + math.lgamma(dof / 2)
-    return 1 - integral(lambda u: np.exp((dof - 1) * np.log(u) - u * u / 2 - scale), 0, math.sqrt(statistic)) if statistic else 1
+    if not statistic:
+        return 1
+    return 1 - integral(lambda u: np.exp((dof - 1) * np.log(u) - u * u / 2 - scale), 0, math.sqrt(statistic))
 
 
 def correlation_tail(r: float, n: int) -> float:

@@ -86,7 +86,8 @@ def test_summary_takes_the_leftmost_column_and_counts_text_as_null(spark, data_s
 
 
 def test_sheet_columns_are_listed_with_their_types(spark, data_sets):
-    rows = workbook_sheet_columns(spark, data_sets["odd"]).where("path = 'b.xlsx' AND sheet LIKE ANY ('North', 'Head%')")
+    columns = workbook_sheet_columns(spark, data_sets["odd"])
+    rows = columns.where("path = 'b.xlsx' AND sheet IN ('North', 'Headers & no data')")
     assert sorted(rows.drop("path").collect()) == [
         ("Headers & no data", 1, "Month", 0, 0, "empty"),
         ("Headers & no data", 2, "Energy", 0, 0, "empty"),
@@ -133,8 +134,10 @@ def test_sample_summary(spark, data_sets, sample_cells):
     for path, sheet, numbers, _ in sheet_tables(sample_cells):
         for measure in numbers.columns.intersection(MEASURES):
             values = numbers[measure].dropna().sort_values()
-            ranked = [values.iloc[int((len(values) - 1) * q + 0.5)] if len(values) else None for q in np.linspace(0, 1, 5)]
-            rows.append((path, sheet, measure, len(values), len(numbers) - len(values), values.mean(), values.std(), *ranked))
+            ranks = ((len(values) - 1) * np.linspace(0, 1, 5) + 0.5).astype(int)
+            ranked = values.iloc[ranks] if len(values) else [None] * 5
+            counts = len(values), len(numbers) - len(values)
+            rows.append((path, sheet, measure, *counts, values.mean(), values.std(), *ranked))
     actual = workbook_sheet_summary(spark, data_sets["sample"])
     assert_same_rows(actual, pd.DataFrame(rows, columns=actual.columns))
 
@@ -142,7 +145,8 @@ def test_sample_summary(spark, data_sets, sample_cells):
 def test_sample_zone_months(spark, data_sets, sample_cells):
     saved = read_rows(data_sets["sample"], "zone_workbooks").to_pandas().set_index("path").modified_at
     winners = {}
-    for path, sheet, numbers, texts in sorted(sheet_tables(sample_cells), key=lambda table: (saved[table[0]], table[0])):
+    oldest_first = sorted(sheet_tables(sample_cells), key=lambda table: (saved[table[0]], table[0]))
+    for path, sheet, numbers, texts in oldest_first:
         for row_no in numbers.index if "Month" in numbers else []:
             serial, text = numbers.Month[row_no], str(texts.Month[row_no])
             if not np.isnan(serial):
