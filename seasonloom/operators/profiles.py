@@ -17,6 +17,9 @@ from seasonloom.operators.series import time_slice
 from seasonloom.panel import Panel
 from seasonloom.sources.tables import HOUR_COLUMNS
 
+# After ``explode_hours``: the bits of an ``hour_mask`` that stand for the hours up to the row's own.
+UP_TO_HOUR = "(shiftleft(2, hour) - 1)"
+
 _CELLS = tuple(f"get(hours, {hour})" for hour in range(24))
 _IS_FINITE = "abs({}) < double('inf')"
 
@@ -124,6 +127,14 @@ def to_panel(profiles: DataFrame, panel: Panel, keep_nulls: bool = False) -> Dat
     return rows if keep_nulls else rows.where(F.isnotnull(panel.value))
 
 
+def numbered_readings(profiles: DataFrame, panel: Panel) -> DataFrame:
+    """``to_panel`` with each reading's ``position`` from 1. A series comes out in one piece, oldest first."""
+    so_far = F.sum(F.bit_count("mask")).over(panel.whole.orderBy("date"))
+    days = profiles.withColumn("mask", hour_mask()).withColumn("n_earlier", so_far - F.bit_count("mask"))
+    position = F.expr(f"n_earlier + bit_count(mask & {UP_TO_HOUR}) AS position")
+    return explode_hours(days, panel).where(F.isnotnull(panel.value)).select(*panel.columns, position)
+
+
 def _hours_with_value() -> Column:
     every_hour = F.sequence(F.lit(0), F.lit(23))
     with_value = F.filter(every_hour, lambda hour: F.get("hours", hour).isNotNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seasonloom.functions.arrays import array_sum
 from seasonloom.functions.numbers import quoted
-from seasonloom.operators.profiles import explode_hours, hour_mask
+from seasonloom.operators.profiles import UP_TO_HOUR, explode_hours, hour_mask
 from seasonloom.panel import Panel
 
 
@@ -22,18 +22,8 @@ def centered_moving_average(df: DataFrame, panel: Panel, width: int, name: str =
     return df.withColumn(name, full_frame_mean(panel, -(width // 2), (width - 1) // 2))
 
 
-def rolling_month_mean(profiles: DataFrame, panel: Panel, min_samples: int = 1) -> DataFrame:
-    """Each reading with ``rolling_mean`` over ``(time - 1 calendar month, time]`` and the series' ``level``.
-
-    Readings whose frame holds under ``min_samples`` values are left out, and ``level`` is the mean
-    of the rolling means that remain.
-
-    Going back a month clamps the day, so on hourly rows the frame's start can move backwards (29
-    March 23:00 looks back to 29 February 23:00, the next hour to 29 February 00:00), which a Spark
-    range frame gets wrong. On dates it never does. So a window adds up the whole days inside the
-    frame. The rest is one more turn of the clock: today up to the reading's hour, and the later
-    hours of the day a month ago.
-    """
+def _month_frames(profiles: DataFrame, panel: Panel) -> DataFrame:
+    """Add the day a month ago (``old_``) and the total and count of the whole days since (``inner_``)."""
     by_date = f"PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY date"
     month = f"({by_date} RANGE INTERVAL 1 MONTH PRECEDING)"
     month_ago = f"({by_date} RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)"
@@ -41,19 +31,39 @@ def rolling_month_mean(profiles: DataFrame, panel: Panel, min_samples: int = 1)
     def days_between(figure: str) -> str:
         return f"sum({figure}) OVER {month} - {figure} - coalesce(sum({figure}) OVER {month_ago}, 0)"
 
-    days = profiles.withColumns({"total": array_sum("hours"), "mask": hour_mask()}).selectExpr(
+    return profiles.withColumns({"total": array_sum("hours"), "mask": hour_mask()}).selectExpr(
         "*",
         f"{days_between('total')} AS inner_total",
         f"{days_between('bit_count(mask)')} AS inner_count",
         f"first(hours) OVER {month_ago} AS old_hours",
         f"coalesce(first(mask) OVER {month_ago}, 0) AS old_mask",
     )
+
+
+def _frame_means(frames: DataFrame, panel: Panel, min_samples: int) -> DataFrame:
     turn = " + ".join(f"coalesce(get(IF({clock} <= hour, hours, old_hours), {clock}), 0)" for clock in range(24))
-    elapsed = "(shiftleft(2, hour) - 1)"
-    count = F.expr(f"inner_count + bit_count((mask & {elapsed}) | (old_mask & ~{elapsed}))")
+    count = F.expr(f"inner_count + bit_count((mask & {UP_TO_HOUR}) | (old_mask & ~{UP_TO_HOUR}))")
     return (
-        explode_hours(days, panel)
+        explode_hours(frames, panel)
         .where(F.isnotnull(panel.value) & (count >= min_samples))
-        .select(*panel.columns, (F.expr(f"inner_total + {turn}") / count).alias("rolling_mean"))
-        .withColumn("level", F.avg("rolling_mean").over(panel.whole))
+        .withColumn("rolling_mean", F.expr(f"inner_total + {turn}") / count)
     )
+
+
+def rolling_month_mean(profiles: DataFrame, panel: Panel, min_samples: int = 1) -> DataFrame:
+    """Each reading with ``rolling_mean`` over ``(time - 1 calendar month, time]`` and the series' ``level``.
+
+    Readings whose frame holds under ``min_samples`` values are left out, and ``level`` is the mean
+    of the rolling means that remain.
+
+    Going back a month clamps the day, so on hourly rows the frame's start can move backwards (29
+    March 23:00 looks back to 29 February 23:00, the next hour to 29 February 00:00), which a Spark
+    range frame gets wrong. On dates it never does. So a window adds up the whole days inside the
+    frame. The rest is one more turn of the clock: today up to the reading's hour, and the later
+    hours of the day a month ago.
+    """
+    frames = _month_frames(profiles, panel)
+    # Working the means out twice costs less than sorting every hour for a window.
+    levels = _frame_means(frames, panel, min_samples).groupBy(*panel.keys).agg(F.avg("rolling_mean").alias("level"))
+    means = _frame_means(frames.join(levels.hint("merge"), list(panel.keys)), panel, min_samples)
+    return means.select(*panel.columns, "rolling_mean", "level")

@@ -5,8 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonloom.operators.profiles import impossible_records, record_profiles, to_panel
-from seasonloom.operators.series import require_no_nulls, with_position
+from seasonloom.operators.profiles import impossible_records, numbered_readings, record_profiles, to_panel
+from seasonloom.operators.series import require_no_nulls
 from seasonloom.panel import Panel
 from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles, load_records
 from seasonloom.plans.stored import describe_tables
@@ -67,7 +67,6 @@ def load_train_test_split(
     stored = []
     for split, period in {"train": study.training, "test": study.holdout}.items():
         days = load_profiles(spark, data_dir, *period).withColumnRenamed("zone_id", "unique_id")
-        rows = to_panel(days.repartition("unique_id"), panel).withColumn("split", F.lit(split))
-        numbered = with_position(rows, panel).sortWithinPartitions("unique_id", "ds")
-        stored.append(store.replace(split, require_no_nulls(numbered)))
+        rows = numbered_readings(days, panel).select(*panel.columns, F.lit(split).alias("split"), "position")
+        stored.append(store.replace(split, require_no_nulls(rows)))
     return reduce(DataFrame.unionByName, stored)

@@ -11,7 +11,6 @@ from seasonloom.panel import Panel
 from seasonloom.sources.tables import read_table
 
 LOAD = Panel(("zone_id",), "ds", "load")
-STATIONS = Panel(("station_id",), "ds", "temperature")
 
 # The hours of a day, a week and a year.
 CYCLES = (24, 168, 8760)

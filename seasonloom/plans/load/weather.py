@@ -1,73 +1,51 @@
-"""Load explained and predicted by temperature and the calendar.
-
-Load and temperature meet as day profiles, joined on the date. The joins carry no hint: Spark
-broadcasts the temperatures while their size allows it and shuffles both sides otherwise.
-"""
+"""Load explained by temperature."""
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonloom.functions.arrays import array_count, array_sum, collect_in_order
 from seasonloom.functions.calendar import is_weekend, quarter_label
-from seasonloom.functions.numbers import clip, finite
-from seasonloom.operators.profiles import day_profiles, explode_hours, merge_profiles
+from seasonloom.operators.profiles import explode_hours
 from seasonloom.operators.regression import least_squares, linear_prediction
 from seasonloom.operators.summary import pearson
-from seasonloom.panel import Panel
-from seasonloom.plans.load.study import LOAD, STATIONS, STUDY, Study, load_profiles
-from seasonloom.runtime import materialize
-from seasonloom.sources.tables import read_table
+from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles
+from seasonloom.plans.load.temperature import (
+    mean_temperatures,
+    station_temperatures,
+    temperature_join,
+    warmth,
+    weather_terms,
+)
 
 MIN_TRAINING_DAYS = 28
-LAG_DAYS = (1, 2, 7)
-
-
-def _station_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return day_profiles(read_table(spark, data_dir, "temperature_history"), STATIONS)
-
-
-def _mean_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per date, the array ``temperatures`` of each hour's mean over the stations that have one."""
-    merged = merge_profiles(_station_profiles(spark, data_dir), Panel(keys=()))
-    return merged.selectExpr("date", "hours AS temperatures")
-
-
-def _with_temperatures(profiles: DataFrame, temperatures: DataFrame) -> DataFrame:
-    """Partitioned by zone, so that what follows can unpivot and aggregate without a shuffle."""
-    return profiles.repartition("zone_id").join(temperatures, "date", "left")
-
-
-def _warmth(fahrenheit: Column) -> Column:
-    """Temperature centred on a mild day and scaled to about +-2, which keeps the fits well conditioned."""
-    return (fahrenheit - 60) / 20
-
-
-def _weather_terms(warmth: Column, weekend: Column) -> list[Column]:
-    """Load rises with both cold and heat, hence the square."""
-    return [F.lit(1.0), warmth, warmth * warmth, weekend.cast("double")]
 
 
 def zone_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every zone's load with every station's temperature, quarter by quarter."""
-    stations = _station_profiles(spark, data_dir).withColumnRenamed("hours", "temperatures")
-    zones = load_profiles(spark, data_dir).repartition("zone_id").withColumn("quarter_label", quarter_label("date"))
-    pairs = explode_hours(zones.join(stations, "date"), LOAD).withColumn("temperature", F.get("temperatures", "hour"))
+    days = (
+        load_profiles(spark, data_dir)
+        .transform(temperature_join(station_temperatures(spark, data_dir)))
+        .withColumn("quarter_label", quarter_label("date"))
+    )
+    pairs = explode_hours(days, LOAD).withColumn("temperature", F.get("temperatures", "hour"))
     correlations = pearson(pairs, ["zone_id", "station_id", "quarter_label"], "load", "temperature")
     return correlations.where("n > 0").withColumnRenamed("n", "n_pairs")
 
 
 def load_temperature_regression(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """The holdout as predicted by one regression on temperature and weekends per zone and hour of the day."""
-    temperatures = _mean_temperatures(spark, data_dir)
+    """The holdout as predicted by one regression on temperature and weekends per zone and hour of the day.
+
+    The forecast is null where a fit rests on under four weeks of days or has no unique solution.
+    """
+    with_temperatures = temperature_join(mean_temperatures(spark, data_dir))
 
     def readings(start: dt.date, end: dt.date) -> DataFrame:
-        days = _with_temperatures(load_profiles(spark, data_dir, start, end), temperatures)
+        days = with_temperatures(load_profiles(spark, data_dir, start, end))
         hours = explode_hours(days.withColumn("weekend", is_weekend("date")), LOAD)
-        return hours.withColumn("warmth", _warmth(F.get("temperatures", "hour"))).dropna(subset=["load", "warmth"])
+        return hours.withColumn("warmth", warmth(F.get("temperatures", "hour"))).dropna(subset=["load", "warmth"])
 
-    group, terms = ["zone_id", "hour"], _weather_terms(F.col("warmth"), F.col("weekend"))
+    group, terms = ["zone_id", "hour"], weather_terms(F.col("warmth"), F.col("weekend"))
     fits = least_squares(readings(*study.training), group, terms, F.col("load"))
     is_sound = F.col("is_unique") & (F.col("n") >= MIN_TRAINING_DAYS)
     return (
@@ -81,127 +59,3 @@ def load_temperature_regression(spark: SparkSession, data_dir: str, study: Study
             F.when(is_sound, linear_prediction("coefficients", terms)).alias("forecast"),
         )
     )
-
-
-def _day_ahead_rows(days: DataFrame) -> DataFrame:
-    """Readings that have one a day earlier, with load, warmth and weekend flag of that hour ``LAG_DAYS`` ago.
-
-    Yesterday stands in for an older day without a reading. ``base`` and ``scale`` are the median of
-    the three loads and of their sizes, so one spike or dropout among them does no harm.
-    """
-    by_day = LOAD.whole.orderBy("day")
-    days = days.withColumns({"day": F.unix_date("date"), "weekend": is_weekend("date").cast("double")})
-    earlier = F.first(F.struct("hours", "temperatures", "weekend"))
-    days = days.withColumns({f"day_{lag}": earlier.over(by_day.rangeBetween(-lag, -lag)) for lag in LAG_DAYS})
-    lagged = {"warmth": _warmth(F.get("temperatures", "hour"))}
-    for lag in LAG_DAYS:
-        pick = f"IF(day_{lag}.hours[hour] IS NULL, day_1.{{0}}, day_{lag}.{{0}})"
-        lagged[f"load_{lag}"] = F.expr(pick.format("hours[hour]"))
-        lagged[f"warmth_{lag}"] = _warmth(F.expr(pick.format("temperatures[hour]")))
-        lagged[f"weekend_{lag}"] = F.expr(pick.format("weekend"))
-
-    def median(a: Column, b: Column, c: Column) -> Column:
-        return F.greatest(F.least(a, b), F.least(F.greatest(a, b), c))
-
-    loads = [F.col(f"load_{lag}") for lag in LAG_DAYS]
-    return (
-        explode_hours(days, LOAD)
-        .where("load IS NOT NULL AND day_1.hours[hour] IS NOT NULL")
-        .withColumns(lagged)
-        .withColumns({"base": median(*loads), "scale": median(*map(F.abs, loads))})
-    )
-
-
-def _relative(load: str) -> Column:
-    """A load's distance from ``base`` in units of ``scale``, capped so that outliers cannot steer the fit."""
-    return clip(F.coalesce(F.try_divide(F.col(load) - F.col("base"), "scale"), F.lit(0.0)), -0.5, 0.5)
-
-
-def _day_ahead_terms() -> list[Column]:
-    def change(of: str) -> Column:
-        usual = " + ".join(of.format(f"_{lag}") for lag in LAG_DAYS)
-        return F.expr(f"coalesce({of.format('')} - ({usual}) / {len(LAG_DAYS)}, 0)")
-
-    lags = [_relative(f"load_{lag}") for lag in LAG_DAYS]
-    return [*lags, change("warmth{0}"), change("warmth{0} * warmth{0}"), change("weekend{0}")]
-
-
-def pooled_load_model(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Day-ahead forecasts of the holdout by one linear model for all zones, beside yesterday's load.
-
-    The model predicts the relative departure from the usual load at that hour, from how the lagged
-    loads, the temperature and the kind of day differ. Working in relative terms is what lets small
-    and large zones share coefficients; each row counts in proportion to its load, as its error does.
-    """
-    temperatures = materialize(_mean_temperatures(spark, data_dir))
-    cutoff, end = study.holdout
-
-    def rows(start: dt.date, end: dt.date) -> DataFrame:
-        return _day_ahead_rows(_with_temperatures(load_profiles(spark, data_dir, start, end), temperatures))
-
-    terms = _day_ahead_terms()
-    weight = F.sqrt("scale")
-    model = least_squares(rows(*study.training), [], [weight * term for term in terms], weight * _relative("load"))
-    departure = linear_prediction(F.lit(model.first().coefficients), terms)
-    forecast = finite(F.col("base") + F.col("scale") * clip(departure, -1.0, 1.0))
-    return (
-        rows(max(study.start, cutoff - dt.timedelta(days=max(LAG_DAYS))), end)
-        .where(F.col("date") >= cutoff)
-        .select(
-            "zone_id",
-            "ds",
-            F.col("load").alias("y"),
-            F.col("load_1").alias("day_naive"),
-            F.coalesce(forecast, "load_1").alias("forecast"),
-        )
-    )
-
-
-def backcast(profiles: DataFrame, temperatures: DataFrame, hidden: Column) -> DataFrame:
-    """An ``estimate`` for every hour that is absent, or on a ``hidden`` date, where ``y`` is the reading.
-
-    A ridge regression per zone and hour of the day gives the weather's part. The mean residual of
-    the four weeks around each date then adds the local level, which follows growth and sudden
-    shifts. Zones with under four weeks of visible readings give no rows.
-    """
-    zone = LOAD.whole
-    days = (
-        _with_temperatures(profiles, temperatures)
-        .withColumns({"hidden": hidden, "weekend": is_weekend("date")})
-        .withColumn("visible", F.expr("IF(hidden, array(), hours)"))
-    )
-
-    def terms(hour: Column) -> list[Column]:
-        warmth = F.coalesce(_warmth(F.get("temperatures", hour)), F.lit(0.0))
-        return _weather_terms(warmth, F.col("weekend"))
-
-    training = explode_hours(days.withColumn("hours", F.col("visible")), LOAD)
-    fits = least_squares(training, ["zone_id", "hour"], terms(F.col("hour")), F.col("load"), [0.0, 0.1, 0.1, 0.1])
-    by_hour = F.map_from_entries(collect_in_order(F.struct("hour", "coefficients"), "hour"))
-    models = fits.groupBy("zone_id").agg(by_hour.alias("by_hour"))
-    models = models.selectExpr("zone_id", "transform(sequence(0, 23), hour -> by_hour[hour]) AS model")
-
-    n_visible = F.sum(array_count("visible")).over(zone)
-    nearby = zone.orderBy(F.unix_date("date")).rangeBetween(-14, 14)
-    # One day's worth of zero residuals shrinks a level that rests on only a few readings.
-    level = F.sum("residual_sum").over(nearby) / (F.sum("residual_count").over(nearby) + 24)
-    residuals = F.zip_with("visible", "fitted", lambda seen, fitted: seen - fitted)
-    levelled = (
-        days.join(models.hint("merge"), "zone_id")
-        .withColumn("fitted", F.transform("model", lambda model, hour: linear_prediction(model, terms(hour))))
-        .withColumns({"residual_sum": array_sum(residuals), "residual_count": array_count("visible")})
-        .withColumns({"level": level, "n_visible": n_visible, "total": F.sum(array_sum("visible")).over(zone)})
-        .where((F.col("n_visible") >= 24 * MIN_TRAINING_DAYS) & (F.col("residual_count") < 24))
-    )
-    estimate = F.coalesce(finite(F.get("fitted", "hour") + F.col("level")), F.expr("total / n_visible"))
-    return (
-        explode_hours(levelled, LOAD)
-        .where("hidden OR load IS NULL")
-        .select("zone_id", "ds", F.col("load").alias("y"), estimate.alias("estimate"))
-    )
-
-
-def load_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of all missing load, proven on one hidden week in the last month of each quarter."""
-    hidden = (F.month("date") % 3 == 0) & F.day("date").between(8, 14)
-    return backcast(load_profiles(spark, data_dir), _mean_temperatures(spark, data_dir), hidden)

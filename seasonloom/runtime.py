@@ -55,13 +55,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Measure a materialized join side; broadcast it if it is small and shuffle it otherwise.
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a materialized table. A row's JSON text stands in for the memory it takes in a hash table."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
-    A row's JSON text, names included, stands in for the memory it takes in a hash table.
-    """
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= MAX_BROADCAST_BYTES else df.hint("merge")
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a materialized join side to be broadcast if it fits, and to be shuffled otherwise."""
+    return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:

@@ -113,6 +113,8 @@ class TableStore:
         """
         self.declare(name, rows.schema)
         touched = [row[0] for row in rows.select(partition_by.cast("string")).distinct().collect()]
+        if None in touched:
+            raise ValueError(f"Some rows for table {name} have a null partition")
         if not touched:
             return []
         folders = self._current(name)["folders"]

@@ -50,10 +50,11 @@ def test_resends_are_combined_before_a_series_comes_together(spark, data_sets, n
         ("load_describe", 1),
         ("load_grid_interpolate", 1),
         ("load_period_resample", 1),
+        ("load_rolling_month_mean", 1),
         ("system_monthly_peaks", 1),
         ("best_baseline_forecast", 1),
         ("gap_filled_backtest", 2),
-        ("load_backcast", 2),
+        ("load_backcast", 1),
     ],
 )
 def test_branches_share_their_scans(spark, data_sets, name, scans):

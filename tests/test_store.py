@@ -65,6 +65,11 @@ def test_upsert_rewrites_only_touched_partitions(spark, store, monkeypatch, broa
     assert store.read("items", ["1"]).inputFiles() == files
 
 
+def test_rows_without_a_partition_are_refused(spark, store):
+    with pytest.raises(ValueError, match="null partition"):
+        store.upsert("items", items(spark, (None, 1, "stray")), ["id"], F.col("part"))
+
+
 def test_a_store_can_be_described_and_queried(spark, store):
     store.create("items", items(spark, (1, 1, "a"), (1, 2, "b")).drop("part"))
     assert sorted(describe_store(spark, store.folder.root).collect()) == [
