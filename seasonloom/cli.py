@@ -6,10 +6,7 @@ import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
 from seasonloom.jobs import all_jobs
-from seasonloom.plans.load.study import Study
 from seasonloom.runtime import get_session
 from seasonloom.sources.csv_files import write_csv
 
@@ -31,22 +28,49 @@ _READERS = {
     tuple[tuple[str, int], ...]: {"type": named_season, "nargs": "+", "metavar": "NAME=LENGTH"},
 }
 
+_HELP = {
+    "data_dir": "the folder of input tables",
+    "csv_dir": "a CSV file with a header, or a folder of them",
+    "store_dir": "the folder of stored tables; if optional and left out, a new one under spark.checkpoint.dir",
+    "every": 'keep running at this interval, such as "5 minutes", instead of ending with the backlog',
+    "multiline": "whether texts may hold line breaks; if not, large files are split over tasks",
+    "start": "the first date that counts",
+    "end": "the first date that no longer counts",
+    "cutoff": "the first date of the holdout",
+    "horizon": "how many steps to forecast",
+    "seasons": "each baseline's name and season length",
+}
+
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """One option per parameter; a dataclass of settings gives one per field."""
     for name, parameter in inspect.signature(function).parameters.items():
-        if parameter.annotation is Study:
-            _add_options(parser, Study)
+        if dataclasses.is_dataclass(parameter.annotation):
+            _add_options(parser, parameter.annotation)
         elif parameter.annotation in _READERS:
             required = parameter.default is parameter.empty
+            default = "" if required or parameter.default is None else f" (default: {parameter.default})"
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
                 required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                default=parameter.default,
+                help=_HELP.get(name, "") + default,
                 **_READERS[parameter.annotation],
             )
 
 
+def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, object]:
+    """The values of the options that ``_add_options`` made for ``function``."""
+    arguments = {}
+    for name, parameter in inspect.signature(function).parameters.items():
+        if dataclasses.is_dataclass(parameter.annotation):
+            arguments[name] = parameter.annotation(**_arguments(parameter.annotation, options))
+        elif parameter.annotation in _READERS:
+            value = getattr(options, name)
+            arguments[name] = tuple(value) if isinstance(value, list) else value
+    return arguments
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seasonloom", description="Run a time-series job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
@@ -61,18 +85,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Call the chosen job with the options that were given."""
-    given = {name: tuple(value) if isinstance(value, list) else value for name, value in vars(options).items()}
-    parameters = inspect.signature(options.job).parameters
-    if "study" in parameters:
-        given["study"] = Study(**{f.name: given[f.name] for f in dataclasses.fields(Study) if f.name in given})
-    return options.job(spark, **{name: given[name] for name in parameters if name in given})
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
-    result = run_job(get_session(options.job.__name__, options.local_cores), options)
+    spark = get_session(options.job.__name__, options.local_cores)
+    result = options.job(spark, **_arguments(options.job, options))
     if options.output is None:
         result.show()
     elif options.format == "csv":

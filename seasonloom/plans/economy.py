@@ -26,7 +26,11 @@ def _dated_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_economy_csv(
     spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """The rows in ``csv_dir`` with their full or partial dates parsed; the rest go to ``economy_rejects``."""
+    """The rows in ``csv_dir`` with their full or partial dates parsed; the rest go to ``economy_rejects``.
+
+    ``1987`` and ``1987-01`` both stand for 1 January 1987. All other columns stay as they came, and so
+    do repeated rows.
+    """
     years = read_csv(spark, csv_dir, table_schema("economy_years"), multiline=multiline)
     dated, unreadable = split_by_dates(years, ["ds"])
     TableStore(spark, store_dir).replace("economy_rejects", unreadable)
@@ -34,13 +38,21 @@ def ingest_economy_csv(
 
 
 def exports_moving_average(spark: SparkSession, data_dir: str, width: int = 5) -> DataFrame:
-    """Each economy's export share beside its centred moving average."""
+    """Each economy's export share beside its centred moving average.
+
+    The average is null unless all ``width`` rows around a year have a value. Absent years are not
+    inserted.
+    """
     years = average_repeats(_dated_years(spark, data_dir), EXPORTS)
     return centered_moving_average(years, EXPORTS, width, name=f"ma_{width}")
 
 
 def gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Output per person (``y``), after interpolating the gaps in each economy's output and population."""
+    """Output per person (``y``), after interpolating the gaps in each economy's output and population.
+
+    Gaps before an economy's first value stay, and its last value is held to the end. A population of 0
+    gives null.
+    """
     measures = ["gdp", "population"]
     return (
         _dated_years(spark, data_dir)
@@ -51,11 +63,19 @@ def gdp_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gdp_trend_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
-    """The next years of each economy's output per person, along its linear trend."""
+    """The next years of each economy's output per person, along its linear trend.
+
+    The line is fitted to ``gdp_per_capita`` against position, and its ``slope`` and ``intercept`` come
+    with each step. It takes two points.
+    """
     return linear_trend_forecast(gdp_per_capita(spark, data_dir).where("y IS NOT NULL"), PER_CAPITA, horizon, YEARLY)
 
 
 def economy_pearson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of each economy's output with its export share, and its two-sided p-value."""
+    """The correlation of each economy's output with its export share, and its two-sided p-value.
+
+    All ``n`` rows with both values finite count, whatever their date. ``r`` and ``p_value`` are null
+    under three pairs or if a side is constant.
+    """
     correlations = pearson(read_table(spark, data_dir, "economy_years"), ["unique_id"], "gdp", "exports")
     return correlations.withColumn("p_value", correlation_p_value(F.col("r"), F.col("n")))

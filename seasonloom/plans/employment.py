@@ -32,38 +32,63 @@ def _components(spark: SparkSession, data_dir: str, start: str) -> DataFrame:
 
 
 def employment_stl(spark: SparkSession, data_dir: str, start: str = STL_START) -> DataFrame:
-    """Each industry's employment split into trend, season and remainder, resisting outliers."""
+    """Each industry's employment split into trend, season and remainder, resisting outliers.
+
+    The three components add up to ``data``. They are null for an industry with a valueless month or
+    under two years of points.
+    """
     return _components(spark, data_dir, start).withColumnRenamed("y", "data")
 
 
 def employment_stl_anomalies(spark: SparkSession, data_dir: str, start: str = STL_START) -> DataFrame:
-    """The months in which an industry lies far from what its trend and season lead one to expect."""
+    """The months in which an industry lies far from what its trend and season lead one to expect.
+
+    Far means a remainder more than three interquartile ranges outside the industry's quartiles;
+    ``direction`` is ``low`` or ``high``.
+    """
     return decomposition.remainder_anomalies(_components(spark, data_dir, start), INDUSTRIES)
 
 
 def employment_stl_forecast(spark: SparkSession, data_dir: str, start: str = STL_START, horizon: int = 24) -> DataFrame:
-    """Each industry's next months as its seasonally adjusted level plus its latest seasonal pattern."""
+    """Each industry's next months as its seasonally adjusted level plus its latest seasonal pattern.
+
+    Built on ``employment_stl``, so an industry that cannot be decomposed gives no rows.
+    """
     components = _components(spark, data_dir, start)
     return decomposition.decomposition_forecast(components, INDUSTRIES, ROBUST_STL.period, horizon, MONTHLY)
 
 
 def employment_classical_additive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each industry decomposed by moving average and monthly means, with seasonally adjusted values."""
+    """Each industry decomposed by moving average and monthly means, with seasonally adjusted values.
+
+    Simpler than ``employment_stl``: the season never changes, and trend and remainder are null for the
+    first and last six months.
+    """
     return decomposition.classical(observed_points(_months(spark, data_dir), INDUSTRIES), INDUSTRIES, period=12)
 
 
 def trend_features(spark: SparkSession, data_dir: str, horizon: int = 12) -> DataFrame:
-    """Each industry's history and coming months with a running time index, as input for regression."""
+    """Each industry's history and coming months with a running time index, as input for regression.
+
+    ``trend`` numbers the points from 1 and carries on through the ``is_future`` rows, which have no
+    value.
+    """
     return trend_index(observed_points(_months(spark, data_dir), INDUSTRIES), INDUSTRIES, horizon, MONTHLY)
 
 
 def series_head_tail(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The first and last points of each industry, to check where its series starts and ends."""
+    """The first and last points of each industry, to check where its series starts and ends.
+
+    ``side`` is ``head`` or ``tail``; in a short series a point can be on both.
+    """
     return head_and_tail(average_repeats(_months(spark, data_dir), INDUSTRIES), INDUSTRIES, count)
 
 
 def inline_year_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each industry's yearly mean beside that year's entry in ``YEARLY_OBSERVATIONS``."""
+    """Each industry's yearly mean beside that year's entry in ``YEARLY_OBSERVATIONS``.
+
+    Repeated rows all count. ``observation`` is null for years without an entry.
+    """
     observations = F.map_from_arrays(F.lit(list(YEARLY_OBSERVATIONS)), F.lit(list(YEARLY_OBSERVATIONS.values())))
     return (
         _months(spark, data_dir)

@@ -72,6 +72,10 @@ def backcast(profiles: DataFrame, temperatures: DataFrame, hidden: Column) -> Da
 
 
 def load_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of all missing load, proven on one hidden week in the last month of each quarter."""
+    """Estimates of all missing load, proven on one hidden week in the last month of each quarter.
+
+    On the hidden days ``y`` is the true reading, so comparing it with ``estimate`` shows how far the
+    estimates of the real gaps can be trusted.
+    """
     hidden = (F.month("date") % 3 == 0) & F.day("date").between(8, 14)
     return backcast(load_profiles(spark, data_dir), mean_temperatures(spark, data_dir), hidden)

@@ -10,7 +10,7 @@ from seasonloom.operators.forecasting import fit_profiles, predict, seasonal_nai
 from seasonloom.operators.gaps import interpolate_hours
 from seasonloom.operators.profiles import day_profiles, impossible_records, latest_days, to_panel
 from seasonloom.plans.load.ingest import ensure_raw_table, long_load
-from seasonloom.plans.load.study import CYCLES, LOAD, STUDY, Study, load_profiles, load_records
+from seasonloom.plans.load.study import CYCLES, LOAD, STUDY, Split, Study, load_profiles, load_records
 from seasonloom.sources.store import TableStore
 
 SCORES = {"scored_hours": pair_count, **POINT_METRICS}
@@ -33,18 +33,31 @@ def backtest(load: DataFrame, study: Study = STUDY) -> DataFrame:
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Every zone's baseline forecasts over the horizon, with the held-out actuals where there are any."""
+    """Every zone's baseline forecasts over the horizon, with the held-out actuals where there are any.
+
+    One row per zone (``unique_id``) and hour after its last training reading, with a column per
+    baseline and the actual ``y``. Seasons count readings, so gaps shift them; a season longer than the
+    history leaves nulls.
+    """
     names = {"zone_id": "unique_id", "24hour_naive": "naive_24hour"}
     return holdout_forecasts(load_records(spark, data_dir), study).withColumnsRenamed(names)
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """How well each naive baseline predicts each zone's holdout."""
+    """How well each naive baseline predicts each zone's holdout.
+
+    One row per zone (``unique_id``) and ``method``, with ``mae``, ``mape`` (a fraction) and ``rmse``
+    over the ``scored_hours`` that have both a forecast and an actual.
+    """
     return backtest(load_records(spark, data_dir), study).withColumnRenamed("zone_id", "unique_id")
 
 
 def baseline_ranking(spark: SparkSession, data_dir: str, study: Study = STUDY, metric: str = "mae") -> DataFrame:
-    """In how many zones each baseline is the best, and its mean rank, to choose the one to beat."""
+    """In how many zones each baseline is the best, and its mean rank, to choose the one to beat.
+
+    ``metric`` is ``mae``, ``mape`` or ``rmse``. Only zones in which every baseline could be scored
+    count.
+    """
     return rank_methods(backtest(load_records(spark, data_dir), study), LOAD.keys, metric)
 
 
@@ -66,7 +79,7 @@ def csv_to_scores(
     def built_from(table: str) -> str:
         return f"{table} version {store.version(table)}"
 
-    records = ensure_raw_table(store, "load", csv_dir, multiline)
+    records = ensure_raw_table(store, "load_history", csv_dir, multiline)
     store.ensure("load_rejects", lambda: impossible_records(records), stamp=built_from("load"))
     hourly = store.ensure("load_long", lambda: long_load(records), stamp=built_from("load"))
     stamp = f"{built_from('load_long')}, {study}"
@@ -80,11 +93,15 @@ def csv_to_scores(
 
 
 def gap_filled_backtest(
-    spark: SparkSession, data_dir: str, study: Study = STUDY, season_lengths: tuple[int, ...] = CYCLES
+    spark: SparkSession, data_dir: str, split: Split = STUDY, season_lengths: tuple[int, ...] = CYCLES
 ) -> DataFrame:
-    """Seasonal baselines scored after filling the training gaps, so seasons stay aligned with the clock."""
-    cutoff, end = study.holdout
-    recent = latest_days(load_profiles(spark, data_dir, *study.training), LOAD, max(season_lengths))
+    """Seasonal baselines scored after filling the training gaps, so seasons stay aligned with the clock.
+
+    Gaps are interpolated and the last reading is held up to the cutoff. One row per zone and
+    ``season_length`` that its history is long enough for; the actuals are never filled.
+    """
+    cutoff, end = split.holdout
+    recent = latest_days(load_profiles(spark, data_dir, *split.training), LOAD, max(season_lengths))
     filled = day_profiles(interpolate_hours(recent, LOAD, until=cutoff), LOAD)
     models = [seasonal_naive(season, alias=str(season)) for season in season_lengths]
     state = fit_profiles(filled, LOAD, models)
@@ -99,7 +116,11 @@ def gap_filled_backtest(
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week-ahead errors of the baselines from every week of each zone's history, by lead day."""
+    """Week-ahead errors of the baselines from every week of each zone's history, by lead day.
+
+    A single holdout can be lucky. Here each run of 168 readings is predicted from the run before it,
+    and the errors are pooled over all ``n_origins``.
+    """
     week = 168
     models = [model for model in STUDY.models if model.memory <= week]
     forecasts = rolling_origin_forecasts(load_profiles(spark, data_dir), LOAD, models, week)
@@ -110,6 +131,10 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def naive_prediction_intervals(spark: SparkSession, data_dir: str, season: int = 24, horizon: int = 168) -> DataFrame:
-    """Each zone's next week as a repeat of its last day, with 80 and 95 percent intervals."""
+    """Each zone's next week as a repeat of its last day, with 80 and 95 percent intervals.
+
+    ``sigma`` starts at the typical day-to-day change in the zone's history and grows with the square
+    root of the days ahead.
+    """
     state = fit_profiles(load_profiles(spark, data_dir), LOAD, [seasonal_naive(season)], residual_lag=season)
     return seasonal_naive_intervals(state, LOAD, season, horizon, HOURLY)

@@ -15,7 +15,7 @@ from seasonloom.functions.calendar import is_weekend
 from seasonloom.functions.numbers import clip, finite
 from seasonloom.operators.profiles import explode_hours
 from seasonloom.operators.regression import least_squares, linear_prediction
-from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles
+from seasonloom.plans.load.study import LOAD, STUDY, Split, load_profiles
 from seasonloom.plans.load.temperature import mean_temperatures, temperature_join, warmth
 
 # The model looks at the same hour yesterday, the day before and a week ago.
@@ -70,8 +70,12 @@ def _change(name: str, shape: Callable[[Column], Column] = lambda value: value)
     return F.coalesce(shape(F.col(name)) - earlier, F.lit(0.0))
 
 
-def pooled_load_model(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
-    """Day-ahead forecasts of the holdout by one model for all zones, beside yesterday's load to beat."""
+def pooled_load_model(spark: SparkSession, data_dir: str, split: Split = STUDY) -> DataFrame:
+    """Day-ahead forecasts of the holdout by one model for all zones, beside yesterday's load to beat.
+
+    One row per held-out reading ``y`` that has one 24 hours earlier (``day_naive``). The model is
+    fitted before the cutoff, and a forecast uses no load newer than a day.
+    """
     with_temperatures = temperature_join(mean_temperatures(spark, data_dir))
 
     def readings(start: dt.date, end: dt.date) -> DataFrame:
@@ -81,12 +85,12 @@ def pooled_load_model(spark: SparkSession, data_dir: str, study: Study = STUDY)
     terms += [_change("warmth"), _change("warmth", lambda value: value * value), _change("weekend")]
     # Each row counts in proportion to its load, as its error does.
     weight = F.sqrt("scale")
-    fit = least_squares(readings(*study.training), [], [weight * term for term in terms], weight * _departure("load"))
+    fit = least_squares(readings(*split.training), [], [weight * term for term in terms], weight * _departure("load"))
     departure = clip(linear_prediction(F.lit(fit.first().coefficients), terms), -1.0, 1.0)
 
-    cutoff, end = study.holdout
+    cutoff, end = split.holdout
     return (
-        readings(max(study.start, cutoff - dt.timedelta(days=max(LAG_DAYS))), end)
+        readings(max(split.start, cutoff - dt.timedelta(days=max(LAG_DAYS))), end)
         .where(F.col("date") >= cutoff)
         .select(
             "zone_id",

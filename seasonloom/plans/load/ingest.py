@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 from seasonloom.operators.profiles import impossible_records, numbered_readings, record_profiles, to_panel
 from seasonloom.operators.series import require_no_nulls
 from seasonloom.panel import Panel
-from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles, load_records
+from seasonloom.plans.load.study import LOAD, STUDY, Split, load_profiles, load_records
 from seasonloom.plans.stored import describe_tables
 from seasonloom.sources.csv_files import read_csv
 from seasonloom.sources.store import TableStore
-from seasonloom.sources.tables import table_schema
+from seasonloom.sources.tables import RAW_TABLES, table_schema
 
 
 def ingest_load_csv(
     spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool = True
 ) -> DataFrame:
-    """Store the day records in ``csv_dir`` as the new table ``load``, cells still as text, and query it."""
+    """Store the day records in ``csv_dir`` as the new table ``load``, cells still as text, and query it.
+
+    Nothing is cleaned or merged, so the table is a faithful copy of what was sent; only an empty cell
+    becomes null. Fails if the table exists.
+    """
     store = TableStore(spark, store_dir)
     store.create("load", read_csv(spark, csv_dir, table_schema("load_history"), multiline=multiline))
     return store.sql("SELECT * FROM load")
 
 
-def ensure_raw_table(store: TableStore, name: str, csv_dir: str, multiline: bool = True) -> DataFrame:
-    """The raw table ``load`` or ``temperature``, created from CSV files unless it exists."""
-    schema = table_schema(f"{name}_history")
-    return store.ensure(name, lambda: read_csv(store.spark, csv_dir, schema, multiline=multiline))
+def ensure_raw_table(store: TableStore, source: str, csv_dir: str, multiline: bool = True) -> DataFrame:
+    """The stored copy of the input table ``source``, created from CSV files unless it exists."""
+    schema = table_schema(source)
+    return store.ensure(RAW_TABLES[source], lambda: read_csv(store.spark, csv_dir, schema, multiline=multiline))
 
 
 def set_up_raw_store(
@@ -37,10 +41,15 @@ def set_up_raw_store(
     store_dir: str | None = None,
     multiline: bool = True,
 ) -> DataFrame:
-    """Create whichever of the tables ``load`` and ``temperature`` is missing, and describe both."""
+    """Create whichever of the tables ``load`` and ``temperature`` is missing, and describe both.
+
+    Safe to run again. Returns one row per table and column, with its type and the table's row count.
+    """
     store = TableStore(spark, store_dir)
-    folders = {"load": load_csv_dir, "temperature": temperature_csv_dir}
-    return describe_tables({name: ensure_raw_table(store, name, path, multiline) for name, path in folders.items()})
+    folders = {"load_history": load_csv_dir, "temperature_history": temperature_csv_dir}
+    return describe_tables(
+        {RAW_TABLES[source]: ensure_raw_table(store, source, folder, multiline) for source, folder in folders.items()}
+    )
 
 
 def long_load(records: DataFrame) -> DataFrame:
@@ -49,7 +58,11 @@ def long_load(records: DataFrame) -> DataFrame:
 
 
 def load_long_build(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replace the table ``load_long`` with the hourly rows; impossible dates go to ``load_rejects``."""
+    """Replace the table ``load_long`` with the hourly rows; impossible dates go to ``load_rejects``.
+
+    One row ``(zone_id, load, ds)`` per cell that holds a number, NaN and infinities included. Resent
+    records stay, so an hour can come several times.
+    """
     store = TableStore(spark, store_dir)
     records = load_records(spark, data_dir)
     store.replace("load_rejects", impossible_records(records))
@@ -57,7 +70,7 @@ def load_long_build(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def load_train_test_split(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, study: Study = STUDY
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, split: Split = STUDY
 ) -> DataFrame:
     """Store the study's readings as the modelling tables ``train`` and ``test``, and return both.
 
@@ -65,8 +78,8 @@ def load_train_test_split(
     """
     store, panel = TableStore(spark, store_dir), Panel()
     stored = []
-    for split, period in {"train": study.training, "test": study.holdout}.items():
+    for name, period in {"train": split.training, "test": split.holdout}.items():
         days = load_profiles(spark, data_dir, *period).withColumnRenamed("zone_id", "unique_id")
-        rows = numbered_readings(days, panel).select(*panel.columns, F.lit(split).alias("split"), "position")
-        stored.append(store.replace(split, require_no_nulls(rows)))
+        rows = numbered_readings(days, panel).select(*panel.columns, F.lit(name).alias("split"), "position")
+        stored.append(store.replace(name, require_no_nulls(rows)))
     return reduce(DataFrame.unionByName, stored)

@@ -21,26 +21,18 @@ BASELINE_SEASONS = (("naive", 1), ("24hour_naive", 24), ("week_naive", 168), ("y
 
 
 @dataclass(frozen=True)
-class Study:
-    """The period ``[start, end)`` under study, whose holdout begins at ``cutoff``, and what is forecast."""
+class Period:
+    """The dates ``[start, end)`` under study: by default four years that end before the history is cut short."""
 
     start: dt.date = dt.date(2004, 4, 4)
     end: dt.date = dt.date(2008, 4, 5)
-    cutoff: dt.date = dt.date(2008, 1, 1)
-    horizon: int = 2280
-    seasons: tuple[tuple[str, int], ...] = BASELINE_SEASONS
 
-    @property
-    def models(self) -> list[Model]:
-        return [seasonal_naive(season, alias) for alias, season in self.seasons]
 
-    @property
-    def methods(self) -> list[str]:
-        return [alias for alias, _ in self.seasons]
+@dataclass(frozen=True)
+class Split(Period):
+    """A period whose training part ends, and whose holdout begins, at ``cutoff``."""
 
-    @property
-    def period(self) -> tuple[dt.date, dt.date]:
-        return self.start, self.end
+    cutoff: dt.date = dt.date(2008, 1, 1)
 
     @property
     def training(self) -> tuple[dt.date, dt.date]:
@@ -51,6 +43,22 @@ class Study:
         return max(self.cutoff, self.start), self.end
 
 
+@dataclass(frozen=True)
+class Study(Split):
+    """A split with the number of hours to forecast and each baseline's name and season length."""
+
+    horizon: int = 2280
+    seasons: tuple[tuple[str, int], ...] = BASELINE_SEASONS
+
+    @property
+    def models(self) -> list[Model]:
+        return [seasonal_naive(season, alias) for alias, season in self.seasons]
+
+    @property
+    def methods(self) -> list[str]:
+        return [alias for alias, _ in self.seasons]
+
+
 STUDY = Study()
 
 

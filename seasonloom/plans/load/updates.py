@@ -46,7 +46,11 @@ def upsert_readings(store: TableStore, batch: DataFrame) -> None:
 
 
 def load_feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2) -> DataFrame:
-    """The table ``load_hourly``: built from the history unless it exists, then corrected by the feed."""
+    """The table ``load_hourly``: built from the history unless it exists, then corrected by the feed.
+
+    The feed is applied in ``batches``, by arrival. An hour takes the finite load that was received
+    last, and ``source`` says whether that came from the ``feed`` or the ``history``.
+    """
     store = TableStore(spark, store_dir)
 
     def history() -> DataFrame:
@@ -88,11 +92,14 @@ def refresh_monthly_summary(store: TableStore, records: DataFrame, batch: DataFr
     deliveries so far. The records of other months are dropped before their cells are parsed.
     """
     touched, deliveries = record_deliveries(store, batch)
+    earliest = touched.agg(F.min("month_start")).first()[0]
+    if earliest is None:
+        return
     affected = records.withColumn("month_start", month_start(record_date())).join(touched, ZONE_MONTH, "left_semi")
     corrections = day_profiles(deliveries, LOAD).withColumnRenamed("hours", "corrected")
     overlaid = F.zip_with("corrected", "hours", lambda new, old: F.coalesce(new, old))
     current = (
-        day_profiles(affected, LOAD)
+        day_profiles(affected, LOAD, start=earliest)
         .join(corrections, ["zone_id", "date"], "full")
         .withColumn("hours", F.coalesce(overlaid, "corrected", "hours"))
     )
@@ -101,7 +108,11 @@ def refresh_monthly_summary(store: TableStore, records: DataFrame, batch: DataFr
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """The table ``monthly_summary``: built from the history unless it exists, then refreshed by the feed."""
+    """The table ``monthly_summary``: built from the history unless it exists, then refreshed by the feed.
+
+    Count, mean and peak per zone and month. Only the months that the feed touches are recomputed, and
+    those are marked ``refreshed``.
+    """
     store, records = TableStore(spark, store_dir), load_records(spark, data_dir)
     year = F.year("month_start")
     store.ensure("monthly_summary", lambda: cluster_by(_monthly_summary(day_profiles(records, LOAD)), year), year)

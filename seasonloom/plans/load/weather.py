@@ -9,7 +9,7 @@ from seasonloom.functions.calendar import is_weekend, quarter_label
 from seasonloom.operators.profiles import explode_hours
 from seasonloom.operators.regression import least_squares, linear_prediction
 from seasonloom.operators.summary import pearson
-from seasonloom.plans.load.study import LOAD, STUDY, Study, load_profiles
+from seasonloom.plans.load.study import LOAD, STUDY, Split, load_profiles
 from seasonloom.plans.load.temperature import (
     mean_temperatures,
     station_temperatures,
@@ -22,7 +22,11 @@ MIN_TRAINING_DAYS = 28
 
 
 def zone_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of every zone's load with every station's temperature, quarter by quarter."""
+    """The correlation of every zone's load with every station's temperature, quarter by quarter.
+
+    No table says which station belongs to which zone; a strong ``r`` does. Quarters are kept apart,
+    over all years, because heating and cooling pull in opposite directions.
+    """
     days = (
         load_profiles(spark, data_dir)
         .transform(temperature_join(station_temperatures(spark, data_dir)))
@@ -33,7 +37,7 @@ def zone_station_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.where("n > 0").withColumnRenamed("n", "n_pairs")
 
 
-def load_temperature_regression(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
+def load_temperature_regression(spark: SparkSession, data_dir: str, split: Split = STUDY) -> DataFrame:
     """The holdout as predicted by one regression on temperature and weekends per zone and hour of the day.
 
     The forecast is null where a fit rests on under four weeks of days or has no unique solution.
@@ -46,10 +50,10 @@ def load_temperature_regression(spark: SparkSession, data_dir: str, study: Study
         return hours.withColumn("warmth", warmth(F.get("temperatures", "hour"))).dropna(subset=["load", "warmth"])
 
     group, terms = ["zone_id", "hour"], weather_terms(F.col("warmth"), F.col("weekend"))
-    fits = least_squares(readings(*study.training), group, terms, F.col("load"))
+    fits = least_squares(readings(*split.training), group, terms, F.col("load"))
     is_sound = F.col("is_unique") & (F.col("n") >= MIN_TRAINING_DAYS)
     return (
-        readings(*study.holdout)
+        readings(*split.holdout)
         .join(fits.hint("merge"), group, "left")
         .select(
             "zone_id",

@@ -17,15 +17,27 @@ def _monthly_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prescription_seasonal_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug group's cost per month, labelled so that years can be laid over one another."""
+    """Each drug group's cost per month, labelled so that years can be laid over one another.
+
+    Totals cover all districts and payment categories, refunds included. A month whose rows have no
+    usable cost totals 0.
+    """
     return with_season_labels(_monthly_costs(spark, data_dir), MONTHLY_COSTS)
 
 
 def prescription_year_ends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug group's last month and its cost in every year, with the group's span of years."""
+    """Each drug group's last month and its cost in every year, with the group's span of years.
+
+    These are the points at which a seasonal plot labels each year's line; a ``last_month`` below 12
+    shows an incomplete year.
+    """
     return year_ends(_monthly_costs(spark, data_dir), MONTHLY_COSTS).withColumnRenamed("last_value", "last_cost")
 
 
 def prescription_classical_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each drug group's monthly cost as the product of a trend, a seasonal factor and a remainder."""
+    """Each drug group's monthly cost as the product of a trend, a seasonal factor and a remainder.
+
+    Factors suit costs whose swings grow with their level. They are null for a group with under two
+    years of months, or with a month that costs nothing or less.
+    """
     return classical(_monthly_costs(spark, data_dir), MONTHLY_COSTS, period=12, model="multiplicative").drop("adjusted")

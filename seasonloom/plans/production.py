@@ -17,7 +17,11 @@ def _quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beer_autocorrelation(spark: SparkSession, data_dir: str, start: str = "2000", max_lag: int = 48) -> DataFrame:
-    """Each producer's autocorrelation by lag, marking the lags outside the white-noise band."""
+    """Each producer's autocorrelation by lag, marking the lags outside the white-noise band.
+
+    White noise stays inside the band 95 percent of the time, so ``significant`` lags at multiples of
+    four point to a yearly season.
+    """
     return correlogram(time_slice(_quarters(spark, data_dir), PRODUCERS, start), PRODUCERS, max_lag)
 
 
@@ -28,12 +32,19 @@ def beer_lag_table(spark: SparkSession, data_dir: str, start: str = "2000", max_
 
 
 def mean_and_drift_forecasts(spark: SparkSession, data_dir: str, horizon: int = 8) -> DataFrame:
-    """Each producer's next quarters by its historic mean and by a random walk with drift."""
+    """Each producer's next quarters by its historic mean and by a random walk with drift.
+
+    The drift continues the line from the first point through the last, and is null for a single point.
+    """
     models = [historic_mean("mean_forecast"), drift("drift_forecast")]
     return forecast(_quarters(spark, data_dir), PRODUCERS, models, horizon, QUARTERLY)
 
 
 def residual_ljung_box(spark: SparkSession, data_dir: str, season: int = 4, max_lag: int = 8) -> DataFrame:
-    """Whether each producer's seasonal-naive residuals are white noise; if not, a better model exists."""
+    """Whether each producer's seasonal-naive residuals are white noise; if not, a better model exists.
+
+    One row per ``lag``, with the Ljung-Box statistic up to that lag. A small ``p_value`` means that the
+    residuals still hold a pattern.
+    """
     residuals = _quarters(spark, data_dir).withColumn("residual", difference(PRODUCERS, "beer", season))
     return ljung_box(residuals, PRODUCERS, max_lag, column="residual")

@@ -13,7 +13,10 @@ ROUTES = Panel()
 
 
 def route_economy_passengers(spark: SparkSession, data_dir: str, fare_class: str = "Economy") -> DataFrame:
-    """Every route's weekly passengers in one fare class, in thousands, as a series table."""
+    """Every route's weekly passengers in one fare class, in thousands, as a series table.
+
+    The class must match exactly. Rows are not merged or cleaned; ``route_weekly_grid`` does that.
+    """
     weeks = read_table(spark, data_dir, "route_weeks").where(F.col("fare_class") == fare_class)
     return weeks.selectExpr("airports AS unique_id", "ds", "y / 1000 AS y")
 

@@ -35,12 +35,19 @@ def _scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """MAE, MAPE and RMSE per series, with one column per model."""
+    """MAE, MAPE and RMSE per series, with one column per model.
+
+    A model is scored on the rows where both its forecast and the actual are finite. MAPE is a fraction
+    and skips zero actuals.
+    """
     return evaluation.scores_by_metric(_scored_hours(spark, data_dir), ["unique_id"], POINT_MODELS)
 
 
 def forecast_mape_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's mean absolute percentage error per series, in percent."""
+    """Each model's mean absolute percentage error per series, in percent.
+
+    Zero actuals are skipped, and negative ones count by their size.
+    """
     hours = _scored_hours(spark, data_dir)
     return evaluation.scores_by_metric(hours, ["unique_id"], POINT_MODELS, {"mape": mape_percent}).drop("metric")
 
@@ -48,15 +55,27 @@ def forecast_mape_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_custom_metrics(
     spark: SparkSession, data_dir: str, metrics: Mapping[str, Metric] = CUSTOM_METRICS
 ) -> DataFrame:
-    """One row per series and model, with a column for each of the caller's own metrics."""
+    """One row per series and model, with a column for each of the caller's own metrics.
+
+    See ``functions.metrics`` for how to write one. The defaults are bias, the largest error and the
+    symmetric relative error.
+    """
     return evaluation.scores_by_method(_scored_hours(spark, data_dir), ["unique_id"], POINT_MODELS, metrics)
 
 
 def forecast_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twice the pinball loss per series and forecast quantile."""
+    """Twice the pinball loss per series and forecast quantile.
+
+    Doubling makes the median's ``score`` equal its mean absolute error. Crossed quantiles are scored as
+    they are.
+    """
     return evaluation.quantile_scores(_scored_hours(spark, data_dir), ["unique_id"], QUANTILE_MODELS)
 
 
 def forecast_multi_quantile_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pinball loss over all quantiles per series, and how often the outer band held the actual."""
+    """The pinball loss over all quantiles per series, and how often the outer band held the actual.
+
+    Only the ``n_rows`` with the actual and all quantiles finite count. Honest 10 and 90 percent
+    quantiles give a ``coverage`` near 0.8.
+    """
     return evaluation.multi_quantile_loss(_scored_hours(spark, data_dir), ["unique_id"], QUANTILE_MODELS)

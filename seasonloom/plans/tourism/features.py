@@ -44,17 +44,29 @@ CUSTOM_FEATURES = (
 def custom_series_features(
     spark: SparkSession, data_dir: str, features: Sequence[Feature] = CUSTOM_FEATURES, period: int = PERIOD
 ) -> DataFrame:
-    """One row per series with the results of the caller's own feature functions."""
+    """One row per series with the results of the caller's own feature functions.
+
+    Each function gets the whole series in time order and the period. The default features give length,
+    share of zeros, stability and lumpiness.
+    """
     return series_features(tourism_points(spark, data_dir), TRIPS, period, features)
 
 
 def tourism_acf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven autocorrelation features of each series and its differences."""
+    """Seven autocorrelation features of each series and its differences.
+
+    ``_acf1`` is the first lag and ``_acf10`` the sum of the first ten squared, for the series (``x``)
+    and its first and second differences. ``seas_acf1`` is the lag of one year.
+    """
     return acf_features(tourism_points(spark, data_dir), TRIPS, PERIOD)
 
 
 def tourism_strength_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strong each series' trend and season are, labelled by region, state and purpose."""
+    """How strong each series' trend and season are, labelled by region, state and purpose.
+
+    Both strengths run from 0 to 1. They are null for a series that is constant or shorter than two
+    years.
+    """
     features = stl_features(tourism_points(spark, data_dir), TRIPS, PERIOD)
     return features.select("unique_id", *split_key("unique_id", ID_PARTS), *STRENGTH_FEATURES)
 
@@ -80,7 +92,10 @@ def _as_points(features: DataFrame, space: FeatureSpace) -> DataFrame:
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' autocorrelation features beside their z-scores across all series."""
+    """Each series' autocorrelation features beside their z-scores across all series.
+
+    One row per series and ``feature``. Only series that have all seven features take part.
+    """
     features, space = _comparable(spark, data_dir)
     rows = [
         F.struct(F.lit(name).alias("feature"), F.col(name).alias("value"), score.alias("z"))
@@ -90,19 +105,31 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_pca(spark: SparkSession, data_dir: str, components: int = 2) -> DataFrame:
-    """Each series on the leading principal components of its scaled autocorrelation features."""
+    """Each series on the leading principal components of its scaled autocorrelation features.
+
+    The components make a map on which similar series lie together; ``share1`` and on say how much of
+    the variance each one carries.
+    """
     features, space = _comparable(spark, data_dir)
     return features.select("unique_id", *space.principal_components(components))
 
 
 def series_outlier_factor(spark: SparkSession, data_dir: str, neighbours: int = 20) -> DataFrame:
-    """How unusual each series' autocorrelation features are, by their exact local outlier factor."""
+    """How unusual each series' autocorrelation features are, by their exact local outlier factor.
+
+    ``lof`` is near 1 for a series that has as many close neighbours as they do, and well above 1 for
+    one that stands apart.
+    """
     factors = local_outlier_factor(_as_points(*_comparable(spark, data_dir)), neighbours)
     return factors.withColumnRenamed("id", "unique_id")
 
 
 def similar_series_approx(spark: SparkSession, data_dir: str, neighbours: int = 10, reach: float = 0.7) -> DataFrame:
-    """For each series the most similar ones by autocorrelation features; nearly all are the true nearest."""
+    """For each series the most similar ones by autocorrelation features; nearly all are the true nearest.
+
+    ``distance`` is always the true one. A ``reach`` of 1 makes the choice exact too, at the cost of
+    more shuffling.
+    """
     similar = nearest_neighbours(_as_points(*_comparable(spark, data_dir)), neighbours, reach)
     return similar.withColumnRenamed("id", "unique_id")
 

@@ -16,32 +16,53 @@ BASELINES = (naive(), seasonal_naive(PERIOD), historic_mean(), drift())
 
 
 def tourism_series_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' mean over all its rows, beside the mean of the whole table."""
+    """Each series' mean over all its rows, beside the mean of the whole table.
+
+    Repeated and undated rows count too. ``n_values`` is the number of finite values behind ``mean_y``.
+    """
     quarters = read_table(spark, data_dir, "tourism_quarters")
     return group_means(quarters, TRIPS.keys, "y").withColumnRenamed("mean", "mean_y")
 
 
 def tourism_lowest_series(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """The series with the smallest means, ranked."""
+    """The series with the smallest means, ranked.
+
+    Series without a value come last, and ties go by id.
+    """
     return lowest(tourism_series_means(spark, data_dir).select("unique_id", "mean_y"), TRIPS.keys, "mean_y", count)
 
 
 def tourism_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every point with its z-score within its series, so that series of any size can be compared."""
+    """Every point with its z-score within its series, so that series of any size can be compared.
+
+    ``z`` uses the sample deviation, and is null for a series that is constant or has one point.
+    """
     return standardize(tourism_points(spark, data_dir), TRIPS)
 
 
 def tourism_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips per quarter added up by state, by purpose, by both and overall."""
+    """Trips per quarter added up by state, by purpose, by both and overall.
+
+    ``level`` names what a row is grouped by, and a column that is not grouped by is empty. ``n_series``
+    shows when a total rests on fewer series than usual.
+    """
     labelled = tourism_points(spark, data_dir).select("ds", "y", *split_key("unique_id", ID_PARTS))
     return hierarchy_totals(labelled.fillna("", list(ID_PARTS)), TRIPS, ["state", "purpose"])
 
 
 def tourism_mase(spark: SparkSession, data_dir: str, holdout: int = 8) -> DataFrame:
-    """Four baselines scored on each series' last quarters, by an error comparable across series."""
+    """Four baselines scored on each series' last quarters, by an error comparable across series.
+
+    ``mase`` below 1 means that the method's error is smaller than the typical year-on-year change
+    (``scale``) in the training part.
+    """
     return holdout_mase(tourism_points(spark, data_dir), TRIPS, BASELINES, PERIOD, holdout)
 
 
 def best_baseline_forecast(spark: SparkSession, data_dir: str, horizon: int = 8) -> DataFrame:
-    """Each series' next quarters by whichever baseline predicted its last ones best."""
+    """Each series' next quarters by whichever baseline predicted its last ones best.
+
+    ``method`` is the winner and ``holdout_rmse`` its error on the last ``horizon`` points. It is then
+    refitted on all points.
+    """
     return best_model_forecast(tourism_points(spark, data_dir), TRIPS, BASELINES, horizon, QUARTERLY)

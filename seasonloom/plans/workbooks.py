@@ -30,7 +30,11 @@ def _store_cells(store: TableStore, files: DataFrame) -> DataFrame:
 
 
 def workbook_cells(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Every cell of every sheet as a row that can be filtered by file, sheet and header."""
+    """Every cell of every sheet as a row that can be filtered by file, sheet and header.
+
+    A number or date fills ``number_value`` and anything else ``text_value``. A formula counts as its
+    stored result, and blank cells give no row.
+    """
     return _store_cells(TableStore(spark, store_dir), _files(spark, data_dir))
 
 
@@ -40,7 +44,11 @@ def workbook_sheet_columns(spark: SparkSession, data_dir: str, store_dir: str |
 
 
 def workbook_sheet_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Counts, mean, deviation, extremes and quartiles of energy, peak and price in each sheet."""
+    """Counts, mean, deviation, extremes and quartiles of energy, peak and price in each sheet.
+
+    A measure is found by its exact header. ``n_nulls`` counts the data rows in which it is blank, an
+    error or text, even digits typed as text.
+    """
     return sheet_summary(workbook_cells(spark, data_dir, store_dir), MEASURES)
 
 

@@ -6,8 +6,8 @@ table. Nothing is ever deleted; ``superseded`` lists what a retention job may re
 one writer at a time.
 """
 
+import bisect
 import json
-import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 
@@ -18,7 +18,6 @@ from seasonloom.runtime import broadcast_if_small, scratch_folder
 from seasonloom.sources.files import Folder
 
 _PART = "table_part"
-_VERSION_FILE = re.compile(r"version-(\d+)\.json")
 
 
 def cluster_by(df: DataFrame, partition_by: Column) -> DataFrame:
@@ -43,8 +42,15 @@ class TableStore:
 
     def version(self, name: str) -> int:
         """How many writes to the table have finished; 0 if it does not exist."""
-        found = [_VERSION_FILE.fullmatch(entry) for entry in self._table(name).names()]
-        return max((int(match[1]) for match in found if match), default=0)
+        table, limit = self._table(name), 1
+
+        def is_unused(version: int) -> bool:
+            return not table.exists(f"version-{version}.json")
+
+        # A stream writes very many versions, so search their numbers instead of listing them.
+        while not is_unused(limit):
+            limit *= 2
+        return bisect.bisect_left(range(1, limit), True, lo=limit // 2, key=is_unused)
 
     def exists(self, name: str) -> bool:
         return self.version(name) > 0

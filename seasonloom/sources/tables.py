@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from seasonloom.sources.csv_files import read_csv
 from seasonloom.sources.files import Folder
+from seasonloom.sources.store import TableStore
 
 # h1 is the hour from 00:00 and h24 the hour from 23:00.
 HOUR_COLUMNS = tuple(f"h{number}" for number in range(1, 25))
@@ -38,20 +39,28 @@ SCHEMAS = {
     "zone_workbooks": "path STRING NOT NULL, modified_at TIMESTAMP_NTZ, content BINARY",
 }
 
+# The names that the day records have in a store.
+RAW_TABLES = {"load_history": "load", "temperature_history": "temperature"}
+
 
 def table_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet`` from ``data_dir``, or ``<name>.csv`` if there is only that.
+    """Read an input table in the first form that ``data_dir`` has it in.
 
-    Either may be a single file or a folder of files.
+    The forms are ``<name>.parquet``, ``<name>.csv`` with a header (each a file or a folder of files)
+    and, if the folder is a store, the raw table that was ingested into it.
     """
     folder = Folder(spark, data_dir)
-    if not folder.exists(f"{name}.parquet") and folder.exists(f"{name}.csv"):
+    if folder.exists(f"{name}.parquet"):
+        return spark.read.schema(SCHEMAS[name]).parquet(folder.path(f"{name}.parquet"))
+    if folder.exists(f"{name}.csv"):
         return read_csv(spark, folder.path(f"{name}.csv"), table_schema(name))
-    return spark.read.schema(SCHEMAS[name]).parquet(folder.path(f"{name}.parquet"))
+    if name in RAW_TABLES and folder.exists(RAW_TABLES[name]):
+        return TableStore(spark, data_dir).read(RAW_TABLES[name])
+    raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv in {data_dir}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

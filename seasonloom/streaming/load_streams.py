@@ -51,7 +51,11 @@ def stream_load_long(
 def stream_day_completeness(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``feed_day_audit`` current: rows, distinct hours, missing and late values per zone and date."""
+    """Keep ``feed_day_audit`` current: rows, distinct hours, missing and late values per zone and date.
+
+    A day is ``irregular`` unless it has exactly one row for each of its 24 hours. A row is late if it
+    came more than a day after its hour.
+    """
     store = TableStore(spark, store_dir)
     n_late = F.count_if(F.col("received_at") > HOURLY.shift("ds", LATE_AFTER_HOURS)).alias("n_late")
     audit = hourly_rows_by_day(stream_table(spark, data_dir, "load_feed"), LOAD, n_late)
@@ -74,7 +78,11 @@ def update_monthly_peaks(store: TableStore, batch: DataFrame) -> None:
 def stream_monthly_peaks(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``feed_monthly_peaks`` current: each zone's peak per month, corrections included."""
+    """Keep ``feed_monthly_peaks`` current: each zone's peak per month, corrections included.
+
+    An hour's reading is the finite load received last. As in ``load_monthly_peaks``, a month includes
+    the midnight that ends it.
+    """
     store, feed = TableStore(spark, store_dir), stream_table(spark, data_dir, "load_feed")
     store.declare("feed_monthly_peaks", StructType.fromDDL(PEAKS_SCHEMA))
     wait_for(for_each_batch(feed, store, "feed_monthly_peaks", update_monthly_peaks, every))
@@ -100,7 +108,11 @@ def update_next_day_forecast(store: TableStore, batch: DataFrame) -> None:
 def stream_next_day_forecast(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``next_day_forecast`` current: each zone's next 24 hours from its last 24 readings."""
+    """Keep ``next_day_forecast`` current: each zone's next 24 hours from its last 24 readings.
+
+    ``naive`` repeats the last reading and ``seasonal_naive`` the last 24. A correction to any of those
+    replaces the zone's forecast.
+    """
     store, feed = TableStore(spark, store_dir), stream_table(spark, data_dir, "load_feed")
     store.declare("next_day_forecast", StructType.fromDDL(FORECAST_SCHEMA))
     wait_for(for_each_batch(feed, store, "next_day_forecast", update_next_day_forecast, every))

@@ -15,7 +15,10 @@ from seasonloom.streaming.runner import upsert_aggregate, wait_for
 def stream_forecast_errors(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep ``daily_forecast_errors`` current: MAE, MAPE and RMSE per series, date and model."""
+    """Keep ``daily_forecast_errors`` current: MAE, MAPE and RMSE per series, date and model.
+
+    ``n_pairs`` counts the hours so far with both a finite forecast and a finite actual.
+    """
     store, day = TableStore(spark, store_dir), ["unique_id", "date"]
     hours = stream_table(spark, data_dir, "model_forecasts").withColumn("date", F.col("ds").cast("date"))
     scores = scores_by_method(hours, day, POINT_MODELS, {"n_pairs": pair_count, **POINT_METRICS})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seasonloom.operators.profiles import day_profiles, to_panel
 from seasonloom.plans import economy, economy_sql
-from seasonloom.plans.load import baselines, baselines_sql, ingest
+from seasonloom.plans.load import baselines, baselines_sql, ingest, ingest_sql
 from seasonloom.plans.load.study import LOAD, STUDY
 from seasonloom.sources.csv_files import read_csv, write_csv
 from seasonloom.sources.store import TableStore
@@ -85,6 +85,14 @@ def test_set_up_creates_only_what_is_missing(spark, data_sets, csv_dir, tmp_path
     assert TableStore(spark, str(tmp_path)).version("load") == 1
 
 
+def test_a_store_of_raw_tables_serves_as_input(spark, data_sets, csv_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="load_history"):
+        ingest.load_long_build(spark, str(tmp_path))
+    ingest.ingest_load_csv(spark, f"{csv_dir}/load_history.csv", str(tmp_path))
+    hourly = ingest.load_long_build(spark, data_dir=str(tmp_path), store_dir=str(tmp_path))
+    assert_same_rows(hourly, run_sql(data_sets["odd"], ingest_sql.LOAD_LONG_BUILD))
+
+
 def test_a_restart_keeps_finished_stages_and_new_settings_redo_the_rest(spark, data_sets, csv_dir, tmp_path):
     store, folders = TableStore(spark, str(tmp_path)), (f"{csv_dir}/load_history.csv", str(tmp_path))
     stages = ["load", "load_rejects", "load_long", "forecasts", "zone_scores"]

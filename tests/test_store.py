@@ -41,6 +41,12 @@ def test_an_existing_table_is_not_created_again(spark, store):
     assert store.ensure("items", lambda: pytest.fail("built again")).collect() == [(1, 1, "first")]
 
 
+def test_every_finished_write_is_a_version(spark, store):
+    for version in range(6):
+        assert store.version("items") == version
+        assert store.replace("items", spark.range(version)).count() == version
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, store):
     with stopped_while_writing("items"):
         store.create("items", items(spark, (1, 1, "lost")))
