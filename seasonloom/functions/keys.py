@@ -1,5 +1,6 @@
 """Series ids that pack several attributes into one text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -11,5 +12,5 @@ def split_key(key: Column | str, names: Sequence[str], separator: str = "-") ->
 
     Pieces are taken by position, so a separator inside one of them shifts the later ones.
     """
-    pieces = F.split(key, rf"\Q{separator}\E")
+    pieces = F.split(key, re.escape(separator))
     return [F.get(pieces, index).alias(name) for index, name in enumerate(names)]

@@ -71,13 +71,11 @@ def rank_methods(scores: DataFrame, keys: Sequence[str], metric: str) -> DataFra
     """From ``scores_by_method``: each method's ``n_series``, ``wins`` and ``mean_rank``, lowest ``metric`` first.
 
     Ranks weigh small and large series alike. Scores equal to nine decimals share the better rank,
-    and a series counts only if every method could be scored on it.
+    and a method takes part only on the series on which it could be scored.
     """
-    series = Window.partitionBy(*keys)
     return (
-        scores.withColumn("comparable", F.every(F.isnotnull(metric)).over(series))
-        .withColumn("rank", F.rank().over(series.orderBy(F.round(metric, 9))))
-        .where("comparable")
+        scores.where(F.isnotnull(metric))
+        .withColumn("rank", F.rank().over(Window.partitionBy(*keys).orderBy(F.round(metric, 9))))
         .groupBy("method")
         .agg(F.expr("count(*) AS n_series"), F.expr("count_if(rank = 1) AS wins"), F.expr("avg(rank) AS mean_rank"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonloom.functions.arrays import array_sum
+from seasonloom.functions.calendar import midnight
 from seasonloom.functions.numbers import quoted
 from seasonloom.operators.profiles import UP_TO_HOUR, explode_hours, hour_mask
 from seasonloom.panel import Panel
@@ -24,19 +25,20 @@ def centered_moving_average(df: DataFrame, panel: Panel, width: int, name: str =
 
 def _month_frames(profiles: DataFrame, panel: Panel) -> DataFrame:
     """Add the day a month ago (``old_``) and the total and count of the whole days since (``inner_``)."""
-    by_date = f"PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY date"
-    month = f"({by_date} RANGE INTERVAL 1 MONTH PRECEDING)"
-    month_ago = f"({by_date} RANGE BETWEEN INTERVAL 1 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING)"
 
-    def days_between(figure: str) -> str:
-        return f"sum({figure}) OVER {month} - {figure} - coalesce(sum({figure}) OVER {month_ago}, 0)"
+    def looking_back(first: str, last: str) -> str:
+        # Only the cast makes an interval that mixes months and days.
+        bounds = f"CAST('{first}' AS INTERVAL) PRECEDING AND CAST('{last}' AS INTERVAL) PRECEDING"
+        return f"(PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY day_start RANGE BETWEEN {bounds})"
 
-    return profiles.withColumns({"total": array_sum("hours"), "mask": hour_mask()}).selectExpr(
+    month_ago, since = looking_back("1 month", "1 month"), looking_back("1 month -1 day", "1 day")
+    days = profiles.withColumns({"day_start": midnight("date"), "total": array_sum("hours"), "mask": hour_mask()})
+    return days.selectExpr(
         "*",
-        f"{days_between('total')} AS inner_total",
-        f"{days_between('bit_count(mask)')} AS inner_count",
         f"first(hours) OVER {month_ago} AS old_hours",
         f"coalesce(first(mask) OVER {month_ago}, 0) AS old_mask",
+        f"coalesce(sum(total) OVER {since}, 0) AS inner_total",
+        f"coalesce(sum(bit_count(mask)) OVER {since}, 0) AS inner_count",
     )
 
 

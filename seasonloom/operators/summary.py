@@ -31,7 +31,7 @@ def describe(
 
     A quantile is the value at its ``nearest_rank``. No group is sorted in one task: values are
     counted, the counts are added up by narrow value band to find the rank at which each band starts,
-    and then each band is ranked on its own.
+    and then each band is ranked on its own. Keys must not be null.
     """
     counts = (
         df.groupBy(*keys, finite(value).alias("number"))

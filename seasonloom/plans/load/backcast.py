@@ -77,5 +77,5 @@ def load_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
     On the hidden days ``y`` is the true reading, so comparing it with ``estimate`` shows how far the
     estimates of the real gaps can be trusted.
     """
-    hidden = (F.month("date") % 3 == 0) & F.day("date").between(8, 14)
+    hidden = F.month("date").isin(3, 6, 9, 12) & F.day("date").between(8, 14)
     return backcast(load_profiles(spark, data_dir), mean_temperatures(spark, data_dir), hidden)

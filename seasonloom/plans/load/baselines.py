@@ -55,8 +55,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY)
 def baseline_ranking(spark: SparkSession, data_dir: str, study: Study = STUDY, metric: str = "mae") -> DataFrame:
     """In how many zones each baseline is the best, and its mean rank, to choose the one to beat.
 
-    ``metric`` is ``mae``, ``mape`` or ``rmse``. Only zones in which every baseline could be scored
-    count.
+    ``metric`` is ``mae``, ``mape`` or ``rmse``. A baseline whose season is longer than a zone's history
+    takes no part there, which ``n_series`` shows.
     """
     return rank_methods(backtest(load_records(spark, data_dir), study), LOAD.keys, metric)
 

@@ -47,7 +47,7 @@ BASELINE_RANKING = f"""
 SELECT method, count(*) AS n_series, count(*) FILTER (place = 1) AS wins, avg(place) AS mean_rank
 FROM (
     SELECT method, rank() OVER (PARTITION BY unique_id ORDER BY round(mae, 9)) AS place FROM ({BASELINE_BACKTEST})
-    QUALIFY count(mae) OVER (PARTITION BY unique_id) = 4
+    WHERE mae IS NOT NULL
 )
 GROUP BY method
 """

@@ -7,9 +7,8 @@ step can be repeated without changing the outcome, so a stopped job is simply st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonloom.functions.calendar import MONTHLY, month_start
+from seasonloom.functions.calendar import month_start
 from seasonloom.operators.profiles import day_profiles, record_date, to_panel
-from seasonloom.operators.resample import resample
 from seasonloom.operators.revisions import latest_deliveries
 from seasonloom.plans.load.study import LOAD, load_profiles, load_records
 from seasonloom.runtime import broadcast_if_small, materialize
@@ -74,13 +73,11 @@ def record_deliveries(store: TableStore, batch: DataFrame) -> tuple[DataFrame, D
     return touched, stored.join(touched, ZONE_MONTH, "left_semi").drop("month_start")
 
 
-def _monthly_summary(profiles: DataFrame, refreshed: bool = False) -> DataFrame:
-    return resample(profiles, LOAD, MONTHLY).select(
-        "zone_id",
-        F.col("period_start").cast("date").alias("month_start"),
-        "n_readings",
-        F.col("mean").alias("mean_load"),
-        F.col("peak").alias("peak_load"),
+def _monthly_summary(readings: DataFrame, refreshed: bool) -> DataFrame:
+    return readings.groupBy("zone_id", month_start("ds").alias("month_start")).agg(
+        F.count("*").alias("n_readings"),
+        F.avg("load").alias("mean_load"),
+        F.max("load").alias("peak_load"),
         F.lit(refreshed).alias("refreshed"),
     )
 
@@ -96,13 +93,9 @@ def refresh_monthly_summary(store: TableStore, records: DataFrame, batch: DataFr
     if earliest is None:
         return
     affected = records.withColumn("month_start", month_start(record_date())).join(touched, ZONE_MONTH, "left_semi")
-    corrections = day_profiles(deliveries, LOAD).withColumnRenamed("hours", "corrected")
-    overlaid = F.zip_with("corrected", "hours", lambda new, old: F.coalesce(new, old))
-    current = (
-        day_profiles(affected, LOAD, start=earliest)
-        .join(corrections, ["zone_id", "date"], "full")
-        .withColumn("hours", F.coalesce(overlaid, "corrected", "hours"))
-    )
+    history = to_panel(day_profiles(affected, LOAD, start=earliest), LOAD)
+    uncorrected = history.join(broadcast_if_small(deliveries.select(ZONE_HOUR)), ZONE_HOUR, "left_anti")
+    current = uncorrected.unionByName(deliveries.select(*LOAD.columns))
     rows = materialize(_monthly_summary(current, refreshed=True))
     store.upsert("monthly_summary", rows, ZONE_MONTH, F.year("month_start"))
 
@@ -114,7 +107,7 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str |
     those are marked ``refreshed``.
     """
     store, records = TableStore(spark, store_dir), load_records(spark, data_dir)
-    year = F.year("month_start")
-    store.ensure("monthly_summary", lambda: cluster_by(_monthly_summary(day_profiles(records, LOAD)), year), year)
+    summary = _monthly_summary(to_panel(day_profiles(records, LOAD), LOAD), refreshed=False)
+    store.ensure("monthly_summary", lambda: cluster_by(summary, F.year("month_start")), F.year("month_start"))
     refresh_monthly_summary(store, records, read_table(spark, data_dir, "load_feed"))
     return store.read("monthly_summary")

@@ -134,13 +134,15 @@ def similar_series_approx(spark: SparkSession, data_dir: str, neighbours: int =
     return similar.withColumnRenamed("id", "unique_id")
 
 
-def tourism_feature_study(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def tourism_feature_study(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, unusual_above: float = 1.5
+) -> DataFrame:
     """From raw quarters to unusual series in one run.
 
     Replaces the tables ``series_features`` (all autocorrelation and decomposition features),
     ``scaled_features``, ``principal_components`` and ``outlier_factors``, and returns one row per
-    series with its labels, features, components and factor. A series that lacks a feature is kept,
-    with nulls for the steps that need them all.
+    series with its labels, features, components and factor, and whether that makes it ``unusual``.
+    A series that lacks a feature is kept, with nulls for the steps that need them all.
     """
     store, points = TableStore(spark, store_dir), tourism_points(spark, data_dir)
     of_stl = stl_features(points, TRIPS, PERIOD).select("unique_id", "n_points", *STRENGTH_FEATURES, *SHAPE_FEATURES)
@@ -158,4 +160,5 @@ def tourism_feature_study(spark: SparkSession, data_dir: str, store_dir: str | N
         features.select("unique_id", *split_key("unique_id", ID_PARTS), *features.columns[1:])
         .join(components.select("unique_id", "pc1", "pc2"), "unique_id", "left")
         .join(store.replace("outlier_factors", factors), "unique_id", "left")
+        .withColumn("unusual", F.col("lof") > unusual_above)
     )

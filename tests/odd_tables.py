@@ -94,7 +94,8 @@ def _load_feed(rng: random.Random) -> list[tuple]:
     late = dt.datetime(2009, 1, 1)
     rows += [(22, 5.0, dt.datetime(2008, month, 1), late) for month in (2, 5)]
     rows += [(23, 1.0, dt.datetime(2008, 3, 9, hour), late) for hour in range(24)]
-    return [*rows, (24, None, late, late), (1, 7.0, dt.datetime(2008, 1, 15, 3, 30), late)]
+    rows += [(zone, 7.0, dt.datetime(2008, 1, 15, 3, minute), late) for zone in (1, 3) for minute in (20, 30)]
+    return [*rows, (24, None, late, late)]
 
 
 def _model_forecasts(rng: random.Random) -> list[tuple]:

@@ -172,3 +172,4 @@ def test_feature_study_stores_each_step_and_keeps_every_series(spark, filled_dir
     scored = result.dropna(subset="lof")
     np.testing.assert_allclose(scored.lof, brute_force.local_outlier_factor(scaled.values, 20)[1], rtol=1e-6)
     assert scored.pc1.corr(scored.pc2) == pytest.approx(0, abs=1e-9)
+    assert scored.unusual.tolist() == (scored.lof > 1.5).tolist()

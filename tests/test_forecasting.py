@@ -68,10 +68,10 @@ def test_profiles_and_long_rows_give_the_same_state(spark, data_sets):
     assert_same_rows(*(state.selectExpr("*", "posexplode(tail)").drop("tail") for state in states))
 
 
-def test_ranking_shares_ties_and_skips_partly_scored_series(spark):
+def test_ranking_shares_ties_and_leaves_out_unscored_methods(spark):
     rows = [(1, "a", 1.0), (1, "b", 2.0), (2, "a", 5.0), (2, "b", 5.0 + 1e-12), (3, "a", None), (3, "b", 0.0)]
     ranking = rank_methods(frame(spark, rows, "id INT, method STRING, mae DOUBLE"), ["id"], "mae")
-    assert sorted(ranking.collect()) == [("a", 2, 2, 1.0), ("b", 2, 1, 1.5)]
+    assert sorted(ranking.collect()) == [("a", 2, 2, 1.0), ("b", 3, 2, 4 / 3)]
 
 
 def test_the_stored_long_table_gives_the_same_backtest(spark, data_sets, tmp_path):

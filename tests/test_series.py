@@ -78,9 +78,11 @@ def test_a_stray_date_gives_a_long_gap(spark):
     assert column(regularize(frame(spark, rows, PANEL_SCHEMA), Panel(), MONTHLY), "y") == [1.5, *[None] * 11_999, 7]
 
 
-def test_the_trailing_month_follows_clamped_month_ends(spark):
+@pytest.mark.parametrize("spike", [0, 1e20])
+def test_the_trailing_month_follows_clamped_month_ends(spark, spike):
     times = pd.date_range("2004-01-15", periods=2400, freq="h").delete(range(900, 1068))
     values = pd.Series(37.0 * np.arange(len(times)) % 101, times)
+    values["2004-01-20 12:00"] += spike
     points = frame(spark, [("a", time.to_pydatetime(), y) for time, y in values.items()], PANEL_SCHEMA)
     expected = [values[(times > time - pd.DateOffset(months=1)) & (times <= time)].mean() for time in times]
     assert column(rolling_month_mean(day_profiles(points, Panel()), Panel()), "rolling_mean") == pytest.approx(expected)

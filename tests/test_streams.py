@@ -1,5 +1,8 @@
 """Streams fed file by file, out of order and with a stop, against SQL over all input at once."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,7 +15,9 @@ def arrivals(source_dir: str, table: str, data_dir):
     rows, folder = read_rows(source_dir, table), data_dir / f"{table}.parquet"
     folder.mkdir()
     for number, part in enumerate([rows[: len(rows) // 2], rows[len(rows) // 2 :]]):
-        pq.write_table(part, folder / f"{number}.parquet")
+        # A running stream must never see half a file.
+        pq.write_table(part, folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{number}.parquet")
         yield number
 
 
@@ -45,6 +50,25 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, data_sets, tmp_
         assert_same_rows(job(spark, *folders), run_sql(tmp_path, query))
 
 
+def test_a_stream_with_an_interval_follows_new_files_until_it_is_stopped(spark, data_sets, tmp_path):
+    files = arrivals(data_sets["odd"], "load_feed", tmp_path)
+    next(files)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(load_streams.stream_day_completeness, spark, str(tmp_path), every="200 milliseconds")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            next(files)
+            # The first wait may end with a look at the folder that began before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), run_sql(data_sets["odd"], load_streams_sql.STREAM_DAY_COMPLETENESS))
+
+
 def test_resent_records_are_ignored_across_restarts(spark, data_sets, tmp_path):
     folders = str(tmp_path), str(tmp_path / "store")
     for _ in arrivals(data_sets["odd"], "load_history", tmp_path):
