@@ -19,11 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.arrays import array_sum, array_tail, collect_in_order
+from seasonloom.functions.arrays import array_sum, array_tail, collect_in_order, without_nulls
 from seasonloom.functions.calendar import Frequency
 from seasonloom.functions.probability import normal_bound
 from seasonloom.operators.autocorrelation import difference
-from seasonloom.operators.profiles import reading_blocks
+from seasonloom.operators.profiles import last_reading_time, latest_days, reading_blocks
 from seasonloom.operators.series import with_position
 from seasonloom.panel import Panel
 
@@ -124,6 +124,18 @@ def fit_profiles(profiles: DataFrame, panel: Panel, models: Sequence[Model], res
     )
 
 
+def fit_tails(profiles: DataFrame, panel: Panel, models: Sequence[Model]) -> DataFrame:
+    """Only ``tail`` and ``last_time``, which is all that naive models need, from each series' last days."""
+    memory = _memory(models)
+    days = latest_days(profiles, panel, memory).withColumn("values", without_nulls("hours"))
+    values = F.flatten(collect_in_order("values", "date", where=F.size("values") > 0))
+    return (
+        days.groupBy(*panel.keys)
+        .agg(array_tail(values, memory).alias("tail"), F.max(last_reading_time()).alias("last_time"))
+        .where("last_time IS NOT NULL")
+    )
+
+
 def future_steps(state: DataFrame, panel: Panel, horizon: int, frequency: Frequency) -> DataFrame:
     """``horizon`` rows per row of state, adding ``step`` from 1 and its time after ``last_time``."""
     if horizon < 1:

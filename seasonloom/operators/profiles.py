@@ -141,6 +141,11 @@ def _hours_with_value() -> Column:
     return F.when(is_complete("hours"), every_hour).otherwise(with_value)
 
 
+def last_reading_time() -> Column:
+    """The time of a profile's last value; null if it has none."""
+    return add_hours(midnight("date"), F.array_max(_hours_with_value()))
+
+
 def pack_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     """What ``series.pack_series`` gives for the readings, without unpivoting them first."""
     times = F.transform(_hours_with_value(), lambda hour: add_hours("day_start", hour))
@@ -172,8 +177,7 @@ def reading_blocks(profiles: DataFrame, panel: Panel, size: int) -> DataFrame:
     last block), ``previous`` (the block before, or empty) and ``last_time`` (the last reading on
     the block's last date).
     """
-    last_time = add_hours(midnight("date"), F.array_max(_hours_with_value()))
-    days = profiles.select(*panel.keys, "date", without_nulls("hours").alias("values"), last_time.alias("last_time"))
+    days = profiles.withColumns({"values": without_nulls("hours"), "last_time": last_reading_time()})
     start, end, block_start = F.col("start"), F.col("end"), F.col("block") * size
     first = F.greatest(start, block_start)
     piece = F.slice("values", (first - start + 1).cast("int"), (F.least(end, block_start + size) - first).cast("int"))

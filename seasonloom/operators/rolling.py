@@ -27,12 +27,12 @@ def _month_frames(profiles: DataFrame, panel: Panel) -> DataFrame:
     """Add the day a month ago (``old_``) and the total and count of the whole days since (``inner_``)."""
 
     def looking_back(first: str, last: str) -> str:
-        # Only the cast makes an interval that mixes months and days.
+        # Only the cast makes an interval that mixes months and days, and only a timestamp accepts it.
         bounds = f"CAST('{first}' AS INTERVAL) PRECEDING AND CAST('{last}' AS INTERVAL) PRECEDING"
-        return f"(PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY day_start RANGE BETWEEN {bounds})"
+        return f"(PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY date RANGE BETWEEN {bounds})"
 
     month_ago, since = looking_back("1 month", "1 month"), looking_back("1 month -1 day", "1 day")
-    days = profiles.withColumns({"day_start": midnight("date"), "total": array_sum("hours"), "mask": hour_mask()})
+    days = profiles.withColumns({"date": midnight("date"), "total": array_sum("hours"), "mask": hour_mask()})
     return days.selectExpr(
         "*",
         f"first(hours) OVER {month_ago} AS old_hours",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonloom.functions.calendar import HOURLY
 from seasonloom.functions.metrics import POINT_METRICS, mae, pair_count, rmse
 from seasonloom.operators.evaluation import attach_actuals, rank_methods, rolling_origin_forecasts, scores_by_method
-from seasonloom.operators.forecasting import fit_profiles, predict, seasonal_naive, seasonal_naive_intervals
+from seasonloom.operators.forecasting import fit_profiles, fit_tails, predict, seasonal_naive, seasonal_naive_intervals
 from seasonloom.operators.gaps import interpolate_hours
 from seasonloom.operators.profiles import day_profiles, impossible_records, latest_days, to_panel
 from seasonloom.plans.load.ingest import ensure_raw_table, long_load
@@ -22,8 +22,7 @@ def holdout_forecasts(load: DataFrame, study: Study = STUDY, how: str = "left")
     ``load`` is either the wide day records or the long hourly table.
     """
     train, test = day_profiles(load, LOAD, *study.training), day_profiles(load, LOAD, *study.holdout)
-    last_season = latest_days(train, LOAD, max(season for _, season in study.seasons))
-    forecasts = predict(fit_profiles(last_season, LOAD, study.models), LOAD, study.models, study.horizon, HOURLY)
+    forecasts = predict(fit_tails(train, LOAD, study.models), LOAD, study.models, study.horizon, HOURLY)
     return attach_actuals(forecasts.drop("step"), to_panel(test, LOAD), LOAD, how).withColumnRenamed("load", "y")
 
 
@@ -104,7 +103,7 @@ def gap_filled_backtest(
     recent = latest_days(load_profiles(spark, data_dir, *split.training), LOAD, max(season_lengths))
     filled = day_profiles(interpolate_hours(recent, LOAD, until=cutoff), LOAD)
     models = [seasonal_naive(season, alias=str(season)) for season in season_lengths]
-    state = fit_profiles(filled, LOAD, models)
+    state = fit_tails(filled, LOAD, models).withColumn("n", F.size("tail"))
     forecasts = predict(state, LOAD, models, 24 * (end - cutoff).days, HOURLY, keep=["n"])
     paired = attach_actuals(forecasts, to_panel(load_profiles(spark, data_dir, cutoff, end), LOAD), LOAD)
     return (

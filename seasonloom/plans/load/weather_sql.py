@@ -1,6 +1,6 @@
 """The inputs of ``weather``, and the results that SQL can state, in DuckDB SQL."""
 
-from seasonloom.plans.load.study_sql import CELLS, KEPT, READINGS, hour_cells
+from seasonloom.plans.load.study_sql import KEPT, READINGS, hour_cells
 
 _TEMPERATURES = f"""
 temperatures AS (
@@ -21,21 +21,3 @@ WITH {KEPT}, {_TEMPERATURES}
 SELECT zone_id, ds, load AS y, t
 FROM kept JOIN (SELECT ds, avg(temperature) AS t FROM temperatures GROUP BY ds) USING (ds)
 """
-
-DAY_AHEAD_TARGETS = f"""
-WITH {KEPT}
-SELECT a.zone_id, a.ds, a.load AS y, b.load AS day_naive
-FROM kept a JOIN kept b ON a.zone_id = b.zone_id AND a.ds = b.ds + INTERVAL 24 HOUR
-WHERE a.ds >= '2008-01-01'
-"""
-
-BACKCAST_TARGETS = f"""
-WITH {CELLS},
-hours AS (
-    SELECT zone_id, ds, avg(load) FILTER (isfinite(load)) AS y,
-        month(ds) IN (3, 6, 9, 12) AND day(ds) BETWEEN 8 AND 14 AS hidden
-    FROM cells GROUP BY zone_id, ds
-),
-zones AS (SELECT zone_id, avg(y) AS zone_mean FROM hours WHERE NOT hidden GROUP BY zone_id HAVING count(y) >= 672)
-SELECT zone_id, ds, y, zone_mean FROM hours JOIN zones USING (zone_id) WHERE hidden OR y IS NULL
-"""

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from seasonloom.functions.calendar import parse_date, parse_time
+from seasonloom.functions.numbers import quoted
 
 DIALECT = {
     "header": "true",
@@ -25,21 +26,31 @@ def read_csv(
 ) -> DataFrame:
     """Read a file or folder of CSV files; without a ``schema`` an extra pass infers one.
 
-    Timestamp columns of the schema and those in ``parse_dates`` accept partial dates such as
-    ``1987`` and are null where unreadable. An empty field is null, except in text columns that the
-    schema declares not null. A header or number that contradicts the schema fails the read.
+    The schema's columns are found by their header, in any case and order, and others are ignored.
+    Timestamp columns and those in ``parse_dates`` accept partial dates such as ``1987`` and are null
+    where unreadable. An empty field is null, except in text columns that the schema declares not
+    null. An absent column, an unreadable number or a file with another header fails the read.
 
     Pass ``multiline=False`` if no text holds a line break: Spark can then split large files.
     """
     reader = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
-    if schema is None:
-        schema = reader.csv(path, inferSchema=True).schema
+    header = reader.csv(path, inferSchema=schema is None).schema
+    schema = schema or header
+    present = {name.lower() for name in header.names}
+    if absent := [name for name in schema.names if name.lower() not in present]:
+        raise ValueError(f"No columns {absent} in the header of {path}")
+
     times = {*parse_dates, *(field.name for field in schema if field.dataType == TimestampNTZType())}
-    as_text = StructType([StructField(f.name, StringType()) if f.name in times else f for f in schema])
-    required = [field.name for field in schema if field.dataType == StringType() and not field.nullable]
-    repairs = {name: F.coalesce(name, F.lit("")) for name in required}
-    repairs |= {name: parse_time(name) for name in times}
-    return reader.csv(path, schema=as_text).withColumns(repairs)
+    types = {field.name.lower(): field.dataType for field in schema if field.name not in times}
+    in_files = StructType([StructField(name, types.get(name.lower(), StringType())) for name in header.names])
+
+    def column(field: StructField) -> Column:
+        value = F.col(quoted(field.name))
+        if field.name in times:
+            return parse_time(value)
+        return F.coalesce(value, F.lit("")) if field.dataType == StringType() and not field.nullable else value
+
+    return reader.csv(path, schema=in_files).select(*(column(field).alias(field.name) for field in schema))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -41,7 +41,7 @@ _BATCH_CELLS = 10_000
 # Day 0 of spreadsheet date serials.
 SERIAL_EPOCH = dt.datetime(1899, 12, 30)
 
-# What damaged archives, broken XML and dangling references raise.
+# What damaged archives, broken XML and dangling links raise.
 _DAMAGE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -135,9 +135,9 @@ def _sheet_cells(rows: Iterator[Element], shared: list[str]) -> Iterator[tuple]:
                 yield row_no, col_no, headers.get(col_no), value, None
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -8,10 +8,10 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def _cell(reference: str, value) -> str:
+def _cell(address: str, value) -> str:
     if isinstance(value, str):
-        return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
-    return f'<c r="{reference}"/>' if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+    return f'<c r="{address}"/>' if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
 
 def sheet_data(rows: list[list]) -> str:

@@ -55,11 +55,28 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert to_panel(day_profiles(records, LOAD), LOAD).agg(F.sum("load")).first()[0] == 1068.5
 
 
-@pytest.mark.parametrize("content", ["beer,ds,producer_id\n1,2020,2\n", "producer_id,ds,beer\n1,2020,much\n"])
-def test_a_file_that_contradicts_the_schema_fails(spark, tmp_path, content):
-    (tmp_path / "production_quarters.csv").write_text(content)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_table(spark, str(tmp_path), "production_quarters").collect()
+@pytest.mark.parametrize("multiline", [True, False])
+def test_columns_are_found_by_their_header(spark, tmp_path, multiline):
+    (tmp_path / "beer.csv").write_bytes("\ufeffBeer,Gas,ds,producer_id\r\n1.5,n/a,2020-04,2\r\n".encode())
+    quarters = read_csv(spark, str(tmp_path), table_schema("production_quarters"), multiline=multiline)
+    assert [row.asDict() for row in quarters.collect()] == [
+        {"producer_id": 2, "ds": dt.datetime(2020, 4, 1), "beer": 1.5}
+    ]
+
+
+@pytest.mark.parametrize(
+    ("files", "error"),
+    [
+        (["producer_id,ds\n1,2020\n"], "No columns .'beer'."),
+        (["producer_id,ds,beer\n1,2020,much\n"], "FAILED_READ_FILE"),
+        (["producer_id,ds,beer\n1,2020,2\n", "beer,ds,producer_id\n1,2020,2\n"], "FAILED_READ_FILE"),
+    ],
+)
+def test_files_that_contradict_the_schema_fail(spark, tmp_path, files, error):
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_text(content)
+    with pytest.raises(Exception, match=error):
+        read_csv(spark, str(tmp_path), table_schema("production_quarters")).collect()
 
 
 def test_unreadable_dates_are_set_aside(spark, data_sets, csv_dir, tmp_path):
