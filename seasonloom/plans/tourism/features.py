@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonloom.functions.keys import split_key
@@ -87,8 +87,8 @@ def _comparable(spark: SparkSession, data_dir: str) -> tuple[DataFrame, FeatureS
     return features, FeatureSpace.fit(features, ACF_FEATURES)
 
 
-def _as_points(features: DataFrame, space: FeatureSpace) -> DataFrame:
-    return features.select(F.col("unique_id").alias("id"), F.array(*space.z_scores()).alias("vector"))
+def _as_points(features: DataFrame, coordinates: Sequence[Column | str]) -> DataFrame:
+    return features.select(F.col("unique_id").alias("id"), F.array(*coordinates).alias("vector"))
 
 
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,8 @@ def series_outlier_factor(spark: SparkSession, data_dir: str, neighbours: int =
     ``lof`` is near 1 for a series that has as many close neighbours as they do, and well above 1 for
     one that stands apart.
     """
-    factors = local_outlier_factor(_as_points(*_comparable(spark, data_dir)), neighbours)
+    features, space = _comparable(spark, data_dir)
+    factors = local_outlier_factor(_as_points(features, space.z_scores()), neighbours)
     return factors.withColumnRenamed("id", "unique_id")
 
 
@@ -130,7 +131,8 @@ def similar_series_approx(spark: SparkSession, data_dir: str, neighbours: int =
     ``distance`` is always the true one. A ``reach`` of 1 makes the choice exact too, at the cost of
     more shuffling.
     """
-    similar = nearest_neighbours(_as_points(*_comparable(spark, data_dir)), neighbours, reach)
+    features, space = _comparable(spark, data_dir)
+    similar = nearest_neighbours(_as_points(features, space.z_scores()), neighbours, reach)
     return similar.withColumnRenamed("id", "unique_id")
 
 
@@ -153,9 +155,11 @@ def tourism_feature_study(
     names = [name for name in (*ACF_FEATURES, *STRENGTH_FEATURES, *SHAPE_FEATURES) if name not in ("peak", "trough")]
     complete = features.dropna(subset=names)
     space = FeatureSpace.fit(complete, names)
-    store.replace("scaled_features", complete.select("unique_id", *space.z_scores()).toDF("unique_id", *names))
+    # Rounding removes the noise by which the decompositions of identical series can differ.
+    z_scores = [F.round(score, 9).alias(name) for name, score in zip(names, space.z_scores())]
+    scaled = store.replace("scaled_features", complete.select("unique_id", *z_scores))
     components = store.replace("principal_components", complete.select("unique_id", *space.principal_components()))
-    factors = local_outlier_factor(_as_points(complete, space)).withColumnRenamed("id", "unique_id")
+    factors = local_outlier_factor(_as_points(scaled, names)).withColumnRenamed("id", "unique_id")
     return (
         features.select("unique_id", *split_key("unique_id", ID_PARTS), *features.columns[1:])
         .join(components.select("unique_id", "pc1", "pc2"), "unique_id", "left")

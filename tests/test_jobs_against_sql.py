@@ -2,12 +2,23 @@
 
 import importlib
 import importlib.util
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from seasonloom.jobs import all_jobs
 from tests.helpers import assert_same_rows, run_sql
 
+OTHER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    "spark.sql.session.timeZone": "Australia/Lord_Howe",
+    "spark.sql.shuffle.partitions": "3",
+}
+
 
 def sql_of(job) -> str | None:
     module = f"{job.__module__}_sql"
@@ -19,3 +30,34 @@ def test_job_matches_its_sql(spark, data_dir, job):
     actual, expected = job(spark, data_dir).toArrow(), run_sql(data_dir, sql_of(job))
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture
+def other_settings(spark):
+    usual = {name: spark.conf.get(name) for name in OTHER_SETTINGS}
+    for name, value in OTHER_SETTINGS.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in usual.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="module")
+def split_dir(data_sets, tmp_path_factory):
+    """The odd tables, each dealt out to three files."""
+    folder = tmp_path_factory.mktemp("split")
+    for path in Path(data_sets["odd"]).iterdir():
+        rows = pq.read_table(path)
+        (folder / path.name).mkdir()
+        for part in range(3):
+            pq.write_table(rows[part::3], folder / path.name / f"{part}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["baseline_backtest", "calendar_labels", "custom_series_features", "load_hourly_acf", "load_rolling_month_mean"],
+)
+def test_settings_and_file_layout_change_nothing(spark, other_settings, data_sets, split_dir, name):
+    job = all_jobs()[name]
+    assert_same_rows(job(spark, split_dir), run_sql(data_sets["odd"], sql_of(job)))

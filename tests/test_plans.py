@@ -35,6 +35,7 @@ def test_no_job_pairs_all_rows_or_gathers_them_in_one_task(spark, data_sets, nam
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
     assert all("partial_" in source for source in re.findall(r"Exchange SinglePartition.*\n(.*)", plan))
     assert bool(re.search("ArrowEvalPython|InArrow", plan)) == (name in PLANS_WITH_PYTHON)
+    assert not spark.sparkContext._jsc.getPersistentRDDs(), "nothing may live only on an executor"
 
 
 @pytest.mark.parametrize("name", ["load_mstl", "load_rolling_month_mean", "employment_stl", "tourism_acf_features"])
