@@ -71,7 +71,8 @@ def csv_to_scores(
     """From CSV files to baseline scores pooled over all zones, in stages that survive a restart.
 
     The stages are the tables ``load``, ``load_rejects``, ``load_long``, ``forecasts`` and
-    ``zone_scores``. A stage is kept only if it was finished from the same input and settings.
+    ``zone_scores``. The first is kept if it exists, so new files need a new store. A later one is kept
+    only if it was finished from the same input and settings.
     """
     store = TableStore(spark, store_dir)
 

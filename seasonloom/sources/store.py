@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a
 new folder instead, and a small ``version-N.json``, written last, says which folders now make up the
 table. Nothing is ever deleted; ``superseded`` lists what a retention job may remove. A table takes
-one writer at a time.
+one writer at a time, and a writer that finds that another has finished meanwhile fails.
 """
 
 import bisect
@@ -83,7 +83,7 @@ class TableStore:
     def declare(self, name: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
         if not self.exists(name):
-            self._publish(name, schema, {})
+            self._publish(name, 1, schema, {})
 
     def ensure(
         self, name: str, build: Callable[[], DataFrame], partition_by: Column | None = None, stamp: str | None = None
@@ -92,14 +92,16 @@ class TableStore:
 
         A ``stamp`` describes what the table is built from; one stored under another is replaced.
         """
-        if not self.exists(name) or stamp not in (None, self._current(name)["stamp"]):
-            df = build()
-            self._publish(name, df.schema, self._write(name, df, partition_by), stamp)
-        return self.read(name)
+        if self.exists(name) and stamp in (None, self._current(name)["stamp"]):
+            return self.read(name)
+        return self.replace(name, build(), partition_by, stamp)
 
-    def replace(self, name: str, df: DataFrame, partition_by: Column | None = None) -> DataFrame:
+    def replace(
+        self, name: str, df: DataFrame, partition_by: Column | None = None, stamp: str | None = None
+    ) -> DataFrame:
         """Make ``df``, which may be derived from the table, its whole content and read it back."""
-        self._publish(name, df.schema, self._write(name, df, partition_by))
+        version = self.version(name) + 1
+        self._publish(name, version, df.schema, self._write(name, df, partition_by), stamp)
         return self.read(name)
 
     def upsert(
@@ -123,7 +125,7 @@ class TableStore:
             raise ValueError(f"Some rows for table {name} have a null partition")
         if not touched:
             return []
-        folders = self._current(name)["folders"]
+        version, folders = self.version(name) + 1, self._current(name)["folders"]
         untouched = {partition: folder for partition, folder in folders.items() if partition not in touched}
 
         def winners(contenders: DataFrame) -> DataFrame:
@@ -135,7 +137,7 @@ class TableStore:
             stored, changed = self.read(name, touched), broadcast_if_small(rows.select(*keys))
             rivals = stored.join(changed, list(keys), "left_semi")
             merged = winners(rows.unionByName(rivals)).unionByName(stored.join(changed, list(keys), "left_anti"))
-        self._publish(name, merged.schema, untouched | self._write(name, merged, partition_by))
+        self._publish(name, version, merged.schema, untouched | self._write(name, merged, partition_by))
         return touched
 
     def superseded(self, name: str) -> list[str]:
@@ -163,6 +165,8 @@ class TableStore:
         parts = [entry for entry in Folder(self.spark, path).names() if entry.startswith(f"{_PART}=")]
         return {part.removeprefix(f"{_PART}="): f"{folder}/{part}" for part in parts}
 
-    def _publish(self, name: str, schema: StructType, folders: dict[str, str], stamp: str | None = None) -> None:
+    def _publish(
+        self, name: str, version: int, schema: StructType, folders: dict[str, str], stamp: str | None = None
+    ) -> None:
         content = json.dumps({"schema": schema.jsonValue(), "folders": folders, "stamp": stamp})
-        self._table(name).publish_text(f"version-{self.version(name) + 1}.json", content)
+        self._table(name).publish_text(f"version-{version}.json", content)

@@ -17,7 +17,7 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Keep ``daily_forecast_errors`` current: MAE, MAPE and RMSE per series, date and model.
 
-    ``n_pairs`` counts the hours so far with both a finite forecast and a finite actual.
+    ``n_pairs`` counts the rows so far with both a finite forecast and a finite actual.
     """
     store, day = TableStore(spark, store_dir), ["unique_id", "date"]
     hours = stream_table(spark, data_dir, "model_forecasts").withColumn("date", F.col("ds").cast("date"))

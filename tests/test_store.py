@@ -71,6 +71,16 @@ def test_upsert_rewrites_only_touched_partitions(spark, store, monkeypatch, broa
     assert store.read("items", ["1"]).inputFiles() == files
 
 
+def test_a_writer_that_was_overtaken_fails(spark, store):
+    def overtake(contenders):
+        store.upsert("items", items(spark, (2, 2, "fast")), ["id"], F.col("part"))
+        return contenders
+
+    with pytest.raises(FileExistsError):
+        store.upsert("items", items(spark, (1, 1, "slow")), ["id"], F.col("part"), resolve=overtake)
+    assert store.read("items").collect() == [(2, 2, "fast")]
+
+
 def test_rows_without_a_partition_are_refused(spark, store):
     with pytest.raises(ValueError, match="null partition"):
         store.upsert("items", items(spark, (None, 1, "stray")), ["id"], F.col("part"))
