@@ -24,6 +24,7 @@ _READERS = {
     int: {"type": int},
     float: {"type": float},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    tuple[str, ...]: {"nargs": "+"},
     tuple[int, ...]: {"type": int, "nargs": "+"},
     tuple[tuple[str, int], ...]: {"type": named_season, "nargs": "+", "metavar": "NAME=LENGTH"},
 }

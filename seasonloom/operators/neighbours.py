@@ -39,7 +39,10 @@ def _region_tree(points: DataFrame, region_points: int) -> BoxTree:
 
 
 def _rank_copies(points: DataFrame, k: int) -> DataFrame:
-    """The first ``k + 1`` ids of each vector. No later copy can be among anyone's k nearest."""
+    """The first ``k + 1`` ids of each vector. No later copy can be among anyone's k nearest.
+
+    Spark applies the limit inside each task first, so even a huge group of copies is never gathered.
+    """
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     return materialize(points.withColumn("copy", copy).where(F.col("copy") <= k + 1))
 

@@ -1,6 +1,7 @@
 """Ready-made jobs over the input tables, one module per subject.
 
-A job takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that keep tables also take a
-``store_dir`` and otherwise use a new folder under ``spark.checkpoint.dir``. The ``*_sql`` module
-beside a subject states its results as plain DuckDB SQL, which the tests compare the jobs with.
+A job takes ``(spark, data_dir)`` and returns a DataFrame. Its input may be Parquet or header CSV files;
+see ``sources.tables.read_table``. Jobs that keep tables also take a ``store_dir`` and otherwise use a
+new folder under ``spark.checkpoint.dir``. The ``*_sql`` module beside a subject states its results as
+plain DuckDB SQL, which the tests compare the jobs with.
 """

@@ -46,7 +46,8 @@ def baseline_backtest(spark: SparkSession, data_dir: str, study: Study = STUDY)
     """How well each naive baseline predicts each zone's holdout.
 
     One row per zone (``unique_id``) and ``method``, with ``mae``, ``mape`` (a fraction) and ``rmse``
-    over the ``scored_hours`` that have both a forecast and an actual.
+    over the ``scored_hours`` that have both a forecast and an actual. ``stored_baseline_backtest`` does
+    the same from the stored long table.
     """
     return backtest(load_records(spark, data_dir), study).withColumnRenamed("zone_id", "unique_id")
 

@@ -53,14 +53,19 @@ def forecast_mape_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_custom_metrics(
-    spark: SparkSession, data_dir: str, metrics: Mapping[str, Metric] = CUSTOM_METRICS
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Mapping[str, Metric] = CUSTOM_METRICS,
+    keys: tuple[str, ...] = ("unique_id",),
+    actual: str = "y",
+    models: tuple[str, ...] = POINT_MODELS,
 ) -> DataFrame:
     """One row per series and model, with a column for each of the caller's own metrics.
 
     See ``functions.metrics`` for how to write one. The defaults are bias, the largest error and the
     symmetric relative error.
     """
-    return evaluation.scores_by_method(_scored_hours(spark, data_dir), ["unique_id"], POINT_MODELS, metrics)
+    return evaluation.scores_by_method(_scored_hours(spark, data_dir), keys, models, metrics, actual)
 
 
 def forecast_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from seasonloom.plans.load.updates import ZONE_MONTH, record_deliveries
 from seasonloom.runtime import materialize
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import stream_table
+from seasonloom.streaming.copies import without_copies
 from seasonloom.streaming.runner import append_files, for_each_batch, upsert_aggregate, wait_for
 
 LATE_AFTER_HOURS = 24
@@ -35,12 +36,11 @@ def stream_load_long(
 ) -> DataFrame:
     """Append the finite hours of arriving day records to ``arrived_load``, ignoring exact resends.
 
-    Records with an impossible date go to ``arrived_rejects``. To recognise a resend, the state keeps
-    a 32-byte digest of each record rather than its 28 columns.
+    One row ``(zone_id, load, ds)`` per cell. A record that differs from an earlier one in any way
+    counts too. Records with an impossible date go to ``arrived_rejects``.
     """
     store, records = TableStore(spark, store_dir), stream_table(spark, data_dir, "load_history")
-    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-    rows = long_load(records.withColumn("digest", digest).dropDuplicates(["digest"])).where(is_finite("load"))
+    rows = long_load(without_copies(records)).where(is_finite("load"))
     wait_for(
         append_files(rows, store, "arrived_load", every),
         append_files(impossible_records(records), store, "arrived_rejects", every),

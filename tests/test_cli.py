@@ -33,6 +33,13 @@ def test_options_make_up_the_study(spark, data_sets, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), baseline_backtest(spark, data_sets["odd"], study))
 
 
+def test_columns_can_be_named(spark, data_sets, tmp_path):
+    options = f"--actual q50 --models q10 q50 --output {tmp_path}/scores".split()
+    main(["forecast_custom_metrics", "--data-dir", data_sets["small"], *options])
+    worst = dict(spark.read.parquet(f"{tmp_path}/scores").groupBy("method").max("max_error").collect())
+    assert worst.keys() == {"q10", "q50"} and worst["q10"] > worst["q50"] == 0
+
+
 def test_results_are_shown_or_written_but_never_overwritten(spark, data_sets, tmp_path, capsys):
     arguments = ["tourism_lowest_series", "--data-dir", data_sets["small"], "--count", "3"]
     main(arguments)

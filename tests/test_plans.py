@@ -6,6 +6,7 @@ import re
 import pytest
 
 from seasonloom.jobs import all_jobs
+from seasonloom.operators import neighbours
 from tests.helpers import final_plan
 
 JOBS = all_jobs()
@@ -45,6 +46,13 @@ def test_resends_are_combined_before_a_series_comes_together(spark, data_sets, n
     assert "partial_avg" in its_input
 
 
+def test_identical_points_are_cut_down_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "materialize", lambda df: df)
+    points = spark.range(300).selectExpr("id", "array(double(id % 3)) AS vector")
+    inputs = re.findall(r"Exchange hashpartitioning\(vector.*\n(.*)", planned(neighbours._rank_copies(points, k=5)))
+    assert inputs and all(re.search("WindowGroupLimit.*Partial", source) for source in inputs)
+
+
 @pytest.mark.parametrize(
     ("name", "scans"),
     [

@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from seasonloom.streaming import load_streams, load_streams_sql, score_streams, score_streams_sql
-from tests.helpers import assert_same_rows, read_rows, run_sql, stopped_while_writing
+from seasonloom.streaming.copies import thin_out_copies, without_copies
+from tests.helpers import assert_same_rows, frame, read_rows, run_sql, stopped_while_writing
 
 
 def arrivals(source_dir: str, table: str, data_dir):
@@ -77,3 +78,15 @@ def test_resent_records_are_ignored_across_restarts(spark, data_sets, tmp_path):
     pq.write_table(read_rows(data_sets["odd"], "load_history"), tmp_path / "load_history.parquet" / "again.parquet")
     expected = run_sql(data_sets["odd"], load_streams_sql.STREAM_LOAD_LONG)
     assert_same_rows(load_streams.stream_load_long(spark, *folders), expected)
+
+
+def test_endless_copies_are_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS id")
+    thinned = thin_out_copies(rows)
+    assert (thinned.where("id = -1").count(), thinned.count()) == (3, 20_003)
+
+
+def test_only_rows_equal_in_every_column_are_copies(spark):
+    distinct = [("1", None), (None, "1"), ("1", ""), ("1", " "), ("1", "null"), ('1","b":"', None), (None, None)]
+    found = without_copies(frame(spark, distinct * 3, "a STRING, b STRING")).collect()
+    assert len(found) == len(distinct) and set(found) == set(distinct)
