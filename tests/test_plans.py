@@ -49,7 +49,7 @@ def test_resends_are_combined_before_a_series_comes_together(spark, data_sets, n
 def test_identical_points_are_cut_down_before_they_are_shuffled(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "materialize", lambda df: df)
     points = spark.range(300).selectExpr("id", "array(double(id % 3)) AS vector")
-    inputs = re.findall(r"Exchange hashpartitioning\(vector.*\n(.*)", planned(neighbours._rank_copies(points, k=5)))
+    inputs = re.findall(r"Exchange hashpartitioning.*vector.*\n(.*)", planned(neighbours._rank_copies(points, k=5)))
     assert inputs and all(re.search("WindowGroupLimit.*Partial", source) for source in inputs)
 
 
