@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seasonloom.functions.numbers import as_column
+from seasonloom.functions.columns import as_column
 
 
 def is_complete(values: Column | str) -> Column:

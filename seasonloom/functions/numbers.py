@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from seasonloom.functions.columns import as_column, quoted
+
 # Spark's own cast is more lenient: it also reads "12d", "1f" and "0x1p3" as numbers.
 NUMBER_PATTERN = r"(?i)\A *([+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan) *\z"
 
@@ -15,15 +17,6 @@ ROUNDING_ERROR = 8 * math.ulp(1.0)
 _WHOLE_NUMBERS_PATTERN = r"\A(?:[,0-9]{1,18}+(?:;|\z))*+\z"
 
 
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
-
-
-def quoted(name: str) -> str:
-    """A column name as it is written inside a SQL expression."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def parse_number(text: Column | str) -> Column:
     """Read a decimal, NaN or infinity, ignoring commas and outer spaces; other text is null."""
     bare = F.replace(text, F.lit(","), F.lit(""))

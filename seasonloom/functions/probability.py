@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Terms of the continued fraction; enough for nine decimals over the tested range of up to 100,000 pairs.
 _FRACTION_DEPTH = 200
 
 

@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.numbers import is_missing, parse_numbers, quoted
+from seasonloom.functions.columns import quoted
+from seasonloom.functions.numbers import is_missing, parse_numbers
 from seasonloom.operators.grid import explode_range
 from seasonloom.panel import Panel
 

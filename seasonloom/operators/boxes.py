@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
+# About as many points as are cheaper to compare with directly than to split again.
 BOX_POINTS = 192
 _QUERY_CHUNK = 4096
 

@@ -27,6 +27,7 @@ from seasonloom.operators.profiles import last_reading_time, latest_days, readin
 from seasonloom.operators.series import with_position
 from seasonloom.panel import Panel
 
+# Shorter blocks of readings would only mean more rows to group.
 _MIN_BLOCK = 1024
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seasonloom.operators.boxes import BOX_POINTS, BoxIndex, BoxTree
 from seasonloom.runtime import materialize, spread_by
 
+# The points that one task searches among; its visitors are a few times as many.
 REGION_POINTS = 50_000
 _SAMPLE_PER_REGION = 32
 # Holds the sample to 2 million vectors and the tree sent to tasks to 1 MB. Beyond it regions grow instead.

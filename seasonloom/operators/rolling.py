@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from seasonloom.functions.arrays import array_sum
 from seasonloom.functions.calendar import midnight
-from seasonloom.functions.numbers import quoted
+from seasonloom.functions.columns import quoted
 from seasonloom.operators.profiles import UP_TO_HOUR, explode_hours, hour_mask
 from seasonloom.panel import Panel
 

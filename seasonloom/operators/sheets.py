@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import month_start, parse_date
-from seasonloom.functions.numbers import quoted
+from seasonloom.functions.columns import quoted
 from seasonloom.operators.summary import QUARTILES, nearest_rank
 from seasonloom.sources.workbooks import SERIAL_EPOCH
 

@@ -10,6 +10,7 @@ from seasonloom.functions.numbers import clip, finite, is_finite, varies
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
+# Makes a band about 0.07 percent wide.
 _BANDS_PER_DOUBLING = 1024
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from seasonloom.functions.calendar import parse_date, parse_time
-from seasonloom.functions.numbers import quoted
+from seasonloom.functions.columns import quoted
 
 DIALECT = {
     "header": "true",

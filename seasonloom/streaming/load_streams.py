@@ -25,6 +25,8 @@ from seasonloom.streaming.copies import without_copies
 from seasonloom.streaming.runner import append_files, for_each_batch, upsert_aggregate, wait_for
 
 LATE_AFTER_HOURS = 24
+
+# Tables without a time to partition by are partitioned by a hash of the zone.
 ZONE_BUCKETS = 16
 
 PEAKS_SCHEMA = "zone_id BIGINT, month_start DATE, peak_load DOUBLE, peak_ds TIMESTAMP_NTZ"

@@ -21,7 +21,7 @@ from seasonloom.plans.workbooks import (
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.workbooks import scan_workbooks
 from tests.helpers import assert_same_rows, frame, read_rows, to_pandas
-from tests.spreadsheets import workbook
+from tests.spreadsheets import sheet_data, workbook
 
 
 def test_every_kind_of_cell(spark):
@@ -61,6 +61,16 @@ ODD_ZONE_MONTHS = [
 ]
 
 
+def test_a_long_sheet_is_read_whole_or_not_at_all(spark):
+    rows = sheet_data([["Energy"], *([number] for number in range(25_000))])
+    files = [("whole", workbook({"North": rows})), ("broken at the end", workbook({"North": rows + "<row>"}))]
+    scan = scan_workbooks(frame(spark, files, "path STRING, content BINARY"))
+    assert sorted(scan.groupBy("path", "header").count().collect()) == [
+        ("broken at the end", None, 1),
+        ("whole", "Energy", 25_001),
+    ]
+
+
 def test_the_latest_issue_wins_as_a_whole_row(spark, data_sets):
     assert sorted(workbook_zone_months(spark, data_sets["odd"]).collect()) == ODD_ZONE_MONTHS
 
