@@ -1,5 +1,7 @@
 """Referring to columns by name."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def as_column(column: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A column name as it is written inside a SQL expression."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even where a lambda in ``body`` uses it per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

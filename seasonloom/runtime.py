@@ -1,13 +1,22 @@
 """Session set-up and the few execution choices that jobs share."""
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from seasonloom.functions.columns import quoted
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
+# A key is hot if it has more than one in so many of a join's rows, so there are fewer hot keys than that.
+MAX_HOT_KEYS = 10_000
+MIN_HOT_ROWS = 500
+
 
 def get_session(name: str = "seasonloom", local_cores: int | None = None, local_memory: str = "4g") -> SparkSession:
     """A session with the cluster's own settings, or a local one on ``local_cores`` threads."""
@@ -16,6 +25,7 @@ def get_session(name: str = "seasonloom", local_cores: int | None = None, local_
         # Recording where each column expression was written costs several calls into the JVM per expression.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if local_cores is not None:
         builder = (
@@ -55,10 +65,37 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextlib.contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stage(df: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for large tables: compressed Parquet, of which later steps read single columns.
+
+    The shuffle files that led to the table are released as soon as it is written.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, label)
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.option("parquet.block.size", 32 * 2**20).parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a materialized table. A row's JSON text stands in for the memory it takes in a hash table."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+    """Measure a materialized table: 16 bytes a field, plus the length of texts and of nested values as JSON."""
+    width = F.lit(16 * len(df.columns))
+    for field in df.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            width += F.zeroifnull(F.octet_length(quoted(field.name)))
+        elif not isinstance(field.dataType, AtomicType):
+            width += F.zeroifnull(F.octet_length(F.to_json(quoted(field.name))))
+    return (df.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -66,6 +103,23 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")
 
 
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which one key may hold any share of ``rows``.
+
+    ``table`` is materialized and has short rows. Its column ``weight``, which the result leaves out, says
+    how many of ``rows`` have the key. The fewer than ``MAX_HOT_KEYS`` heaviest rows of the table are
+    broadcast, so their partners stay where they are, and only the others are shuffled.
+    """
+    total, heaviest = table.agg(F.sum(weight), F.max(weight)).first()
+    limit = max(MIN_HOT_ROWS, (total or 0) / MAX_HOT_KEYS)
+    keys = list(keys)
+    if (heaviest or 0) <= limit:
+        return rows.join(table.drop(weight), keys, how)
+    hot, cold = (table.filter(test).drop(weight) for test in (F.col(weight) > limit, F.col(weight) <= limit))
+    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return others.join(cold, keys, how).unionByName(rows.join(F.broadcast(hot), keys))
+
+
 def spread_by(df: DataFrame, *columns: str) -> DataFrame:
     """Hash-partition ahead of a step that costs much time per byte.
 
