@@ -46,8 +46,8 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_leng
     changes, anchors = np.concatenate(changes), np.concatenate(anchors)
 
     window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-    bounds = np.unique(np.concatenate([changes, offsets, window_ends]))
-    texts = offsets.searchsorted(bounds[:-1], "right") - 1
+    bounds = np.sort(np.concatenate([changes, offsets, window_ends]))
+    texts = offsets[:-1].searchsorted(bounds[:-1], "right") - 1
     n_runs = np.where(bounds[:-1] < window_ends[texts], -(-np.diff(bounds) // length), 0)
     stretch = np.repeat(np.arange(len(n_runs)), n_runs)
     starts = bounds[stretch] + length * ranges(np.zeros_like(n_runs), n_runs)

@@ -128,7 +128,7 @@ class _Estimator:
 
         def histograms(batch: pa.RecordBatch) -> np.ndarray:
             matrix = bit_matrix(batch["fingerprint"].to_numpy())
-            return np.concatenate([np.bincount(_chunk_values(matrix, chunk), None, len(values)) for chunk in chunks])
+            return np.array([np.bincount(_chunk_values(matrix, chunk), None, len(values)) for chunk in chunks])
 
         def rings_of(shares: np.ndarray) -> np.ndarray:
             rings = np.zeros((distance + 1, len(values)))

@@ -57,10 +57,11 @@ def _best_rule(pages: DataFrame, rules: DataFrame) -> Column:
 
     @F.arrow_udf("array<boolean>")
     def listed(asked: pa.Array) -> pa.Array:
-        answers = is_listed(levels.value, digest_halves(asked.flatten()))
-        return pa.ListArray.from_arrays(offsets_of(asked.value_lengths().to_numpy()), answers)
+        members = is_listed(levels.value, digest_halves(asked.flatten()))
+        return pa.ListArray.from_arrays(offsets_of(asked.value_lengths().to_numpy()), members)
 
-    return F.array_max(F.zip_with(fitting, listed(keys), lambda entry, found: F.when(found, entry)))
+    answers = listed.asNondeterministic()(keys)
+    return F.array_max(F.zip_with(fitting, answers, lambda entry, found: F.when(found, entry)))
 
 
 def judge_urls(
