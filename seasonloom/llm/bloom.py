@@ -71,16 +71,18 @@ class BloomFilter:
         return keys.mapInArrow(passing, keys.schema)
 
 
-def build_cascade(listed: DataFrame, universe: DataFrame, error_rate: float | None = None) -> list[BloomFilter]:
+def build_cascade(
+    listed: DataFrame, universe: DataFrame, universe_size: int, error_rate: float | None = None
+) -> list[BloomFilter]:
     """Levels that tell the ``listed`` keys from all others in ``universe``. Both have a 16-byte ``key``.
 
     Level 0 holds the listed keys, level 1 the other keys that pass it, level 2 the listed keys that pass
-    level 1, and so on until a level makes no mistake. By default level 0 is strict enough to let through no
-    more keys than are listed, so the cascade takes under 10 bytes per listed key whatever the universe.
+    level 1, and so on until a level makes no mistake. By default level 0 lets through no more of
+    ``universe_size`` keys than are listed, so the cascade takes under 10 bytes per listed key for any corpus.
     """
     levels, held, opposed = [], listed, universe
     while count := held.count():
-        rate = _LEVEL_ERROR_RATE if levels else min(_LEVEL_ERROR_RATE, count / max(1, universe.count()))
+        rate = _LEVEL_ERROR_RATE if levels else min(_LEVEL_ERROR_RATE, count / max(1, universe_size))
         bloom = BloomFilter.build(held, count, error_rate or rate, len(levels))
         mistaken = bloom.sift(opposed) if levels else bloom.sift(opposed).distinct().join(listed, "key", "left_anti")
         held, opposed = stage(mistaken, "false-positives"), held

@@ -1,67 +1,71 @@
 """Allowing and blocking pages by host and path, without joining the pages to the rules."""
 
+import hashlib
+import itertools
 import math
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.columns import let
-from seasonloom.llm.batches import digest_halves, offsets_of
+from seasonloom.llm.batches import digest_halves
 from seasonloom.llm.bloom import build_cascade, is_listed
 from seasonloom.llm.frames import ascii_lower, unused_name, url_host, url_path, whole_text
-from seasonloom.llm.tasks import share
+from seasonloom.llm.tasks import batch_udf, row_udf, share
 from seasonloom.runtime import stage
 
-VERDICTS = ("allow", "block")
+VERDICTS = ("block", "allow")
 
 # Keeps a broadcast cascade under 40 MB.
 MAX_RULES_PER_CASCADE = 4_000_000
 
+_SLICE_BYTES = 2**20
+# Of two such structs, the greater is the stronger rule.
+_RANKED_RULE = pa.struct({"length": pa.int64(), "host_length": pa.int64(), "verdict": pa.string(), "rule": pa.string()})
 
-def _key(verdict: Column, rule: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(F.concat(verdict, F.lit(" "), rule), 256), 1, 32))
+
+def _key(verdict: str, rule: str) -> bytes:
+    return hashlib.blake2b(f"{verdict} {rule}".encode(), digest_size=16).digest()
 
 
 def _usable_rules(rules: DataFrame) -> DataFrame:
     """Each rule's key and its shape: the labels of its host and the length of its path."""
     host, path = ascii_lower(whole_text("host")), whole_text("path")
     usable = rules.filter(host.rlike("^[^/]+$") & path.rlike("^(/|$)") & F.col("verdict").isin(*VERDICTS))
-    shape = F.struct(F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("chars"))
-    return usable.select(_key(F.col("verdict"), F.concat(host, path)).alias("key"), shape.alias("shape")).distinct()
+    key = row_udf(_key, pa.binary(), F.col("verdict"), F.concat(host, path))
+    return usable.select(key.alias("key"), F.size(F.split(host, r"\.")).alias("labels"), F.length(path).alias("chars"))
+
 
+def _fitting_rules(host: str, path: str, shapes: Sequence[tuple[int, int]]) -> list[tuple[str, str]]:
+    """The verdict and text of every rule that would fit a url and has the shape of a real one, strongest first."""
+    labels = host.split(".")
+    fitting = [(".".join(labels[-depth:]), path[:chars]) for depth, chars in shapes if chars <= len(path)]
+    fitting.sort(key=lambda rule: (len(rule[0]) + len(rule[1]), len(rule[0])), reverse=True)
+    return [(verdict, domain + prefix) for domain, prefix in dict.fromkeys(fitting) for verdict in VERDICTS]
 
-def _fitting_rules(rules: DataFrame) -> Column:
-    """Every rule that would fit the url and has the shape of a real one. The greatest struct is the winner."""
-    as_json = rules.agg(F.to_json(F.sort_array(F.collect_set("shape")))).first()[0]
-    shapes = F.from_json(F.lit(as_json), "array<struct<labels: int, chars: int>>")
 
-    def for_url(host: Column, path: Column) -> Column:
-        def of_shape(shape: Column) -> Column:
-            domain = F.call_function("substring_index", host, F.lit("."), -shape["labels"])
-            rule = F.concat(domain, F.left(path, shape["chars"]))
-            rank = F.length(rule).alias("length"), F.length(domain).alias("host_length")
-            return F.array(*(F.struct(*rank, F.lit(name).alias("verdict"), rule.alias("rule")) for name in VERDICTS))
+def _best_rule(pages: DataFrame, rules: DataFrame) -> Column:
+    """Build a cascade over all keys that these pages can ask for, and look them up in it."""
+    shapes = [tuple(shape) for shape in rules.select("labels", "chars").distinct().collect()]
 
-        return F.flatten(F.transform(F.filter(shapes, lambda shape: shape["chars"] <= F.length(path)), of_shape))
+    def keys_of(host: str, path: str) -> list[bytes]:
+        return list(itertools.starmap(_key, _fitting_rules(host, path, shapes)))
 
-    return let(url_host(), lambda host: let(url_path(), lambda path: for_url(host, path)))
+    universe = pages.select(F.explode(row_udf(keys_of, pa.list_(pa.binary()), url_host(), url_path())).alias("key"))
+    universe_size = pages.count() * len(shapes) * len(VERDICTS)
+    levels = share(pages.sparkSession, build_cascade(rules.select("key"), universe, universe_size))
 
+    def strongest_listed(hosts: pa.Array, paths: pa.Array) -> pa.Array:
+        urls = enumerate(zip(hosts.to_pylist(), paths.to_pylist()))
+        asked = [(row, *rule) for row, url in urls for rule in _fitting_rules(*url, shapes)]
+        keys = digest_halves(pa.array([_key(verdict, rule) for _, verdict, rule in asked], pa.binary()))
+        best = [None] * len(hosts)
+        for row, verdict, rule in itertools.compress(asked, is_listed(levels.value, keys)):
+            best[row] = best[row] or (len(rule), len(rule.partition("/")[0]), verdict, rule)
+        return pa.array(best, _RANKED_RULE)
 
-def _best_rule(pages: DataFrame, rules: DataFrame) -> Column:
-    """Build a cascade over all keys that these pages can ask for, and look them up in it."""
-    fitting = _fitting_rules(rules)
-    keys = F.transform(fitting, lambda entry: _key(entry["verdict"], entry["rule"]))
-    cascade = build_cascade(rules.select("key"), pages.select(F.explode(keys).alias("key")))
-    levels = share(pages.sparkSession, cascade)
-
-    @F.arrow_udf("array<boolean>")
-    def listed(asked: pa.Array) -> pa.Array:
-        members = is_listed(levels.value, digest_halves(asked.flatten()))
-        return pa.ListArray.from_arrays(offsets_of(asked.value_lengths().to_numpy()), members)
-
-    answers = listed.asNondeterministic()(keys)
-    return F.array_max(F.zip_with(fitting, answers, lambda entry, found: F.when(found, entry)))
+    return batch_udf(strongest_listed, _RANKED_RULE, _SLICE_BYTES // max(1, len(shapes)) + 1, url_host(), url_path())
 
 
 def judge_urls(
