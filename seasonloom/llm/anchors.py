@@ -53,3 +53,9 @@ def cut_segments(data: np.ndarray, offsets: np.ndarray, length: int, anchor_leng
     starts = bounds[stretch] + length * ranges(np.zeros_like(n_runs), n_runs)
     windows = np.minimum(length, bounds[stretch + 1] - starts)
     return texts[stretch], starts, windows, anchors[changes.searchsorted(starts, "right") - 1]
+
+
+def may_repeat_itself(segment: bytes, length: int) -> bool:
+    """True if two windows of a segment can be equal: the bytes that all its windows share must then come again."""
+    last_start = len(segment) - length
+    return segment.find(segment[last_start:length], last_start + 1) >= 0

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonloom.functions.columns import let
-from seasonloom.llm.anchors import cut_segments
+from seasonloom.llm.anchors import cut_segments, may_repeat_itself
 from seasonloom.llm.batches import flat_bytes, text_slices
 from seasonloom.llm.bwt import WORD, repeated_runs
 from seasonloom.llm.frames import document_key, text_bytes, with_lookup
@@ -43,20 +43,24 @@ def _segments(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
                 data, offsets = flat_bytes(batch["bytes"][rows])
                 owners, starts, windows, anchors = cut_segments(data, offsets, length, anchor_length)
                 cuts = map(slice, starts.tolist(), (starts + windows + length - 1).tolist())
-                digests = np.fromiter(map(xxhash.xxh3_64_intdigest, map(data.data.__getitem__, cuts)), np.uint64)
+                contents = list(map(data.tobytes().__getitem__, cuts))
+                digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+                periodic = np.fromiter(map(may_repeat_itself, contents, itertools.repeat(length)), bool)
                 columns = {name: batch[name][rows].take(owners) for name in (*_TEXT_KEY, "weight")}
                 place = {"offset": (starts - offsets[owners]).astype(np.int32), "windows": windows.astype(np.int32)}
-                yield pa.record_batch(columns | place | {"anchor": anchors, "digest": digests.view(np.int64)})
+                yield pa.record_batch(columns | place | {"anchor": anchors, "digest": digests, "periodic": periodic})
 
-    schema = "major long, minor long, weight long, offset int, windows int, anchor long, digest long"
+    schema = "major long, minor long, weight long, offset int, windows int, anchor long, digest long, periodic boolean"
     return stage(texts.mapInArrow(cut, schema), "segments")
 
 
 def _with_shared_anchor(segments: DataFrame, max_segments: int) -> DataFrame:
     """Drop the segments that cannot hold a repeat, and mark those of ``crowded`` anchors."""
-    anchors = segments.groupBy("anchor").agg(F.sum("weight").alias("weight"), F.count("*").alias("rows"))
-    shared = anchors.filter("weight > 1").select("anchor", "rows", (F.col("rows") > max_segments).alias("crowded"))
-    return stage(join_skewed(segments, stage(shared, "shared-anchors"), ["anchor"], "rows"), "candidate-segments")
+    sightings = F.sum(F.col("weight") + F.col("periodic").cast("int")).alias("sightings")
+    anchors = segments.groupBy("anchor").agg(sightings, F.count("*").alias("rows"))
+    shared = anchors.filter("sightings > 1").select("anchor", "rows", (F.col("rows") > max_segments).alias("crowded"))
+    candidates = join_skewed(segments.drop("periodic"), stage(shared, "shared-anchors"), ["anchor"], "rows")
+    return stage(candidates, "candidate-segments")
 
 
 def _fetch_distinct(candidates: DataFrame, texts: DataFrame, length: int) -> DataFrame:

@@ -158,7 +158,9 @@ def test_segments_hold_each_window_once_and_equal_windows_share_an_anchor(texts,
         segments = anchors.cut_segments(np.frombuffer(data, np.uint8), offsets, 12, anchor_length)
     places, anchor_of = [], {}
     for text, first, windows, anchor in zip(*segments):
+        segment = data[first : first + windows + 11]
         assert 0 < windows <= 12
+        assert anchors.may_repeat_itself(segment, 12) or brute_force.repeated_starts([segment], 12) == [[]]
         for start in range(first, first + windows):
             places.append((text, start - offsets[text]))
             assert anchor_of.setdefault(data[start : start + 12], anchor) == anchor
