@@ -63,7 +63,7 @@ class Container:
 def _describe(tag: str, attribute_text: str, in_article: bool) -> tuple[str, set[str], bool]:
     """An element's step in a generalised path, the words that name it, and whether it is boilerplate.
 
-    The step is the tag and its sorted classes without digits, so it is the same on all pages of a template.
+    The step is the tag with its sorted classes, or else its id, less digits: the same on all pages of a template.
     """
     by_tag = tag in BOILERPLATE_TAGS and not (tag == "header" and in_article)
     if not attribute_text:
@@ -75,7 +75,7 @@ def _describe(tag: str, attribute_text: str, in_article: bool) -> tuple[str, set
     words = set(re.findall("[a-z]+", " ".join([*classes, own_id, attributes.get("role", "")])))
     by_name = words & BOILERPLATE_WORDS - ({"header"} if in_article else set())
     hidden = "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
-    step = ".".join([tag, *sorted({re.sub("[0-9]+", "", name) for name in classes})])
+    step = ".".join([tag, *sorted({re.sub("[0-9]+", "", name) for name in classes or own_id.split()})])
     return step, words, bool(by_tag or by_name or hidden)
 
 
@@ -154,10 +154,14 @@ class Page:
         return dict(scores)
 
     def text(self, path: str) -> str:
-        """The blocks of all containers on a path, in page order and with single spaces."""
-        chosen, done = [], 0
-        for container in self.containers:
-            if container.path == path and container.first >= done:
+        """The blocks of the containers on a path, in page order and with single spaces.
+
+        If one of them has a headline, those before it are not yet the article.
+        """
+        on_path = [container for container in self.containers if container.path == path]
+        chosen, done = [], max(on_path, key=lambda container: container.bonus).first
+        for container in on_path:
+            if container.first >= done:
                 chosen += [*self.fragments[container.first : container.end], " "]
                 done = container.end or 0
         return " ".join("".join(chosen).split())
