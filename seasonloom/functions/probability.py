@@ -12,8 +12,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Terms of the continued fraction; enough for nine decimals over the tested range of up to 100,000 pairs.
 _FRACTION_DEPTH = 200
+# The continued fraction loses digits as the degrees of freedom grow, and the normal expansion gains them.
+# Here both are good to twelve decimals.
+_EXPANSION_FROM_DOF = 1000
 
 
 def normal_bound(level: float) -> float:
@@ -52,7 +54,13 @@ def _incomplete_beta(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _correlation_tail(r: np.ndarray, dof: np.ndarray) -> np.ndarray:
-    return _incomplete_beta((1 - r) * (1 + r), dof / 2, np.full_like(r, 0.5))
+    """For many pairs, the t statistic is turned into a normal deviate by the expansion of Hill (1970)."""
+    with np.errstate(divide="ignore"):
+        z = np.sqrt(-(dof - 0.5) * np.log1p(-r * r))
+    z += (z**3 + 3 * z) / (48 * (dof - 0.5) ** 2)
+    tail, few = np.array([math.erfc(value / math.sqrt(2)) for value in z]), dof < _EXPANSION_FROM_DOF
+    tail[few] = _incomplete_beta((1 - r[few]) * (1 + r[few]), dof[few] / 2, np.full(few.sum(), 0.5))
+    return tail
 
 
 def _tail_probability(tail, statistic: Column, dof: Column) -> Column:

@@ -44,8 +44,7 @@ def stl(values: np.ndarray, period: int, spans: tuple[int, int, int], robust: bo
             trend = loess(values - season, trend_span, robustness)
         miss = np.abs(values - trend - season)
         limit = 6 * np.median(miss)
-        exact_fit = np.median(miss) <= 1e-13 * np.abs(values).max()
-        robustness = np.ones(size) if exact_fit else np.where(miss < limit, (1 - (miss / limit) ** 2) ** 2, 0)
+        robustness = np.where(miss < limit, (1 - (miss / limit) ** 2) ** 2, 0) if limit else np.ones(size)
     return trend, season
 
 
@@ -60,6 +59,18 @@ def mstl(values: np.ndarray, spans: dict[int, tuple[int, int, int]]):
     return trend, seasons
 
 
+def holt_winters(values: np.ndarray, alpha: float, beta: float, gamma: float) -> tuple[float, list[float]]:
+    """The one-step RMSE from the second year on, and two years of forecasts."""
+    level = values[:12].mean()
+    slope, terms, errors = (values[12:24].mean() - level) / 12, list(values[:12] - level), []
+    for value in values[12:]:
+        term = terms.pop(0)
+        errors.append(value - (level + slope + term))
+        level, slope = level + slope + alpha * errors[-1], slope + beta * errors[-1]
+        terms.append(term + gamma * errors[-1])
+    return np.sqrt(np.mean(np.square(errors))), [level + k * slope + terms[(k - 1) % 12] for k in range(1, 25)]
+
+
 def acf(values: np.ndarray, lag: int) -> float:
     deviation = values - values.mean()
     return deviation[lag:] @ deviation[:-lag] / (deviation @ deviation)

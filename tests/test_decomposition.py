@@ -86,6 +86,22 @@ def test_robust_stl_leaves_an_outlier_in_the_remainder(spark):
     assert column(result, "remainder")[100] == pytest.approx(500, abs=5)
 
 
+def test_a_huge_outlier_does_not_switch_robustness_off():
+    time = np.arange(240)
+    values = 100 + 0.1 * time + 5 * np.sin(2 * np.pi * time / 12) + np.random.default_rng(0).normal(0, 1, 240)
+    values[130] = 1e12
+    found = fit_components(values[:, None], [employment.ROBUST_STL])[:, -12:, 0]
+    np.testing.assert_allclose(found, np.array(brute_force.stl(values, 12, (13, 21, 13), True))[:, -12:], atol=0.05)
+    assert found.sum(axis=0).max() < 200
+
+
+def test_robust_stl_keeps_an_exact_fit():
+    line, pattern = 1e6 + 0.1 * np.arange(120), np.tile(np.arange(12) - 5.5, 10)
+    found = fit_components(np.column_stack([line + pattern, np.full(120, 0.1)]), [employment.ROBUST_STL])
+    np.testing.assert_allclose(found[..., 0], [line, pattern], atol=1e-6)
+    assert found[..., 1].tolist() == [[0.1] * 120, [0] * 120]
+
+
 def test_mstl_leaves_out_periods_of_half_the_length(spark):
     series = {length: noisy_series(length, 4) for length in (8, 9, 20, 21)}
     packed = pack_series(panel_of(spark, {f"{length:02}": y for length, y in series.items()}), Panel())
