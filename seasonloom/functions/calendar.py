@@ -34,6 +34,13 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return days.cast("long") * 24 + F.hour(end) - F.hour(start)
 
 
+def clock_seconds(time: Column | str) -> Column:
+    """The seconds since 1970-01-01 00:00 on the wall clock, with their fraction."""
+    time = as_column(time).cast("timestamp_ntz")
+    minutes = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60 + F.extract(F.lit("SECOND"), time).cast("double")
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(as_column(time).cast("date"), "month")

@@ -52,12 +52,9 @@ def is_missing(value: Column | str) -> Column:
     return F.isnull(value) | F.isnan(value)
 
 
-def varies(low: Column, high: Column, magnitude: Column | None = None) -> Column:
-    """Whether values between ``low`` and ``high`` differ by more than rounding error.
-
-    Pass the ``magnitude`` of the original series when the values are differences of it.
-    """
-    return high - low > ROUNDING_ERROR * (F.abs(high) if magnitude is None else magnitude)
+def exact_mean(value: Column | str) -> Column:
+    """Aggregate: a mean that returns copies of one value unchanged, so a constant series stays constant."""
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonloom.functions.arrays import array_count, array_sum
-from seasonloom.functions.numbers import varies
+from seasonloom.functions.numbers import ROUNDING_ERROR
 from seasonloom.functions.probability import chi_square_p_value, normal_bound
+from seasonloom.operators.series import above_minimum
 from seasonloom.panel import Panel
 from seasonloom.runtime import spread_by
 
@@ -26,17 +27,24 @@ def autocorrelations(df: DataFrame, panel: Panel, columns: Sequence[str], max_la
 
     A column may start with nulls, as differences do, but must have none later. All lags come from
     one window frame of ``max_lag + 1`` values, so the length of a series does not matter.
+
+    The panel's own values vary if any two differ. Other columns are taken to be differences of them,
+    and vary only if by more than the subtraction can have lost to rounding.
     """
+    df = df.withColumn("noise", ROUNDING_ERROR * F.abs(panel.value))
+    if panel.value in columns:
+        df = df.withColumn("rise", above_minimum(panel))
     ahead = panel.ordered.rowsBetween(0, max_lag)
     windowed, results = {}, []
     for name in columns:
-        windowed[f"{name}_ahead"] = F.collect_list(name).over(ahead)
-        windowed[f"{name}_mean"] = F.avg(name).over(panel.whole)
+        source, noise = ("rise", 0) if name == panel.value else (name, F.max("noise"))
+        windowed[f"{name}_ahead"] = F.collect_list(source).over(ahead)
+        windowed[f"{name}_mean"] = F.avg(source).over(panel.whole)
         products = ", ".join(
-            f"coalesce(sum((`{name}` - `{name}_mean`) * (get(`{name}_ahead`, {lag}) - `{name}_mean`)), 0)"
+            f"coalesce(sum((`{source}` - `{name}_mean`) * (get(`{name}_ahead`, {lag}) - `{name}_mean`)), 0)"
             for lag in range(max_lag + 1)
         )
-        moves = varies(F.min(name), F.max(name), magnitude=F.max(F.abs(panel.value)))
+        moves = F.max(source) - F.min(source) > noise
         results += [F.count(name).alias(f"{name}_n"), F.when(moves, F.expr(f"array({products})")).alias(f"{name}_acf")]
     sums = df.withColumns(windowed).groupBy(*panel.keys).agg(*results, *extra)
     return sums.withColumns(
@@ -106,11 +114,8 @@ def first_and_ten_lags(column: str) -> tuple[Column, Column]:
 
 def acf_features(df: DataFrame, panel: Panel, period: int) -> DataFrame:
     """The seven ``ACF_FEATURES`` of each series; one is null where the series is too short for it."""
-    differenced = (
-        df.withColumn("x", F.col(panel.value))
-        .withColumn("diff1", difference(panel, "x"))
-        .withColumn("diff2", difference(panel, "diff1"))
-    )
+    df, panel = df.withColumn("x", F.col(panel.value)), Panel(panel.keys, panel.time, "x")
+    differenced = df.withColumn("diff1", difference(panel, "x")).withColumn("diff2", difference(panel, "diff1"))
     sequences = ["x", "diff1", "diff2"]
     values = [*(value for name in sequences for value in first_and_ten_lags(name)), F.get("x_acf", period)]
     points_needed = (2, 11, 11, 11, 12, 12, period + 1)
@@ -155,7 +160,7 @@ def hourly_acf(profiles: DataFrame, panel: Panel, lags: Sequence[int], block_day
         day.alias("day"),
         "hours",
         F.try_divide(F.sum(array_sum("hours")).over(series), F.sum(array_count("hours")).over(series)).alias("mean"),
-        varies(F.min(F.array_min("hours")).over(series), F.max(F.array_max("hours")).over(series)).alias("moves"),
+        (F.min(F.array_min("hours")).over(series) < F.max(F.array_max("hours")).over(series)).alias("moves"),
         F.sequence(F.floor((day - reach) / block_days), F.floor(day / block_days)).alias("block"),
     )
     carried = [*panel.keys, "moves"]

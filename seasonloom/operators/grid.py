@@ -6,23 +6,27 @@ from pyspark.sql import functions as F
 from seasonloom.functions.calendar import Frequency
 from seasonloom.operators.series import average_repeats
 from seasonloom.panel import Panel
+from seasonloom.runtime import spread_by
 
 _CHUNK = 4096
 
 
-def explode_range(df: DataFrame, count: Column, name: str) -> DataFrame:
+def explode_range(df: DataFrame, count: Column, name: str, spread: bool = False) -> DataFrame:
     """Repeat each row ``count`` times, numbering the copies from 0 in column ``name``.
 
-    The numbers are made chunk by chunk, so a stray date centuries away builds no huge array.
+    The numbers are made chunk by chunk, so a stray date centuries away builds no huge array. With
+    ``spread``, the chunks are dealt out to all tasks first, for when a few rows make all the copies.
     """
     last, chunk = F.col("range_last"), F.col("range_chunk")
-    return (
+    chunks = (
         df.withColumn("range_last", count.cast("long") - 1)
         .where(last >= 0)
         .withColumn("range_chunk", F.explode(F.sequence(F.lit(0), last, F.lit(_CHUNK))))
-        .withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + _CHUNK - 1, last))))
-        .drop("range_last", "range_chunk")
     )
+    if spread:
+        chunks = spread_by(chunks, *chunks.columns)
+    copies = chunks.withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + _CHUNK - 1, last))))
+    return copies.drop("range_last", "range_chunk")
 
 
 def time_grid(df: DataFrame, panel: Panel, frequency: Frequency) -> DataFrame:
@@ -30,7 +34,7 @@ def time_grid(df: DataFrame, panel: Panel, frequency: Frequency) -> DataFrame:
     spans = df.groupBy(*panel.keys).agg(
         frequency.floor(F.min(panel.time)).alias("first"), F.max(panel.time).alias("last")
     )
-    steps = explode_range(spans, frequency.steps_between("first", "last") + 1, "step")
+    steps = explode_range(spans, frequency.steps_between("first", "last") + 1, "step", spread=True)
     return steps.select(*panel.keys, frequency.shift("first", F.col("step")).alias(panel.time))
 
 

@@ -24,6 +24,12 @@ _CELLS = tuple(f"get(hours, {hour})" for hour in range(24))
 _IS_FINITE = "abs({}) < double('inf')"
 
 
+def _mean_where(cell: str, condition: str) -> str:
+    """``numbers.exact_mean`` as SQL text, of which 24 are built much faster than as many columns."""
+    low, high, mean = (f"{name}({cell}) FILTER (WHERE {condition})" for name in ("min", "max", "avg"))
+    return f"IF({low} = {high}, {low}, {mean})"
+
+
 def record_date() -> Column:
     """The date of a wide day record, null if it is impossible."""
     return calendar_date("year", "month", "day")
@@ -76,7 +82,7 @@ def merge_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     all records) and ``hours_with_value``; Spark computes only those that are used. Resends are
     combined before the shuffle, which spreads even a dominant series over all its dates.
     """
-    means = ", ".join(f"avg({cell}) FILTER (WHERE {_IS_FINITE.format(cell)})" for cell in _CELLS)
+    means = ", ".join(_mean_where(cell, _IS_FINITE.format(cell)) for cell in _CELLS)
     n_missing = F.when(is_complete("hours"), 0).otherwise(F.size(F.filter("hours", is_missing)))
     return (
         profiles.withColumns({"n_missing": n_missing, "mask": hour_mask()})
@@ -96,7 +102,7 @@ def panel_profiles(df: DataFrame, panel: Panel) -> DataFrame:
     cells = df.select(
         *panel.keys, time.cast("date").alias("date"), F.hour(time).alias("hour"), finite(panel.value).alias("cell")
     )
-    means = ", ".join(f"avg(cell) FILTER (WHERE hour = {hour})" for hour in range(24))
+    means = ", ".join(_mean_where("cell", f"hour = {hour}") for hour in range(24))
     return cells.groupBy(*panel.keys, "date").agg(F.expr(f"array({means})").alias("hours"))
 
 

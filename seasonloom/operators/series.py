@@ -6,24 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonloom.functions.numbers import finite, is_finite, is_missing, varies
+from seasonloom.functions.numbers import exact_mean, finite, is_finite, is_missing
 from seasonloom.panel import Panel
 
 TimeBound = str | dt.date | None
 
 
-def _exact_mean(value: Column) -> Column:
-    """A mean that returns copies of one value unchanged, so a constant series stays constant."""
-    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
-
-
 def average_repeats(df: DataFrame, panel: Panel, measures: Sequence[str] | None = None) -> DataFrame:
     """One row per series and non-null time, with the mean of each measure's finite values or null.
 
     Repeats are combined inside each task before the shuffle, and the shuffle key includes the
     time, so a series that dominates the input never lands in one task.
     """
-    means = [_exact_mean(finite(name)).alias(name) for name in measures or [panel.value]]
+    means = [exact_mean(finite(name)).alias(name) for name in measures or [panel.value]]
     return df.where(F.isnotnull(panel.time)).groupBy(*panel.keys, panel.time).agg(*means)
 
 
@@ -90,11 +85,16 @@ def head_and_tail(df: DataFrame, panel: Panel, count: int = 5, skip: int = 0) ->
     )
 
 
+def above_minimum(panel: Panel) -> Column:
+    """The value less its series' smallest, which keeps the digits of small moves around a huge level."""
+    return F.col(panel.value) - F.min(panel.value).over(panel.whole)
+
+
 def standardize(df: DataFrame, panel: Panel, name: str = "z") -> DataFrame:
     """Add each point's z-score within its series; null for a single point or a constant series."""
-    value, series = F.col(panel.value), panel.whole
-    score = F.try_divide(value - F.avg(value).over(series), F.stddev_samp(value).over(series))
-    return df.withColumn(name, F.when(varies(F.min(value).over(series), F.max(value).over(series)), score))
+    rise, series = F.col(name), panel.whole
+    score = F.try_divide(rise - F.avg(rise).over(series), F.stddev_samp(rise).over(series))
+    return df.withColumn(name, above_minimum(panel)).withColumn(name, score)
 
 
 def pack_series(df: DataFrame, panel: Panel) -> DataFrame:

@@ -4,9 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from seasonloom.functions.arrays import collect_in_order
-from seasonloom.functions.numbers import clip, finite, is_finite, varies
+from seasonloom.functions.calendar import clock_seconds
+from seasonloom.functions.columns import quoted
+from seasonloom.functions.numbers import clip, finite, is_finite
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
@@ -26,18 +29,25 @@ def nearest_rank(n: Column, quantile: float) -> Column:
 
 
 def describe(
-    df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float] = QUARTILES
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float] = QUARTILES,
+    origin: Column | float = 0.0,
 ) -> DataFrame:
     """Counts, mean, sample deviation, extremes and exact quantiles of each group's finite values.
 
     A quantile is the value at its ``nearest_rank``. No group is sorted in one task: values are
     counted, the counts are added up by narrow value band to find the rank at which each band starts,
     and then each band is ranked on its own. Keys must not be null.
+
+    Bands widen with the distance from ``origin``, an expression of the keys. Many distinct values in a
+    narrow range far from it, such as the times of one day, would share a band; give an origin among them.
     """
     counts = (
         df.groupBy(*keys, finite(value).alias("number"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumns({"band": _band(F.col("number")), "weight": F.expr("IF(number IS NULL, 0, n_rows)")})
+        .withColumns({"band": _band(F.col("number") - origin), "weight": F.expr("IF(number IS NULL, 0, n_rows)")})
         .repartition(*keys, "band")
     )
     group = Window.partitionBy(*keys)
@@ -68,6 +78,39 @@ def describe(
     )
 
 
+def _kind(field: StructField) -> str:
+    if isinstance(field.dataType, NumericType):
+        return "number"
+    return "time" if isinstance(field.dataType, DateType | TimestampType | TimestampNTZType) else "text"
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """One row per column with its ``kind``: ``describe`` of numbers and of times, as clock seconds, or a text's range.
+
+    Columns of other types count as their text. An empty table still gives a row for each column.
+    """
+    readers = {"number": lambda column: finite(column.cast("double")), "time": clock_seconds}
+    kinds = {field.name: _kind(field) for field in df.schema}
+    numbers = {name: readers[kind](F.col(quoted(name))) for name, kind in kinds.items() if kind in readers}
+
+    def outline(name: str) -> Column:
+        text = (F.lit(None) if name in numbers else F.col(quoted(name))).cast("string")
+        n_values = F.count(numbers.get(name, text))
+        counts = n_values.alias("n_values"), (F.count("*") - n_values).alias("n_missing")
+        labels = F.lit(name).alias("column_name"), F.lit(kinds[name]).alias("kind")
+        return F.struct(*labels, *counts, F.min(text).alias("min_text"), F.max(text).alias("max_text"))
+
+    outlines = df.agg(F.array(*map(outline, kinds)).alias("columns")).select(F.inline("columns"))
+    cells = df.select(F.posexplode(F.array(*numbers.values()).cast("array<double>")).alias("index", "value"))
+    centres = df.agg(F.array(*(F.percentile_approx(value, 0.5, 100) for value in numbers.values()))).first()[0]
+    origin = F.get(F.lit([centre or 0.0 for centre in centres]).cast("array<double>"), "index")
+    name = F.get(F.lit(list(numbers)).cast("array<string>"), "index").alias("column_name")
+    figures = ["mean", "std", "min_value", *QUARTILES, "max_value"]
+    described = describe(cells, ["index"], "value", origin=origin).select(name, *figures)
+    joined = outlines.join(described, "column_name", "left")
+    return joined.select(*outlines.columns[:4], *figures, "min_text", "max_text")
+
+
 def approximate_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], rank_error: float = 0.001
 ) -> DataFrame:
@@ -106,6 +149,6 @@ def pearson(df: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
     paired = is_finite(x) & is_finite(y)
     pairs = df.select(*keys, F.when(paired, F.col(x)).alias("left"), F.when(paired, F.col(y)).alias("right"))
     n = F.count("left")
-    defined = (n >= 3) & varies(F.min("left"), F.max("left")) & varies(F.min("right"), F.max("right"))
+    defined = (n >= 3) & (F.min("left") < F.max("left")) & (F.min("right") < F.max("right"))
     r = F.try_divide(F.covar_pop("left", "right"), F.stddev_pop("left") * F.stddev_pop("right"))
     return pairs.groupBy(*keys).agg(n.alias("n"), F.when(defined, clip(r, -1.0, 1.0)).alias("r"))

@@ -23,7 +23,10 @@ def hour_cells(records: str, key: str) -> str:
 CELLS = f"cells AS (SELECT zone_id, date, ds, value AS load FROM ({hour_cells('load_history', 'zone_id')}))"
 
 READINGS = f"""{CELLS},
-readings AS (SELECT zone_id, ds, avg(load) AS load FROM cells WHERE isfinite(load) GROUP BY ALL)"""
+readings AS (
+    SELECT zone_id, ds, if(min(load) = max(load), min(load), avg(load)) AS load
+    FROM cells WHERE isfinite(load) GROUP BY ALL
+)"""
 
 KEPT = f"""{READINGS},
 kept AS (FROM readings WHERE ds >= '2004-04-04' AND ds < '2008-04-05')"""

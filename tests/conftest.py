@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_sets(tmp_path_factory):
     """Data folders by name: two sample sizes, small tables full of odd rows, and empty tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     root = Path(os.environ["TEST_DATA_DIR"])
     odd = write_odd_tables(tmp_path_factory.mktemp("odd"))
     empty = write_empty_tables(odd, tmp_path_factory.mktemp("empty"))

@@ -16,6 +16,7 @@ from seasonloom.plans.load import quality, quality_sql
 from seasonloom.plans.load.study import LOAD, load_profiles
 from seasonloom.plans.production import residual_ljung_box
 from seasonloom.plans.production_sql import LJUNG_BOX_STATISTICS
+from tests import brute_force
 from tests.helpers import assert_same_rows, column, frame, panel_of, run_sql, to_pandas
 
 FIVE_YEARS = [123, 39, 78, 52, 110]
@@ -58,6 +59,26 @@ def test_correlation_tail_against_numerical_integration(spark):
     assert found == pytest.approx([*(correlation_tail(*case) for case in cases), None, None], abs=1e-9)
 
 
+def test_correlation_tail_for_up_to_a_billion_pairs(spark):
+    def tail(r: float, n: int) -> float:
+        def density(value):
+            return np.exp((n - 4) / 2 * np.log1p(-value * value))
+
+        return 1 - integral(density, 0, r) / integral(density, 0, 12 / math.sqrt(n))
+
+    cases = [(z / math.sqrt(n), n) for z in (0.1, 1, 1.8, 3, 5) for n in (1001, 1002, 10**4, 10**6, 10**7, 10**9)]
+    table = frame(spark, cases, "r DOUBLE, n BIGINT")
+    found = [row[0] for row in table.select(correlation_p_value(F.col("r"), F.col("n"))).collect()]
+    assert found == pytest.approx([tail(*case) for case in cases], abs=1e-11)
+
+
+def test_a_huge_level_changes_no_autocorrelation(spark):
+    steps = np.random.default_rng(0).integers(2, size=40)
+    series = panel_of(spark, {"a": steps, "b": steps + 1e15})
+    found = column(acf(series, Panel(), 1).where("lag = 1"), "acf", "unique_id")
+    assert found == pytest.approx([brute_force.acf(steps, 1)] * 2)
+
+
 def test_economy_pearson(spark, data_dir):
     result = economy_pearson(spark, data_dir).toArrow()
     assert_same_rows(result.drop_columns("p_value"), run_sql(data_dir, OUTPUT_EXPORT_CORRELATIONS))
