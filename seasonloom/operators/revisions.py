@@ -4,9 +4,10 @@ The winner is the maximum of a total order, so the outcome does not depend on ho
 cut into batches, in which order those come or how often they are replayed.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seasonloom.functions.calendar import midnight
 from seasonloom.functions.numbers import is_finite
 from seasonloom.panel import Panel
 
@@ -22,3 +23,40 @@ def latest_deliveries(df: DataFrame, panel: Panel, arrival: str = "received_at")
         .agg(F.max(F.struct(arrival, panel.value)).alias("winner"))
     )
     return winners.select(*panel.keys, panel.time, f"winner.{panel.value}", f"winner.{arrival}")
+
+
+def previous_day_as_known(df: DataFrame, panel: Panel, arrival: str = "received_at") -> DataFrame:
+    """``latest_deliveries``, each beside the newest value of the same time of day on an earlier date.
+
+    ``hindsight`` takes that value from all deliveries. ``live``, whose time is ``live_time``, takes it only from
+    those that had arrived by the midnight that starts the row's date.
+
+    A delivery counts on two dates: its own, and the first on which it is both past and known. A running maximum
+    along the dates then replaces a join of every reading with all earlier deliveries.
+    """
+    time, date = F.col(panel.time), F.col(panel.time).cast("date")
+    known_after = F.greatest(date, (F.col(arrival) - F.expr("INTERVAL 1 MICROSECOND")).cast("date"))
+    events = df.where(is_finite(panel.value)).select(
+        *panel.keys,
+        (time - midnight(time)).alias("clock"),
+        F.struct(panel.time, arrival, panel.value).alias("delivery"),
+        F.posexplode(F.array(date, F.date_add(known_after, 1))).alias("event", "date"),
+    )
+    own, known = (F.max(F.when(F.col("event") == event, F.col("delivery"))) for event in (0, 1))
+    days = events.groupBy(*panel.keys, "clock", "date").agg(own.alias("own"), known.alias("known"))
+    by_date = Window.partitionBy(*panel.keys, "clock").orderBy("date")
+    newest = {
+        "known": F.max("known").over(by_date.rowsBetween(Window.unboundedPreceding, 0)),
+        "earlier": F.max("own").over(by_date.rowsBetween(Window.unboundedPreceding, -1)),
+    }
+    return (
+        days.withColumns(newest)
+        .where("own IS NOT NULL")
+        .select(
+            *panel.keys,
+            *(F.col("own")[name].alias(name) for name in (panel.time, panel.value)),
+            F.col("known")[panel.value].alias("live"),
+            F.col("known")[panel.time].alias("live_time"),
+            F.col("earlier")[panel.value].alias("hindsight"),
+        )
+    )

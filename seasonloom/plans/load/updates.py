@@ -1,6 +1,6 @@
 """Keeping stored load tables current as late readings and corrections arrive.
 
-Hourly tables are partitioned by month, and an update rewrites only the months it touches. Every
+An update writes only the hours and months that it changes, however large the tables are. Every
 step can be repeated without changing the outcome, so a stopped job is simply started again.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import month_start
 from seasonloom.operators.profiles import day_profiles, record_date, to_panel
-from seasonloom.operators.revisions import latest_deliveries
+from seasonloom.operators.revisions import latest_deliveries, previous_day_as_known
 from seasonloom.plans.load.study import LOAD, load_profiles, load_records
 from seasonloom.runtime import broadcast_if_small, materialize
 from seasonloom.sources.store import TableStore, cluster_by
@@ -17,6 +17,8 @@ from seasonloom.sources.tables import read_table
 
 ZONE_HOUR = ["zone_id", "ds"]
 ZONE_MONTH = ["zone_id", "month_start"]
+# The order in which ``latest_deliveries`` ranks the deliveries of one hour.
+LATEST = ["received_at", "load"]
 
 
 def arrival_batches(feed: DataFrame, count: int) -> list[DataFrame]:
@@ -34,14 +36,9 @@ def _with_source(readings: DataFrame) -> DataFrame:
     return readings.selectExpr("zone_id", "ds", "load", source, "received_at")
 
 
-def _latest_with_source(deliveries: DataFrame) -> DataFrame:
-    return _with_source(latest_deliveries(deliveries, LOAD))
-
-
 def upsert_readings(store: TableStore, batch: DataFrame) -> None:
     """Insert a batch's new hours into ``load_hourly`` and update those it has newer values for."""
-    deliveries = materialize(_latest_with_source(batch))
-    store.upsert("load_hourly", deliveries, ZONE_HOUR, month_start("ds"), resolve=_latest_with_source)
+    store.upsert("load_hourly", _with_source(latest_deliveries(batch, LOAD)), ZONE_HOUR, month_start("ds"), LATEST)
 
 
 def load_feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None, batches: int = 2) -> DataFrame:
@@ -65,9 +62,7 @@ def load_feed_upsert(spark: SparkSession, data_dir: str, store_dir: str | None =
 def record_deliveries(store: TableStore, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into ``feed_readings``; return the zone-months it touches and all their deliveries."""
     deliveries = materialize(latest_deliveries(batch, LOAD))
-    months = store.upsert(
-        "feed_readings", deliveries, ZONE_HOUR, month_start("ds"), resolve=lambda rows: latest_deliveries(rows, LOAD)
-    )
+    months = store.upsert("feed_readings", deliveries, ZONE_HOUR, month_start("ds"), LATEST)
     touched = broadcast_if_small(deliveries.select("zone_id", month_start("ds").alias("month_start")).distinct())
     stored = store.read("feed_readings", months).withColumn("month_start", month_start("ds"))
     return touched, stored.join(touched, ZONE_MONTH, "left_semi").drop("month_start")
@@ -92,12 +87,12 @@ def refresh_monthly_summary(store: TableStore, records: DataFrame, batch: DataFr
     earliest = touched.agg(F.min("month_start")).first()[0]
     if earliest is None:
         return
+    deliveries = materialize(deliveries)
     affected = records.withColumn("month_start", month_start(record_date())).join(touched, ZONE_MONTH, "left_semi")
     history = to_panel(day_profiles(affected, LOAD, start=earliest), LOAD)
     uncorrected = history.join(broadcast_if_small(deliveries.select(ZONE_HOUR)), ZONE_HOUR, "left_anti")
     current = uncorrected.unionByName(deliveries.select(*LOAD.columns))
-    rows = materialize(_monthly_summary(current, refreshed=True))
-    store.upsert("monthly_summary", rows, ZONE_MONTH, F.year("month_start"))
+    store.upsert("monthly_summary", _monthly_summary(current, refreshed=True), ZONE_MONTH, F.year("month_start"))
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -111,3 +106,14 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str |
     store.ensure("monthly_summary", lambda: cluster_by(summary, F.year("month_start")), F.year("month_start"))
     refresh_monthly_summary(store, records, read_table(spark, data_dir, "load_feed"))
     return store.read("monthly_summary")
+
+
+def feed_as_of_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The previous-day baseline as it could have been issued each midnight, beside its hindsight version.
+
+    One row per zone and hour with its final load ``y``. ``live_forecast`` knows only what had arrived by that
+    day's midnight, so it may be an older day's value or one corrected later. Its distance from
+    ``hindsight_forecast`` is what late deliveries cost.
+    """
+    replayed = previous_day_as_known(read_table(spark, data_dir, "load_feed"), LOAD)
+    return replayed.toDF("zone_id", "ds", "y", "live_forecast", "live_source_ds", "hindsight_forecast")

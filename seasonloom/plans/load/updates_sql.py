@@ -14,3 +14,17 @@ SELECT zone_id, date_trunc('month', ds)::DATE AS month_start, count(*) AS n_read
     max(load) AS peak_load, bool_or(source = 'feed') AS refreshed
 FROM ({LOAD_FEED_UPSERT}) GROUP BY ALL
 """
+
+FEED_AS_OF_FORECASTS = f"""
+WITH {DELIVERED},
+sources AS (
+    SELECT target.zone_id, target.ds, target.load AS y, max(source) AS hindsight,
+        max(source) FILTER (source.received_at <= target.ds::DATE) AS live
+    FROM delivered AS target
+    LEFT JOIN (SELECT DISTINCT zone_id, ds, received_at, load FROM load_feed WHERE isfinite(load)) AS source
+        ON source.zone_id = target.zone_id AND source.ds::TIME = target.ds::TIME AND source.ds < target.ds
+    GROUP BY ALL
+)
+SELECT zone_id, ds, y, live.load AS live_forecast, live.ds AS live_source_ds, hindsight.load AS hindsight_forecast
+FROM sources
+"""

@@ -40,3 +40,14 @@ def describe_store(spark: SparkSession, store_dir: str) -> DataFrame:
 def query_store(spark: SparkSession, store_dir: str, sql: str) -> DataFrame:
     """The result of a Spark SQL query over the tables in a store."""
     return TableStore(spark, store_dir).sql(sql)
+
+
+def compact_store(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Fold the upserts so far into their tables, and describe the store.
+
+    Reading a table slows down as its upserts pile up. Run this now and then, while no other job writes to the store.
+    """
+    store = TableStore(spark, store_dir)
+    for name in store.tables():
+        store.compact(name)
+    return describe_store(spark, store_dir)

@@ -66,7 +66,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a setting of the session for the length of a ``with`` block."""
     before = spark.conf.get(name)
     spark.conf.set(name, value)
     try:
@@ -82,7 +83,7 @@ def stage(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, label)
-    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         df.write.option("parquet.block.size", 32 * 2**20).parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 

@@ -2,8 +2,9 @@
 
 Spark's overwrite mode deletes the old files before the new ones exist. Here every write goes to a
 new folder instead, and a small ``version-N.json``, written last, says which folders now make up the
-table. Nothing is ever deleted; ``superseded`` lists what a retention job may remove. A table takes
-one writer at a time, and a writer that finds that another has finished meanwhile fails.
+table. An upsert writes only its own rows; readers lay those over the older ones until ``compact``
+folds them in. Nothing is ever deleted; ``superseded`` lists what a retention job may remove. A table
+takes one writer at a time, and a writer that finds that another has finished meanwhile fails.
 """
 
 import bisect
@@ -12,12 +13,17 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seasonloom.runtime import broadcast_if_small, scratch_folder
+from seasonloom.functions.columns import quoted
+from seasonloom.runtime import broadcast_if_small, scratch_folder, session_setting
 from seasonloom.sources.files import Folder
 
 _PART = "table_part"
+_VERSION = "table_version"
+# A task writes to so many partitions at once before it resorts to sorting its rows.
+_OPEN_FILES = 8
 
 
 def cluster_by(df: DataFrame, partition_by: Column) -> DataFrame:
@@ -57,16 +63,7 @@ class TableStore:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or only the given partitions; later writes don't change it."""
-        current = self._current(name)
-        schema = StructType.fromJson(current["schema"])
-        paths = [
-            self.folder.path(f"{name}/{folder}")
-            for partition, folder in current["folders"].items()
-            if partitions is None or partition in partitions
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._resolved(name, self._current(name), partitions).drop(_PART, _VERSION)
 
     def sql(self, query: str, **parameters) -> DataFrame:
         """Run Spark SQL with every stored table visible as a temporary view under its name."""
@@ -80,10 +77,10 @@ class TableStore:
             raise FileExistsError(f"Table {name} already exists in {self.folder.root}")
         return self.replace(name, df, partition_by)
 
-    def declare(self, name: str, schema: StructType) -> None:
-        """Create an empty table unless it exists."""
+    def declare(self, name: str, schema: StructType, sink: str | None = None) -> None:
+        """Create a table unless it exists: an empty one, or one that a file sink fills in its subfolder ``sink``."""
         if not self.exists(name):
-            self._publish(name, 1, schema, {})
+            self._publish(name, 1, schema=schema.jsonValue(), folders={"": sink} if sink else {})
 
     def ensure(
         self, name: str, build: Callable[[], DataFrame], partition_by: Column | None = None, stamp: str | None = None
@@ -101,7 +98,8 @@ class TableStore:
     ) -> DataFrame:
         """Make ``df``, which may be derived from the table, its whole content and read it back."""
         version = self.version(name) + 1
-        self._publish(name, version, df.schema, self._write(name, df, partition_by), stamp)
+        folders = self._write(name, df, partition_by)
+        self._publish(name, version, schema=df.schema.jsonValue(), folders=folders, stamp=stamp)
         return self.read(name)
 
     def upsert(
@@ -109,43 +107,71 @@ class TableStore:
         name: str,
         rows: DataFrame,
         keys: Sequence[str],
-        partition_by: Column,
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        partition_by: Column | None = None,
+        newest_by: Sequence[str] = (),
     ) -> list[str]:
         """Let ``rows`` take the place of the stored rows with the same keys; return the touched partitions.
 
-        With ``resolve``, those stored rows and ``rows`` compete, and what it makes of them is kept.
-        Untouched partitions are neither read nor written, and while the keys are few enough to
-        broadcast, the rest of a touched one is copied without a shuffle. ``rows`` are read more
-        than once, so they should be materialized.
+        With ``newest_by``, the row that is greatest in those columns counts, whenever it was written.
+        The cost is that of writing ``rows``: the stored ones are neither read nor copied. Keys must
+        identify one row, hold no null and determine the partition.
         """
         self.declare(name, rows.schema)
-        touched = [row[0] for row in rows.select(partition_by.cast("string")).distinct().collect()]
-        if None in touched:
-            raise ValueError(f"Some rows for table {name} have a null partition")
-        if not touched:
-            return []
-        version, folders = self.version(name) + 1, self._current(name)["folders"]
-        untouched = {partition: folder for partition, folder in folders.items() if partition not in touched}
-
-        def winners(contenders: DataFrame) -> DataFrame:
-            return cluster_by(resolve(contenders) if resolve else rows, partition_by)
-
-        if untouched == folders:
-            merged = winners(rows)
-        else:
-            stored, changed = self.read(name, touched), broadcast_if_small(rows.select(*keys))
-            rivals = stored.join(changed, list(keys), "left_semi")
-            merged = winners(rows.unionByName(rivals)).unionByName(stored.join(changed, list(keys), "left_anti"))
-        self._publish(name, version, merged.schema, untouched | self._write(name, merged, partition_by))
-        return touched
+        version, current = self.version(name) + 1, self._current(name)
+        rows = rows.withColumn(_VERSION, F.lit(version).cast("long"))
+        written = self._write(name, rows if partition_by is None else cluster_by(rows, partition_by), partition_by)
+        if written:
+            update = {"changes": [*current["changes"], written], "keys": list(keys), "newest_by": list(newest_by)}
+            self._publish(name, version, **current | update)
+        return list(written)
+
+    def compact(self, name: str) -> None:
+        """Rewrite the partitions that upserts have changed, so that reading them is a plain scan again."""
+        version, current = self.version(name) + 1, self._current(name)
+        if touched := {partition for change in current["changes"] for partition in change}:
+            rows = self._resolved(name, current, touched).drop(_VERSION)
+            if touched == {""}:
+                written = self._write(name, rows.drop(_PART), None)
+            else:
+                written = self._write(name, rows.hint("rebalance", _PART), F.col(_PART))
+            self._publish(name, version, **current | {"folders": current["folders"] | written, "changes": []})
 
     def superseded(self, name: str) -> list[str]:
         """The data folders that the table no longer uses. Ask only while no job writes to it."""
-        live = {folder.split("/")[0] for folder in self._current(name)["folders"].values()}
-        table = self._table(name)
+        current, table = self._current(name), self._table(name)
+        writes = current["folders"], *current["changes"]
+        live = {folder.split("/")[0] for write in writes for folder in write.values()}
         return [table.path(entry) for entry in table.names() if entry.startswith("data-") and entry not in live]
 
+    def _resolved(self, name: str, current: dict, partitions: Collection[str] | None) -> DataFrame:
+        """While the changed keys are few enough to broadcast, the other rows are not shuffled."""
+
+        def paths(*writes: dict[str, str]) -> list[str]:
+            return [
+                self.folder.path(f"{name}/{folder}")
+                for write in writes
+                for partition, folder in write.items()
+                if partitions is None or partition in ("", *partitions)
+            ]
+
+        stored = self._scan(current, paths(current["folders"]))
+        if not (changed := paths(*current["changes"])):
+            return stored
+        changes, keys = self._scan(current, changed), current["keys"]
+        changed_keys = broadcast_if_small(changes.select(*keys))
+        contenders = changes.unionByName(stored.join(changed_keys, keys, "left_semi"))
+        winner = F.max_by(F.struct(*map(quoted, stored.columns)), F.struct(*current["newest_by"], _VERSION))
+        winners = contenders.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
+        return winners.unionByName(stored.join(changed_keys, keys, "left_anti"))
+
+    def _scan(self, current: dict, paths: Sequence[str]) -> DataFrame:
+        """The rows with their partition and, if an upsert wrote them, its version."""
+        schema = StructType.fromJson(current["schema"]).add(_VERSION, "long")
+        if not paths:
+            return self.spark.createDataFrame([], schema.add(_PART, "string")).limit(0)
+        partition = F.regexp_extract("_metadata.file_path", f"/{_PART}=([^/]*)/[^/]*$", 1)
+        return self.spark.read.schema(schema).parquet(*paths).withColumn(_PART, partition)
+
     def _table(self, name: str) -> Folder:
         return Folder(self.spark, self.folder.path(name))
 
@@ -153,7 +179,7 @@ class TableStore:
         version = self.version(name)
         if not version:
             raise FileNotFoundError(f"No table {name} in {self.folder.root}")
-        return json.loads(self._table(name).read_text(f"version-{version}.json"))
+        return {"stamp": None, "changes": []} | json.loads(self._table(name).read_text(f"version-{version}.json"))
 
     def _write(self, name: str, df: DataFrame, partition_by: Column | None) -> dict[str, str]:
         folder = f"data-{uuid.uuid4().hex}"
@@ -161,12 +187,12 @@ class TableStore:
         if partition_by is None:
             df.write.parquet(path)
             return {"": folder}
-        df.withColumn(_PART, partition_by).write.partitionBy(_PART).parquet(path)
+        with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES):
+            df.withColumn(_PART, partition_by).write.partitionBy(_PART).parquet(path)
         parts = [entry for entry in Folder(self.spark, path).names() if entry.startswith(f"{_PART}=")]
+        if f"{_PART}=__HIVE_DEFAULT_PARTITION__" in parts:
+            raise ValueError(f"Some rows for table {name} have a null partition")
         return {part.removeprefix(f"{_PART}="): f"{folder}/{part}" for part in parts}
 
-    def _publish(
-        self, name: str, version: int, schema: StructType, folders: dict[str, str], stamp: str | None = None
-    ) -> None:
-        content = json.dumps({"schema": schema.jsonValue(), "folders": folders, "stamp": stamp})
-        self._table(name).publish_text(f"version-{version}.json", content)
+    def _publish(self, name: str, version: int, **content: object) -> None:
+        self._table(name).publish_text(f"version-{version}.json", json.dumps(content))

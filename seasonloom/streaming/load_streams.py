@@ -18,7 +18,7 @@ from seasonloom.operators.revisions import latest_deliveries
 from seasonloom.plans.load.ingest import long_load
 from seasonloom.plans.load.study import LOAD
 from seasonloom.plans.load.updates import ZONE_MONTH, record_deliveries
-from seasonloom.runtime import materialize
+from seasonloom.runtime import broadcast_if_small, materialize
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import stream_table
 from seasonloom.streaming.copies import without_copies
@@ -26,10 +26,8 @@ from seasonloom.streaming.runner import append_files, for_each_batch, upsert_agg
 
 LATE_AFTER_HOURS = 24
 
-# Tables without a time to partition by are partitioned by a hash of the zone.
-ZONE_BUCKETS = 16
-
 PEAKS_SCHEMA = "zone_id BIGINT, month_start DATE, peak_load DOUBLE, peak_ds TIMESTAMP_NTZ"
+LAST_DAY_SCHEMA = "zone_id BIGINT, readings ARRAY<STRUCT<ds: TIMESTAMP_NTZ, load: DOUBLE, received_at: TIMESTAMP_NTZ>>"
 FORECAST_SCHEMA = "zone_id BIGINT, step INT, ds TIMESTAMP_NTZ, naive DOUBLE, seasonal_naive DOUBLE"
 
 
@@ -47,7 +45,7 @@ def stream_load_long(
         append_files(rows, store, "arrived_load", every),
         append_files(impossible_records(records), store, "arrived_rejects", every),
     )
-    return spark.read.schema(rows.schema).parquet(store.folder.path("arrived_load"))
+    return store.read("arrived_load")
 
 
 def stream_day_completeness(
@@ -69,12 +67,17 @@ def update_monthly_peaks(store: TableStore, batch: DataFrame) -> None:
     """Apply a batch of deliveries to ``feed_monthly_peaks``.
 
     A correction can lower a peak, so a running maximum will not do. The touched months are
-    recomputed from the stored readings; the peaks then follow from one row per zone and month.
+    recomputed from the stored readings. The peaks of their zones then follow from one row per month,
+    and only those that differ are written.
     """
-    _, readings = record_deliveries(store, batch)
-    store.upsert("feed_month_extremes", materialize(month_extremes(readings, LOAD)), ZONE_MONTH, F.year("month_start"))
-    closed = close_months(store.read("feed_month_extremes"), LOAD)
-    store.replace("feed_monthly_peaks", closed.withColumnsRenamed({"peak": "peak_load", "peak_time": "peak_ds"}))
+    touched, readings = record_deliveries(store, batch)
+    year = F.year("month_start")
+    store.upsert("feed_month_extremes", month_extremes(readings, LOAD), ZONE_MONTH, year)
+    extremes, stored = (
+        store.read(name).join(touched, "zone_id", "left_semi") for name in ("feed_month_extremes", "feed_monthly_peaks")
+    )
+    peaks = close_months(extremes, LOAD).toDF(*stored.columns)
+    store.upsert("feed_monthly_peaks", peaks.subtract(stored), ZONE_MONTH, year)
 
 
 def stream_monthly_peaks(
@@ -99,12 +102,14 @@ def _last_day(deliveries: DataFrame) -> DataFrame:
 
 def update_next_day_forecast(store: TableStore, batch: DataFrame) -> None:
     """Apply a batch of deliveries to ``next_day_forecast``, replacing the forecasts of its zones."""
-    bucket = F.pmod(F.xxhash64("zone_id"), ZONE_BUCKETS)
+    store.declare("last_readings", StructType.fromDDL(LAST_DAY_SCHEMA))
     arrivals = materialize(_last_day(batch))
-    buckets = store.upsert("last_readings", arrivals, ["zone_id"], bucket, resolve=_last_day)
-    readings = store.read("last_readings", buckets).join(arrivals, "zone_id", "left_semi")
+    stored = store.read("last_readings").join(broadcast_if_small(arrivals.select("zone_id")), "zone_id", "left_semi")
+    readings = materialize(_last_day(arrivals.unionByName(stored.select("zone_id", F.inline("readings")))))
+    packed = F.collect_list(F.struct("ds", "load", "received_at")).alias("readings")
+    store.upsert("last_readings", readings.groupBy("zone_id").agg(packed), ["zone_id"])
     forecasts = forecast(readings, LOAD, [naive(), seasonal_naive(24)], 24, HOURLY)
-    store.upsert("next_day_forecast", materialize(forecasts), ["zone_id"], bucket)
+    store.upsert("next_day_forecast", forecasts, ["zone_id", "step"])
 
 
 def stream_next_day_forecast(

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from seasonloom.runtime import scratch_folder
 from seasonloom.sources.store import TableStore
 
 # Without a watermark the state only grows, so it belongs on disk and not in the executors' heaps.
@@ -40,8 +39,11 @@ def _start(writer: DataStreamWriter, store: TableStore, name: str, every: str |
 
 
 def append_files(rows: DataFrame, store: TableStore, name: str, every: str | None = None) -> StreamingQuery:
-    """Append to a Parquet folder in the store. Spark's file sink logs each batch exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", store.folder.path(name)), store, name, every)
+    """Append to a stored table. Spark's file sink logs each batch exactly once, and readers follow that log."""
+    sink = rows.writeStream.format("parquet").option("path", store.folder.path(f"{name}/sink"))
+    query = _start(sink, store, name, every)
+    store.declare(name, rows.schema, sink="sink")
+    return query
 
 
 def for_each_batch(
@@ -69,15 +71,8 @@ def upsert_aggregate(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting the groups that each batch changes."""
-
-    def upsert(_: TableStore, changed: DataFrame) -> None:
-        # A stateful stream's session has adaptive execution off, so the caller's session takes over.
-        staged = scratch_folder(store.spark, f"{name}-changes")
-        changed.write.parquet(staged)
-        store.upsert(name, store.spark.read.schema(changed.schema).parquet(staged), keys, partition_by)
-
     store.declare(name, aggregate.schema)
-    return for_each_batch(aggregate, store, name, upsert, every)
+    return for_each_batch(aggregate, store, name, lambda own, rows: own.upsert(name, rows, keys, partition_by), every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

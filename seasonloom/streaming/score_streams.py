@@ -22,5 +22,5 @@ def stream_forecast_errors(
     store, day = TableStore(spark, store_dir), ["unique_id", "date"]
     hours = stream_table(spark, data_dir, "model_forecasts").withColumn("date", F.col("ds").cast("date"))
     scores = scores_by_method(hours, day, POINT_MODELS, {"n_pairs": pair_count, **POINT_METRICS})
-    wait_for(upsert_aggregate(scores, store, "daily_forecast_errors", day, month_start("date"), every))
+    wait_for(upsert_aggregate(scores, store, "daily_forecast_errors", [*day, "method"], month_start("date"), every))
     return store.read("daily_forecast_errors")

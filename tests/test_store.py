@@ -7,14 +7,16 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seasonloom import runtime
 from seasonloom.plans.load import ingest, patterns, patterns_sql, quality_sql, updates, updates_sql
 from seasonloom.plans.load.study import Study, load_records
-from seasonloom.plans.stored import describe_store, query_store
+from seasonloom.plans.stored import compact_store, describe_store, query_store
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import read_table
-from tests.helpers import assert_same_rows, frame, read_rows, run_sql, stopped_while_writing
+from seasonloom.streaming import load_streams
+from tests.helpers import assert_same_rows, final_plan, frame, read_rows, run_sql, stopped_while_writing
 
 
 @pytest.fixture
@@ -61,23 +63,51 @@ def test_a_stopped_write_leaves_the_table_as_it_was(spark, store):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_upsert_rewrites_only_touched_partitions(spark, store, monkeypatch, broadcast_bytes):
+def test_upserts_count_before_and_after_compaction(spark, store, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    store.create("items", items(spark, (1, 1, "old"), (2, 2, "old"), (2, 3, "old")), F.col("part"))
+    part = F.col("part") if broadcast_bytes else None
+    store.create("items", items(spark, (1, 1, "old"), (2, 2, "old"), (2, 3, "old")), part)
     files = store.read("items", ["1"]).inputFiles()
-    touched = store.upsert("items", items(spark, (2, 3, "new"), (-4, 4, "new")), ["id"], F.col("part"))
-    assert sorted(touched) == ["-4", "2"]
-    assert sorted(store.read("items").collect()) == [(-4, 4, "new"), (1, 1, "old"), (2, 2, "old"), (2, 3, "new")]
-    assert store.read("items", ["1"]).inputFiles() == files
+    touched = store.upsert("items", items(spark, (2, 3, "z"), (-4, 4, "new")), ["id"], part)
+    store.upsert("items", items(spark, (2, 3, "new")), ["id"], part)
+    expected = [(-4, 4, "new"), (1, 1, "old"), (2, 2, "old"), (2, 3, "new")]
+    assert sorted(store.read("items").collect()) == expected
+    compact_store(spark, store.folder.root)
+    assert sorted(store.read("items").collect()) == expected and "Join" not in final_plan(store.read("items"))
+    if broadcast_bytes:
+        assert sorted(touched) == ["-4", "2"] and store.read("items", ["1"]).inputFiles() == files
+        assert len(store.superseded("items")) == 2
+
+
+@pytest.mark.parametrize(
+    ("update", "rows_written"),
+    [(updates.upsert_readings, 1), (load_streams.update_monthly_peaks, 3), (load_streams.update_next_day_forecast, 25)],
+)
+def test_a_correction_writes_nothing_for_the_other_zones(spark, store, update, rows_written):
+    def deliveries(zones: int, load: int):
+        hour = "TIMESTAMP_NTZ '2008-01-02 03:00:00'"
+        return spark.range(zones).selectExpr("id AS zone_id", f"{load}D AS load", f"{hour} AS ds", "ds AS received_at")
+
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in Path(store.folder.root).rglob("*.parquet"))
+
+    store.declare("feed_monthly_peaks", StructType.fromDDL(load_streams.PEAKS_SCHEMA))
+    update(store, deliveries(zones=500, load=1))
+    before = stored_rows()
+    update(store, deliveries(zones=1, load=2))
+    assert stored_rows() - before == rows_written
 
 
 def test_a_writer_that_was_overtaken_fails(spark, store):
-    def overtake(contenders):
+    slow = TableStore(spark, store.folder.root)
+
+    def write_slowly(*arguments):
         store.upsert("items", items(spark, (2, 2, "fast")), ["id"], F.col("part"))
-        return contenders
+        return store._write(*arguments)
 
+    slow._write = write_slowly
     with pytest.raises(FileExistsError):
-        store.upsert("items", items(spark, (1, 1, "slow")), ["id"], F.col("part"), resolve=overtake)
+        slow.upsert("items", items(spark, (1, 1, "slow")), ["id"], F.col("part"))
     assert store.read("items").collect() == [(2, 2, "fast")]
 
 

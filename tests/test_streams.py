@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow.parquet as pq
 import pytest
 
+from seasonloom.plans.stored import query_store
 from seasonloom.streaming import load_streams, load_streams_sql, score_streams, score_streams_sql
 from seasonloom.streaming.copies import thin_out_copies, without_copies
 from tests.helpers import assert_same_rows, frame, read_rows, run_sql, stopped_while_writing
@@ -74,10 +75,13 @@ def test_resent_records_are_ignored_across_restarts(spark, data_sets, tmp_path):
     folders = str(tmp_path), str(tmp_path / "store")
     for _ in arrivals(data_sets["odd"], "load_history", tmp_path):
         load_streams.stream_load_long(spark, *folders)
-    assert spark.read.parquet(f"{tmp_path}/store/arrived_rejects").count() == 14
+    assert query_store(spark, folders[1], "SELECT * FROM arrived_rejects").count() == 14
     pq.write_table(read_rows(data_sets["odd"], "load_history"), tmp_path / "load_history.parquet" / "again.parquet")
     expected = run_sql(data_sets["odd"], load_streams_sql.STREAM_LOAD_LONG)
     assert_same_rows(load_streams.stream_load_long(spark, *folders), expected)
+    # A file that a stopped batch left behind is not in the sink's log.
+    pq.write_table(expected, tmp_path / "store" / "arrived_load" / "sink" / "stray.parquet")
+    assert_same_rows(query_store(spark, folders[1], "SELECT * FROM arrived_load"), expected)
 
 
 def test_endless_copies_are_thinned_out_before_the_shuffle(spark):
