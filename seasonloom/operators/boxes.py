@@ -1,5 +1,6 @@
 """The in-task arithmetic of ``operators.neighbours``: cutting space into boxes and searching them."""
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,37 @@ class BoxTree:
         return point, node
 
 
+class Regions:
+    """A ``BoxTree`` along the principal axes of a sample, which keep distances and suit correlated features."""
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        centred = sample - sample.mean(axis=0)
+        self.axes = np.linalg.eigh(centred.T @ centred)[1]
+        self.tree = BoxTree(self.turn(sample), depth)
+        self.lows = self.highs = None
+
+    def turn(self, points: np.ndarray) -> np.ndarray:
+        """Summed axis by axis, so a point lands in the very same place in every batch."""
+        return sum(points[:, [axis]] * row for axis, row in enumerate(self.axes))
+
+    def enclosing(self, homes: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> "Regions":
+        """These regions, each shrunk to the box that its residents span. Those not listed are empty."""
+        shrunk, shape = copy.copy(self), (2**self.tree.depth, len(self.axes))
+        shrunk.lows, shrunk.highs = np.full(shape, np.nan), np.full(shape, np.nan)
+        shrunk.lows[homes - shape[0]], shrunk.highs[homes - shape[0]] = lows, highs
+        return shrunk
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """After ``enclosing``: pairs of a point's index and a region whose box lies within its radius."""
+        turned = self.turn(points)
+        radius = radius * (1 + 1e-9) + 1e-12 * np.abs(points).sum(axis=1)
+        point, region = self.tree.within(turned, radius)
+        box = region - len(self.lows)
+        gaps = np.maximum(np.maximum(self.lows[box] - turned[point], turned[point] - self.highs[box]), 0)
+        near = (gaps**2).sum(axis=1) <= radius[point] ** 2
+        return point[near], region[near]
+
+
 def _members(labels: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(labels, kind="stable")
     names, starts = np.unique(labels[order], return_index=True)

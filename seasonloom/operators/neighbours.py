@@ -6,37 +6,54 @@ distance. Inside a task the same two steps run again over small boxes.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonloom.operators.boxes import BOX_POINTS, BoxIndex, BoxTree
-from seasonloom.runtime import materialize, spread_by
+from seasonloom.operators.boxes import BOX_POINTS, BoxIndex, Regions
+from seasonloom.runtime import join_skewed, materialize, spread_by
 
-# The points that one task searches among; its visitors are a few times as many.
+# The points that one task searches among, and about the most visitors that it takes.
 REGION_POINTS = 50_000
+# Even a small table is cut into so many regions, to keep several cores busy.
+_MIN_REGIONS = 8
 _SAMPLE_PER_REGION = 32
-# Holds the sample to 2 million vectors and the tree sent to tasks to 1 MB. Beyond it regions grow instead.
+# Holds the sample to 2 million vectors and the regions to 65,536. Beyond it regions grow instead.
 _MAX_DEPTH = 16
+_PLANNED_AT_ONCE = 4096
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
 def _vectors(table: pa.Table) -> np.ndarray:
-    return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+    return _matrix(table["vector"].combine_chunks())
+
 
+def _place_in_regions(points: DataFrame, count: int, region_points: int) -> tuple[DataFrame, Regions]:
+    """Add each point's ``home`` region. The borders come from a sample, as in a range partitioning.
+
+    Their number and the sample follow from the data alone, so neither cores nor file layout change them.
+    """
+    wanted = max(math.ceil(count / region_points), min(_MIN_REGIONS, count // BOX_POINTS), 1)
+    depth = min((wanted - 1).bit_length(), _MAX_DEPTH)
+    drawn = F.pmod(F.xxhash64("id"), F.lit(count)) < _SAMPLE_PER_REGION * max(2**depth, _MIN_REGIONS)
+    regions = Regions(_vectors(points.where(drawn).select("id", "vector").toArrow().sort_by("id")), depth)
 
-def _region_tree(points: DataFrame, region_points: int) -> BoxTree:
-    """Choose the regions' borders from a sample, as a range partitioning does. They affect only the speed."""
-    count = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    regions = max(math.ceil(count / region_points), min(cores, count // BOX_POINTS), 1)
-    depth = min((regions - 1).bit_length(), _MAX_DEPTH)
-    if depth:
-        sample = points.select("vector").sample(min(1.0, _SAMPLE_PER_REGION * 2**depth / count), seed=0).toArrow()
-        if len(sample):
-            return BoxTree(_vectors(sample), depth)
-    return BoxTree(np.zeros((0, 0)), 0)
+    @F.arrow_udf("home BIGINT, turned ARRAY<DOUBLE>")
+    def locate(vectors: pa.Array) -> pa.Array:
+        turned = regions.turn(_matrix(vectors))
+        rows = pa.ListArray.from_arrays(np.arange(len(turned) + 1) * turned.shape[1], turned.ravel())
+        return pa.StructArray.from_arrays([pa.array(regions.tree.home(turned)), rows], ["home", "turned"])
+
+    placed = materialize(points.select("id", "vector", locate("vector").alias("at")).select("id", "vector", "at.*"))
+    corners = [F.array(*(end(F.get("turned", axis)) for axis in range(len(regions.axes)))) for end in (F.min, F.max)]
+    homes, lows, highs = (part.combine_chunks() for part in placed.groupBy("home").agg(*corners).toArrow().columns)
+    return placed.drop("turned"), regions.enclosing(homes.to_numpy(), _matrix(lows), _matrix(highs))
 
 
 def _rank_copies(points: DataFrame, k: int) -> DataFrame:
@@ -53,50 +70,67 @@ def _with_later_copies(results: DataFrame, points: DataFrame, ranked: DataFrame,
     last_kept = ranked.where(F.col("copy") == k + 1).select("id", "vector")
     if last_kept.isEmpty():
         return results
-    later = points.withColumnRenamed("id", "later_id").join(last_kept.join(results, "id"), "vector")
+    copies = points.groupBy("vector").agg(F.count("*").alias("copies"))
+    shared = materialize(last_kept.join(results, "id").join(copies, "vector"))
+    later = join_skewed(points.withColumnRenamed("id", "later_id"), shared, ["vector"], "copies")
     return results.unionByName(later.where("later_id > id").withColumn("id", F.col("later_id")).select(results.columns))
 
 
-def _plan_visits(points: DataFrame, regions: BoxTree, k: int, reach: float) -> DataFrame:
+def _plan_visits(placed: DataFrame, regions: Regions, k: int, reach: float) -> DataFrame:
     """One row per point and region that it must visit, with the ``radius`` that its home region gave it."""
 
-    @F.arrow_udf("long")
-    def home_region(vectors: pa.Array) -> pa.Array:
-        return pa.array(regions.home(vectors.flatten().to_numpy().reshape(len(vectors), -1)))
-
-    def plan(residents: pa.Table) -> pa.Table:
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        residents = pa.Table.from_batches(batches).select(["id", "vector"])
         vectors, radius = _vectors(residents), np.full(len(residents), np.inf)
         if len(residents) > k:
             # Each point finds itself too, hence one more than k.
             _, _, distance = BoxIndex(vectors, k + 1).nearest(vectors, radius)
             radius = distance[k :: k + 1]
-        point, region = regions.within(vectors, radius * reach)
-        return residents.take(point).append_column("region", [region]).append_column("radius", [radius[point]])
+        for first in range(0, len(residents), _PLANNED_AT_ONCE):
+            chunk = slice(first, first + _PLANNED_AT_ONCE)
+            point, region = regions.within(vectors[chunk], radius[chunk] * reach)
+            visits = residents.take(first + point).append_column("region", [region])
+            yield from visits.append_column("radius", [radius[first + point]]).to_batches()
+
+    schema = f"id {dict(placed.dtypes)['id']}, vector ARRAY<DOUBLE>, region BIGINT, radius DOUBLE"
+    return materialize(spread_by(placed, "home").groupBy("home").applyInArrow(plan, schema))
+
 
-    placed = points.select("id", "vector", home_region("vector").alias("home"))
-    schema = f"id {dict(points.dtypes)['id']}, vector ARRAY<DOUBLE>, home BIGINT, region BIGINT, radius DOUBLE"
-    return spread_by(placed, "home").groupBy("home").applyInArrow(plan, schema)
+def _in_lanes(placed: DataFrame, visits: DataFrame, lane_visits: int) -> DataFrame:
+    """Split each region's visits into lanes of bounded size, each with a copy of the residents (no ``radius``)."""
+    # One short row per region, and ``_MAX_DEPTH`` bounds the regions.
+    lanes = F.broadcast(visits.groupBy("region").agg(F.ceil(F.count("*") / lane_visits).alias("lanes")))
+    visitors = visits.join(lanes, "region").withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
+    residents = placed.withColumnRenamed("home", "region").join(lanes, "region")
+    copies = residents.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    return visitors.unionByName(copies, allowMissingColumns=True).drop("lanes")
 
 
-def _answer_visits(visits: DataFrame, k: int) -> DataFrame:
+def _answer_visits(lanes: DataFrame, k: int) -> DataFrame:
     """For each visit, the nearest residents of the region that lie within the visitor's radius."""
 
-    def answer(visitors: pa.Table) -> pa.Table:
-        visitors = visitors.sort_by("id")
-        ids, vectors = visitors["id"], _vectors(visitors)
-        residents = np.flatnonzero(visitors["home"].to_numpy() == visitors["region"].to_numpy())
-        visitor, found, distance = BoxIndex(vectors[residents], k + 1).nearest(vectors, visitors["radius"].to_numpy())
-        pairs = pa.table({"id": ids.take(visitor), "neighbour_id": ids.take(residents[found]), "distance": distance})
-        return pairs.filter(visitor != residents[found])
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lane = pa.Table.from_batches(batches).sort_by("id")
+        visitors, residents = lane.filter(lane["radius"].is_valid()), lane.filter(lane["radius"].is_null())
+        if len(visitors):
+            index = BoxIndex(_vectors(residents), k + 1)
+            visitor, found, distance = index.nearest(_vectors(visitors), visitors["radius"].to_numpy())
+            ids = {"id": visitors["id"].take(visitor), "neighbour_id": residents["id"].take(found)}
+            yield from pa.table(ids | {"distance": distance}).to_batches()
 
-    schema = "id {0}, neighbour_id {0}, distance DOUBLE".format(dict(visits.dtypes)["id"])
-    return spread_by(visits, "region").groupBy("region").applyInArrow(answer, schema)
+    schema = "id {0}, neighbour_id {0}, distance DOUBLE".format(dict(lanes.dtypes)["id"])
+    pairs = spread_by(lanes, "region", "lane").groupBy("region", "lane").applyInArrow(answer, schema)
+    return pairs.where("id != neighbour_id")
 
 
 def _neighbour_edges(points: DataFrame, k: int, reach: float, region_points: int) -> DataFrame:
-    candidates = _answer_visits(_plan_visits(points, _region_tree(points, region_points), k, reach), k)
+    if not (count := points.count()):
+        return points.selectExpr("id", "1 AS rank", "id AS neighbour_id", "0D AS distance")
+    placed, regions = _place_in_regions(points, count, region_points)
+    candidates = _answer_visits(_in_lanes(placed, _plan_visits(placed, regions, k, reach), region_points), k)
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
-    return candidates.select("id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
+    ranked = candidates.select("id", rank.alias("rank"), "neighbour_id", "distance")
+    return materialize(ranked.where(F.col("rank") <= k))
 
 
 def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, region_points: int = REGION_POINTS) -> DataFrame:
@@ -117,7 +151,7 @@ def local_outlier_factor(points: DataFrame, k: int = 20, region_points: int = RE
     for a point that is alone.
     """
     ranked = _rank_copies(points, k)
-    edges = materialize(_neighbour_edges(ranked, k, 1.0, region_points))
+    edges = _neighbour_edges(ranked, k, 1.0, region_points)
 
     def with_neighbours(values: DataFrame, name: str) -> DataFrame:
         theirs = values.select(F.col("id").alias("neighbour_id"), F.col(name).alias("theirs"))
@@ -129,4 +163,5 @@ def local_outlier_factor(points: DataFrame, k: int = 20, region_points: int = RE
     )
     around = with_neighbours(densities, "density").groupBy("id").agg(F.avg("theirs").alias("around"))
     factors = densities.join(around.hint("merge"), "id").selectExpr("id", "k_distance", "around / density AS lof")
-    return _with_later_copies(ranked.select("id").join(factors.hint("merge"), "id", "left"), points, ranked, k)
+    results = materialize(ranked.select("id").join(factors.hint("merge"), "id", "left"))
+    return _with_later_copies(results, points, ranked, k)

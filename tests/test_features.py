@@ -1,18 +1,22 @@
 """Series features, and the comparisons made in their space, against NumPy."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from seasonloom import Panel
+from seasonloom.operators import neighbours
 from seasonloom.operators.embedding import FeatureSpace
 from seasonloom.operators.features import Feature, series_features
 from seasonloom.operators.neighbours import local_outlier_factor, nearest_neighbours
 from seasonloom.plans.tourism import features as tourism_features
 from seasonloom.plans.tourism.features_sql import FEATURE_SCALING
+from seasonloom.runtime import session_setting
 from seasonloom.sources.store import TableStore
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, panel_of, run_sql, series_values, to_pandas
+from tests.helpers import assert_same_rows, final_plan, frame, panel_of, run_sql, series_values, to_pandas
 
 
 def decomposed_series(data_dir):
@@ -157,6 +161,30 @@ def test_a_shorter_reach_misses_few_neighbours(spark):
     assert np.mean(found.distance.values.reshape(-1, 10) <= tenth) >= 0.95
 
 
+def test_an_approximate_search_does_not_depend_on_cores_or_layout(spark, monkeypatch):
+    points = as_points(spark, point_clouds()["scattered"])
+    usual = nearest_neighbours(points, 10, reach=0.3)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    assert_same_rows(nearest_neighbours(points.repartition(5), 10, reach=0.3), usual, rtol=0, atol=0)
+
+
+def test_a_vector_with_a_third_of_the_series_is_not_shuffled_to_one_task(spark):
+    scattered = point_clouds()["scattered"]
+    points = np.vstack([scattered, np.tile(scattered[0], (750, 1))])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        factors = local_outlier_factor(as_points(spark, points), 7)
+        plan = final_plan(factors)
+        assert re.search("BroadcastHashJoin.*vector", plan) and "Exchange hashpartitioning" not in plan
+        np.testing.assert_allclose(to_pandas(factors, "id").lof, brute_force.local_outlier_factor(points, 7)[1])
+
+
+def test_a_region_with_many_visitors_is_searched_in_many_lanes(spark):
+    placed = spark.range(10).selectExpr("id", "array(0D) AS vector", "1L AS home")
+    visits = spark.range(5000).selectExpr("id", "array(0D) AS vector", "1L AS region", "1D AS radius")
+    sizes = [row["count"] for row in neighbours._in_lanes(placed, visits, 100).groupBy("lane").count().collect()]
+    assert sum(sizes) == 5000 + 50 * 10 and max(sizes) < 160
+
+
 def test_a_lone_point_has_no_outlier_factor(spark):
     assert local_outlier_factor(as_points(spark, np.ones((1, 3)))).collect() == [(0, None, None)]
 
