@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from seasonloom.jobs import all_jobs
 from seasonloom.runtime import get_session
 from seasonloom.sources.csv_files import write_csv
+from seasonloom.sources.tables import DataFolder
 
 
 def named_season(text: str) -> tuple[str, int]:
@@ -21,11 +22,15 @@ _READERS = {
     str: {},
     str | None: {},
     bool: {"action": argparse.BooleanOptionalAction},
+    bool | None: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
     float: {"type": float},
     dt.date: {"type": dt.date.fromisoformat, "metavar": "YYYY-MM-DD"},
     tuple[str, ...]: {"nargs": "+"},
+    tuple[str, ...] | None: {"nargs": "+"},
     tuple[int, ...]: {"type": int, "nargs": "+"},
+    tuple[int, ...] | None: {"type": int, "nargs": "+"},
+    tuple[float, ...]: {"type": float, "nargs": "+"},
     tuple[tuple[str, int], ...]: {"type": named_season, "nargs": "+", "metavar": "NAME=LENGTH"},
 }
 
@@ -34,22 +39,29 @@ _HELP = {
     "csv_dir": "a CSV file with a header, or a folder of them",
     "store_dir": "the folder of stored tables; if optional and left out, a new one under spark.checkpoint.dir",
     "every": 'keep running at this interval, such as "5 minutes", instead of ending with the backlog',
-    "multiline": "whether texts may hold line breaks; if not, large files are split over tasks",
+    "multiline": "whether CSV texts may hold line breaks; if not, large files are split over tasks",
     "start": "the first date that counts",
     "end": "the first date that no longer counts",
     "cutoff": "the first date of the holdout",
     "horizon": "how many steps to forecast",
     "seasons": "each baseline's name and season length",
+    "zones": "the zones to read, instead of all",
+    "sheets": "the names of the sheets to read",
 }
 
+# Besides the streams, these jobs carry on from what an earlier run stored, which a new folder would hide.
+_RESUMING_JOBS = ("csv_to_scores", "set_up_raw_store", "load_feed_upsert", "monthly_summary_refresh")
+
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     """One option per parameter; a dataclass of settings gives one per field."""
-    for name, parameter in inspect.signature(function).parameters.items():
+    parameters = inspect.signature(function).parameters
+    resumes = "every" in parameters or function.__name__ in _RESUMING_JOBS
+    for name, parameter in parameters.items():
         if dataclasses.is_dataclass(parameter.annotation):
             _add_options(parser, parameter.annotation)
         elif parameter.annotation in _READERS:
-            required = parameter.default is parameter.empty
+            required = parameter.default is parameter.empty or (resumes and name == "store_dir")
             default = "" if required or parameter.default is None else f" (default: {parameter.default})"
             parser.add_argument(
                 f"--{name.replace('_', '-')}",
@@ -80,6 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         _add_options(command, job)
+        if "data_dir" in inspect.signature(job).parameters:
+            command.add_argument("--series", nargs="+", help="the zones or other series to read, instead of all")
+            command.add_argument("--multiline", help=_HELP["multiline"], **_READERS[bool])
         command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
         command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         command.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
@@ -89,6 +104,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     spark = get_session(options.job.__name__, options.local_cores)
+    if "data_dir" in options:
+        options.data_dir = DataFolder(options.data_dir, options.series, options.multiline)
     result = options.job(spark, **_arguments(options.job, options))
     if options.output is None:
         result.show()

@@ -24,7 +24,7 @@ def _dated_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_economy_csv(
-    spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """The rows in ``csv_dir`` with their full or partial dates parsed; the rest go to ``economy_rejects``.
 

@@ -16,7 +16,7 @@ from seasonloom.sources.tables import RAW_TABLES, table_schema
 
 
 def ingest_load_csv(
-    spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool = True
+    spark: SparkSession, csv_dir: str, store_dir: str | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Store the day records in ``csv_dir`` as the new table ``load``, cells still as text, and query it.
 
@@ -28,7 +28,7 @@ def ingest_load_csv(
     return store.sql("SELECT * FROM load")
 
 
-def ensure_raw_table(store: TableStore, source: str, csv_dir: str, multiline: bool = True) -> DataFrame:
+def ensure_raw_table(store: TableStore, source: str, csv_dir: str, multiline: bool | None = None) -> DataFrame:
     """The stored copy of the input table ``source``, created from CSV files unless it exists."""
     schema = table_schema(source)
     return store.ensure(RAW_TABLES[source], lambda: read_csv(store.spark, csv_dir, schema, multiline=multiline))
@@ -39,7 +39,7 @@ def set_up_raw_store(
     load_csv_dir: str,
     temperature_csv_dir: str,
     store_dir: str | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Create whichever of the tables ``load`` and ``temperature`` is missing, and describe both.
 
@@ -61,12 +61,12 @@ def load_long_build(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Replace the table ``load_long`` with the hourly rows; impossible dates go to ``load_rejects``.
 
     One row ``(zone_id, load, ds)`` per cell that holds a number, NaN and infinities included. Resent
-    records stay, so an hour can come several times.
+    records stay, so an hour can come several times. The table is partitioned by year.
     """
     store = TableStore(spark, store_dir)
     records = load_records(spark, data_dir)
     store.replace("load_rejects", impossible_records(records))
-    return store.replace("load_long", long_load(records))
+    return store.replace("load_long", long_load(records), F.year("ds"))
 
 
 def load_train_test_split(

@@ -1,6 +1,7 @@
 """What all load jobs share: column roles, the study period and the clean readings."""
 
 import datetime as dt
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,15 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from seasonloom.operators.forecasting import Model, seasonal_naive
 from seasonloom.operators.profiles import day_profiles
 from seasonloom.panel import Panel
-from seasonloom.sources.tables import read_table
+from seasonloom.sources.tables import choose_series, read_table
 
 LOAD = Panel(("zone_id",), "ds", "load")
 
 # The hours of a day, a week and a year.
 CYCLES = (24, 168, 8760)
 
-# The baselines and their seasons in readings. The yearly one has always been run with 8070 rather
-# than 8760, and stays so to keep scores comparable.
+# The baselines and their seasons in readings. The yearly default of 8070 is not a whole number of
+# days, so it shifts the time of day; pass 8760 for a calendar year.
 BASELINE_SEASONS = (("naive", 1), ("24hour_naive", 24), ("week_naive", 168), ("year_naive", 8070))
 
 
@@ -62,8 +63,8 @@ class Study(Split):
 STUDY = Study()
 
 
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "load_history")
+def load_records(spark: SparkSession, data_dir: str, zones: Collection[int] | None = None) -> DataFrame:
+    return choose_series(read_table(spark, data_dir, "load_history"), "load_history", zones)
 
 
 def load_profiles(

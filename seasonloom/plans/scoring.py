@@ -1,6 +1,7 @@
 """Jobs that score the forecasts of outside models."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,30 @@ from seasonloom.operators import evaluation
 from seasonloom.sources.tables import read_table
 
 POINT_MODELS = ("model_a", "model_b", "model_c")
-QUANTILE_MODELS = {"q10": 0.1, "q50": 0.5, "q90": 0.9}
+
+
+@dataclass(frozen=True)
+class PointColumns:
+    """The columns that identify a series, and those that hold the actual and each model's forecast."""
+
+    keys: tuple[str, ...] = ("unique_id",)
+    actual: str = "y"
+    models: tuple[str, ...] = POINT_MODELS
+
+
+@dataclass(frozen=True)
+class QuantileColumns(PointColumns):
+    """The same for forecasts of quantiles, with the quantile that each of the ``models`` aims at."""
+
+    models: tuple[str, ...] = ("q10", "q50", "q90")
+    quantiles: tuple[float, ...] = (0.1, 0.5, 0.9)
+
+    @property
+    def by_model(self) -> dict[str, float]:
+        return dict(zip(self.models, self.quantiles, strict=True))
+
+
+POINTS, QUANTILES = PointColumns(), QuantileColumns()
 
 
 def bias(actual: Column, forecast: Column) -> Column:
@@ -34,53 +58,52 @@ def _scored_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_forecasts")
 
 
-def forecast_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_metrics(spark: SparkSession, data_dir: str, columns: PointColumns = POINTS) -> DataFrame:
     """MAE, MAPE and RMSE per series, with one column per model.
 
     A model is scored on the rows where both its forecast and the actual are finite. MAPE is a fraction
     and skips zero actuals.
     """
-    return evaluation.scores_by_metric(_scored_hours(spark, data_dir), ["unique_id"], POINT_MODELS)
+    hours = _scored_hours(spark, data_dir)
+    return evaluation.scores_by_metric(hours, columns.keys, columns.models, actual=columns.actual)
 
 
-def forecast_mape_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_mape_percent(spark: SparkSession, data_dir: str, columns: PointColumns = POINTS) -> DataFrame:
     """Each model's mean absolute percentage error per series, in percent.
 
     Zero actuals are skipped, and negative ones count by their size.
     """
     hours = _scored_hours(spark, data_dir)
-    return evaluation.scores_by_metric(hours, ["unique_id"], POINT_MODELS, {"mape": mape_percent}).drop("metric")
+    scores = evaluation.scores_by_metric(hours, columns.keys, columns.models, {"mape": mape_percent}, columns.actual)
+    return scores.drop("metric")
 
 
 def forecast_custom_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    metrics: Mapping[str, Metric] = CUSTOM_METRICS,
-    keys: tuple[str, ...] = ("unique_id",),
-    actual: str = "y",
-    models: tuple[str, ...] = POINT_MODELS,
+    spark: SparkSession, data_dir: str, metrics: Mapping[str, Metric] = CUSTOM_METRICS, columns: PointColumns = POINTS
 ) -> DataFrame:
     """One row per series and model, with a column for each of the caller's own metrics.
 
     See ``functions.metrics`` for how to write one. The defaults are bias, the largest error and the
     symmetric relative error.
     """
-    return evaluation.scores_by_method(_scored_hours(spark, data_dir), keys, models, metrics, actual)
+    hours = _scored_hours(spark, data_dir)
+    return evaluation.scores_by_method(hours, columns.keys, columns.models, metrics, columns.actual)
 
 
-def forecast_quantile_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_quantile_score(spark: SparkSession, data_dir: str, columns: QuantileColumns = QUANTILES) -> DataFrame:
     """Twice the pinball loss per series and forecast quantile.
 
     Doubling makes the median's ``score`` equal its mean absolute error. Crossed quantiles are scored as
     they are.
     """
-    return evaluation.quantile_scores(_scored_hours(spark, data_dir), ["unique_id"], QUANTILE_MODELS)
+    return evaluation.quantile_scores(_scored_hours(spark, data_dir), columns.keys, columns.by_model, columns.actual)
 
 
-def forecast_multi_quantile_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_multi_quantile_loss(spark: SparkSession, data_dir: str, columns: QuantileColumns = QUANTILES) -> DataFrame:
     """The pinball loss over all quantiles per series, and how often the outer band held the actual.
 
     Only the ``n_rows`` with the actual and all quantiles finite count. Honest 10 and 90 percent
     quantiles give a ``coverage`` near 0.8.
     """
-    return evaluation.multi_quantile_loss(_scored_hours(spark, data_dir), ["unique_id"], QUANTILE_MODELS)
+    hours = _scored_hours(spark, data_dir)
+    return evaluation.multi_quantile_loss(hours, columns.keys, columns.by_model, columns.actual)

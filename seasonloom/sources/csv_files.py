@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 from seasonloom.functions.calendar import parse_date, parse_time
 from seasonloom.functions.columns import quoted
+from seasonloom.runtime import spread_over_cores
 
 DIALECT = {
     "header": "true",
@@ -22,7 +23,7 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     parse_dates: Sequence[str] = (),
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read a file or folder of CSV files; without a ``schema`` an extra pass infers one.
 
@@ -31,9 +32,11 @@ def read_csv(
     where unreadable. An empty field is null, except in text columns that the schema declares not
     null. An absent column, an unreadable number or a file with another header fails the read.
 
-    Pass ``multiline=False`` if no text holds a line break: Spark can then split large files.
+    Spark cannot split a file in which a quoted text may hold a line break, so the rows of a few such
+    files are dealt out to all cores after the scan. By default a file is split if the schema shows that it
+    has no text column. Pass ``multiline=False`` to vouch for the others.
     """
-    reader = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(**DIALECT, multiLine=multiline is not False, mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path, inferSchema=schema is None).schema
     schema = schema or header
     present = {name.lower() for name in header.names}
@@ -50,7 +53,11 @@ def read_csv(
             return parse_time(value)
         return F.coalesce(value, F.lit("")) if field.dataType == StringType() and not field.nullable else value
 
-    return reader.csv(path, schema=in_files).select(*(column(field).alias(field.name) for field in schema))
+    if multiline is None:
+        multiline = bool(present - {field.name.lower() for field in schema if field.dataType != StringType()})
+    scan = reader.csv(path, schema=in_files, multiLine=multiline)
+    rows = spread_over_cores(scan) if multiline else scan
+    return rows.select(*(column(field).alias(field.name) for field in schema))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

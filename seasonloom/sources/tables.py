@@ -1,6 +1,9 @@
 """The input tables, their schemas and where they lie in a data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonloom.sources.csv_files import read_csv
@@ -43,6 +46,44 @@ SCHEMAS = {
 RAW_TABLES = {"load_history": "load", "temperature_history": "temperature"}
 
 
+# The column by which the series of a table are chosen. Weather stations serve all zones, so they have none.
+SERIES_COLUMNS = {
+    "load_history": "zone_id",
+    "load_feed": "zone_id",
+    "model_forecasts": "unique_id",
+    "economy_years": "unique_id",
+    "employment_months": "unique_id",
+    "production_quarters": "producer_id",
+    "tourism_quarters": "unique_id",
+    "route_weeks": "airports",
+    "prescription_months": "atc2",
+}
+
+
+class DataFolder(str):
+    """The path of a data folder with options for reading it. Any job takes one as its ``data_dir``.
+
+    ``series`` lists the zones or other ids to read, instead of all. For ``multiline``, see ``read_csv``.
+    """
+
+    def __new__(cls, path: str, series: Collection[object] | None = None, multiline: bool | None = None):
+        folder = super().__new__(cls, path)
+        folder.series, folder.multiline = series, multiline
+        return folder
+
+    @classmethod
+    def of(cls, data_dir: str) -> "DataFolder":
+        return data_dir if isinstance(data_dir, cls) else cls(data_dir)
+
+
+def choose_series(rows: DataFrame, name: str, series: Collection[object] | None) -> DataFrame:
+    """The rows of the listed series of an input table, or all without a list. The filter reaches the files."""
+    if series is None or name not in SERIES_COLUMNS:
+        return rows
+    key = rows.schema[SERIES_COLUMNS[name]]
+    return rows.where(F.col(key.name).isin([F.lit(value).cast(key.dataType) for value in series]))
+
+
 def table_schema(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
@@ -51,20 +92,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table in the first form that ``data_dir`` has it in.
 
     The forms are ``<name>.parquet``, ``<name>.csv`` with a header (each a file or a folder of files)
-    and, if the folder is a store, the raw table that was ingested into it.
+    and, if the folder is a store, the raw table that was ingested into it. A table that this module has
+    no schema for gets that of its files.
     """
-    folder = Folder(spark, data_dir)
+    folder, options = Folder(spark, data_dir), DataFolder.of(data_dir)
+    schema = table_schema(name) if name in SCHEMAS else None
     if folder.exists(f"{name}.parquet"):
-        return spark.read.schema(SCHEMAS[name]).parquet(folder.path(f"{name}.parquet"))
-    if folder.exists(f"{name}.csv"):
-        return read_csv(spark, folder.path(f"{name}.csv"), table_schema(name))
-    if name in RAW_TABLES and folder.exists(RAW_TABLES[name]):
-        return TableStore(spark, data_dir).read(RAW_TABLES[name])
-    raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv in {data_dir}")
+        rows = spark.read.load(folder.path(f"{name}.parquet"), "parquet", schema)
+    elif folder.exists(f"{name}.csv"):
+        rows = read_csv(spark, folder.path(f"{name}.csv"), schema, multiline=options.multiline)
+    elif name in RAW_TABLES and folder.exists(RAW_TABLES[name]):
+        rows = TableStore(spark, data_dir).read(RAW_TABLES[name])
+    else:
+        raise FileNotFoundError(f"Neither {name}.parquet nor {name}.csv in {data_dir}")
+    return choose_series(rows, name, options.series)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow ``<name>.parquet`` in ``data_dir`` as a stream of arriving files."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", MAX_BYTES_PER_TRIGGER)
     # The file source wants a folder or a pattern; as a pattern, the name may also be one file.
-    return reader.parquet(Folder(spark, data_dir).path(f"{{{name}.parquet}}"))
+    rows = reader.parquet(Folder(spark, data_dir).path(f"{{{name}.parquet}}"))
+    return choose_series(rows, name, DataFolder.of(data_dir).series)

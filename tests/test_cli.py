@@ -19,7 +19,14 @@ def test_the_help_lists_every_job():
 
 
 @pytest.mark.parametrize(
-    "arguments", [["load_mstl"], ["load_mstl", "--data-dir", "x", "--cutoff", "soon"], ["nothing"]]
+    "arguments",
+    [
+        ["load_mstl"],
+        ["load_mstl", "--data-dir", "x", "--cutoff", "soon"],
+        ["stream_load_long", "--data-dir", "x", "--every", "1 hour"],
+        ["csv_to_scores", "--csv-dir", "x"],
+        ["nothing"],
+    ],
 )
 def test_bad_arguments_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
@@ -33,6 +40,12 @@ def test_options_make_up_the_study(spark, data_sets, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), baseline_backtest(spark, data_sets["odd"], study))
 
 
+def test_series_can_be_chosen(spark, data_sets, tmp_path):
+    options = f"--series 1 2 --output {tmp_path}/peaks".split()
+    main(["load_monthly_peaks", "--data-dir", data_sets["small"], *options])
+    assert {row.zone_id for row in spark.read.parquet(f"{tmp_path}/peaks").collect()} == {1, 2}
+
+
 def test_columns_can_be_named(spark, data_sets, tmp_path):
     options = f"--actual q50 --models q10 q50 --output {tmp_path}/scores".split()
     main(["forecast_custom_metrics", "--data-dir", data_sets["small"], *options])

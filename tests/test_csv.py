@@ -11,10 +11,11 @@ from seasonloom.operators.profiles import day_profiles, to_panel
 from seasonloom.plans import economy, economy_sql
 from seasonloom.plans.load import baselines, baselines_sql, ingest, ingest_sql
 from seasonloom.plans.load.study import LOAD, STUDY
+from seasonloom.runtime import session_setting
 from seasonloom.sources.csv_files import read_csv, write_csv
 from seasonloom.sources.store import TableStore
-from seasonloom.sources.tables import HOUR_COLUMNS, SCHEMAS, read_table, table_schema
-from tests.helpers import assert_same_rows, frame, read_rows, run_sql, stopped_while_writing
+from seasonloom.sources.tables import HOUR_COLUMNS, SCHEMAS, DataFolder, read_table, table_schema
+from tests.helpers import assert_same_rows, final_plan, frame, read_rows, run_sql, stopped_while_writing
 
 TEXT_TABLES = [name for name, schema in SCHEMAS.items() if "BINARY" not in schema]
 
@@ -47,6 +48,23 @@ def test_a_job_reads_csv_files_where_there_is_no_parquet(spark, data_sets, csv_d
     assert_same_rows(economy.gdp_per_capita(spark, csv_dir), run_sql(data_sets["odd"], economy_sql.GDP_PER_CAPITA))
 
 
+@pytest.mark.parametrize(
+    ("table", "key", "multiline", "shuffled"),
+    [
+        ("production_quarters", "7", None, False),
+        ("employment_months", "a", False, False),
+        ("employment_months", '"a\nb"', None, True),
+    ],
+)
+def test_one_large_file_gives_several_tasks(spark, tmp_path, table, key, multiline, shuffled):
+    (tmp_path / f"{table}.csv").write_text(",".join(table_schema(table).names) + f"\n{key},2020-01-01,1.5" * 5000)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "20000"):
+        rows = read_table(spark, DataFolder(str(tmp_path), multiline=multiline), table)
+        tasks = rows.select(F.spark_partition_id(), rows[0].cast("string")).collect()
+        assert ("Exchange" in final_plan(rows)) == shuffled
+    assert len(set(tasks)) > 3 and [row[1] for row in tasks] == [key.strip('"')] * 5000
+
+
 def test_types_can_be_inferred(spark, tmp_path):
     header, cells = ",".join(HOUR_COLUMNS), ",".join(['"1,000"', "2.5", *["3"] * 22])
     (tmp_path / "load.csv").write_text(f"zone_id,year,month,day,since,{header}\n1,2004,1,1,1987,{cells}\n")
