@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonloom.functions import metrics as builtin
-from seasonloom.functions.calendar import Frequency
+from seasonloom.functions.calendar import HOURLY, Frequency, hours_between, midnight
 from seasonloom.functions.metrics import POINT_METRICS, Metric
 from seasonloom.functions.numbers import is_finite
-from seasonloom.operators.forecasting import Model, fit, future_steps, predict_held_out
+from seasonloom.operators.forecasting import Model, fit, future_steps, predict, predict_held_out
 from seasonloom.operators.profiles import reading_blocks
 from seasonloom.panel import Panel
 
@@ -20,6 +20,27 @@ def attach_actuals(forecasts: DataFrame, actuals: DataFrame, panel: Panel, how:
     return forecasts.join(actuals.select(*panel.columns).hint("merge"), [*panel.keys, panel.time], how)
 
 
+def predict_beside_actuals(
+    state: DataFrame, holdout: DataFrame, panel: Panel, models: Sequence[Model], horizon: int
+) -> DataFrame:
+    """Hourly ``predict`` with the value of the same hour in the profiles ``holdout``, null if there is none.
+
+    A series' holdout joins its state as one array of clock hours, so no hourly row is ever shuffled.
+    """
+    days = holdout.groupBy(*panel.keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "hours"))).alias("by_date"),
+        F.sequence(F.min("date"), F.max("date")).alias("dates"),
+    )
+    no_day = F.array_repeat(F.lit(None).cast("double"), 24)
+    actuals = F.flatten(F.transform("dates", lambda date: F.coalesce(F.try_element_at("by_date", date), no_day)))
+    packed = days.select(*panel.keys, actuals.alias("actuals"), midnight(F.get("dates", 0)).alias("actuals_start"))
+    # Both sides grow with the data, and Spark underestimates arrays, so rule out a broadcast.
+    joined = state.join(packed.hint("merge"), list(panel.keys), "left")
+    joined = joined.withColumn("first_step", hours_between("last_time", "actuals_start").cast("int"))
+    forecasts = predict(joined, panel, models, horizon, HOURLY, keep=["actuals", "first_step"])
+    return forecasts.withColumn(panel.value, F.expr("get(actuals, step - first_step)")).drop("actuals", "first_step")
+
+
 def _where_all_finite(*names: str) -> list[Column]:
     usable = F.lit(True)
     for name in names:

@@ -64,8 +64,5 @@ def rolling_month_mean(profiles: DataFrame, panel: Panel, min_samples: int = 1)
     frame. The rest is one more turn of the clock: today up to the reading's hour, and the later
     hours of the day a month ago.
     """
-    frames = _month_frames(profiles, panel)
-    # Working the means out twice costs less than sorting every hour for a window.
-    levels = _frame_means(frames, panel, min_samples).groupBy(*panel.keys).agg(F.avg("rolling_mean").alias("level"))
-    means = _frame_means(frames.join(levels.hint("merge"), list(panel.keys)), panel, min_samples)
-    return means.select(*panel.columns, "rolling_mean", "level")
+    means = _frame_means(_month_frames(profiles, panel), panel, min_samples).select(*panel.columns, "rolling_mean")
+    return means.withColumn("level", F.avg("rolling_mean").over(panel.whole))

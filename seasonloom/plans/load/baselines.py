@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from seasonloom.functions.calendar import HOURLY
 from seasonloom.functions.metrics import POINT_METRICS, mae, pair_count, rmse
-from seasonloom.operators.evaluation import attach_actuals, rank_methods, rolling_origin_forecasts, scores_by_method
+from seasonloom.operators.evaluation import (
+    attach_actuals,
+    predict_beside_actuals,
+    rank_methods,
+    rolling_origin_forecasts,
+    scores_by_method,
+)
 from seasonloom.operators.forecasting import fit_profiles, fit_tails, predict, seasonal_naive, seasonal_naive_intervals
 from seasonloom.operators.gaps import interpolate_hours
 from seasonloom.operators.profiles import day_profiles, impossible_records, latest_days, to_panel
@@ -16,19 +22,19 @@ from seasonloom.sources.store import TableStore
 SCORES = {"scored_hours": pair_count, **POINT_METRICS}
 
 
-def holdout_forecasts(load: DataFrame, study: Study = STUDY, how: str = "left") -> DataFrame:
+def holdout_forecasts(load: DataFrame, study: Study = STUDY) -> DataFrame:
     """Each zone's baseline forecasts from its training readings, beside the held-out actual ``y``.
 
     ``load`` is either the wide day records or the long hourly table.
     """
     train, test = day_profiles(load, LOAD, *study.training), day_profiles(load, LOAD, *study.holdout)
-    forecasts = predict(fit_tails(train, LOAD, study.models), LOAD, study.models, study.horizon, HOURLY)
-    return attach_actuals(forecasts.drop("step"), to_panel(test, LOAD), LOAD, how).withColumnRenamed("load", "y")
+    forecasts = predict_beside_actuals(fit_tails(train, LOAD, study.models), test, LOAD, study.models, study.horizon)
+    return forecasts.drop("step").withColumnRenamed("load", "y")
 
 
 def backtest(load: DataFrame, study: Study = STUDY) -> DataFrame:
     """MAE, MAPE and RMSE per zone and baseline, from wide day records or the long hourly table."""
-    return scores_by_method(holdout_forecasts(load, study, "inner"), ["zone_id"], study.methods, SCORES)
+    return scores_by_method(holdout_forecasts(load, study).where("y IS NOT NULL"), ["zone_id"], study.methods, SCORES)
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, study: Study = STUDY) -> DataFrame:
@@ -62,12 +68,14 @@ def baseline_ranking(spark: SparkSession, data_dir: str, study: Study = STUDY, m
 
 
 def stored_baseline_backtest(spark: SparkSession, store_dir: str, study: Study = STUDY) -> DataFrame:
-    """``baseline_backtest`` from the stored table ``load_long``."""
-    return backtest(TableStore(spark, store_dir).read("load_long"), study).withColumnRenamed("zone_id", "unique_id")
+    """``baseline_backtest`` from the stored table ``load_long``, of which only the study's years are read."""
+    years = [str(year) for year in range(study.start.year, study.end.year + 1)]
+    hourly = TableStore(spark, store_dir).read("load_long", years)
+    return backtest(hourly, study).withColumnRenamed("zone_id", "unique_id")
 
 
 def csv_to_scores(
-    spark: SparkSession, csv_dir: str, store_dir: str | None = None, study: Study = STUDY, multiline: bool = True
+    spark: SparkSession, csv_dir: str, store_dir: str | None = None, study: Study = STUDY, multiline: bool | None = None
 ) -> DataFrame:
     """From CSV files to baseline scores pooled over all zones, in stages that survive a restart.
 
@@ -82,7 +90,7 @@ def csv_to_scores(
 
     records = ensure_raw_table(store, "load_history", csv_dir, multiline)
     store.ensure("load_rejects", lambda: impossible_records(records), stamp=built_from("load"))
-    hourly = store.ensure("load_long", lambda: long_load(records), stamp=built_from("load"))
+    hourly = store.ensure("load_long", lambda: long_load(records), F.year("ds"), stamp=built_from("load"))
     stamp = f"{built_from('load_long')}, {study}"
     scored = store.ensure("forecasts", lambda: holdout_forecasts(hourly, study), stamp=stamp).where("y IS NOT NULL")
     by_zone = store.ensure(
