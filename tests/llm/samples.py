@@ -12,7 +12,11 @@ from tests.helpers import frame
 CLASHING = """_key _value _record _document _host _best _matches key value count anchor weight fingerprint document
     parts others start length kept score n_lines n_words matches verdict""".split()
 
-SYLLABLES = {"en": "th er ing the ou wh".split(), "de": "sch ung ei ü keit pf".split(), "fr": "eau é que oi ç è".split()}
+SYLLABLES = {
+    "en": "th er ing the ou wh".split(),
+    "de": "sch ung ei ü keit pf".split(),
+    "fr": "eau é que oi ç è".split(),
+}
 
 
 def prose(seed: int, n_words: int, lang: str = "en") -> str:

@@ -55,7 +55,8 @@ def test_near_duplicate_groups(spark, early_hot_keys):
     smallest = {}
     for doc_id, value in sorted((row[0], value) for row, value in zip(rows, prints) if row[0] is not None):
         smallest.setdefault(roots[value], doc_id)
-    found = Counter((i, value % 2**64, group) for i, value, group in near_duplicate_groups(documents(spark, rows)).collect())
+    groups = near_duplicate_groups(documents(spark, rows)).collect()
+    found = Counter((doc_id, value % 2**64, group) for doc_id, value, group in groups)
     assert found == Counter((row[0], value, smallest.get(roots[value])) for row, value in zip(rows, prints))
 
 

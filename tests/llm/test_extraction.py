@@ -21,7 +21,8 @@ PAGES = {
     ),
     "boilerplate inside the article": (
         f"""<header>x</header><article><header><h1 id="share-prices">A</h1></header><div class="ad-slot">x</div><p>b
-        <span hidden>x</span></p><form>x</form><section id="comments">{CHATTER}</section><footer>x</footer></article>""",
+        <span hidden>x</span></p><form>x</form><section id="comments">{CHATTER}</section>
+        <footer>x</footer></article>""",
         "A b",
     ),
     "a table layout": (

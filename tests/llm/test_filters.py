@@ -142,7 +142,8 @@ def test_items_are_found_whole_reordered_or_restyled(spark, max_block_bytes):
     found = result.collect()
     assert len(found) == len(rows + odd_rows())
     for row in found:
-        assert [(match.item_id, match.coverage, len(match.tiles)) for match in row.matches] == dict(cases).get(row.text, [])
+        matches = [(match.item_id, match.coverage, len(match.tiles)) for match in row.matches]
+        assert matches == dict(cases).get(row.text, [])
         assert row.contaminated == bool(row.matches)
     assert_other_columns_stay(result, "matches")
 

@@ -5,6 +5,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -83,8 +84,13 @@ def test_url_verdicts(run, folder):
     expected = []
     for page in read_rows(folder, "pages").to_pylist():
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fitting = [(h + p, verdict) for verdict, h, p in jobs.URL_RULES if f".{host}".endswith(f".{h}") and path.startswith(p)]
-        expected.append((page["page_id"], host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))))
+        fitting = [
+            (domain + prefix, verdict)
+            for verdict, domain, prefix in jobs.URL_RULES
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        ]
+        longest = max(fitting, key=lambda rule: len(rule[0]), default=(None, "allow"))
+        expected.append((page["page_id"], host, path, *longest))
     assert run(jobs.url_verdicts) == sorted(expected)
 
 
@@ -109,7 +115,8 @@ def test_quality_verdicts(run, docs, folder):
     assert [row[1:6] for row in found] == list(map(brute_force.quality_counts, docs["text"]))
     assert all(row.base_failed == (row.n_words < 10 or 5 * row.n_repeat_words > row.n_words) for row in found)
     labels = {row["doc_id"]: bool(row["quality"]) for row in read_rows(folder, "labels").to_pylist()}
-    assert np.mean([row.kept == labels[row.doc_id] for row in found if row.doc_id in labels and row.n_words >= 10]) > 0.95
+    labelled = [row for row in found if row.doc_id in labels and row.n_words >= 10]
+    assert np.mean([row.kept == labels[row.doc_id] for row in labelled]) > 0.95
 
 
 def test_page_main_texts(run, folder):
@@ -140,8 +147,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     rows = [(number, f"{prose(number, 40)}\n{footer}", "en") for number in range(3)]
     rows += [(3, prose(3, 40, "de"), "de"), (4, f"{prose(4, 20)} {leaked}", "en"), (5, long_text, "en")]
     rows += [(6, long_text.replace(" ", "  "), None), *((*row, None) for row in odd_rows())]
-    docs = frame(spark, [(*row, None, None) for row in rows], "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG")
-    tables = [with_clashing(docs)]
+    schema = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
+    tables = [with_clashing(frame(spark, [(*row, None, None) for row in rows], schema))]
     for name, function in corpus_pipeline.STAGES:
         tables.append(stage(function(spark, tables[-1], str(tmp_path)), name))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
@@ -153,3 +160,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert ids[2] - ids[3] == Counter([6, 905, None])
     assert ids[3] - ids[4] == Counter([4])
     assert bag(tables[5].where("start = 0"), "doc_id") == bag(tables[4], "doc_id")
+
+
+def test_the_example_in_the_readme_runs(spark, folder):
+    readme = Path(jobs.__file__).with_name("README.md").read_text(encoding="utf-8")
+    names = {"spark": spark, "data_dir": folder}
+    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    assert names["sequences"].count() > 10

@@ -128,7 +128,9 @@ def test_a_tokenizer_that_rewrites_text_is_refused(tokenizers):
 def test_merged_transforms_are_in_suffix_order_with_their_common_prefixes(shards, depth):
     transforms = [bwt.transform(np.frombuffer(shard, np.uint8), depth) for shard in shards]
     rotations = [
-        (shard * (depth + 1))[start : start + depth] for shard, (_, starts) in zip(shards, transforms) for start in starts
+        (shard * (depth + 1))[start : start + depth]
+        for shard, (_, starts) in zip(shards, transforms)
+        for start in starts
     ]
     interleave, common = bwt.merge([last_column for last_column, _ in transforms], depth)
     assert interleave.tolist() == sorted(range(len(rotations)), key=rotations.__getitem__)
@@ -140,7 +142,8 @@ def test_merged_transforms_are_in_suffix_order_with_their_common_prefixes(shards
 @pytest.mark.parametrize(("count", "length"), [(1, 8), (40, 11), (6000, 18)])
 def test_repeated_runs_over_one_or_several_shards(count, length):
     random = np.random.default_rng(count)
-    texts = [random.integers(2, size=size, dtype=np.uint8).tobytes() for size in random.integers(length, 2 * length, count)]
+    sizes = random.integers(length, 2 * length, count)
+    texts = [random.integers(2, size=size, dtype=np.uint8).tobytes() for size in sizes]
     weights = random.choice([1, 1, 1, 5], count)
     found = [[] for _ in texts]
     for text, start, end in zip(*bwt.repeated_runs(texts, weights, length)):

@@ -39,4 +39,5 @@ def test_every_token_lands_once_in_the_windows_that_best_fit_chooses(spark):
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     pieces = cut_pieces(documents(spark, [(1, " a" * 63), (2, " a" * 49)]), WINDOW)
     sequences = assemble_sequences(place_pieces(pieces, WINDOW), WINDOW, PAD).orderBy("sequence_id").collect()
-    assert [np.frombuffer(row.ids, "<u4").tolist() for row in sequences] == [[257] * 63 + [0], [257] * 49 + [0] + [PAD] * 46]
+    ids = [np.frombuffer(row.ids, "<u4").tolist() for row in sequences]
+    assert ids == [[257] * 63 + [0], [257] * 49 + [0] + [PAD] * 46]
