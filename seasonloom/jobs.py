@@ -5,13 +5,25 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from seasonloom.plans import economy, employment, prescriptions, production, routes, scoring, stored, workbooks
-from seasonloom.plans.load import backcast, baselines, day_ahead, ingest, patterns, quality, updates, weather
+from seasonloom.plans import economy, employment, inputs, prescriptions, production, routes, scoring, stored, workbooks
+from seasonloom.plans.load import (
+    backcast,
+    baselines,
+    challengers,
+    cleaning,
+    day_ahead,
+    ingest,
+    patterns,
+    quality,
+    updates,
+    weather,
+)
 from seasonloom.plans.tourism import features, summaries
 from seasonloom.streaming import load_streams, score_streams
 
 _MODULES = (
-    *(ingest, stored, quality, patterns, baselines, weather, day_ahead, backcast, updates),
+    *(ingest, inputs, stored, quality, cleaning, patterns),
+    *(baselines, challengers, weather, day_ahead, backcast, updates),
     *(economy, employment, production, routes, prescriptions, summaries, features, scoring, workbooks),
     *(load_streams, score_streams),
 )

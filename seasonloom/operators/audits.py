@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonloom.functions.columns import quoted
-from seasonloom.functions.numbers import is_missing, parse_numbers
+from seasonloom.functions.numbers import exact_mean, finite, is_missing, parse_numbers
 from seasonloom.operators.grid import explode_range
+from seasonloom.operators.profiles import explode_hours
 from seasonloom.panel import Panel
 
 
@@ -38,6 +39,56 @@ def missing_calendar(days: DataFrame, panel: Panel) -> DataFrame:
     )
 
 
+def hourly_resends(profiles: DataFrame, panel: Panel) -> DataFrame:
+    """From ``record_profiles``: per series and hour, its records and the count, mean and range of its finite values."""
+    value = finite(panel.value)
+    return (
+        explode_hours(profiles, panel)
+        .groupBy(*panel.keys, panel.time)
+        .agg(
+            F.count("*").alias("n_records"),
+            F.count(value).alias("n_values"),
+            exact_mean(value).alias(panel.value),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+        )
+    )
+
+
+def validate_hours(
+    profiles: DataFrame, panel: Panel, spike_above: float, dropout_below: float, days: int = 7, min_days: int = 5
+) -> DataFrame:
+    """Every hour of the profiles with its ``typical`` value and a ``status``.
+
+    Typical is the median of the same hour on the ``days`` dates either side, if ``min_days`` of them have one.
+    The status is ``missing`` without a value and ``unchecked`` without a positive typical one. Otherwise it is
+    ``spike`` or ``dropout`` if the value lies strictly beyond these multiples of the typical one, or else ``ok``.
+    """
+    by_day = panel.whole.orderBy(F.unix_date("date"))
+    around = F.concat(*(F.collect_list("hours").over(by_day.rangeBetween(*ends)) for ends in ((-days, -1), (1, days))))
+    cells = [f"get(get(around, {day}), hour)" for day in range(2 * days)]
+    # A descending sort puts the nulls last.
+    peers = {
+        "peers": F.expr(f"sort_array(array({', '.join(cells)}), false)"),
+        "n_peers": F.expr(" + ".join(f"int({cell} IS NOT NULL)" for cell in cells)),
+    }
+    median = F.expr("get(peers, int((n_peers - 1) / 2)) / 2 + get(peers, int(n_peers / 2)) / 2")
+    value, typical = F.col(panel.value), F.col("typical")
+    status = (
+        F.when(value.isNull(), "missing")
+        .when(typical.isNull() | (typical <= 0), "unchecked")
+        .when(value > spike_above * typical, "spike")
+        .when(value < dropout_below * typical, "dropout")
+        .otherwise("ok")
+    )
+    return (
+        explode_hours(profiles.withColumn("around", around), panel)
+        .withColumns(peers)
+        .select(*panel.columns, F.when(F.col("n_peers") >= min_days, median).alias("typical"))
+        .withColumn("status", status)
+    )
+
+
 def hourly_rows_by_day(df: DataFrame, panel: Panel, *extra: Column) -> DataFrame:
     """Audit a long table, or a stream, per series and date, along with any ``extra`` aggregates.
 

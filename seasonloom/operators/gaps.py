@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonloom.functions.arrays import array_count, array_sum
 from seasonloom.functions.calendar import HOURLY, hours_between
 from seasonloom.operators.grid import explode_range
-from seasonloom.operators.profiles import explode_hours, to_panel
+from seasonloom.operators.profiles import explode_hours, pack_profiles, to_panel
 from seasonloom.operators.series import TimeBound, with_position
 from seasonloom.panel import Panel
 
@@ -75,6 +77,26 @@ def interpolate_hours(profiles: DataFrame, panel: Panel, until: TimeBound = None
     return to_panel(profiles, panel).withColumn("interpolated", F.lit(False)).unionByName(filled)
 
 
+def pack_filled_hours(profiles: DataFrame, panel: Panel) -> DataFrame:
+    """The values of ``interpolate_hours`` as one array per series, with their number ``n`` and ``last_time``."""
+
+    @F.arrow_udf("array<double>")
+    def filled(times: pa.Array, values: pa.Array) -> pa.Array:
+        series = []
+        for own_times, own_values in zip(times, values):
+            hours = own_times.values.to_numpy().astype("datetime64[h]").astype(np.int64)
+            series.append(np.interp(np.arange(hours[0], hours[-1] + 1), hours, own_values.values.to_numpy()))
+        return pa.array(series, pa.list_(pa.float64()))
+
+    first, last = F.element_at(panel.time, 1), F.element_at(panel.time, -1)
+    return pack_profiles(profiles.where(F.array_max("hours").isNotNull()), panel).select(
+        *panel.keys,
+        (hours_between(first, last) + 1).alias("n"),
+        last.alias("last_time"),
+        filled(panel.time, panel.value).alias(panel.value),
+    )
+
+
 def fill_with_local_mean(profiles: DataFrame, panel: Panel, radius: int = 12) -> DataFrame:
     """Every hour of the profiles, with ``filled``: its reading or the mean of those within ``radius`` hours."""
     if not 1 <= radius <= 24:

@@ -47,15 +47,45 @@ def sheet_columns(cells: DataFrame) -> DataFrame:
     )
 
 
+def _statistics(number: Column) -> list[Column]:
+    """Aggregates. The file format ends a sheet at 1,048,576 rows, so one column's numbers can be sorted in memory."""
+    in_order = F.sort_array(F.collect_list(number))
+    return [
+        F.avg(number).alias("mean"),
+        F.stddev_samp(number).alias("std"),
+        F.min(number).alias("min_value"),
+        *(F.get(in_order, nearest_rank(F.count(number), q).cast("int")).alias(name) for name, q in QUARTILES.items()),
+        F.max(number).alias("max_value"),
+    ]
+
+
+def describe_sheets(cells: DataFrame) -> DataFrame:
+    """One row per sheet column, with counts of its data rows by kind and statistics of its numbers and texts."""
+    is_data = F.col("row_no") > 1
+    number, text = (F.when(is_data, F.col(name)) for name in ("number_value", "text_value"))
+    sheet = Window.partitionBy("path", "sheet")
+    from_last_row = F.when(is_data, F.dense_rank().over(sheet.orderBy(F.desc("row_no"))))
+    return (
+        cells.withColumn("n_rows", from_last_row)
+        .withColumn("n_rows", F.zeroifnull(F.max("n_rows").over(sheet)))
+        .groupBy("path", "sheet", "col_no", "header")
+        .agg(
+            F.count(number).alias("n_numbers"),
+            F.count(text).alias("n_texts"),
+            (F.max("n_rows") - F.count_if(is_data)).alias("n_blank"),
+            *_statistics(number),
+            F.min(text).alias("min_text"),
+            F.max(text).alias("max_text"),
+        )
+    )
+
+
 def sheet_summary(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Counts, mean, deviation, extremes and quartiles per file, sheet and measure.
 
-    ``n_nulls`` counts the data rows without a number. The file format ends a sheet at 1,048,576
-    rows, so one column's numbers can be sorted in memory.
+    ``n_nulls`` counts the data rows without a number.
     """
     number, is_data = F.col("cell.number"), F.col("row_no") > 1
-    in_order = F.sort_array(F.collect_list(number))
-    ranks = {name: nearest_rank(F.count(number), q).cast("int") for name, q in QUARTILES.items()}
     return (
         sheet_rows(cells, measures)
         .select("path", "sheet", "row_no", F.explode(_by_name(measures)).alias("measure", "cell"))
@@ -64,11 +94,7 @@ def sheet_summary(cells: DataFrame, measures: Sequence[str]) -> DataFrame:
         .agg(
             F.count(number).alias("n_values"),
             F.count_if(is_data & number.isNull()).alias("n_nulls"),
-            F.avg(number).alias("mean"),
-            F.stddev_samp(number).alias("std"),
-            F.min(number).alias("min_value"),
-            *(F.get(in_order, rank).alias(name) for name, rank in ranks.items()),
-            F.max(number).alias("max_value"),
+            *_statistics(number),
         )
     )
 

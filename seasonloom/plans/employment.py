@@ -1,5 +1,7 @@
 """Jobs over monthly employment per industry."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,54 +10,81 @@ from seasonloom.functions.numbers import finite
 from seasonloom.operators import decomposition
 from seasonloom.operators.forecasting import trend_index
 from seasonloom.operators.series import average_repeats, head_and_tail, observed_points, time_slice
+from seasonloom.operators.smoothing import smoothing_forecast
 from seasonloom.operators.stl import Stl
 from seasonloom.panel import Panel
 from seasonloom.sources.tables import read_table
 
 INDUSTRIES = Panel()
 
-# The decomposition of employment: its settings, and the year it starts from.
-ROBUST_STL = Stl(period=12, seasonal=13, trend=21, robust=True)
-STL_START = "1990"
-
 # Yearly observations, kept by hand, that the yearly means are read against.
 YEARLY_OBSERVATIONS = {2015: 123, 2016: 39, 2017: 78, 2018: 52, 2019: 110}
 
 
+@dataclass(frozen=True)
+class MonthlyStl:
+    """The decomposition of employment: its first year, its spans in points, and whether it resists outliers."""
+
+    start: str = "1990"
+    seasonal_span: int = 13
+    trend_span: int = 21
+    robust: bool = True
+
+    @property
+    def stl(self) -> Stl:
+        return Stl(12, self.seasonal_span, self.trend_span, robust=self.robust)
+
+
+MONTHLY_STL = MonthlyStl()
+ROBUST_STL = MONTHLY_STL.stl
+
+
 def _months(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "employment_months")
 
 
-def _components(spark: SparkSession, data_dir: str, start: str) -> DataFrame:
-    points = average_repeats(time_slice(_months(spark, data_dir), INDUSTRIES, start), INDUSTRIES)
-    return decomposition.stl(points, INDUSTRIES, ROBUST_STL)
+def _components(spark: SparkSession, data_dir: str, settings: MonthlyStl) -> DataFrame:
+    points = average_repeats(time_slice(_months(spark, data_dir), INDUSTRIES, settings.start), INDUSTRIES)
+    return decomposition.stl(points, INDUSTRIES, settings.stl)
 
 
-def employment_stl(spark: SparkSession, data_dir: str, start: str = STL_START) -> DataFrame:
+def employment_stl(spark: SparkSession, data_dir: str, settings: MonthlyStl = MONTHLY_STL) -> DataFrame:
     """Each industry's employment split into trend, season and remainder, resisting outliers.
 
     The three components add up to ``data``. They are null for an industry with a valueless month or
     under two years of points.
     """
-    return _components(spark, data_dir, start).withColumnRenamed("y", "data")
+    return _components(spark, data_dir, settings).withColumnRenamed("y", "data")
 
 
-def employment_stl_anomalies(spark: SparkSession, data_dir: str, start: str = STL_START) -> DataFrame:
+def employment_stl_anomalies(spark: SparkSession, data_dir: str, settings: MonthlyStl = MONTHLY_STL) -> DataFrame:
     """The months in which an industry lies far from what its trend and season lead one to expect.
 
     Far means a remainder more than three interquartile ranges outside the industry's quartiles;
     ``direction`` is ``low`` or ``high``.
     """
-    return decomposition.remainder_anomalies(_components(spark, data_dir, start), INDUSTRIES)
+    return decomposition.remainder_anomalies(_components(spark, data_dir, settings), INDUSTRIES)
 
 
-def employment_stl_forecast(spark: SparkSession, data_dir: str, start: str = STL_START, horizon: int = 24) -> DataFrame:
+def employment_stl_forecast(
+    spark: SparkSession, data_dir: str, settings: MonthlyStl = MONTHLY_STL, horizon: int = 24
+) -> DataFrame:
     """Each industry's next months as its seasonally adjusted level plus its latest seasonal pattern.
 
     Built on ``employment_stl``, so an industry that cannot be decomposed gives no rows.
     """
-    components = _components(spark, data_dir, start)
-    return decomposition.decomposition_forecast(components, INDUSTRIES, ROBUST_STL.period, horizon, MONTHLY)
+    components = _components(spark, data_dir, settings)
+    return decomposition.decomposition_forecast(components, INDUSTRIES, settings.stl.period, horizon, MONTHLY)
+
+
+def employment_smoothing_forecast(spark: SparkSession, data_dir: str, horizon: int = 24) -> DataFrame:
+    """Each industry's next months by additive Holt-Winters smoothing, with weights fitted to that industry.
+
+    ``alpha``, ``beta`` and ``gamma`` say how fast level, slope and season follow the errors, and ``rmse`` is
+    the one-step error that they leave in the history. It takes two years of points; gaps are closed up.
+    """
+    points = observed_points(_months(spark, data_dir), INDUSTRIES)
+    return smoothing_forecast(points, INDUSTRIES, 12, horizon, MONTHLY)
 
 
 def employment_classical_additive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,12 @@ FROM (
     FROM cells WHERE hour(ds) = 0
 ) GROUP BY period
 """
+
+LOAD_HOURLY_RESENDS = f"""
+WITH {CELLS}
+SELECT zone_id, ds, count(*) AS n_records, count(value) AS n_values, avg(value) AS load, min(value) AS min_load,
+    max(value) AS max_load
+FROM (SELECT zone_id, ds, if(isfinite(load), load, NULL) AS value FROM cells) GROUP BY ALL
+"""
+
+LOAD_ZONE_DRILLDOWN = f"FROM ({LOAD_HOURLY_RESENDS}) WHERE zone_id = 1"

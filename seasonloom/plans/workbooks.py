@@ -2,12 +2,13 @@
 
 The files come from the table ``zone_workbooks`` or from a folder of that name. Each job decodes
 them once into the table ``workbook_scan`` and lists damaged files in ``unreadable_workbooks``.
+A job that is given ``sheets`` reads only the sheets with exactly those names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seasonloom.operators.sheets import cell_month, sheet_columns, sheet_rows, sheet_summary
+from seasonloom.operators.sheets import cell_month, describe_sheets, sheet_columns, sheet_rows, sheet_summary
 from seasonloom.sources.files import Folder
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import read_table
@@ -23,33 +24,57 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "zone_workbooks")
 
 
-def _store_cells(store: TableStore, files: DataFrame) -> DataFrame:
-    scan = store.replace("workbook_scan", scan_workbooks(files))
+def _store_cells(store: TableStore, files: DataFrame, sheets: tuple[str, ...] | None = None) -> DataFrame:
+    scan = store.replace("workbook_scan", scan_workbooks(files, sheets))
     store.replace("unreadable_workbooks", scan.where("error IS NOT NULL").select("path", "error"))
     return scan.where("error IS NULL").drop("error")
 
 
-def workbook_cells(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def workbook_cells(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, sheets: tuple[str, ...] | None = None
+) -> DataFrame:
     """Every cell of every sheet as a row that can be filtered by file, sheet and header.
 
     A number or date fills ``number_value`` and anything else ``text_value``. A formula counts as its
     stored result, and blank cells give no row.
     """
-    return _store_cells(TableStore(spark, store_dir), _files(spark, data_dir))
+    return _store_cells(TableStore(spark, store_dir), _files(spark, data_dir), sheets)
 
 
-def workbook_sheet_columns(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def workbook_sheet_columns(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, sheets: tuple[str, ...] | None = None
+) -> DataFrame:
     """The columns of every sheet with their types, to spot moved headers and numbers typed as text."""
-    return sheet_columns(workbook_cells(spark, data_dir, store_dir))
+    return sheet_columns(workbook_cells(spark, data_dir, store_dir, sheets))
 
 
-def workbook_sheet_summary(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def workbook_sheet_summary(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, sheets: tuple[str, ...] | None = None
+) -> DataFrame:
     """Counts, mean, deviation, extremes and quartiles of energy, peak and price in each sheet.
 
     A measure is found by its exact header. ``n_nulls`` counts the data rows in which it is blank, an
     error or text, even digits typed as text.
     """
-    return sheet_summary(workbook_cells(spark, data_dir, store_dir), MEASURES)
+    return sheet_summary(workbook_cells(spark, data_dir, store_dir, sheets), MEASURES)
+
+
+def workbook_describe(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, sheets: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Statistics of every column of every sheet, whatever its header and type.
+
+    Over the rows below the first that hold any value: how many cells are numbers, texts and blank, the mean,
+    deviation, extremes and quartiles of the numbers, and the first and last text by code points.
+    """
+    return describe_sheets(workbook_cells(spark, data_dir, store_dir, sheets))
+
+
+def workbook_named_sheets(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, sheets: tuple[str, ...] = ("TEPAKUKE", "Notes")
+) -> DataFrame:
+    """``workbook_describe`` for a few sheets; unless told otherwise for one zone's sheet and the notes."""
+    return workbook_describe(spark, data_dir, store_dir, sheets)
 
 
 def workbook_zone_months(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -5,13 +5,14 @@ else, from finding columns to choosing between issues, is DataFrame work in ``op
 """
 
 import datetime as dt
+import functools
 import io
 import itertools
 import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -63,21 +64,23 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", modified_at.alias("modified_at"), "content")
 
 
-def scan_workbooks(files: DataFrame) -> DataFrame:
+def scan_workbooks(files: DataFrame, sheets: Collection[str] | None = None) -> DataFrame:
     """One row per cell that stores a value, and one row with an ``error`` per unreadable file.
 
     Numbers and date serials fill ``number_value``; texts, error codes and booleans fill
     ``text_value``. A formula counts as its stored result. ``header`` is the text in row 1 of the
-    cell's column. A file that breaks halfway gives no cells at all.
+    cell's column. A file that breaks halfway gives no cells at all. With ``sheets``, those of any
+    other name are not even unzipped.
     """
-    return spread_over_cores(files.select("path", "content")).mapInArrow(_scan, from_arrow_schema(_SCAN_SCHEMA))
+    scan = functools.partial(_scan, sheets=sheets)
+    return spread_over_cores(files.select("path", "content")).mapInArrow(scan, from_arrow_schema(_SCAN_SCHEMA))
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], sheets: Collection[str] | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             try:
-                output = _to_batches((path, *cell, None) for cell in _workbook_cells(content.as_py()))
+                output = _to_batches((path, *cell, None) for cell in _workbook_cells(content.as_py(), sheets))
             except _DAMAGE as damage:
                 output = _to_batches(iter([{"path": path, "error": f"{type(damage).__name__}: {damage}"}]))
             yield from output
@@ -90,7 +93,7 @@ def _to_batches(rows: Iterator[tuple | dict]) -> list[pa.RecordBatch]:
     return batches
 
 
-def _workbook_cells(content: bytes) -> Iterator[tuple]:
+def _workbook_cells(content: bytes, sheets: Collection[str] | None) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
 
         def part(target: str) -> IO[bytes]:
@@ -103,6 +106,8 @@ def _workbook_cells(content: bytes) -> Iterator[tuple]:
         for sheet in _elements(part("workbook.xml"), "sheet"):
             fields = {_local_name(key): value for key, value in sheet.attrib.items()}
             name = _unescape(fields["name"])
+            if sheets is not None and name not in sheets:
+                continue
             for cell in _sheet_cells(_elements(part(targets[fields["id"]]), "row"), shared):
                 yield name, *cell
 

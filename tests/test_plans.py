@@ -7,6 +7,7 @@ import pytest
 
 from seasonloom.jobs import all_jobs
 from seasonloom.operators import neighbours
+from seasonloom.sources.tables import DataFolder
 from tests.helpers import final_plan
 
 JOBS = all_jobs()
@@ -21,7 +22,7 @@ READING_JOBS = [
 PLANS_WITH_PYTHON = {
     *("employment_stl", "employment_stl_anomalies", "employment_stl_forecast", "load_mstl", "load_seasonal_strength"),
     *("tourism_strength_by_state", "tourism_stl_shape_features", "custom_series_features", "load_hourly_acf"),
-    *("load_temperature_regression", "load_backcast", "similar_series_approx"),
+    *("load_temperature_regression", "load_backcast", "employment_smoothing_forecast"),
     *("economy_pearson", "residual_ljung_box"),
 }
 
@@ -77,6 +78,7 @@ def test_branches_share_their_scans(spark, data_sets, name, scans):
         ("employment_stl", "GreaterThanOrEqual(ds,1990-01-01T00:00)", None),
         ("load_day_slice", "GreaterThanOrEqual(year,2006)", None),
         ("prescription_seasonal_costs", "IsNotNull(atc2)", "atc2_desc"),
+        ("load_zone_drilldown", "EqualTo(zone_id,1)", None),
         ("load_coverage_approx", "", "h1:"),
     ],
 )
@@ -85,3 +87,19 @@ def test_filters_and_columns_reach_the_files(spark, data_sets, capsys, name, pus
     scan = "".join(re.findall(r"(?:PushedFilters|ReadSchema).*", capsys.readouterr().out))
     assert pushed in scan
     assert unread is None or unread not in scan
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"), [("baseline_backtest", "In(zone_id, [2,3])"), ("employment_stl", "In(unique_id")]
+)
+def test_a_choice_of_series_reaches_the_files(spark, data_sets, capsys, name, pushed):
+    JOBS[name](spark, DataFolder(data_sets["small"], series=["2", 3])).explain("formatted")
+    scans = re.findall("PushedFilters.*", capsys.readouterr().out)
+    assert scans and all(pushed in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["baseline_backtest", "load_rolling_month_mean"])
+def test_hours_are_made_once_and_never_shuffled(spark, data_sets, name):
+    plan = planned(JOBS[name](spark, data_sets["small"]))
+    after_hours, _ = re.split("Generate (?:pos)?explode", plan)
+    assert "Exchange" not in after_hours

@@ -14,6 +14,7 @@ import pytest
 from seasonloom.plans.workbooks import (
     MEASURES,
     workbook_cells,
+    workbook_named_sheets,
     workbook_sheet_columns,
     workbook_sheet_summary,
     workbook_zone_months,
@@ -165,3 +166,17 @@ def test_sample_zone_months(spark, data_sets, sample_cells):
                 winners[sheet, dt.date.fromisoformat(f"{text}-01")] = (*numbers.loc[row_no].reindex(MEASURES), path)
     actual = workbook_zone_months(spark, data_sets["sample"])
     assert_same_rows(actual, pd.DataFrame([key + row for key, row in winners.items()], columns=actual.columns))
+
+
+def test_named_sheets_are_described_column_by_column(spark, tmp_path):
+    rows = [["Energy", 7, "Unused"], [1, "b"], [None], [3, None], ["12", "B"], [8, 2]]
+    (tmp_path / "zone_workbooks").mkdir()
+    sheets = {"Notes": sheet_data(rows), "notes": sheet_data(rows), "TEPAKUKE": sheet_data([["Bare"]])}
+    (tmp_path / "zone_workbooks" / "a.xlsx").write_bytes(workbook(sheets))
+    described = workbook_named_sheets(spark, str(tmp_path)).drop("path").orderBy("sheet", "col_no")
+    assert described.collect() == [
+        ("Notes", 1, "Energy", 3, 1, 0, 4, pytest.approx(13**0.5), 1, 3, 3, 8, 8, "12", "12"),
+        ("Notes", 2, None, 1, 2, 1, 2, None, 2, 2, 2, 2, 2, "B", "b"),
+        ("Notes", 3, "Unused", 0, 0, 4, *[None] * 9),
+        ("TEPAKUKE", 1, "Bare", 0, 0, 0, *[None] * 9),
+    ]
