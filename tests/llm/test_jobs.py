@@ -47,8 +47,9 @@ def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
-def test_secret_findings(run, docs):
-    found = run(jobs.secret_findings)
+def test_secret_findings(spark, data_sets):
+    docs = read_rows(data_sets["sample"], "documents").sort_by("doc_id").to_pydict()
+    found = sorted(jobs.secret_findings(spark, data_sets["sample"]).collect())
     assert any(row.n_assign for row in found)
     for row, text in zip(found, docs["text"], strict=True):
         spans = brute_force.strong_secrets(text)
