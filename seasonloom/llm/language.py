@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seasonloom.llm.batches import text_slices
 from seasonloom.llm.frames import whole_text, with_fields
-from seasonloom.llm.lattice import Lattice, PieceTrie, read_pieces
+from seasonloom.llm.lattice import PieceTrie, lattices, read_pieces
 from seasonloom.llm.tasks import batch_udf, share, sum_over_batches
 from seasonloom.llm.tokens import vocabulary_file
 from seasonloom.runtime import spread_by, stage
@@ -52,8 +52,9 @@ class LanguageModel:
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """``[language, text]``."""
         words, word_of, text_of = _words(texts)
-        parts = text_slices(words, _LATTICE_CELLS // (8 + len(self.languages)))
-        scores = np.hstack([Lattice(self.trie, words[rows]).log_likelihoods(self.log_probs) for rows in parts])
+        scores = np.zeros((len(self.languages), len(words)))
+        for owners, lattice in lattices(self.trie, words, _LATTICE_CELLS // (8 + len(self.languages))):
+            np.add.at(scores, np.s_[:, owners], lattice.log_likelihoods(self.log_probs))
         return np.array([np.bincount(text_of, of_words[word_of], len(texts)) for of_words in scores])
 
     def classify(self, texts: pa.Array) -> pa.Array:
@@ -82,9 +83,8 @@ def _expected_counts(words: DataFrame, trie: Broadcast, log_probs: np.ndarray) -
         counts = np.zeros(current.value.shape)
         for model in batch["model"].unique().to_pylist():
             own = batch.filter(pc.equal(batch["model"], model))
-            for rows in text_slices(own["word"], _LATTICE_CELLS // 8):
-                lattice = Lattice(trie.value, own["word"][rows])
-                counts[model] += lattice.expected_counts(current.value[model], own["count"][rows].to_numpy())
+            for owners, lattice in lattices(trie.value, own["word"], _LATTICE_CELLS // 8):
+                counts[model] += lattice.expected_counts(current.value[model], own["count"].to_numpy()[owners])
         return counts
 
     return sum_over_batches(words, log_probs.shape, count_pieces)

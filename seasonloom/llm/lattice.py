@@ -8,7 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from seasonloom.llm.batches import flat_bytes, offsets_of, ranges
+from seasonloom.llm.batches import even_slices, flat_bytes, offsets_of, ranges
+
+# A longer run without white space is read as several words, which bounds a lattice's size and its steps.
+MAX_WORD_BYTES = 4096
 
 
 def read_pieces(path: Path) -> list[bytes]:
@@ -45,15 +48,14 @@ class PieceTrie:
 
 
 class Lattice:
-    """The segmentation graphs of many non-empty words: a state is a prefix of a word, an edge is a piece.
+    """The segmentation graphs of non-empty words laid end to end: states are prefixes and edges are pieces.
 
     State 0 is the empty prefix of all words. The others are numbered by length, and the edges by their target,
     so that one step of array operations advances every word by one byte.
     """
 
-    def __init__(self, trie: PieceTrie, words: pa.Array):
-        data, offsets = flat_bytes(words)
-        prefix_lengths = ranges(np.ones(len(words), np.int64), np.diff(offsets))
+    def __init__(self, trie: PieceTrie, data: np.ndarray, sizes: np.ndarray):
+        prefix_lengths = ranges(np.ones_like(sizes), sizes)
         lasts = prefix_lengths.astype(np.min_scalar_type(prefix_lengths.max())).argsort(kind="stable")
         state_at = np.empty(len(data), np.int64)
         state_at[lasts] = np.arange(1, len(data) + 1)
@@ -64,7 +66,7 @@ class Lattice:
         index, lengths, self.pieces = (column[by_target] for column in found)
         self.sources = np.where(lengths == room[index], 0, state_at[lasts[index] - lengths])
         self.targets = index + 1
-        self.finals = state_at[offsets[1:] - 1]
+        self.finals = state_at[sizes.cumsum() - 1]
         self.first_edges = offsets_of(np.bincount(self.targets))
         bounds = (1 + np.cumsum(np.bincount(room))).tolist()
         self.levels = list(zip(bounds, bounds[1:]))
@@ -99,3 +101,14 @@ class Lattice:
             flow[edges] *= arriving[self.targets[edges]]
             arriving[self.sources[edges]] += flow[edges]
         return np.bincount(self.pieces, flow, len(log_probs))
+
+
+def lattices(trie: PieceTrie, words: pa.Array, max_bytes: int) -> Iterator[tuple[np.ndarray, Lattice]]:
+    """Lattices of about ``max_bytes`` that cover all ``words``, each with the indexes of its words among them."""
+    data, offsets = flat_bytes(words)
+    n_parts = -(-np.diff(offsets) // MAX_WORD_BYTES)
+    owners = np.repeat(np.arange(len(words)), n_parts)
+    bounds = np.append(offsets[owners] + MAX_WORD_BYTES * ranges(np.zeros_like(n_parts), n_parts), len(data))
+    sizes = np.diff(bounds)
+    for rows in even_slices(sizes, max_bytes):
+        yield owners[rows], Lattice(trie, data[bounds[rows.start] : bounds[rows.stop]], sizes[rows])

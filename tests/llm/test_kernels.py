@@ -14,7 +14,8 @@ from seasonloom.llm import anchors, bwt
 from seasonloom.llm.batches import even_slices, offsets_of
 from seasonloom.llm.best_fit import best_fit_decreasing
 from seasonloom.llm.cuckoo import CuckooFilter
-from seasonloom.llm.lattice import Lattice, PieceTrie
+from seasonloom.llm.language import LanguageModel
+from seasonloom.llm.lattice import PieceTrie, lattices
 from seasonloom.llm.pigeonhole import allocate, bit_matrix, group_bits, partition_count
 from seasonloom.llm.simhash import fingerprint
 from seasonloom.llm.tiling import greedy_tiles
@@ -183,7 +184,7 @@ def test_tiling_is_exactly_greedy(item, noise, min_match):
 def test_the_lattice_sums_over_every_spelling(words):
     pieces = [b"a", b"b", b"ab", b"ba", b"aa", b"abab", b"bbb"]
     models = np.random.default_rng(0).dirichlet(np.ones(len(pieces)), 2)
-    lattice = Lattice(PieceTrie(pieces), pa.array(words))
+    [(_, lattice)] = lattices(PieceTrie(pieces), pa.array(words), 1000)
     expected = [[brute_force.word_probability(word.encode(), pieces, model) for word in words] for model in models]
     np.testing.assert_allclose(np.exp(lattice.log_likelihoods(np.log(models))), expected)
 
@@ -194,6 +195,8 @@ def test_the_lattice_sums_over_every_spelling(words):
     np.testing.assert_allclose(lattice.expected_counts(np.log(models[0]), np.full(len(words), 3)), uses)
 
 
-def test_a_very_long_word_does_not_underflow():
-    lattice = Lattice(PieceTrie([b"a", b"b"]), pa.array(["ab" * 5000]))
-    assert lattice.log_likelihoods(np.log([[0.5, 0.5]]))[0, 0] == pytest.approx(10_000 * np.log(0.5))
+def test_every_byte_of_a_very_long_word_counts_and_a_tie_goes_to_the_first_language():
+    model = LanguageModel(["x", "y"], PieceTrie([b" ", b"a", b"b"]), np.log(np.full((2, 3), 1 / 3)), np.zeros(2))
+    texts = pa.array(["ab" * 100_000, "b"])
+    np.testing.assert_allclose(model.log_likelihoods(texts)[0], np.log(1 / 3) * np.array([200_001, 2]))
+    assert model.classify(texts).to_pylist() == [{"lang_pred": "x", "score": 0.5}] * 2
