@@ -62,7 +62,7 @@ RULES = (
     Rule("symbol_ratio", high=0.1),
     Rule("stop_word_ratio", low=0.02, min_words=50),
     Rule("capital_ratio", high=0.5),
-    Rule("non_letter_ratio", high=0.4),
+    Rule("non_letter_ratio", high=0.4, min_words=50),
     Rule("dup_line_ratio", high=0.5),
     Rule("bullet_line_ratio", high=0.9, min_words=50),
     Rule("ellipsis_line_ratio", high=0.3, min_words=50),

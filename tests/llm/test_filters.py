@@ -71,6 +71,7 @@ def test_each_quality_rule_catches_its_kind_of_junk(spark):
         " ".join(words[:5]): [],
         "a b c d e " * 2 + " ".join(words[:20]): [],
         "a b c d e " * 2 + " ".join(words[:19]): ["repeat_word_ratio"],
+        " 1234567890 ".join(words[:5]): [],
         None: ["n_words"],
         " | ".join(words): ["symbol_ratio"],
         " ".join(words).upper(): ["capital_ratio"],
