@@ -160,9 +160,10 @@ class TableStore:
         changes, keys = self._scan(current, changed), current["keys"]
         changed_keys = broadcast_if_small(changes.select(*keys))
         contenders = changes.unionByName(stored.join(changed_keys, keys, "left_semi"))
-        winner = F.max_by(F.struct(*map(quoted, stored.columns)), F.struct(*current["newest_by"], _VERSION))
-        winners = contenders.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
-        return winners.unionByName(stored.join(changed_keys, keys, "left_anti"))
+        # The keys stay outside the struct, so that a filter on them passes through to the files.
+        winner = F.max_by(F.struct(*map(quoted, stored.drop(*keys).columns)), F.struct(*current["newest_by"], _VERSION))
+        winners = contenders.groupBy(*keys).agg(winner.alias("winner")).select(*keys, "winner.*")
+        return stored.join(changed_keys, keys, "left_anti").unionByName(winners).select(*map(quoted, stored.columns))
 
     def _scan(self, current: dict, paths: Sequence[str]) -> DataFrame:
         """The rows with their partition and, if an upsert wrote them, its version."""
