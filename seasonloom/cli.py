@@ -4,7 +4,7 @@ import argparse
 import dataclasses
 import datetime as dt
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from seasonloom.jobs import all_jobs
 from seasonloom.runtime import get_session
@@ -84,28 +84,26 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, obj
     return arguments
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="seasonloom", description="Run a time-series job on Spark.")
+def add_job(parser: argparse.ArgumentParser, job: Callable) -> None:
+    """Make ``parser`` read the options of one job, for ``run_job``."""
+    parser.description = inspect.getdoc(job)
+    parser.set_defaults(job=job)
+    _add_options(parser, job)
+    parser.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    parser.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
+
+
+def add_commands(parser: argparse.ArgumentParser, jobs: Iterable[Callable]) -> list[argparse.ArgumentParser]:
+    """Add and return one subcommand per job."""
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.set_defaults(job=job)
-        _add_options(command, job)
-        if "data_dir" in inspect.signature(job).parameters:
-            command.add_argument("--series", nargs="+", help="the zones or other series to read, instead of all")
-            command.add_argument("--multiline", help=_HELP["multiline"], **_READERS[bool])
-        command.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-        command.add_argument("--format", choices=["parquet", "csv"], default="parquet")
-        command.add_argument("--local-cores", type=int, help="run on this machine instead of the configured cluster")
-    return parser
+    for job in jobs:
+        add_job(commands.add_parser(job.__name__, help=inspect.getdoc(job).splitlines()[0]), job)
+    return list(commands.choices.values())
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+def run_job(options: argparse.Namespace) -> None:
     spark = get_session(options.job.__name__, options.local_cores)
-    if "data_dir" in options:
-        options.data_dir = DataFolder(options.data_dir, options.series, options.multiline)
     result = options.job(spark, **_arguments(options.job, options))
     if options.output is None:
         result.show()
@@ -113,3 +111,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         write_csv(result, options.output)
     else:
         result.write.parquet(options.output)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="seasonloom", description="Run a time-series job on Spark.")
+    for command in add_commands(parser, all_jobs().values()):
+        if "data_dir" in inspect.signature(command.get_default("job")).parameters:
+            command.add_argument("--series", nargs="+", help="the zones or other series to read, instead of all")
+            command.add_argument("--multiline", help=_HELP["multiline"], **_READERS[bool])
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    if "data_dir" in options:
+        options.data_dir = DataFolder(options.data_dir, options.series, options.multiline)
+    run_job(options)
