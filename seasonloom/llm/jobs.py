@@ -136,3 +136,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     identified = identify_languages(docs, fit_languages(docs.filter(~held_out())))
     return identified.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+JOBS = (
+    *(page_main_texts, url_verdicts, document_languages, quality_verdicts, secret_findings),
+    *(shared_line_removal, simhash_groups, repeated_substring_removal, benchmark_contamination, packing_plan),
+)

@@ -15,18 +15,13 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from seasonloom.llm import jobs
+from seasonloom.llm.__main__ import main
 from seasonloom.llm.tokens import vocabulary_file
 from seasonloom.runtime import stage
 from tests.helpers import frame, read_rows
 from tests.llm import brute_force
 from tests.llm.samples import bag, odd_rows, prose, with_clashing
 
-JOBS = [
-    *(jobs.secret_findings, jobs.simhash_groups, jobs.shared_line_removal, jobs.packing_plan, jobs.url_verdicts),
-    *(jobs.repeated_substring_removal, jobs.benchmark_contamination, jobs.quality_verdicts, jobs.page_main_texts),
-    *(jobs.document_languages, corpus_pipeline.run),
-]
-
 
 @pytest.fixture(scope="module")
 def folder(data_sets):
@@ -135,7 +130,7 @@ def test_held_out_languages_are_right(run, docs):
     assert np.mean([row.lang_pred == lang for row, lang in zip(found, docs["lang"]) if row.held_out]) > 0.95
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run], ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, folder, tmp_path, job):
     for name in ("documents", "pages", "benchmark"):
         pq.write_table(read_rows(folder, name)[:0], tmp_path / f"{name}.parquet")
@@ -168,3 +163,8 @@ def test_the_example_in_the_readme_runs(spark, folder):
     names = {"spark": spark, "data_dir": folder}
     exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
     assert names["sequences"].count() > 10
+
+
+def test_a_job_runs_from_the_command_line(spark, folder, docs, tmp_path):
+    main(["quality_verdicts", "--data-dir", folder, "--output", f"{tmp_path}/verdicts"])
+    assert pq.read_table(tmp_path / "verdicts").num_rows == len(docs["text"])
