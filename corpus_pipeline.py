@@ -4,9 +4,12 @@ Each stage takes the session, what the stage before it kept, and the data folder
 columns that they were given, whatever those are called. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonloom.cli import add_job, run_job
 from seasonloom.functions.columns import quoted
 from seasonloom.llm.decontamination import find_contamination
 from seasonloom.llm.jobs import held_out, read_corpus_table
@@ -86,3 +89,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser()
+    add_job(parser, run)
+    run_job(parser.parse_args())
