@@ -6,6 +6,8 @@ has, and unpivot only their result.
 """
 
 import datetime as dt
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,15 @@ _CELLS = tuple(f"get(hours, {hour})" for hour in range(24))
 _IS_FINITE = "abs({}) < double('inf')"
 
 
-def _mean_where(cell: str, condition: str) -> str:
-    """``numbers.exact_mean`` as SQL text, of which 24 are built much faster than as many columns."""
-    low, high, mean = (f"{name}({cell}) FILTER (WHERE {condition})" for name in ("min", "max", "avg"))
-    return f"IF({low} = {high}, {low}, {mean})"
+def _hourly_means(cells: Sequence[str]) -> Column:
+    """Aggregate: the mean of each of these SQL expressions, which for copies of one value is exactly that value.
+
+    A mean of n rows is off by less than n rounding errors, so one that lies that near the minimum is the minimum.
+    Unlike ``numbers.exact_mean`` this needs no maximum, which counts when there are 24 of them to shuffle.
+    """
+    means, lows = (", ".join(f"{name}({cell})" for cell in cells) for name in ("avg", "min"))
+    snap = f"(mean, low) -> IF(abs(mean - low) <= count(*) * {math.ulp(0.5)}D * abs(low), low, mean)"
+    return F.expr(f"IF(count(*) < 3, array({means}), zip_with(array({means}), array({lows}), {snap}))").alias("hours")
 
 
 def record_date() -> Column:
@@ -82,13 +89,14 @@ def merge_profiles(profiles: DataFrame, panel: Panel) -> DataFrame:
     all records) and ``hours_with_value``; Spark computes only those that are used. Resends are
     combined before the shuffle, which spreads even a dominant series over all its dates.
     """
-    means = ", ".join(_mean_where(cell, _IS_FINITE.format(cell)) for cell in _CELLS)
+    cells = [f"IF({_IS_FINITE.format(cell)}, {cell}, NULL) AS {name}" for cell, name in zip(_CELLS, HOUR_COLUMNS)]
     n_missing = F.when(is_complete("hours"), 0).otherwise(F.size(F.filter("hours", is_missing)))
     return (
         profiles.withColumns({"n_missing": n_missing, "mask": hour_mask()})
+        .selectExpr("*", *cells)
         .groupBy(*panel.keys, "date")
         .agg(
-            F.expr(f"array({means})").alias("hours"),
+            _hourly_means(HOUR_COLUMNS),
             F.count("*").alias("n_records"),
             F.sum("n_missing").alias("n_missing"),
             F.bit_count(F.bit_or("mask")).cast("long").alias("hours_with_value"),
@@ -102,8 +110,8 @@ def panel_profiles(df: DataFrame, panel: Panel) -> DataFrame:
     cells = df.select(
         *panel.keys, time.cast("date").alias("date"), F.hour(time).alias("hour"), finite(panel.value).alias("cell")
     )
-    means = ", ".join(_mean_where("cell", f"hour = {hour}") for hour in range(24))
-    return cells.groupBy(*panel.keys, "date").agg(F.expr(f"array({means})").alias("hours"))
+    means = _hourly_means([f"IF(hour = {hour}, cell, NULL)" for hour in range(24)])
+    return cells.groupBy(*panel.keys, "date").agg(means)
 
 
 def day_profiles(
