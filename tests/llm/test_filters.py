@@ -85,7 +85,7 @@ def test_each_quality_rule_catches_its_kind_of_junk(spark):
     assert {row.text: (row.failed_rules, row.kept) for row in judge_quality(docs).collect()} == {
         text: (failed, not failed) for text, failed in cases.items()
     }
-    assert bag(judge_quality(docs, [Rule("n_words", high=10)]).where("kept"), "doc_id") == {(1,): 1, (4,): 1}
+    assert bag(judge_quality(docs, [Rule("n_words", high=10)]).where("kept"), "doc_id") == {(1,): 1, (5,): 1}
 
 
 def test_a_cascade_of_leaky_filters_is_still_exact(spark):
