@@ -74,4 +74,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     key = unused_name(docs, "document")
     firsts = grouped.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
     keepers = firsts.groupBy("root").agg(F.min("document").alias(key)).select(key)
-    return docs.withColumn(key, document_key()).join(keepers, key, "left_semi").dropDuplicates([key]).drop(key)
+    # A stored key has nullable fields. Left to the join, the cast to that type would shuffle the texts a second time.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers, key).drop(key)

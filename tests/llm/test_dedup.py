@@ -1,6 +1,7 @@
 """Near-duplicate, line and substring deduplication against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -11,9 +12,9 @@ from seasonloom.llm.components import connected_components
 from seasonloom.llm.cuckoo import CuckooFilter
 from seasonloom.llm.line_dedup import LineIndex, dedup_lines
 from seasonloom.llm.pigeonhole import hamming_links
-from seasonloom.llm.simhash import near_duplicate_groups
+from seasonloom.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from seasonloom.llm.substring_dedup import remove_repeats
-from tests.helpers import frame
+from tests.helpers import final_plan, frame
 from tests.llm import brute_force
 from tests.llm.samples import assert_other_columns_stay, bag, documents, odd_rows, prose
 
@@ -60,6 +61,17 @@ def test_near_duplicate_groups(spark, early_hot_keys):
     assert found == Counter((row[0], value, smallest.get(roots[value])) for row, value in zip(rows, prints))
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
+    text = prose(1, 60)
+    rows = [(7, text), *[(3, text.upper())] * 50, *[(None, prose(2, 60))] * 2, (9, None), (8, " ")]
+    docs = documents(spark, rows)
+    with runtime.session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        kept = drop_near_duplicates(docs)
+        assert len(re.findall("Exchange .*_document_", final_plan(kept))) == 2, "one for each side of the join"
+        assert bag(kept, "doc_id", "text") == Counter([(3, text.upper()), (None, prose(2, 60)), (8, " ")])
+    assert kept.dtypes == docs.dtypes
+
+
 LINE_RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
 
