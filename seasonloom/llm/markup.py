@@ -37,8 +37,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Class names that describe an element's surroundings or topic, such as "has-sidebar" and "tag-social".
-_INCIDENTAL_CLASS = re.compile(r"(has|with|no|is|tag|category|author)[-_]")
+# Class names that describe an element's surroundings, topic or state: "has-sidebar", "tag-social", "comments-open".
+_INCIDENTAL_CLASS = re.compile(r"(has|with|no|is|tag|category|author)[-_]|comments[-_](open|closed)$")
 # No character has a number of more than seven digits, and Python refuses to read very long ones.
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 

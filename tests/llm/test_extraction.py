@@ -34,6 +34,10 @@ PAGES = {
         f"A {STORY}",
     ),
     "a page wrapped in a form": (f"<form><div>x</div><main>{STORY}</main></form>", STORY),
+    "a post that takes comments": (
+        f'<article class="post comments-open"><p>{STORY}<div class="comments">{CHATTER}</div></article>',
+        STORY,
+    ),
     "cut off in a tag": ('<article>a <a href="x', "a"),
     "deep nesting": ("<div>" * 20_000 + "a", "a"),
     "an endless reference": ("&#" + "9" * 5000 + ";", "\ufffd"),
