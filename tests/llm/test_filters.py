@@ -40,9 +40,12 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
             ("url_password", "pw", True),
             ("url_host", "db.example.org:54", True),
         ],
-        f'"API_Key" : "{HEX}" {HEX[1:]} {ACCESS_ID[:-1]}': [("assign", HEX, False), ("hex", HEX, False)],
+        f'"API_Key" : "{HEX}" {HEX[1:]} {ACCESS_ID[:-1]}': [
+            ("assign", f'API_Key" : "{HEX}', False),
+            ("hex", HEX, False),
+        ],
         "to\u212aen=abcdefgh secret=token:abcdefgh": [],
-        f"{prose(1, 30_000)} passwd:abcdef": [("assign", "abcdef", False)],
+        f"{prose(1, 30_000)} passwd:abcdef": [("assign", "passwd:abcdef", False)],
     }
     texts = list(cases)
     rows = [*enumerate(texts), (0, texts[0]), *odd_rows()]
@@ -53,6 +56,11 @@ def test_weak_parts_are_reported_only_beside_their_complement(spark):
         assert [(part.kind, text[part.start : part.end], part.linked) for part in findings] == cases.get(text, [])
 
 
+def test_an_assignment_starts_at_its_name_but_is_judged_by_its_value(spark):
+    found = scan_secrets(documents(spark, [(1, f'😀 token = "{HEX}" password=abcde')])).first().findings
+    assert [(part.kind, part.start, part.end) for part in found] == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_quality_counts_and_plan(spark):
     choose = random.Random(0)
     texts = ["".join(choose.choices(["a ", "b ", "a\n", "#é\xa0\v", "\n \n"], [9, 5, 2, 1, 1], k=n)) for n in range(80)]
