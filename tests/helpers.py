@@ -2,6 +2,7 @@
 
 import contextlib
 import datetime as dt
+import re
 from pathlib import Path
 
 import duckdb
@@ -101,6 +102,15 @@ def final_plan(df: DataFrame) -> str:
     return execution.executedPlan().toString().rsplit("\n+- == Initial Plan ==", 1)[0]
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """How many rows the shuffles of a query wrote."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    counts = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(.*rowCount=([^,)]+)", plan)
+    return round(sum(map(float, counts)))
+
+
 @contextlib.contextmanager
 def stopped_while_writing(table: str):
     """Expect the enclosed job to die after it wrote the files of ``table``, but before they count."""

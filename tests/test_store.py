@@ -16,7 +16,7 @@ from seasonloom.plans.stored import compact_store, describe_store, query_store
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import read_table
 from seasonloom.streaming import load_streams
-from tests.helpers import assert_same_rows, final_plan, frame, read_rows, run_sql, stopped_while_writing
+from tests.helpers import assert_same_rows, final_plan, frame, read_rows, run_sql, shuffled_rows, stopped_while_writing
 
 
 @pytest.fixture
@@ -98,6 +98,17 @@ def test_a_correction_writes_nothing_for_the_other_zones(spark, store, update, r
     assert stored_rows() - before == rows_written
 
 
+def test_changes_too_many_to_broadcast_leave_distant_rows_unshuffled(spark, store, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", 1000)
+    old = [(part, number, "old") for part in (1, 2, None) for number in (None, *range(2000))]
+    new = [(part, number, "new") for part in (1, 3) for number in range(100, 200, 2)]
+    store.create("items", items(spark, *old, (1, 101, "twice")))
+    store.upsert("items", items(spark, *new), ["part", "id"])
+    kept = [row for row in old if (*row[:2], "new") not in new]
+    assert_same_rows(store.read("items"), items(spark, *kept, *new, (1, 101, "twice")))
+    assert 0 < shuffled_rows(store.read("items")) < 1000
+
+
 def test_a_writer_that_was_overtaken_fails(spark, store):
     slow = TableStore(spark, store.folder.root)
 
