@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonloom.functions.columns import quoted
@@ -10,6 +10,7 @@ from seasonloom.functions.numbers import exact_mean, finite, is_missing, parse_n
 from seasonloom.operators.grid import explode_range
 from seasonloom.operators.profiles import explode_hours
 from seasonloom.panel import Panel
+from seasonloom.runtime import split_by
 
 
 def day_completeness(days: DataFrame, panel: Panel) -> DataFrame:
@@ -41,18 +42,24 @@ def missing_calendar(days: DataFrame, panel: Panel) -> DataFrame:
 
 def hourly_resends(profiles: DataFrame, panel: Panel) -> DataFrame:
     """From ``record_profiles``: per series and hour, its records and the count, mean and range of its finite values."""
-    value = finite(panel.value)
-    return (
-        explode_hours(profiles, panel)
-        .groupBy(*panel.keys, panel.time)
+    # The records of a date meet before they are unpivoted, and only the hours of resent dates are aggregated.
+    day, value = [*panel.keys, "date"], finite(panel.value)
+    records = split_by(profiles, *day).withColumn("n_records", F.count("*").over(Window.partitionBy(*day)))
+    hours = explode_hours(records, panel)
+    resent = (
+        hours.where("n_records > 1")
+        .groupBy(*day, panel.time, "n_records")
         .agg(
-            F.count("*").alias("n_records"),
             F.count(value).alias("n_values"),
             exact_mean(value).alias(panel.value),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )
+        .drop("date")
     )
+    figures = dict.fromkeys((panel.value, "min_value", "max_value"), value)
+    sent_once = hours.where("n_records = 1").withColumns(figures | {"n_values": value.isNotNull().cast("long")})
+    return resent.unionByName(sent_once.select(resent.columns))
 
 
 def validate_hours(

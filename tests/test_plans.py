@@ -8,7 +8,7 @@ import pytest
 from seasonloom.jobs import all_jobs
 from seasonloom.operators import neighbours
 from seasonloom.sources.tables import DataFolder
-from tests.helpers import final_plan
+from tests.helpers import final_plan, read_rows, shuffled_rows
 
 JOBS = all_jobs()
 
@@ -103,3 +103,8 @@ def test_hours_are_made_once_and_never_shuffled(spark, data_sets, name):
     plan = planned(JOBS[name](spark, data_sets["small"]))
     after_hours, _ = re.split("Generate (?:pos)?explode", plan)
     assert "Exchange" not in after_hours
+
+
+def test_resends_are_shuffled_as_days_not_as_hours(spark, data_sets):
+    records = read_rows(data_sets["small"], "load_history").num_rows
+    assert 0 < shuffled_rows(JOBS["load_hourly_resends"](spark, data_sets["small"])) < 3 * records
