@@ -174,6 +174,12 @@ def test_a_rerun_of_the_study_replaces_its_tables(spark, data_sets, store):
         assert_same_rows(store.read(table).drop("peak_time"), run_sql(data_sets["odd"], query))
 
 
+def test_the_study_keeps_its_days_compressed(spark, data_sets, store):
+    summary = patterns.load_study_run(spark, data_sets["odd"], store.folder.root)
+    days = [pq.read_metadata(path) for path in summary.inputFiles() if "/load-days-" in path]
+    assert {file.row_group(0).column(0).compression for file in days if file.num_rows} == {"ZSTD"}
+
+
 def test_deliveries_may_come_in_any_order_and_again(spark, data_sets, history_only, store):
     updates.load_feed_upsert(spark, history_only, store.folder.root)
     early, middle, late = updates.arrival_batches(read_table(spark, data_sets["odd"], "load_feed"), 3)
