@@ -42,9 +42,16 @@ def test_no_job_pairs_all_rows_or_gathers_them_in_one_task(spark, data_sets, nam
 
 @pytest.mark.parametrize("name", ["load_mstl", "load_rolling_month_mean", "employment_stl", "tourism_acf_features"])
 def test_resends_are_combined_before_a_series_comes_together(spark, data_sets, name):
-    first_shuffle, its_input = re.findall(r"(Exchange .*)\n(.*)", planned(JOBS[name](spark, data_sets["small"])))[-1]
+    shuffles = re.findall(r"(Exchange .*)\n(.*)", planned(JOBS[name](spark, data_sets["small"])))
+    first_shuffle, its_input = shuffles[-1]
     assert re.search(r"hashpartitioning\(\w+#\w+, (ds|date)#", first_shuffle)
-    assert "partial_avg" in its_input
+    if name.startswith("load_"):
+        by_series, merged = shuffles[-2]
+        assert "Aggregate" not in its_input
+        assert re.search(r"hashpartitioning\(zone_id#\w+, \d+\)", by_series)
+        assert re.search(r"HashAggregate\(keys=\[zone_id#\w+, date#\w+\], functions=\[.*\bavg\(", merged)
+    else:
+        assert "partial_avg" in its_input
 
 
 def test_identical_points_are_cut_down_before_they_are_shuffled(spark, monkeypatch):
