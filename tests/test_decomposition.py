@@ -4,6 +4,7 @@ import functools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from seasonloom import Panel
@@ -102,6 +103,16 @@ def test_robust_stl_keeps_an_exact_fit():
     assert found[..., 1].tolist() == [[0.1] * 120, [0] * 120]
 
 
+def test_a_batch_of_series_is_fitted_in_bounded_slices(spark, monkeypatch):
+    monkeypatch.setattr(decomposition, "_SLICE_POINTS", 100)
+    series = [noisy_series(length, 4, length) for length in (60, 50, 250, 30, 20, 40)]
+    kernel = decomposition._component_kernel([Stl(4)], ["trend", "seasonal"], [8])
+    slices = list(kernel.func(iter([pa.array(series)])))
+    assert list(map(len, slices)) == [2, 1, 2, 1]
+    for values, fit in zip(series, pa.concat_arrays(slices).to_pylist(), strict=True):
+        np.testing.assert_allclose(list(fit.values()), fit_components(values[:, None], [Stl(4)])[..., 0])
+
+
 def test_mstl_leaves_out_periods_of_half_the_length(spark):
     series = {length: noisy_series(length, 4) for length in (8, 9, 20, 21)}
     packed = pack_series(panel_of(spark, {f"{length:02}": y for length, y in series.items()}), Panel())
