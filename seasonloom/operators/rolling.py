@@ -8,6 +8,7 @@ from seasonloom.functions.calendar import midnight
 from seasonloom.functions.columns import quoted
 from seasonloom.operators.profiles import UP_TO_HOUR, explode_hours, hour_mask
 from seasonloom.panel import Panel
+from seasonloom.runtime import split_by
 
 
 def full_frame_mean(panel: Panel, first: int, last: int) -> Column:
@@ -64,5 +65,6 @@ def rolling_month_mean(profiles: DataFrame, panel: Panel, min_samples: int = 1)
     frame. The rest is one more turn of the clock: today up to the reading's hour, and the later
     hours of the day a month ago.
     """
-    means = _frame_means(_month_frames(profiles, panel), panel, min_samples).select(*panel.columns, "rolling_mean")
+    frames = _month_frames(split_by(profiles, *panel.keys), panel)
+    means = _frame_means(frames, panel, min_samples).select(*panel.columns, "rolling_mean")
     return means.withColumn("level", F.avg("rolling_mean").over(panel.whole))
