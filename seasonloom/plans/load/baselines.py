@@ -17,6 +17,7 @@ from seasonloom.operators.gaps import interpolate_hours
 from seasonloom.operators.profiles import day_profiles, impossible_records, latest_days, to_panel
 from seasonloom.plans.load.ingest import ensure_raw_table, long_load
 from seasonloom.plans.load.study import CYCLES, LOAD, STUDY, Split, Study, load_profiles, load_records
+from seasonloom.runtime import small_tasks
 from seasonloom.sources.store import TableStore
 
 SCORES = {"scored_hours": pair_count, **POINT_METRICS}
@@ -92,7 +93,10 @@ def csv_to_scores(
     store.ensure("load_rejects", lambda: impossible_records(records), stamp=built_from("load"))
     hourly = store.ensure("load_long", lambda: long_load(records), F.year("ds"), stamp=built_from("load"))
     stamp = f"{built_from('load_long')}, {study}"
-    scored = store.ensure("forecasts", lambda: holdout_forecasts(hourly, study), stamp=stamp).where("y IS NOT NULL")
+    # Hours are folded into days inside the scan, which holds the running sums of every day that it reads.
+    with small_tasks(records):
+        forecasts = store.ensure("forecasts", lambda: holdout_forecasts(hourly, study), stamp=stamp)
+    scored = forecasts.where("y IS NOT NULL")
     by_zone = store.ensure(
         "zone_scores", lambda: scores_by_method(scored, LOAD.keys, study.methods, SCORES), stamp=built_from("forecasts")
     )

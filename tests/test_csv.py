@@ -7,6 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
+from seasonloom import runtime
 from seasonloom.operators.profiles import day_profiles, to_panel
 from seasonloom.plans import economy, economy_sql
 from seasonloom.plans.load import baselines, baselines_sql, ingest, ingest_sql
@@ -139,3 +140,16 @@ def test_a_restart_keeps_finished_stages_and_new_settings_redo_the_rest(spark, d
     assert_same_rows(scores, run_sql(data_sets["odd"], baselines_sql.BASELINE_BACKTEST))
     baselines.csv_to_scores(spark, *folders, dataclasses.replace(STUDY, horizon=24))
     assert [store.version(stage) for stage in stages] == [1, 1, 1, 2, 2]
+
+
+def test_stored_hours_are_folded_in_small_splits(spark, csv_dir, tmp_path, monkeypatch):
+    setting, write, splits = "spark.sql.files.maxPartitionBytes", TableStore._write, {}
+
+    def watched(store, name, *arguments):
+        splits[name] = spark.conf.get(setting)
+        return write(store, name, *arguments)
+
+    monkeypatch.setattr(TableStore, "_write", watched)
+    baselines.csv_to_scores(spark, f"{csv_dir}/load_history.csv", str(tmp_path))
+    assert splits["forecasts"] == str(runtime.ROW_GROUP_BYTES)
+    assert spark.conf.get(setting) == splits["load"]
