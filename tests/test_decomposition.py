@@ -10,7 +10,7 @@ import pytest
 from seasonloom import Panel
 from seasonloom.operators import decomposition
 from seasonloom.operators.series import pack_series
-from seasonloom.operators.stl import Stl, fit_components
+from seasonloom.operators.stl import Stl, _block_sums, _kernels, fit_components
 from seasonloom.plans import employment
 from seasonloom.plans.load.patterns import load_mstl, load_seasonal_strength
 from seasonloom.plans.load.study_sql import KEPT
@@ -71,6 +71,15 @@ def test_yearly_season_matches_the_definition():
         assert trend[at] == pytest.approx(expected, abs=1e-8)
 
 
+@pytest.mark.parametrize("span", [25, 43, 169, 281])
+@pytest.mark.parametrize("length", [5016, 5017])
+def test_sums_in_blocks_equal_a_plain_convolution(length, span):
+    values = np.column_stack([noisy_series(length, 24, seed) for seed in range(2)])
+    kernels = _kernels(np.arange(span) - span // 2, span // 2)
+    expected = [np.column_stack([np.correlate(series, kernel) for series in values.T]) for kernel in kernels]
+    np.testing.assert_allclose(_block_sums(length, kernels)(values, 3), expected, rtol=1e-12, atol=1e-7)
+
+
 def test_stl_recovers_a_line_and_a_pattern_and_skips_bad_series(spark):
     line, pattern = 5 + 0.5 * np.arange(24), np.tile([3.0, -1, -4, 2], 6)
     series = {"good": line + pattern, "holed": [None, *line], "infinite": [np.inf, *line], "short": line[:7]}
