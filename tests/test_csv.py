@@ -13,6 +13,7 @@ from seasonloom.plans import economy, economy_sql
 from seasonloom.plans.load import baselines, baselines_sql, ingest, ingest_sql
 from seasonloom.plans.load.study import LOAD, STUDY
 from seasonloom.runtime import session_setting
+from seasonloom.sources import csv_files
 from seasonloom.sources.csv_files import read_csv, write_csv
 from seasonloom.sources.store import TableStore
 from seasonloom.sources.tables import HOUR_COLUMNS, SCHEMAS, DataFolder, read_table, table_schema
@@ -153,3 +154,12 @@ def test_stored_hours_are_folded_in_small_splits(spark, csv_dir, tmp_path, monke
     baselines.csv_to_scores(spark, f"{csv_dir}/load_history.csv", str(tmp_path))
     assert splits["forecasts"] == str(runtime.ROW_GROUP_BYTES)
     assert spark.conf.get(setting) == splits["load"]
+
+
+def test_a_large_partition_is_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_FILE_ROWS", 10)
+    table = spark.range(0, 95, numPartitions=1).selectExpr("id", "concat('two', chr(10), 'lines') AS text")
+    write_csv(table, f"{tmp_path}/texts")
+    rows = read_csv(spark, f"{tmp_path}/texts", table.schema)
+    assert len(rows.inputFiles()) == 10
+    assert_same_rows(rows, table)
