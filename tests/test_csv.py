@@ -163,3 +163,15 @@ def test_a_large_partition_is_written_as_several_files(spark, tmp_path, monkeypa
     rows = read_csv(spark, f"{tmp_path}/texts", table.schema)
     assert len(rows.inputFiles()) == 10
     assert_same_rows(rows, table)
+
+
+def test_the_raw_store_takes_every_row_of_many_small_files(spark, data_sets, tmp_path, monkeypatch):
+    counts = {}
+    for name in ("load", "temperature"):
+        records = read_table(spark, data_sets["odd"], f"{name}_history").coalesce(1)
+        counts[name] = records.count()
+        monkeypatch.setattr(csv_files, "MAX_FILE_ROWS", counts[name] // 5)
+        write_csv(records, f"{tmp_path}/{name}")
+        assert len(list((tmp_path / name).glob("*.csv"))) >= 5
+    described = ingest.set_up_raw_store(spark, f"{tmp_path}/load", f"{tmp_path}/temperature", f"{tmp_path}/store")
+    assert {row.table_name: row.row_count for row in described.collect()} == counts
