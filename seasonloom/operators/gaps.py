@@ -13,6 +13,7 @@ from seasonloom.operators.grid import explode_range
 from seasonloom.operators.profiles import explode_hours, pack_profiles, to_panel
 from seasonloom.operators.series import TimeBound, with_position
 from seasonloom.panel import Panel
+from seasonloom.runtime import split_by
 
 
 def interpolate(df: DataFrame, panel: Panel, measures: Sequence[str] | None = None) -> DataFrame:
@@ -112,7 +113,7 @@ def fill_with_local_mean(profiles: DataFrame, panel: Panel, radius: int = 12) ->
         nearby = F.slice(F.concat("eve", "hours", "morrow"), hour + (25 - radius), 2 * radius + 1)
         return F.coalesce(value, F.try_divide(array_sum(nearby), array_count(nearby)))
 
-    days = profiles.withColumns({"eve": adjacent(-1), "morrow": adjacent(1)})
+    days = split_by(profiles, *panel.keys).withColumns({"eve": adjacent(-1), "morrow": adjacent(1)})
     return explode_hours(days.withColumn("filled", F.transform("hours", fill)), panel).select(
         *panel.columns, F.get("filled", "hour").alias("filled")
     )

@@ -12,6 +12,7 @@ from seasonloom.jobs import all_jobs
 SPLIT_JOBS = [
     "load_mstl",
     "load_rolling_month_mean",
+    "load_fill_rolling_mean",
 ]
 
 
