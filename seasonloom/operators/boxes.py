@@ -7,7 +7,8 @@ import numpy as np
 
 # About as many points as are cheaper to compare with directly than to split again.
 BOX_POINTS = 192
-_QUERY_CHUNK = 4096
+# In many dimensions a query may visit every box, so queries x boxes is what bounds the memory of a search.
+_VISITS_AT_ONCE = 2**16
 
 
 class BoxTree:
@@ -127,9 +128,9 @@ class BoxIndex:
 
     def nearest(self, queries: np.ndarray, radius: np.ndarray) -> list[np.ndarray]:
         """Query index, point index and distance of up to ``count`` points within each query's radius."""
-        chunks = []
-        for start in range(0, len(queries), _QUERY_CHUNK):
-            chunk = slice(start, start + _QUERY_CHUNK)
+        chunks, size = [], max(_VISITS_AT_ONCE >> max(self.tree.depth, 4), 1)
+        for start in range(0, len(queries), size):
+            chunk = slice(start, start + size)
             query, point, distance = self._search(queries[chunk], radius[chunk])
             chunks.append((query + start, point, distance))
         return [np.concatenate(column) for column in zip(*chunks)]

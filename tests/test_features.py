@@ -1,6 +1,7 @@
 """Series features, and the comparisons made in their space, against NumPy."""
 
 import re
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from seasonloom import Panel
 from seasonloom.operators import neighbours
+from seasonloom.operators.boxes import BoxIndex
 from seasonloom.operators.embedding import FeatureSpace
 from seasonloom.operators.features import Feature, series_features
 from seasonloom.operators.neighbours import local_outlier_factor, nearest_neighbours
@@ -201,3 +203,17 @@ def test_feature_study_stores_each_step_and_keeps_every_series(spark, filled_dir
     np.testing.assert_allclose(scored.lof, brute_force.local_outlier_factor(scaled.values, 20)[1], rtol=1e-6)
     assert scored.pc1.corr(scored.pc2) == pytest.approx(0, abs=1e-9)
     assert scored.unusual.tolist() == (scored.lof > 1.5).tolist()
+
+
+def test_a_search_among_many_boxes_takes_little_memory():
+    points = np.random.default_rng(0).normal(size=(25_000, 14))
+    index = BoxIndex(points, 21)
+    tracemalloc.start()
+    try:
+        query, found, _ = index.nearest(points[:1500], np.full(1500, np.inf))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 40 * 2**20
+    for at in (0, 700, 1499):
+        assert found[query == at].tolist() == np.linalg.norm(points - points[at], axis=1).argsort()[:21].tolist()
