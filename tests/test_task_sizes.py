@@ -13,6 +13,7 @@ SPLIT_JOBS = [
     "load_mstl",
     "load_rolling_month_mean",
     "load_fill_rolling_mean",
+    "naive_prediction_intervals",
 ]
 
 
