@@ -89,7 +89,7 @@ def validate_hours(
         .otherwise("ok")
     )
     return (
-        explode_hours(profiles.withColumn("around", around), panel)
+        explode_hours(split_by(profiles, *panel.keys).withColumn("around", around), panel)
         .withColumns(peers)
         .select(*panel.columns, F.when(F.col("n_peers") >= min_days, median).alias("typical"))
         .withColumn("status", status)

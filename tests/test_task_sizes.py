@@ -8,6 +8,8 @@ import pytest
 
 from seasonloom import runtime
 from seasonloom.jobs import all_jobs
+from seasonloom.operators.audits import validate_hours
+from seasonloom.plans.load.study import LOAD, load_profiles
 
 SPLIT_JOBS = [
     "load_mstl",
@@ -33,3 +35,7 @@ def shuffle_widths(df) -> set[int]:
 @pytest.mark.parametrize("name", SPLIT_JOBS)
 def test_every_shuffle_widens_with_the_input(spark, twenty_shares, name):
     assert shuffle_widths(all_jobs()[name](spark, twenty_shares)) == {20}
+
+
+def test_validation_widens_with_the_input(spark, twenty_shares):
+    assert shuffle_widths(validate_hours(load_profiles(spark, twenty_shares), LOAD, 2.0, 0.25)) == {20}
