@@ -49,7 +49,8 @@ def _gaps(profiles: DataFrame, panel: Panel, until: TimeBound = None) -> DataFra
     )
     series_end = F.lit(until and str(until)).cast("timestamp_ntz")
     return (
-        edges.withColumn("next_time", F.coalesce(F.lead(panel.time).over(panel.ordered), series_end))
+        split_by(edges, *panel.keys)
+        .withColumn("next_time", F.coalesce(F.lead(panel.time).over(panel.ordered), series_end))
         .withColumn("next_value", F.coalesce(F.lead(panel.value).over(panel.ordered), panel.value))
         .withColumn("n_hours", hours_between(panel.time, "next_time") - 1)
         .where("ends_run AND n_hours > 0")

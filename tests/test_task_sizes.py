@@ -16,6 +16,7 @@ SPLIT_JOBS = [
     "load_rolling_month_mean",
     "load_fill_rolling_mean",
     "naive_prediction_intervals",
+    "load_gap_runs",
 ]
 
 
