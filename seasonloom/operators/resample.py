@@ -11,6 +11,7 @@ from seasonloom.functions.calendar import Frequency, add_hours, format_time, mid
 from seasonloom.functions.numbers import finite
 from seasonloom.operators.profiles import explode_hours
 from seasonloom.panel import Panel
+from seasonloom.runtime import split_by
 
 
 def _day_parts(profiles: DataFrame, panel: Panel, frequency: Frequency) -> DataFrame:
@@ -52,7 +53,7 @@ def weekly_profile(profiles: DataFrame, panel: Panel) -> DataFrame:
     """Count, ``mean`` and ``std`` per weekday and hour; ``index`` is the mean over the series' own."""
     # Shuffling whole days by series serves the aggregation and the window alike.
     cells = (
-        explode_hours(profiles.repartition(*panel.keys).withColumn("weekday", F.weekday("date")), panel)
+        explode_hours(split_by(profiles, *panel.keys).withColumn("weekday", F.weekday("date")), panel)
         .where(F.isnotnull(panel.value))
         .groupBy(*panel.keys, "weekday", F.col("hour").alias("hour_of_day"))
         .agg(

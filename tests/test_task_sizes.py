@@ -17,6 +17,7 @@ SPLIT_JOBS = [
     "load_fill_rolling_mean",
     "naive_prediction_intervals",
     "load_gap_runs",
+    "load_weekly_profile",
 ]
 
 
