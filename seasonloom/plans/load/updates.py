@@ -11,7 +11,7 @@ from seasonloom.functions.calendar import month_start
 from seasonloom.operators.profiles import day_profiles, record_date, to_panel
 from seasonloom.operators.revisions import latest_deliveries, previous_day_as_known
 from seasonloom.plans.load.study import LOAD, load_profiles, load_records
-from seasonloom.runtime import broadcast_if_small, materialize
+from seasonloom.runtime import broadcast_if_small, materialize, small_tasks
 from seasonloom.sources.store import TableStore, cluster_by
 from seasonloom.sources.tables import read_table
 
@@ -92,7 +92,8 @@ def refresh_monthly_summary(store: TableStore, records: DataFrame, batch: DataFr
     history = to_panel(day_profiles(affected, LOAD, start=earliest), LOAD)
     uncorrected = history.join(broadcast_if_small(deliveries.select(ZONE_HOUR)), ZONE_HOUR, "left_anti")
     current = uncorrected.unionByName(deliveries.select(*LOAD.columns))
-    store.upsert("monthly_summary", _monthly_summary(current, refreshed=True), ZONE_MONTH, F.year("month_start"))
+    with small_tasks(records):
+        store.upsert("monthly_summary", _monthly_summary(current, refreshed=True), ZONE_MONTH, F.year("month_start"))
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from seasonloom import runtime
 from seasonloom.jobs import all_jobs
 from seasonloom.operators.audits import validate_hours
 from seasonloom.plans.load.study import LOAD, load_profiles
+from seasonloom.sources.store import TableStore
 
 SPLIT_JOBS = [
     "load_mstl",
@@ -41,3 +42,15 @@ def test_every_shuffle_widens_with_the_input(spark, twenty_shares, name):
 
 def test_validation_widens_with_the_input(spark, twenty_shares):
     assert shuffle_widths(validate_hours(load_profiles(spark, twenty_shares), LOAD, 2.0, 0.25)) == {20}
+
+
+def test_a_refresh_widens_with_the_input(spark, twenty_shares, tmp_path, monkeypatch):
+    upsert, widths = TableStore.upsert, {}
+
+    def watched(store, name, rows, *arguments):
+        widths[name] = shuffle_widths(rows)
+        return upsert(store, name, rows, *arguments)
+
+    monkeypatch.setattr(TableStore, "upsert", watched)
+    all_jobs()["monthly_summary_refresh"](spark, twenty_shares, str(tmp_path))
+    assert widths["monthly_summary"] == {20}
