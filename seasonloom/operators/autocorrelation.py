@@ -17,7 +17,7 @@ from seasonloom.functions.numbers import ROUNDING_ERROR
 from seasonloom.functions.probability import chi_square_p_value, normal_bound
 from seasonloom.operators.series import above_minimum
 from seasonloom.panel import Panel
-from seasonloom.runtime import spread_by
+from seasonloom.runtime import split_by, spread_by
 
 ACF_FEATURES = ("x_acf1", "x_acf10", "diff1_acf1", "diff1_acf10", "diff2_acf1", "diff2_acf10", "seas_acf1")
 
@@ -175,6 +175,7 @@ def hourly_acf(profiles: DataFrame, panel: Panel, lags: Sequence[int], block_day
         .withColumn("block", F.explode_outer("block"))
         .groupBy(*panel.keys, "block")
         .applyInArrow(block_sums, schema.toNullable())
+        .transform(split_by, *panel.keys)
         .groupBy(*carried, "lag")
         .agg(F.sum("n_pairs").alias("n_pairs"), F.sum("product").alias("product"))
     )

@@ -19,6 +19,7 @@ SPLIT_JOBS = [
     "naive_prediction_intervals",
     "load_gap_runs",
     "load_weekly_profile",
+    "load_hourly_acf",
 ]
 
 
