@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seasonloom.operators.profiles import day_profiles, merge_profiles
 from seasonloom.panel import Panel
-from seasonloom.runtime import fits_broadcast, materialize
+from seasonloom.runtime import fits_broadcast, materialize, split_by
 from seasonloom.sources.tables import read_table
 
 STATIONS = Panel(("station_id",), "ds", "temperature")
@@ -30,8 +30,8 @@ def temperature_join(temperatures: DataFrame) -> Callable[[DataFrame], DataFrame
     """
     days = materialize(temperatures.withColumnRenamed("hours", "temperatures"))
     if fits_broadcast(days):
-        return lambda profiles: profiles.repartition("zone_id").join(F.broadcast(days), "date", "left")
-    return lambda profiles: profiles.join(days.hint("merge"), "date", "left").repartition("zone_id")
+        return lambda profiles: split_by(profiles, "zone_id").join(F.broadcast(days), "date", "left")
+    return lambda profiles: split_by(profiles.join(days.hint("merge"), "date", "left"), "zone_id")
 
 
 def warmth(fahrenheit: Column) -> Column:

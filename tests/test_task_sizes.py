@@ -20,6 +20,7 @@ SPLIT_JOBS = [
     "load_gap_runs",
     "load_weekly_profile",
     "load_hourly_acf",
+    "zone_station_correlation",
 ]
 
 
