@@ -21,6 +21,7 @@ SPLIT_JOBS = [
     "load_weekly_profile",
     "load_hourly_acf",
     "zone_station_correlation",
+    "rolling_origin_backtest",
 ]
 
 
