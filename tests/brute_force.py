@@ -43,7 +43,8 @@ def stl(values: np.ndarray, period: int, spans: tuple[int, int, int], robust: bo
             season = cycles[period:-period] - loess(drift, low_pass_span, np.ones(size))
             trend = loess(values - season, trend_span, robustness)
         miss = np.abs(values - trend - season)
-        limit = 6 * np.median(miss)
+        # An exact fit has a median remainder of 0, which floating point misses by a few units in the last place.
+        limit = 6 * np.median(miss) if np.median(miss) > 64 * np.spacing(np.median(np.abs(values))) else 0
         robustness = np.where(miss < limit, (1 - (miss / limit) ** 2) ** 2, 0) if limit else np.ones(size)
     return trend, season
 

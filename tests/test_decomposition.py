@@ -112,6 +112,14 @@ def test_robust_stl_keeps_an_exact_fit():
     assert found[..., 1].tolist() == [[0.1] * 120, [0] * 120]
 
 
+def test_two_periods_are_fitted_exactly_so_robustness_changes_nothing():
+    values = noisy_series(24, 12)
+    plain = np.array(brute_force.stl(values, 12, (13, 21, 13)))
+    np.testing.assert_allclose(plain.sum(axis=0), values, rtol=1e-13)
+    np.testing.assert_allclose(brute_force.stl(values, 12, (13, 21, 13), robust=True), plain, atol=1e-9)
+    np.testing.assert_allclose(fit_components(values[:, None], [employment.ROBUST_STL])[..., 0], plain, atol=1e-9)
+
+
 def test_a_batch_of_series_is_fitted_in_bounded_slices(spark, monkeypatch):
     monkeypatch.setattr(decomposition, "_SLICE_POINTS", 100)
     series = [noisy_series(length, 4, length) for length in (60, 50, 250, 30, 20, 40)]
